@@ -1,0 +1,128 @@
+"""A stored type 2 history, and the merges that maintain it."""
+
+import logging
+from collections.abc import Mapping, Sequence
+from datetime import datetime
+from functools import cached_property
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from rowtrail.operators.changes import ChangeCounts, ChangeLayout, as_open_versions, count_changes
+from rowtrail.operators.scd2 import apply_changes, apply_dump
+from rowtrail.sources.table import Snapshot, Table
+
+log = logging.getLogger(__name__)
+
+# Up to this many open versions per change, rewriting them all is cheaper than looking up the changed keys.
+REWRITE_RATIO = 4
+
+
+class HistoryTable(Table):
+    """Closed versions are stored as settled rows and open ones as live rows.
+
+    A merge therefore never reads or rewrites a closed version, and a small batch writes only the keys it changes.
+    Each merge is one commit, so closings and new versions appear together. Every version records the commits that
+    wrote and closed it in ``opened_commit`` and ``closed_commit``.
+    """
+
+    def __init__(self, spark: SparkSession, location: str, layout: ChangeLayout, partition_by: Sequence[str] = ()):
+        super().__init__(spark, location, layout.identity, partition_by)
+        self.layout = layout
+
+    def adopt(self, versions: DataFrame) -> Snapshot:
+        """Create the table from an existing history, rows unchanged. Later commit numbers continue from its own."""
+        stamped = _with_commit_columns(versions).withColumn("opened_commit", F.expr("coalesce(opened_commit, 0L)"))
+        metrics = {"rows": F.count("*"), "last_commit": F.expr("max(greatest(opened_commit, closed_commit))")}
+        return self._missing().overwrite(stamped, "adopt", settled=~F.col("is_current"), metrics=metrics)
+
+    def bootstrap(self, changes: DataFrame) -> Snapshot:
+        """Create the table from a first batch of changes. Raises FileExistsError if there is one already."""
+        return self._replace(self._missing(), apply_changes(changes, self.layout), "create")
+
+    def rebuild(self, changes: DataFrame, **details) -> Snapshot:
+        """Replace the table's content with the history of a whole log."""
+        return self._replace(self.latest(), apply_changes(changes, self.layout), "rebuild", **details)
+
+    def rewrite(self, versions: DataFrame, operation: str) -> Snapshot:
+        """Replace the table's content with versions worked out elsewhere, such as a repaired history."""
+        return self.latest().overwrite(versions, operation, settled=~F.col("is_current"), metrics={"rows": F.count("*")})
+
+    def merge(
+        self,
+        changes: DataFrame,
+        *,
+        counts: ChangeCounts | None = None,
+        always_commit: bool = False,
+        metrics: Mapping[str, int] | None = None,
+        progress: dict | None = None,
+    ) -> Snapshot:
+        """Apply a batch of changes in one commit, creating the table if it is missing.
+
+        A batch with nothing to apply writes nothing, unless ``always_commit`` is set.
+        """
+        counts = counts or count_changes(changes, self.layout)
+        base = self.latest()
+        if not always_commit and counts.changes == (0 if base.exists else counts.truncates):
+            if counts.truncates:
+                log.warning("ignoring a truncate: there is no table at %s yet", self.root)
+            return base
+
+        if counts.truncates or base.stored_live_rows <= REWRITE_RATIO * counts.changes:
+            touched, open_count = None, base.stored_live_rows
+        else:
+            touched, open_count = changes.where(self.layout.is_usable()).select(*self.layout.identity).distinct(), 0
+        open_versions = base.live_rows(touched) if base.commit.live else None
+        merged = apply_changes(changes, self.layout, open_versions, counts=counts, open_count=open_count)
+        versions, details = self._stamped(base, merged, metrics, progress)
+        operation = "merge" if base.exists else "create"
+        if touched is None:
+            return base.replace_live(versions, operation, **details)
+        return base.upsert(versions, operation, removed=touched, **details)
+
+    def merge_dump(self, dump: DataFrame, taken_at: datetime) -> Snapshot:
+        """Make the open versions equal a full dump of the source, for a source that has no log."""
+        base = self.latest()
+        if base.exists:
+            newest = [name for name in (*self.layout.order, "opened_commit") if name in base.schema.names]
+            merged = apply_dump(base.live_rows(), dump, taken_at, newest)
+        else:
+            merged = as_open_versions(dump, F.lit(taken_at))
+        versions, details = self._stamped(base, merged)
+        return base.replace_live(versions, "merge dump", **details)
+
+    def _missing(self) -> Snapshot:
+        base = self.latest()
+        if base.exists:
+            raise FileExistsError(f"there is already a table at {self.root}")
+        return base
+
+    def _replace(self, base: Snapshot, merged: DataFrame, operation: str, **details) -> Snapshot:
+        versions, details = self._stamped(base, merged, **details)
+        return base.overwrite(versions, operation, **details)
+
+    def _stamped(
+        self, base: Snapshot, merged: DataFrame, metrics: Mapping[str, int] | None = None, progress: dict | None = None
+    ) -> tuple[DataFrame, dict]:
+        """Mark the versions that the next commit opens or closes. Also returns the options to write them with."""
+        number = base.commit.version + 1 + (self._adopted_commits if base.exists else 0)
+        versions = _with_commit_columns(merged).withColumns(
+            {
+                "opened_commit": F.expr(f"coalesce(opened_commit, {number}L)"),
+                "closed_commit": F.expr(f"IF(is_current, closed_commit, {number}L)"),
+            }
+        )
+        counted = {
+            "rows_opened": F.expr(f"count_if(opened_commit = {number})"),
+            "rows_closed": F.expr("count_if(NOT is_current)"),
+        }
+        return versions, {"settled": F.expr("NOT is_current"), "metrics": {**(metrics or {}), **counted}, "progress": progress}
+
+    @cached_property
+    def _adopted_commits(self) -> int:
+        return self.at(0).commit.metrics.get("last_commit") or 0
+
+
+def _with_commit_columns(versions: DataFrame) -> DataFrame:
+    missing = [name for name in ("opened_commit", "closed_commit") if name not in versions.columns]
+    return versions.withColumns({name: F.expr("CAST(NULL AS BIGINT)") for name in missing})

@@ -1,0 +1,30 @@
+"""A mirror of the source table: its current rows, without history."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from rowtrail.functions.search import SortedRows
+from rowtrail.operators.changes import ChangeLayout
+from rowtrail.operators.keyed import first_per_key
+from rowtrail.sources.table import Snapshot, Table
+
+
+def upsert_mirror(mirror: Table, changes: DataFrame, layout: ChangeLayout) -> Snapshot:
+    """Apply a change log to a keyed table in one commit. Only each key's last change after the last truncate matters.
+
+    A create, snapshot read or update writes the row, with its order columns; a delete removes it. The stored rows are
+    not read, so the cost follows the log alone, and applying the same log again changes nothing.
+    """
+    position = F.struct(*layout.order)
+    newest_first = [F.desc(name) for name in layout.order]
+    truncates = changes.where(layout.has("t")).select(*layout.order)
+    last_truncate = SortedRows.fetch(truncates.orderBy(*newest_first).limit(1), at_most=1)
+
+    surviving = changes.where(layout.changes_a_row())
+    if last_truncate.size:
+        surviving = surviving.where(position > last_truncate.at(F.lit(0)))
+    last = first_per_key(surviving, layout.identity, newest_first)
+    written = last.where(~layout.has("d")).select(*layout.kept_columns(changes))
+    if last_truncate.size:
+        return mirror.latest().replace_live(written, "truncate and upsert")
+    return mirror.latest().upsert(written, removed=surviving.where(layout.has("d")).select(*layout.identity).distinct())

@@ -1,0 +1,253 @@
+"""A Parquet table whose writes become visible all at once, as numbered commits.
+
+Each commit is one Spark write into a new folder, followed by a small JSON file that lists the folders which now make
+up the table. Readers go by the newest list, so they never see half a write, and any earlier version can be read by
+its number. Files are never changed or removed.
+
+Rows are either *settled* or *live*. Settled rows are only added to. Live rows have a key, and a later commit can
+replace or remove the rows of a key by writing just that key; readers then drop the outdated rows with an anti join.
+"""
+
+import json
+import uuid
+from collections.abc import Mapping, Sequence
+from dataclasses import asdict, dataclass, field, replace
+from datetime import UTC, datetime
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, LongType, StructField, StructType
+
+from rowtrail.functions.widening import conform, wider_type
+from rowtrail.operators.keyed import join_by_key
+from rowtrail.sources.files import StoragePath
+
+MAX_PARTS = 16
+COMMIT_LIST_SCHEMA = "version bigint, committed_at timestamp, operation string, metrics map<string,bigint>"
+_BOOKKEEPING = [StructField("_version", LongType()), StructField("_removed", BooleanType())]
+
+
+class ConcurrentCommit(RuntimeError):
+    """Another writer committed first. Nothing of the losing write is visible."""
+
+
+@dataclass(frozen=True)
+class Part:
+    """A folder of Parquet files, with its row count and the JSON of its schema."""
+
+    folder: str
+    rows: int
+    schema: str
+
+
+@dataclass(frozen=True)
+class Commit:
+    """What a commit file holds. ``progress`` is the writer's own note of how far it has read its input."""
+
+    version: int = -1
+    committed_at: str = ""
+    operation: str = ""
+    metrics: dict[str, int] = field(default_factory=dict)
+    schema: str = StructType().json()
+    keys: Sequence[str] = ()
+    partition_by: Sequence[str] = ()
+    settled: Sequence[Part] = ()
+    live: Sequence[Part] = ()
+    progress: dict = field(default_factory=dict)
+
+
+class Table:
+    """The table at a location. ``keys`` and ``partition_by`` matter only to the commit that creates it."""
+
+    def __init__(self, spark: SparkSession, location: str, keys: Sequence[str] = (), partition_by: Sequence[str] = ()):
+        self.spark = spark
+        self.root = StoragePath(spark, location)
+        self._newest = Commit(keys=keys, partition_by=partition_by)
+
+    def latest(self) -> "Snapshot":
+        """The newest version, or an empty snapshot to commit on if the table does not exist yet."""
+        version, step = self._newest.version, 1
+        while step:
+            if self.commit_file(version + step).exists():
+                version, step = version + step, step * 2
+            else:
+                step //= 2
+        if version != self._newest.version:
+            self._newest = self.at(version).commit
+        return Snapshot(self, self._newest)
+
+    def at(self, version: int) -> "Snapshot":
+        """The table as it stood after one commit."""
+        path = self.commit_file(version)
+        if not path.exists():
+            raise FileNotFoundError(f"{self.root} has no version {version}")
+        stored = json.loads(path.read_text())
+        parts = {kind: [Part(**part) for part in stored[kind]] for kind in ("settled", "live")}
+        return Snapshot(self, Commit(**stored | parts))
+
+    def read(self, version: int | None = None) -> DataFrame:
+        return (self.latest() if version is None else self.at(version)).rows()
+
+    def read_as(self, schema: str) -> DataFrame:
+        """The latest rows with the columns of a DDL schema; empty if nothing has been committed yet."""
+        snapshot = self.latest()
+        if not snapshot.exists:
+            return self.spark.createDataFrame([], schema)
+        return conform(snapshot.rows(), StructType.fromDDL(schema))
+
+    def commits(self) -> DataFrame:
+        """One row per commit, with its version, time, operation and metrics."""
+        if not self.latest().exists:
+            return self.spark.createDataFrame([], COMMIT_LIST_SCHEMA)
+        return self.spark.read.schema(COMMIT_LIST_SCHEMA).json(f"{self.root}/commits")
+
+    def commit_file(self, version: int) -> StoragePath:
+        return self.root / f"commits/{version:012d}.json"
+
+
+class Snapshot:
+    """One version of a table. A write commits the version after it, and fails if that one has been taken since.
+
+    Every write takes ``operation``, a name for the commit list, and optionally ``metrics`` (numbers, or aggregates
+    that are observed while the rows are written) and ``progress``. New and widened columns extend the schema.
+    """
+
+    def __init__(self, table: Table, commit: Commit):
+        self.table, self.commit = table, commit
+
+    @property
+    def exists(self) -> bool:
+        return self.commit.version >= 0
+
+    @property
+    def schema(self) -> StructType:
+        return _schema(self.commit.schema)
+
+    @property
+    def stored_live_rows(self) -> int:
+        """An upper bound on the number of live rows, known without reading them."""
+        return sum(part.rows for part in self.commit.live)
+
+    def rows(self) -> DataFrame:
+        if not self.exists:
+            raise FileNotFoundError(f"there is no table at {self.table.root}")
+        return self._scan(self.commit.settled).select(*self.schema.names).union(self.live_rows())
+
+    def live_rows(self, matching: DataFrame | None = None) -> DataFrame:
+        """The live rows, or only those that agree with a row of ``matching``, which holds some of the key columns."""
+        return self._newest_rows(self.commit.live, matching).where("NOT _removed").select(*self.schema.names)
+
+    def append(self, rows: DataFrame, operation: str = "append", **details) -> "Snapshot":
+        """Add settled rows."""
+        return self._commit(rows, F.lit(True), None, operation, **details)
+
+    def upsert(
+        self,
+        rows: DataFrame,
+        operation: str = "upsert",
+        *,
+        removed: DataFrame | None = None,
+        settled: Column | None = None,
+        **details,
+    ) -> "Snapshot":
+        """Replace the live rows of every key in ``rows`` or in ``removed``. Rows that meet ``settled`` are added."""
+        if not self.commit.keys:
+            raise ValueError(f"the table at {self.table.root} has no key to upsert by")
+        return self._commit(rows, settled, removed if self.commit.live else None, operation, **details)
+
+    def replace_live(self, rows: DataFrame, operation: str, *, settled: Column | None = None, **details) -> "Snapshot":
+        """Replace all live rows. Rows that meet ``settled`` are added to the settled ones instead."""
+        return Snapshot(self.table, replace(self.commit, live=()))._commit(rows, settled, None, operation, **details)
+
+    def overwrite(
+        self, rows: DataFrame, operation: str = "overwrite", *, settled: Column | None = None, **details
+    ) -> "Snapshot":
+        """Replace all rows and the schema. Earlier versions stay readable."""
+        emptied = replace(self.commit, settled=(), schema=rows.schema.json())
+        return Snapshot(self.table, emptied).replace_live(rows, operation, settled=settled, **details)
+
+    def _commit(
+        self,
+        rows: DataFrame,
+        settled: Column | None,
+        removed: DataFrame | None,
+        operation: str,
+        metrics: Mapping[str, Column | int] | None = None,
+        progress: dict | None = None,
+    ) -> "Snapshot":
+        version, schema, metrics = self.commit.version + 1, wider_type(self.schema, rows.schema), dict(metrics or {})
+        draft = Snapshot(self.table, replace(self.commit, version=version, schema=schema.json()))
+        kind = F.lit("live") if settled is None else F.when(settled, "settled").otherwise("live")
+        marked = conform(rows, schema).withColumns({"_kind": kind, "_removed": F.lit(False)})
+        if removed is not None:
+            markers = conform(removed.select(*self.commit.keys), schema)
+            marked = marked.union(markers.withColumns({"_kind": F.lit("live"), "_removed": F.lit(True)}))
+        aggregates = [value.alias(name) for name, value in metrics.items() if isinstance(value, Column)]
+        parts, observed = draft._write(marked.withColumn("_version", F.lit(version).cast("long")), aggregates)
+        commit = replace(
+            draft.commit,
+            settled=draft._folded([*self.commit.settled, *parts["settled"]], "settled"),
+            live=draft._folded([*self.commit.live, *parts["live"]], "live"),
+            operation=operation,
+            metrics=metrics | observed,
+            progress=self.commit.progress if progress is None else progress,
+            committed_at=datetime.now(UTC).isoformat(),
+        )
+        try:
+            self.table.commit_file(version).publish_text(json.dumps(asdict(commit)))
+        except FileExistsError:
+            raise ConcurrentCommit(f"another writer has committed version {version} of {self.table.root}") from None
+        return Snapshot(self.table, commit)
+
+    def _write(self, marked: DataFrame, aggregates: Sequence[Column] = ()) -> tuple[dict[str, list[Part]], dict]:
+        """Write rows into a new folder. Returns its non-empty parts by kind, and the observed aggregates."""
+        folder, seen, kinds = f"_write={uuid.uuid4().hex}", Observation(), ("settled", "live")
+        counts = [F.expr(f"count_if(_kind = '{kind}')").alias(f"_{kind}") for kind in kinds]
+        writer = marked.observe(seen, *counts, *aggregates).write.partitionBy("_kind", *self.commit.partition_by)
+        writer.parquet(f"{self.table.root}/data/{folder}")
+        observed = dict(seen.get)
+        parts = {kind: Part(f"{folder}/_kind={kind}", observed.pop(f"_{kind}"), self.commit.schema) for kind in kinds}
+        return {kind: [part] if part.rows else [] for kind, part in parts.items()}, observed
+
+    def _folded(self, parts: list[Part], kind: str) -> list[Part]:
+        """Keep the list short by rewriting its newest parts as one. A much larger older part is left alone."""
+        if len(parts) <= MAX_PARTS:
+            return parts
+        first = len(parts) - 2
+        while first and parts[first - 1].rows <= 2 * sum(part.rows for part in parts[first:]):
+            first -= 1
+        rows = self._newest_rows(parts[first:]) if kind == "live" else self._scan(parts[first:])
+        if first == 0:
+            rows = rows.where("NOT _removed")
+        written, _ = self._write(rows.hint("rebalance").withColumn("_kind", F.lit(kind)))
+        return parts[:first] + written[kind]
+
+    def _newest_rows(self, parts: Sequence[Part], matching: DataFrame | None = None) -> DataFrame:
+        """Each key's rows, or its removal marker, from the last commit that wrote it. The oldest part only loses."""
+
+        def scan(some: Sequence[Part]) -> DataFrame:
+            rows = self._scan(some)
+            return rows if matching is None else rows.join(matching, matching.columns, "left_semi")
+
+        if len(parts) < 2:
+            return scan(parts)
+        newest = scan(parts[1:]).groupBy(*self.commit.keys).agg(F.max("_version").alias("_newest"))
+        return join_by_key(scan(parts), newest, self.commit.keys, "left_anti", F.expr("_version < _newest"))
+
+    def _scan(self, parts: Sequence[Part]) -> DataFrame:
+        """Read parts as they are, each in the schema it was written with, widened to the current one."""
+        spark, data = self.table.spark, f"{self.table.root}/data"
+        wanted = StructType([*self.schema, *_BOOKKEEPING])
+        scans = [
+            spark.read.schema(StructType([*_schema(schema), *_BOOKKEEPING]))
+            .option("basePath", data)
+            .parquet(*(f"{data}/{part.folder}" for part in parts if part.schema == schema))
+            .drop("_write", "_kind")
+            for schema in dict.fromkeys(part.schema for part in parts)
+        ]
+        return reduce(DataFrame.union, (conform(scan, wanted) for scan in scans or [spark.range(0).select().limit(0)]))
+
+
+def _schema(text: str) -> StructType:
+    return StructType.fromJson(json.loads(text)).toNullable()
