@@ -1,0 +1,53 @@
+"""A history in true log order, from a stream whose changes arrive in any order."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from rowtrail.functions.search import SortedRows
+from rowtrail.operators.changes import ChangeLayout
+from rowtrail.operators.scd2 import apply_changes
+from rowtrail.session import cached
+from rowtrail.sources.table import Table
+from rowtrail.streaming.job import MicroBatch, TableJob
+
+
+class LateChangesJob(TableJob):
+    """Keeps a journal of all changes beside the history, and redoes the part of the history that a batch affects.
+
+    For the keys in a batch (all keys, if it holds a truncate), the history is wound back to just before the batch's
+    earliest change, and the journal is applied again from there. So a late change can close, reopen, add or withdraw
+    versions, and none is too late. The work follows how late a batch is, not how long the history is.
+
+    Versions carry ``closed_by``, the log position of the change that closed them.
+    """
+
+    def __init__(self, changes: DataFrame, layout: ChangeLayout, table: str, checkpoint: str):
+        spark = changes.sparkSession
+        history = Table(spark, table, keys=(*layout.identity, *layout.order))
+        super().__init__(changes.where(layout.is_usable()), history, checkpoint)
+        self.layout = layout
+        self.journal = Table(spark, f"{table}/journal")
+
+    def commit(self, batch: MicroBatch, row_count: int) -> None:
+        layout, position = self.layout, F.struct(*self.layout.order)
+        batch.append(self.journal, batch.rows)
+        earliest = SortedRows.fetch(batch.rows.select(*layout.order).orderBy(*layout.order).limit(1), 1).at(F.lit(0))
+        has_truncate = not batch.rows.where(layout.has("t")).isEmpty()
+        keys = None if has_truncate else batch.rows.select(*layout.identity).distinct()
+
+        # The bound on the leading order column alone is what lets the scan skip older journal files.
+        leading = layout.order[0]
+        again = self.journal.read().where((F.col(leading) >= earliest[leading]) & (position >= earliest))
+        if keys is not None:
+            of_keys = again.where(~layout.has("t")).join(keys, keys.columns, "left_semi")
+            again = of_keys.unionByName(again.where(layout.has("t")))
+
+        base, open_then, withdrawn = self.table.latest(), None, None
+        if base.exists:
+            stored = base.live_rows(keys)
+            withdrawn = stored.where(position >= earliest)
+            open_then = stored.where((position < earliest) & (F.col("is_current") | (F.col("closed_by") >= earliest)))
+            open_then = open_then.drop("valid_to", "closed_by")
+        with cached(again):
+            versions = apply_changes(again, layout, open_then, open_count=0, closed_by="closed_by")
+            batch.upsert(self.table, versions, removed=withdrawn, metrics={"changes": row_count})

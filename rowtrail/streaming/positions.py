@@ -1,0 +1,40 @@
+"""How far a log has been applied, kept with the table so that a job can read the log again without repeating it."""
+
+import json
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+# For each partition, as text, the highest offset applied.
+Marks = dict[str, list[int]]
+
+
+@dataclass(frozen=True)
+class LogPosition:
+    """The whole-number columns that rise as a log is read, and the column that splits it into partitions, if any."""
+
+    offset: tuple[str, ...]
+    partition: str | None = None
+
+    @property
+    def partition_name(self) -> Column:
+        return F.col(self.partition).cast("string") if self.partition else F.lit("")
+
+    @property
+    def offset_value(self) -> Column:
+        return F.array(*self.offset).cast("array<bigint>")
+
+    def beyond(self, rows: DataFrame, marks: Marks) -> DataFrame:
+        """The rows that lie past their partition's mark."""
+        if not marks:
+            return rows
+        mark = F.try_element_at(F.from_json(F.lit(json.dumps(marks)), "map<string,array<bigint>>"), self.partition_name)
+        return rows.where(F.coalesce(self.offset_value > mark, F.lit(True)))
+
+
+TOPIC_POSITION = LogPosition(offset=("kafka_offset",), partition="kafka_partition")
+
+
+def highest(first: Marks, second: Marks) -> Marks:
+    return {name: max(first.get(name, []), second.get(name, [])) for name in first | second}
