@@ -128,18 +128,17 @@ class _Cursors:
 
     def _longs(self, rows: np.ndarray) -> np.ndarray:
         """Read zigzag numbers of seven bits per byte, where a set top bit announces another byte."""
-        position, bits, slots = self.position[rows], np.zeros(len(rows), np.uint64), np.arange(len(rows))
+        position, bits, going = self.position[rows], np.uint64(0), True
         for shift in range(0, 70, 7):
-            reading = slice(None) if len(slots) == len(rows) else slots
-            byte = self.data[position[reading]]
-            bits[reading] |= (byte & 0x7F).astype(np.uint64) << shift
-            position[reading] += 1
-            slots = slots[byte >= 0x80]
-            if not len(slots):
+            byte = self.data.take(position) * going
+            bits = bits | (byte & 0x7F).astype(np.uint64) << shift
+            position += going
+            going = byte >= 0x80
+            if not going.any():
                 break
         self._advance(rows, position)
-        self._fail(rows[slots], "a number is longer than ten bytes")
-        return (bits >> 1).astype(np.int64) ^ -(bits & 1).astype(np.int64)
+        self._fail(rows[going], "a number is longer than ten bytes")
+        return (bits >> 1).view(np.int64) ^ -(bits & 1).view(np.int64)
 
     def _index(self, rows: np.ndarray, choices: int, error: str) -> np.ndarray:
         index = self._longs(rows)

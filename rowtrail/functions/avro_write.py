@@ -122,9 +122,9 @@ def _scalar(node: AvroType, value: str) -> str:
         case "boolean":
             return f"CASE WHEN {value} THEN X'01' WHEN NOT {value} THEN X'00' END"
         case "int":
-            return _varint(_zigzag(f"CAST(try_cast({value} AS INT) AS BIGINT)"), 5)
+            return _varint(f"CAST(try_cast({value} AS INT) AS BIGINT)", 5)
         case "long":
-            return _varint(_zigzag(f"CAST({value} AS BIGINT)"), 10)
+            return _varint(f"CAST({value} AS BIGINT)", 10)
         case "float":
             return _ieee_bytes(f"CAST({value} AS FLOAT)", "'java.lang.Float', 'floatToIntBits'", 4)
         case "double":
@@ -142,19 +142,27 @@ def _constant(number: int) -> str:
 
 
 def _length(count: str) -> str:
-    return _varint(f"(2L * {count})", 5)
-
-
-def _zigzag(number: str) -> str:
-    return f"(shiftleft({number}, 1) ^ shiftright({number}, 63))"
-
-
-def _varint(bits: str, max_bytes: int) -> str:
-    """Seven bits per byte, lowest first, with the top bit set on all but the last byte."""
-    rest = f"shiftrightunsigned({bits}, 7 * place)"
-    byte = f"({rest} & 127) | IF(shiftrightunsigned({rest}, 7) = 0, 0, 128)"
-    places = f"filter(sequence(0, {max_bytes - 1}), place -> place = 0 OR {rest} != 0)"
-    return f"aggregate({places}, {NO_BYTES}, (written, place) -> concat(written, unhex(hex({byte}))))"
+    """A count as a variable-length number. Nearly all take one byte, so longer ones get a compact but slower loop."""
+    rest = f"shiftright(2L * {count}, 7 * place)"
+    loop = f"(done, place) -> IF({rest} = 0, done, concat(done, unhex(hex(least({rest}, {rest} & 127 | 128)))))"
+    return f"IF({count} < 64, unhex(hex(2 * {count})), aggregate(array(0, 1, 2, 3, 4), {NO_BYTES}, {loop}))"
+
+
+def _varint(number: str, max_bytes: int) -> str:
+    """A number in zigzag form, seven bits per byte from the lowest, with the top bit set on all but the last byte.
+
+    Five bytes at a time are laid out in one long, behind a leading 1 that keeps ``hex`` from dropping zeros.
+    """
+    bits = f"(shiftleft({number}, 1) ^ shiftright({number}, 63))"
+    size = f"CAST((octet_length(bin({bits})) + 6) DIV 7 AS INT)"
+    words = []
+    for first in range(0, max_bytes, 5):
+        shifts = {place: 8 * (first + 4 - place) for place in range(first, first + 5)}
+        groups = [f"shiftleft(shiftrightunsigned({bits}, {7 * place}) & 127, {to})" for place, to in shifts.items()]
+        top_bits = [sum(128 << to for place, to in shifts.items() if place < last) for last in range(max_bytes)]
+        flags = f"element_at(array({', '.join(str(1 << 40 | mask) for mask in top_bits)}), {size})"
+        words.append(f"substring(unhex(hex({' | '.join([flags, *groups])})), 2)")
+    return f"substring(concat({', '.join(words)}), 1, {size})"
 
 
 def _ieee_bytes(number: str, to_bits: str, size: int) -> str:

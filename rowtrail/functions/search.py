@@ -1,10 +1,11 @@
 """Binary search in a short sorted list that travels inside the query plan."""
 
-from dataclasses import dataclass
+import json
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, StructType
 
 EXACT_JSON = {
     "timeZone": "UTC",
@@ -13,32 +14,60 @@ EXACT_JSON = {
 }
 
 
-@dataclass(frozen=True)
 class SortedRows:
-    """A bounded number of rows as one sorted array literal, which every task can search without a join."""
+    """A bounded number of rows as a sorted array literal, which every task can search without a join."""
 
-    array: Column
-    size: int
-    has_repeats: bool
+    def __init__(self, entries: list[str], schema: StructType):
+        self._entries, self._row_type = entries, schema["row"].dataType
+        self._array = F.sort_array(F.from_json(F.lit(f"[{','.join(entries)}]"), ArrayType(schema), EXACT_JSON))
 
     @classmethod
     def fetch(cls, rows: DataFrame, at_most: int) -> "SortedRows | None":
         """Fetch the rows, or return None if there are more than ``at_most``."""
-        texts = [row[0] for row in rows.select(F.to_json(F.struct("*"), EXACT_JSON)).take(at_most + 1)]
-        if len(texts) > at_most:
-            return None
-        array = F.from_json(F.lit(f"[{','.join(texts)}]"), ArrayType(rows.schema), EXACT_JSON)
-        return cls(F.sort_array(array), len(texts), len(set(texts)) < len(texts))
-
-    def rank(self, probe: Column) -> Column:
-        """How many of the rows sort at or before the struct ``probe``."""
-        steps = [1 << bit for bit in reversed(range(max(self.size.bit_length(), 1)))]
-        return F.aggregate(
-            F.lit(steps),
-            F.lit(0),
-            lambda found, step: F.when(self.at(found + step - 1) <= probe, found + step).otherwise(found),
-        )
-
-    def at(self, index: Column) -> Column:
-        """The row at a zero-based index; null outside the list."""
-        return F.get(self.array, index)
+        entries = rows.select(_sort_key(rows.schema).alias("sort_key"), F.struct("*").alias("row"))
+        texts = entries.select(F.to_json(F.struct("*"), EXACT_JSON)).take(at_most + 1)
+        return cls([text for (text,) in texts], entries.schema) if len(texts) <= at_most else None
+
+    @property
+    def size(self) -> int:
+        return len(self._entries)
+
+    def count_distinct(self, columns: Sequence[str]) -> int:
+        rows = (json.loads(entry)["row"] for entry in self._entries)
+        return len({json.dumps([row.get(name) for name in columns]) for row in rows})
+
+    def values(self, column: str) -> Column:
+        """An array with the distinct values of one column."""
+        return F.array_distinct(self._array["row"][column])
+
+    def at(self, index: Column | int) -> Column:
+        """The row at a zero-based index, as a struct; null outside the list."""
+        return F.get(self._array["row"], index)
+
+    def rank(self) -> Column:
+        """How many of the listed rows sort at or before the current row, going by its columns of the same names."""
+        keys, steps = self._array["sort_key"], [1 << bit for bit in reversed(range(max(self.size.bit_length(), 1)))]
+
+        def search(probe: Column) -> Column:
+            return F.aggregate(
+                F.expr(f"array({', '.join(map(str, steps))})"),
+                F.lit(-1),
+                lambda found, step: F.when(F.get(keys, found + step) <= probe, found + step).otherwise(found),
+            )
+
+        return F.transform(F.array(_sort_key(self._row_type)), search)[0] + 1
+
+
+def _sort_key(schema: StructType) -> Column:
+    """The columns as a struct that sorts as they do. It is flat, which Spark compares many times faster."""
+    return F.expr(f"struct({', '.join(f'{leaf} AS _{number}' for number, leaf in enumerate(_leaves(schema)))})")
+
+
+def _leaves(schema: StructType, prefix: str = "") -> Iterator[str]:
+    for field in schema:
+        path = f"{prefix}`{field.name}`"
+        if isinstance(field.dataType, StructType):
+            yield f"{path} IS NOT NULL"
+            yield from _leaves(field.dataType, f"{path}.")
+        else:
+            yield path

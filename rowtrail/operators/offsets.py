@@ -10,8 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowtrail.operators.ordered import Ordering, before
-from rowtrail.sources.scratch import materialize_counting
-from rowtrail.sources.topics import per_partition
+from rowtrail.sources.scratch import materialize, materialize_counting
+from rowtrail.sources.topics import POSITION, per_partition
 
 
 def restart_offsets(offset_log: DataFrame) -> DataFrame:
@@ -61,17 +61,34 @@ def backlog(messages: DataFrame, offset_log: DataFrame) -> DataFrame:
 
 
 def gaps(messages: DataFrame) -> DataFrame:
-    """Each run of offsets that is missing between two messages of a partition, with the times on either side."""
-    rows = messages.select("kafka_partition", "kafka_offset", "kafka_timestamp")
-    ordering = Ordering.plan(rows, ["kafka_partition"], ["kafka_offset"])
-    scanned = ordering.scan(rows, _previous=before("kafka_offset"), time_before=before("kafka_timestamp"))
-    return scanned.where("kafka_offset - _previous > 1").selectExpr(
-        "kafka_partition",
-        "_previous + 1 AS first_missing",
-        "kafka_offset - 1 AS last_missing",
-        "kafka_offset - _previous - 1 AS missing",
-        "time_before",
-        "kafka_timestamp AS time_after",
+    """Each run of offsets that is missing between two messages of a partition, with the times on either side.
+
+    The runs are found in bitmaps of the offsets; only the messages that border one are looked up afterwards.
+    """
+    bitmaps, words = materialize_counting(_bitmaps(messages, {"bits": F.lit(True)}))
+    scanned = Ordering.plan(bitmaps, ["kafka_partition"], ["_word"], words).scan(
+        bitmaps, _highest_before=before(F.expr(_highest_offset("bits")))
+    )
+    run_starts = "filter(sequence(0, 63), place -> getbit(bits & ~shiftleft(bits, 1), place) = 1)"
+    lower_bits = "nullif(bits & ~shiftleft(-1L, _place), 0)"
+    borders = materialize(
+        scanned.withColumn("_place", F.expr(f"explode({run_starts})"))
+        .selectExpr(
+            "kafka_partition",
+            f"coalesce({_highest_offset(lower_bits)}, _highest_before) + 1 AS first_missing",
+            "_word * 64 + _place - 1 AS last_missing",
+        )
+        .where("first_missing <= last_missing")
+        .withColumn("kafka_offset", F.expr("explode(array(first_missing - 1, last_missing + 1))"))
+    )
+    return (
+        messages.join(borders, list(POSITION))
+        .groupBy("kafka_partition", "first_missing", "last_missing")
+        .agg(
+            F.expr("last_missing - first_missing + 1").alias("missing"),
+            F.min_by("kafka_timestamp", "kafka_offset").alias("time_before"),
+            F.max_by("kafka_timestamp", "kafka_offset").alias("time_after"),
+        )
     )
 
 
@@ -81,14 +98,12 @@ def count_per_batch(messages: DataFrame, offset_log: DataFrame, **conditions: Co
     This avoids a range join. Messages are packed into one bitmap per 64 offsets before the shuffle. A range's count
     is then the number of set bits below its end less the number below its start, even where ranges overlap.
     """
-    bit = F.expr("shiftleft(1L, CAST(kafka_offset & 63 AS INT))")
-    bitmaps = messages.groupBy("kafka_partition", F.shiftright("kafka_offset", 6).alias("_word")).agg(
-        *(F.bit_or(F.when(condition, bit).otherwise(0)).alias(name) for name, condition in conditions.items())
-    )
     edges = offset_log.selectExpr(
         "batch_id", "kafka_partition", "stack(2, start_offset, -1, greatest(start_offset, end_offset), 1) AS (_at, _sign)"
     ).withColumn("_word", F.shiftright("_at", 6))
-    timeline, rows = materialize_counting(bitmaps.unionByName(edges, allowMissingColumns=True))
+    timeline, rows = materialize_counting(
+        _bitmaps(messages, conditions).unionByName(edges, allowMissingColumns=True)
+    )
 
     # A bitmap has no batch, so it sorts before the edges within its word.
     scanned = Ordering.plan(timeline, ["kafka_partition"], ["_word", "batch_id"], rows).scan(
@@ -103,3 +118,15 @@ def count_per_batch(messages: DataFrame, offset_log: DataFrame, **conditions: Co
 
     totals = (F.expr(f"sum(_sign * {below_edge(name)})").alias(name) for name in conditions)
     return scanned.where("batch_id IS NOT NULL").groupBy("batch_id").agg(*totals)
+
+
+def _bitmaps(messages: DataFrame, conditions: dict[str, Column]) -> DataFrame:
+    """One row per partition and ``_word`` of 64 offsets, with a bit set for each message that meets a condition."""
+    bit = F.expr("shiftleft(1L, CAST(kafka_offset & 63 AS INT))")
+    return messages.groupBy("kafka_partition", F.shiftright("kafka_offset", 6).alias("_word")).agg(
+        *(F.bit_or(F.when(condition, bit).otherwise(0)).alias(name) for name, condition in conditions.items())
+    )
+
+
+def _highest_offset(bits: str) -> str:
+    return f"_word * 64 + length(bin({bits})) - 1"

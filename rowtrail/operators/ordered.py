@@ -19,6 +19,7 @@ SLICE_ROWS_SETTING = "spark.rowtrail.sliceRows"
 DEFAULT_SLICE_ROWS = 100_000
 MAX_SLICES = 32_768
 SAMPLES_PER_SLICE = 32
+MAX_TESTED_VALUES = 256
 
 _slice_columns = (f"_slice_{number}" for number in itertools.count())
 
@@ -102,7 +103,7 @@ class Ordering:
     @property
     def has_large_ties(self) -> bool:
         """Whether more rows share one key and position than fit a slice. No cut can separate those."""
-        return self.cuts is not None and self.cuts.has_repeats
+        return self.cuts is not None and self.cuts.count_distinct((*self.keys, *self.order)) < self.cuts.size
 
     def scan(self, rows: DataFrame, **outputs: Running) -> DataFrame:
         """Add one column per running aggregate.
@@ -113,9 +114,9 @@ class Ordering:
         if self.cuts is None:
             return _windowed(rows, outputs, self.keys, self.order)
         if self.slice_column not in rows.columns:
-            rows = rows.withColumn(self.slice_column, self.cuts.rank(F.struct(*self.keys, *self.order)))
+            rows = rows.withColumn(self.slice_column, self._slice_number())
         group = (*self.keys, self.slice_column)
-        position = F.struct(*self.order)
+        position = F.struct(*self.order) if len(self.order) > 1 else F.col(self.order[0])
         summaries = (
             rows.where(self._key_is_cut())
             .groupBy(*group)
@@ -132,6 +133,14 @@ class Ordering:
             .drop("_group", "_beyond")
         )
 
+    def _slice_number(self) -> Column:
+        """How many cuts lie at or before a row. It is null where a quick test shows that the row's key has none."""
+        may_be_cut = F.lit(True)
+        for key in self.keys:
+            if self.cuts.count_distinct([key]) <= MAX_TESTED_VALUES:
+                may_be_cut &= F.isnull(key) | F.array_contains(self.cuts.values(key), F.col(key))
+        return F.when(may_be_cut, self.cuts.rank())
+
     def _key_is_cut(self) -> Column:
         """Whether a row's key is that of the cut below or above its slice."""
         if not self.keys:

@@ -107,11 +107,10 @@ def _with_next_truncate(
         ordering = Ordering.plan(together, scope, _TIMELINE_ORDER, counts.changes + open_count)
         marked = ordering.scan(together, _truncate=after(F.expr(f"IF(_operation = 't', {_CLOSING}, NULL)")))
         return marked.where("_operation != 't'")
-    fields = (*scope, "_position", "valid_from")
-    listed = SortedRows.fetch(truncates.select(*fields), MAX_LISTED_TRUNCATES)
+    listed = SortedRows.fetch(truncates.select(*scope, "_position", "valid_from"), MAX_LISTED_TRUNCATES)
     same_table = " AND ".join(["_listed IS NOT NULL", *(f"_listed.`{name}` = `{name}`" for name in scope)])
     closing = "named_struct('position', _listed._position, 'time', _listed.valid_from)"
-    return timeline.withColumn("_listed", listed.at(listed.rank(F.struct(*fields)))).withColumn(
+    return timeline.withColumn("_listed", listed.at(listed.rank())).withColumn(
         "_truncate", F.expr(f"IF({same_table}, {closing}, NULL)")
     )
 

@@ -63,3 +63,19 @@ class WriterLease:
 
     def _file(self, suffix: str = "") -> StoragePath:
         return self._location / f"_writers/{self._number:08d}{suffix}"
+
+
+def active_lease(location: StoragePath) -> WriterLease | None:
+    """The lease of the job that is writing to a location, if one is."""
+    lease = WriterLease.newest(location)
+    return lease if lease and lease.is_held() else None
+
+
+def stop_writer(location: StoragePath) -> bool:
+    """Ask the job on a location to stop, and wait until its lease has ended. Returns whether there was such a job."""
+    lease = active_lease(location)
+    if lease:
+        lease.request_stop()
+        while lease.is_held():
+            time.sleep(0.2)
+    return lease is not None

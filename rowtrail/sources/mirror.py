@@ -22,7 +22,7 @@ def upsert_mirror(mirror: Table, changes: DataFrame, layout: ChangeLayout) -> Sn
 
     surviving = changes.where(layout.changes_a_row())
     if last_truncate.size:
-        surviving = surviving.where(position > last_truncate.at(F.lit(0)))
+        surviving = surviving.where(position > last_truncate.at(0))
     last = first_per_key(surviving, layout.identity, newest_first)
     written = last.where(~layout.has("d")).select(*layout.kept_columns(changes))
     if last_truncate.size:

@@ -3,7 +3,7 @@
 import math
 from collections.abc import Iterator, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rowtrail.functions.search import SortedRows
@@ -14,6 +14,7 @@ from rowtrail.sources.topics import stream_parquet
 MIN_SEGMENTS, MAX_SEGMENTS = 3, 256
 SEGMENT_ROWS_PER_CORE = 2_000_000
 SAMPLES_PER_SEGMENT = 200
+MIN_ROWS_PER_FILE = 50_000
 
 
 class Replay:
@@ -29,12 +30,13 @@ class Replay:
         self._staged, self._delivered = folder / "staged", folder / "delivered"
         self._delivered.make_folder()
 
-        rows = log.count()
-        capacity = SEGMENT_ROWS_PER_CORE * self._spark.sparkContext.defaultParallelism
-        segments = min(segments or max(MIN_SEGMENTS, math.ceil(rows / capacity)), MAX_SEGMENTS)
+        rows, cores = log.count(), self._spark.sparkContext.defaultParallelism
+        segments = min(segments or max(MIN_SEGMENTS, math.ceil(rows / (SEGMENT_ROWS_PER_CORE * cores))), MAX_SEGMENTS)
         positioned = log.withColumn("_position", F.struct(*order))
-        segment = _segment_number(positioned.select("_position"), rows, segments)
-        positioned.select(*log.columns, segment.alias("_segment")).write.partitionBy("_segment").parquet(str(self._staged))
+        segment = _cuts(positioned.select("_position"), rows, segments).rank()
+        rows_per_file = max(MIN_ROWS_PER_FILE, rows // (segments * cores * 2))
+        writer = positioned.select(*log.columns, segment.alias("_segment")).write.partitionBy("_segment")
+        writer.option("maxRecordsPerFile", rows_per_file).parquet(str(self._staged))
         self._pending = sorted(int(name.split("=")[1]) for name in self._staged.names() if "=" in name)
 
     @property
@@ -62,8 +64,8 @@ class Replay:
             yield self.deliver()
 
 
-def _segment_number(positions: DataFrame, rows: int, segments: int) -> Column:
-    """A number from 0 that never falls as ``_position`` rises, from its rank in a bounded sample."""
-    wanted = SAMPLES_PER_SEGMENT * segments
-    sample = SortedRows.fetch(positions.sample(fraction=min(1.0, wanted / max(rows, 1)), seed=1), 2 * wanted)
-    return F.floor(sample.rank(F.struct("_position")) / (sample.size + 1) * segments)
+def _cuts(positions: DataFrame, rows: int, segments: int) -> SortedRows:
+    """The first position of every segment but the first, taken from a sample of bounded size."""
+    sample = positions.sample(fraction=min(1.0, SAMPLES_PER_SEGMENT * segments / max(rows, 1)), seed=1)
+    tiles = sample.withColumn("tile", F.ntile(segments).over(Window.orderBy("_position"))).where("tile > 1")
+    return SortedRows.fetch(tiles.groupBy("tile").agg(F.min("_position").alias("_position")).drop("tile"), segments)

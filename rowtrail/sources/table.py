@@ -13,7 +13,7 @@ import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from datetime import UTC, datetime
-from functools import reduce
+from functools import lru_cache, reduce
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -34,7 +34,7 @@ class ConcurrentCommit(RuntimeError):
 
 @dataclass(frozen=True)
 class Part:
-    """A folder of Parquet files, with its row count and the JSON of its schema."""
+    """A folder of Parquet files, with its row count and its schema as DDL."""
 
     folder: str
     rows: int
@@ -49,7 +49,7 @@ class Commit:
     committed_at: str = ""
     operation: str = ""
     metrics: dict[str, int] = field(default_factory=dict)
-    schema: str = StructType().json()
+    schema: str = ""
     keys: Sequence[str] = ()
     partition_by: Sequence[str] = ()
     settled: Sequence[Part] = ()
@@ -164,7 +164,7 @@ class Snapshot:
         self, rows: DataFrame, operation: str = "overwrite", *, settled: Column | None = None, **details
     ) -> "Snapshot":
         """Replace all rows and the schema. Earlier versions stay readable."""
-        emptied = replace(self.commit, settled=(), schema=rows.schema.json())
+        emptied = replace(self.commit, settled=(), schema=_ddl(rows.schema))
         return Snapshot(self.table, emptied).replace_live(rows, operation, settled=settled, **details)
 
     def _commit(
@@ -177,7 +177,7 @@ class Snapshot:
         progress: dict | None = None,
     ) -> "Snapshot":
         version, schema, metrics = self.commit.version + 1, wider_type(self.schema, rows.schema), dict(metrics or {})
-        draft = Snapshot(self.table, replace(self.commit, version=version, schema=schema.json()))
+        draft = Snapshot(self.table, replace(self.commit, version=version, schema=_ddl(schema)))
         kind = F.lit("live") if settled is None else F.when(settled, "settled").otherwise("live")
         marked = conform(rows, schema).withColumns({"_kind": kind, "_removed": F.lit(False)})
         if removed is not None:
@@ -249,5 +249,10 @@ class Snapshot:
         return reduce(DataFrame.union, (conform(scan, wanted) for scan in scans or [spark.range(0).select().limit(0)]))
 
 
-def _schema(text: str) -> StructType:
-    return StructType.fromJson(json.loads(text)).toNullable()
+def _ddl(schema: StructType) -> str:
+    return schema.toNullable().toDDL()
+
+
+@lru_cache(maxsize=256)
+def _schema(ddl: str) -> StructType:
+    return StructType.fromDDL(ddl) if ddl else StructType()

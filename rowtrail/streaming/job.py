@@ -152,6 +152,10 @@ class MicroBatchJob(StreamJob):
         super().__init__(source, table.root, checkpoint)
         self.table = table
 
+    def read(self) -> DataFrame:
+        """Everything written so far."""
+        return self.table.read()
+
     @abstractmethod
     def process(self, batch: MicroBatch) -> None:
         """Handle a batch, which may be empty or a retry. An error stops the job."""

@@ -31,7 +31,7 @@ class LateChangesJob(TableJob):
     def commit(self, batch: MicroBatch, row_count: int) -> None:
         layout, position = self.layout, F.struct(*self.layout.order)
         batch.append(self.journal, batch.rows)
-        earliest = SortedRows.fetch(batch.rows.select(*layout.order).orderBy(*layout.order).limit(1), 1).at(F.lit(0))
+        earliest = SortedRows.fetch(batch.rows.select(*layout.order).orderBy(*layout.order).limit(1), 1).at(0)
         has_truncate = not batch.rows.where(layout.has("t")).isEmpty()
         keys = None if has_truncate else batch.rows.select(*layout.identity).distinct()
 
