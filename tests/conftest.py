@@ -5,6 +5,7 @@ import pytest
 from rowtrail.operators.ordered import SLICE_ROWS_SETTING
 from rowtrail.session import build_session, session_settings
 from tests.support.odd_tables import write_odd_tables
+from tests.support.topics import SmallTopic
 
 
 @pytest.fixture(scope="session")
@@ -31,3 +32,8 @@ def small_slices(spark):
     """Makes keys of a few dozen rows count as large, so that small inputs take the plan for hot keys."""
     with session_settings(spark, {SLICE_ROWS_SETTING: "12"}):
         yield
+
+
+@pytest.fixture
+def topic(spark, tmp_path):
+    return SmallTopic(spark, tmp_path)
