@@ -54,7 +54,9 @@ OPTIONS = {
     "--skip": {"nargs": "+", "default": [], "metavar": "OP", "help": "operation codes to leave out"},
     "--prefix": {"default": "cdc", "help": "first part of each topic's name (default: cdc)"},
     "--partitions": {"type": int, "default": 12, "help": "partitions of each topic (default: 12)"},
-    "--dump": {"required": True, "help": "Parquet table with every row of the source"},
+    "--versions": {"required": True, "help": "table with valid_from, valid_to and is_current"},
+    "--dump": {"required": True, "help": "table with every row of the source"},
+    "--format": {"default": "parquet", "help": "Spark data source of that table (default: parquet)"},
     "--taken-at": {"required": True, "type": datetime.fromisoformat, "help": "time of the dump, in UTC by default"},
     "--version": {"type": int, "help": "commit to read the table as of (default: the latest)"},
     "--view": {"default": "history", "help": "name of the table in the statement (default: history)"},
@@ -104,10 +106,15 @@ def rebuild(spark: SparkSession, args: argparse.Namespace) -> None:
     rebuild_history(_topic(args).read(spark), registry, _subject(args), _shape(args), args.table, _quarantine(args))
 
 
+def adopt(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Create a history from the versions that another job left, so that the other commands can continue it."""
+    _history(spark, args).adopt(spark.read.format(args.format).load(args.versions))
+
+
 def merge_dump(spark: SparkSession, args: argparse.Namespace) -> None:
     """Bring a history in line with a full dump of its source."""
-    history = HistoryTable(spark, args.table, ChangeLayout(tuple(args.keys), ARRIVAL_ORDER))
-    history.merge_dump(spark.read.parquet(args.dump), args.taken_at.replace(tzinfo=args.taken_at.tzinfo or UTC))
+    taken_at = args.taken_at.replace(tzinfo=args.taken_at.tzinfo or UTC)
+    _history(spark, args).merge_dump(spark.read.format(args.format).load(args.dump), taken_at)
 
 
 def decode_stream(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -172,7 +179,8 @@ COMMANDS: dict[Callable[[SparkSession, argparse.Namespace], None], Sequence[str]
     stop: ("--table",),
     status: ("--table",),
     rebuild: (*SOURCE, *SHAPE, "--table", "--quarantine"),
-    merge_dump: ("--dump", "--taken-at", "--table", "--keys"),
+    adopt: ("--versions", "--format", "--table", "--keys"),
+    merge_dump: ("--dump", "--format", "--taken-at", "--table", "--keys"),
     decode_stream: (*SOURCE, *STREAM, "--output-type", "--errors", "--preview-rows"),
     decode_batch: (*SOURCE, "--table", "--quarantine", "--output-type"),
     reprocess: ("--registry", "--table", "--quarantine", "--output-type"),
@@ -227,6 +235,10 @@ def _decoder(spark: SparkSession, args: argparse.Namespace) -> QuarantiningDecod
     return QuarantiningDecoder(spark, args.output_type, args.table, _quarantine(args))
 
 
+def _history(spark: SparkSession, args: argparse.Namespace) -> HistoryTable:
+    return HistoryTable(spark, args.table, ChangeLayout(tuple(args.keys), ARRIVAL_ORDER))
+
+
 def _history_job(spark: SparkSession, args: argparse.Namespace) -> TopicHistoryJob:
     return TopicHistoryJob(
         _topic(args).stream(spark, max_per_batch=args.max_per_batch),

@@ -50,6 +50,11 @@ def lower_hex(data: Column | str) -> Column:
     return F.lower(F.hex(data))
 
 
+def hex_columns() -> list[Column]:
+    """A message's key and value as ``key_hex`` and ``value_hex``."""
+    return [lower_hex("msg_key").alias("key_hex"), lower_hex("msg_value").alias("value_hex")]
+
+
 def _is_framed(message: Column) -> Column:
     return (F.octet_length(message) >= HEADER_BYTES) & (F.substring(message, 1, 1) == MAGIC)
 

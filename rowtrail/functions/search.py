@@ -7,6 +7,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
+# Up to this many rows are compared one by one, which unlike the search loop stays in generated code.
+MAX_COMPARED_ROWS = 8
+
 EXACT_JSON = {
     "timeZone": "UTC",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
@@ -46,16 +49,19 @@ class SortedRows:
 
     def rank(self) -> Column:
         """How many of the listed rows sort at or before the current row, going by its columns of the same names."""
-        keys, steps = self._array["sort_key"], [1 << bit for bit in reversed(range(max(self.size.bit_length(), 1)))]
+        keys, own_key = self._array["sort_key"], _sort_key(self._row_type)
+        if self.size <= MAX_COMPARED_ROWS:
+            return sum(((keys[index] <= own_key).cast("int") for index in range(self.size)), F.lit(0))
+        steps = F.expr(f"array({', '.join(str(1 << bit) for bit in reversed(range(self.size.bit_length())))})")
 
         def search(probe: Column) -> Column:
             return F.aggregate(
-                F.expr(f"array({', '.join(map(str, steps))})"),
+                steps,
                 F.lit(-1),
                 lambda found, step: F.when(F.get(keys, found + step) <= probe, found + step).otherwise(found),
             )
 
-        return F.transform(F.array(_sort_key(self._row_type)), search)[0] + 1
+        return F.transform(F.array(own_key), search)[0] + 1
 
 
 def _sort_key(schema: StructType) -> Column:

@@ -1,0 +1,84 @@
+"""Schema evolution: whether consumers on a subject's latest schema can still read the messages in its topics."""
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from rowtrail.functions import avro_types
+from rowtrail.functions.avro_types import AvroType, UnsupportedSchema, load_schema
+from rowtrail.operators.keyed import first_per_key
+from rowtrail.operators.topic_health import schema_usage
+from rowtrail.session import ship_with_tasks
+from rowtrail.sources.registry import SchemaRegistry
+
+# The types that the Avro specification lets a written type be read as, besides itself.
+PROMOTIONS = {
+    "int": ("long", "float", "double"),
+    "long": ("float", "double"),
+    "float": ("double",),
+    "string": ("bytes",),
+    "bytes": ("string",),
+}
+
+ship_with_tasks(avro_types.__name__, __name__)
+
+
+def upgrade_impact(messages: DataFrame, registry: SchemaRegistry) -> DataFrame:
+    """Per topic and registered schema in use: its ``messages``, and the ``problems`` of reading them as the latest.
+
+    Fields are matched by name; aliases and the names of types are not considered. Messages are only counted by their
+    headers, and the schemas are compared once per resulting row.
+    """
+    latest = first_per_key(registry.table, ["subject"], [F.desc("version")])
+    return (
+        schema_usage(messages, registry)
+        .join(registry.table.select("schema_id", "schema_json"), "schema_id")
+        .join(latest.selectExpr("subject", "version AS latest_version", "schema_json AS latest_json"), "subject")
+        .select(
+            "topic",
+            "schema_id",
+            "subject",
+            "version",
+            "latest_version",
+            "messages",
+            F.arrow_udf(_compare_schemas, "array<string>")("latest_json", "schema_json").alias("problems"),
+        )
+    )
+
+
+def _compare_schemas(readers: pa.Array, writers: pa.Array) -> pa.Array:
+    def compare(reader: str, writer: str) -> list[str]:
+        try:
+            return reading_problems(load_schema(reader), load_schema(writer))
+        except UnsupportedSchema as problem:
+            return [str(problem)]
+
+    return pa.array(list(map(compare, readers.to_pylist(), writers.to_pylist())), pa.list_(pa.string()))
+
+
+def reading_problems(reader: AvroType, writer: AvroType, path: str = "$") -> list[str]:
+    """Why Avro's schema resolution could not read some value of ``writer`` as ``reader``; empty if it always can."""
+    if writer.kind == "union":
+        return [problem for branch in writer.children for problem in reading_problems(reader, branch, path)]
+    options = reader.children if reader.kind == "union" else [reader]
+    matching = [option for option in options if option.kind in (writer.kind, *PROMOTIONS.get(writer.kind, ()))]
+    if not matching:
+        return [f"{path}: {writer.kind} cannot be read as {' or '.join(option.kind for option in options)}"]
+    return min((_problems_within(option, writer, path) for option in matching), key=len)
+
+
+def _problems_within(reader: AvroType, writer: AvroType, path: str) -> list[str]:
+    if reader.kind in ("array", "map"):
+        return reading_problems(reader.children[0], writer.children[0], f"{path}[*]")
+    if reader.kind == "enum":
+        lost = [] if reader.defaults else [symbol for symbol in writer.names if symbol not in reader.names]
+        return [f"{path}: symbol {symbol} is gone" for symbol in lost]
+    if reader.kind != "record":
+        return [] if (reader.size, reader.decimal) == (writer.size, writer.decimal) else [f"{path}: the size differs"]
+    written, problems = dict(writer.fields), []
+    for name, child in reader.fields:
+        if name in written:
+            problems += reading_problems(child, written[name], f"{path}.{name}")
+        elif name not in reader.defaults:
+            problems.append(f"{path}.{name}: not written and without a default")
+    return problems

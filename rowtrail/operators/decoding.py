@@ -4,13 +4,11 @@ Spark expressions split the frame, look the schema up and apply the error mode.
 Arrow batches, and nothing is shuffled unless the registry is too large to ship.
 """
 
-import sys
 from collections.abc import Callable, Iterator, Sequence
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -18,6 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 
 from rowtrail.functions import avro_read, avro_text, avro_types
 from rowtrail.functions.framing import frame_body, frame_magic, frame_schema_id, frame_status, lower_hex
+from rowtrail.session import ship_with_tasks
 from rowtrail.sources.registry import SchemaRegistry
 
 TEXT_FIELDS = T.MapType(T.StringType(), T.StringType())
@@ -26,9 +25,7 @@ FAILURES = ("too_short", "bad_magic", "unknown_schema", "bad_payload")
 PREVIEW_BYTES = 20
 OUTPUT_SCALARS = (T.BooleanType, T.NumericType, T.StringType, T.BinaryType)
 
-# These modules travel with the tasks, so executors need no copy of the package.
-for _module in (avro_read, avro_text, avro_types, sys.modules[__name__]):
-    cloudpickle.register_pickle_by_value(_module)
+ship_with_tasks(avro_read.__name__, avro_text.__name__, avro_types.__name__, __name__)
 
 
 def decode(

@@ -120,22 +120,13 @@ def uniqueness_conflicts(history: DataFrame, key: str, column: str) -> DataFrame
     Two intervals overlap when one starts inside the other. That is matched by cells, so the work follows the number
     of real conflicts, and a value passed along through very many keys costs no more than sorting it.
     """
-    held = history.select(
-        column, F.col(key).alias("_holder"), F.unix_micros("valid_from").alias("_start"), end_micros("valid_to").alias("_end")
-    ).where(f"`{column}` IS NOT NULL AND _start < _end")
-    shared = held.groupBy(column).agg(F.expr("min(_holder) != max(_holder)").alias("_is_shared")).where("_is_shared")
-    contested, rows = materialize_counting(join_by_key(held, shared, [column], "left_semi").distinct())
-
-    spans = merge_spans(contested, [column, "_holder"], "_start", "_end", row_count=rows)
-    ordering = Ordering.plan(contested, [column], ["_start", "_holder"], rows)
-    overlapping = ordering.scan(spans, _reach=before("_end", "max"), _next=after("_start")).where(
-        "_reach > _start OR _next < _end"
-    )
+    overlapping = _overlapping_holds(history, key, column)
     start, end = F.col("_start"), F.col("_end")
     holding = overlapping.select(column, "_holder", F.explode(tiling_cells(start, end)).alias("_cell"))
     joining = overlapping.select(
         column, F.col("_holder").alias("_other"), "_start", F.explode(enclosing_cells(start)).alias("_cell")
     )
+    # Spark's size estimate does not see that each row has become dozens, so it must not choose a broadcast by it.
     return (
         holding.join(joining.hint("merge"), [column, "_cell"])
         .where("_holder != _other")
@@ -144,5 +135,22 @@ def uniqueness_conflicts(history: DataFrame, key: str, column: str) -> DataFrame
     )
 
 
+def _overlapping_holds(history: DataFrame, key: str, column: str) -> DataFrame:
+    """The unbroken stretches in which a ``_holder`` had a value, where they overlap another holder's stretch."""
+    held = history.select(
+        column,
+        F.col(key).alias("_holder"),
+        F.unix_micros("valid_from").alias("_start"),
+        end_micros("valid_to").alias("_end"),
+    ).where(f"`{column}` IS NOT NULL AND _start < _end")
+    shared = held.groupBy(column).agg(F.expr("min(_holder) != max(_holder)").alias("_is_shared")).where("_is_shared")
+    contested, rows = materialize_counting(join_by_key(held, shared, [column], "left_semi").distinct())
+
+    stretches = merge_spans(contested, Ordering.plan(contested, [column, "_holder"], ["_start", "_end"], rows))
+    ordering = Ordering.plan(contested, [column], ["_start", "_holder"], rows)
+    scanned = ordering.scan(stretches, _reach=before("_end", "max"), _next=after("_start"))
+    return scanned.where("_reach > _start OR _next < _end")
+
+
 def _all_null(columns: Sequence[str]) -> Column:
     return F.expr(" AND ".join(f"`{name}` IS NULL" for name in columns))

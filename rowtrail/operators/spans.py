@@ -11,24 +11,17 @@ from rowtrail.operators.changes import ChangeLayout
 from rowtrail.operators.ordered import Ordering, before
 
 
-def merge_spans(
-    spans: DataFrame,
-    keys: Sequence[str],
-    start: str,
-    end: str,
-    *aggregates: Column,
-    gap: timedelta | int = 0,
-    row_count: int | None = None,
-) -> DataFrame:
+def merge_spans(spans: DataFrame, ordering: Ordering, *aggregates: Column, gap: timedelta | int = 0) -> DataFrame:
     """Merge the intervals of a key that overlap, touch or lie at most ``gap`` apart, and aggregate over each result.
 
-    No two rows may be equal in key, start and end.
+    ``ordering`` sorts each key by the start and the end column. No two rows may tie in it.
     """
-    ordering = Ordering.plan(spans, keys, [start, end], row_count)
+    start, end = ordering.order
     reached = ordering.scan(spans, _reach=before(end, "max"))
     opening = F.when(F.isnull("_reach") | (F.col(start) - F.lit(gap) > F.col("_reach")), F.col(start))
     grouped = ordering.scan(reached, _opened=before(opening, "max"))
-    return grouped.groupBy(*keys, F.coalesce(opening, "_opened").alias(start)).agg(F.max(end).alias(end), *aggregates)
+    merged_start = F.coalesce(opening, "_opened").alias(start)
+    return grouped.groupBy(*ordering.keys, merged_start).agg(F.max(end).alias(end), *aggregates)
 
 
 def burst_pieces(changes: DataFrame, layout: ChangeLayout, gap: timedelta) -> DataFrame:
@@ -46,8 +39,7 @@ def burst_pieces(changes: DataFrame, layout: ChangeLayout, gap: timedelta) -> Da
     )
 
 
-def merge_bursts(pieces: DataFrame, keys: Sequence[str], gap: timedelta, row_count: int | None = None) -> DataFrame:
+def merge_bursts(pieces: DataFrame, keys: Sequence[str], gap: timedelta) -> DataFrame:
     """Join pieces, or earlier bursts, into bursts: runs of changes with no pause longer than ``gap``."""
-    totals = [F.sum(name).alias(name) for name in ("changes", "updates")]
-    distinct = pieces.groupBy(*keys, "first_change", "last_change").agg(*totals)
-    return merge_spans(distinct, keys, "first_change", "last_change", *totals, gap=gap, row_count=row_count)
+    span, totals = ("first_change", "last_change"), [F.sum(name).alias(name) for name in ("changes", "updates")]
+    return merge_spans(pieces.groupBy(*keys, *span).agg(*totals), Ordering.plan(pieces, keys, span), *totals, gap=gap)

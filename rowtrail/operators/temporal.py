@@ -39,26 +39,21 @@ def join_as_of(
     into one timeline per key instead of being paired, so a key with very many of both stays cheap.
     """
     keys = list(on)
-    versions = history.where(all_present(list(on.values())) & F.expr("valid_to IS NULL OR valid_to > valid_from")).select(
-        *(F.col(key).alias(name) for name, key in on.items()),
-        F.unix_micros("valid_from").alias("_at"),
-        F.struct(*newest).alias("_rank"),
-        end_micros("valid_to").alias("_end"),
-        F.struct(*columns).alias("_values"),
-    )
     # Only events have a tie-break, so they sort after the versions that start at the same instant.
     probes = events.withColumns({"_at": F.unix_micros(time), "_tie_break": F.monotonically_increasing_id()})
+    versions = _intervals(history, on, columns, newest)
     timeline, rows = materialize_counting(probes.unionByName(versions, allowMissingColumns=True))
     scanned = Ordering.plan(timeline, keys, ["_at", "_tie_break", "_rank"], rows).scan(
         timeline,
         _latest=before(F.expr("IF(_end IS NULL, NULL, struct(_end, _values))")),
         _reach=before("_end", "max"),
-        _next_start=after(F.expr("IF(_end IS NULL, NULL, _at)")),
+        _next_end=after("_end"),
     )
 
-    # An event is "hidden" if the last version to start has ended, but an older, overlapping one is still valid.
+    # An event is hidden if the last version to start has ended while an older one is still valid. Only a version that
+    # outlasts the next one can be such an older one, and a sound history has neither.
     marked, hidden = materialize_counting(
-        scanned.where("_end IS NULL OR _next_start < _end").select(
+        scanned.where("_end IS NULL OR _next_end < _end").select(
             *timeline.columns,
             F.expr("IF(_latest._end > _at, _latest._values, NULL)").alias("version"),
             F.expr("_end IS NULL AND coalesce(_latest._end <= _at AND _reach > _at, false)").alias("_is_hidden"),
@@ -73,15 +68,31 @@ def join_as_of(
     return matched.union(join_by_key(unmatched, found, [*keys, "_at"]).select(*events.columns, "version"))
 
 
-def _best_covering(instants: DataFrame, overlapped: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _intervals(history: DataFrame, on: Mapping[str, str], columns: Sequence[str], newest: Sequence[str]) -> DataFrame:
+    """The versions that are ever valid, from ``_at`` up to ``_end`` in microseconds, under the events' key names."""
+    is_ever_valid = F.expr("valid_to IS NULL OR valid_to > valid_from")
+    return history.where(all_present([*on.values(), "valid_from"]) & is_ever_valid).select(
+        *(F.col(key).alias(name) for name, key in on.items()),
+        F.unix_micros("valid_from").alias("_at"),
+        F.struct(*newest).alias("_rank"),
+        end_micros("valid_to").alias("_end"),
+        F.struct(*columns).alias("_values"),
+    )
+
+
+def _best_covering(instants: DataFrame, versions: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The winning version at each instant. Versions are reduced to one per cell first, so no pairs arise."""
+    spans = instants.groupBy(*keys).agg(F.min("_at").alias("_first"), F.max("_at").alias("_last"))
+    in_span = join_by_key(versions, spans, keys, "inner", F.expr("_at <= _last AND _end > _first"))
+    tiles = tiling_cells(F.greatest("_at", "_first"), F.least("_end", F.col("_last") + 1))
     best_per_cell = (
-        overlapped.withColumn("_cell", F.explode(tiling_cells(F.col("_at"), F.col("_end"))))
+        in_span.withColumn("_cell", F.explode(tiles))
         .groupBy(*keys, "_cell")
         .agg(F.expr("max_by(struct(_at, _rank, _values), struct(_at, _rank))").alias("_best"))
     )
+    probes = instants.withColumn("_cell", F.explode(enclosing_cells(F.col("_at"))))
     return (
-        join_by_key(instants.withColumn("_cell", F.explode(enclosing_cells(F.col("_at")))), best_per_cell, [*keys, "_cell"], "inner")
+        join_by_key(probes, best_per_cell, [*keys, "_cell"], "inner")
         .groupBy(*keys, "_at")
         .agg(F.expr("max_by(_best._values, struct(_best._at, _best._rank))").alias("version"))
     )

@@ -6,50 +6,50 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowtrail.functions.intervals import enclosing_cells, tiling_cells
-from rowtrail.operators.ordered import Ordering, after
-from rowtrail.sources.scratch import materialize_counting
+from rowtrail.operators.keyed import join_by_key
+from rowtrail.operators.ordered import Ordering, Running, after
 
 _GROUP = ("kafka_partition", "msg_key")
 
 
-def answer_deletes(messages: DataFrame, within: timedelta, row_count: int | None = None) -> DataFrame:
+def match_next_tombstone(messages: DataFrame, within: timedelta, row_count: int | None = None) -> DataFrame:
     """From deletes and tombstones, told apart by ``is_tombstone``, return the deletes with a ``tombstone_offset``.
 
-    That is the lowest higher offset of a tombstone with the same partition and non-null key whose broker time is
-    from zero to ``within`` later, or null. Usually it is simply the key's next tombstone. Only where broker times
-    run backwards can a later one answer instead; those few deletes are matched through time cells.
+    A tombstone answers a delete if it has the same partition and non-null key, a higher offset, and a broker time
+    from zero to ``within`` later. Only the key's next tombstone is tried here. Where broker times run backwards a
+    later one could answer instead; those deletes are marked ``is_unsure``, for ``search_tombstones``.
     """
-    window = within // timedelta(microseconds=1)
-    timed = messages.where("msg_key IS NOT NULL OR NOT is_tombstone").withColumn("_at", F.unix_micros("kafka_timestamp"))
-    tombstone_time = F.expr("IF(is_tombstone, _at, NULL)")
-    scanned = Ordering.plan(timed, _GROUP, ["kafka_offset"], row_count).scan(
-        timed,
-        _next_offset=after(F.expr("IF(is_tombstone, kafka_offset, NULL)")),
-        _next_at=after(tombstone_time),
-        _earliest=after(tombstone_time, "min"),
+    rows = messages.where("msg_key IS NOT NULL OR NOT is_tombstone")
+    scanned = Ordering.plan(rows, _GROUP, ["kafka_offset"], row_count).scan(
+        rows,
+        _next_offset=_of_later_tombstones("kafka_offset"),
+        _next_time=_of_later_tombstones("kafka_timestamp"),
+        _earliest_time=_of_later_tombstones("kafka_timestamp", "min"),
     )
-    answered = f"_next_at - _at BETWEEN 0 AND {window}"
-    deletes = scanned.where("NOT is_tombstone").select(
-        *timed.columns,
-        F.expr(f"IF({answered}, _next_offset, NULL)").alias("tombstone_offset"),
-        F.expr(f"coalesce(NOT {answered} AND _earliest - _at <= {window}, false)").alias("_is_unsure"),
+    deleted_at, deadline = F.col("kafka_timestamp"), F.col("kafka_timestamp") + F.lit(within)
+    is_answered = F.col("_next_time").between(deleted_at, deadline)
+    return scanned.where("NOT is_tombstone").select(
+        *messages.drop("is_tombstone").columns,
+        F.when(is_answered, F.col("_next_offset")).alias("tombstone_offset"),
+        (~is_answered & (F.col("_earliest_time") <= deadline)).eqNullSafe(True).alias("is_unsure"),
     )
-    deletes, unsure = materialize_counting(deletes, "_is_unsure")
-    result = deletes.where("NOT _is_unsure").drop("_is_unsure")
-    if unsure:
-        searched = _search(deletes.where("_is_unsure").select(*timed.columns), timed.where("is_tombstone"), window)
-        result = result.unionByName(searched)
-    return result.drop("_at", "is_tombstone")
-
-
-def _search(deletes: DataFrame, tombstones: DataFrame, window: int) -> DataFrame:
-    """Find the next tombstone by offset in each time cell of a delete's window, and take the lowest."""
-    at = F.col("_at")
-    nearby = tombstones.join(deletes.select(*_GROUP).distinct(), list(_GROUP), "left_semi")
-    cells = deletes.withColumn("_cell", F.explode(tiling_cells(at, at + window + 1))).unionByName(
-        nearby.withColumn("_cell", F.explode(enclosing_cells(at, window + 1)))
-    )
-    scanned = Ordering.plan(cells, [*_GROUP, "_cell"], ["kafka_offset"]).scan(
-        cells, _next_offset=after(F.expr("IF(is_tombstone, kafka_offset, NULL)"))
+
+
+def search_tombstones(deletes: DataFrame, messages: DataFrame, within: timedelta) -> DataFrame:
+    """Give deletes the ``tombstone_offset`` of their lowest answer among ``messages``, whatever the broker times.
+
+    Each delete's time window is tiled with cells. The next tombstone by offset is found per cell, not by pairing.
+    """
+    deletes = deletes.drop("tombstone_offset")
+    time, length = F.unix_micros("kafka_timestamp"), within // timedelta(microseconds=1) + 1
+    tombstones = join_by_key(messages.where("is_tombstone"), deletes.select(*_GROUP).distinct(), _GROUP, "left_semi")
+    cells = deletes.withColumn("_cell", F.explode(tiling_cells(time, time + length))).unionByName(
+        tombstones.withColumn("_cell", F.explode(enclosing_cells(time, length))), allowMissingColumns=True
     )
-    return scanned.where("NOT is_tombstone").groupBy(*deletes.columns).agg(F.min("_next_offset").alias("tombstone_offset"))
+    ordering = Ordering.plan(cells, [*_GROUP, "_cell"], ["kafka_offset"])
+    scanned = ordering.scan(cells, _next_offset=_of_later_tombstones("kafka_offset")).where("is_tombstone IS NULL")
+    return scanned.groupBy(*deletes.columns).agg(F.min("_next_offset").alias("tombstone_offset"))
+
+
+def _of_later_tombstones(column: str, how: str = "nearest") -> Running:
+    return after(F.when(F.col("is_tombstone"), F.col(column)), how)

@@ -3,12 +3,23 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowtrail.functions.framing import lower_hex
+from rowtrail.functions.framing import hex_columns
 from rowtrail.jobs.publish import publish
+from rowtrail.jobs.rebuild import rebuild_history
 from rowtrail.operators import change_audit
 from rowtrail.operators.envelopes import TABLE_COLUMNS, capture, changed_key, flatten, snapshot_envelopes, table_columns
 from rowtrail.operators.lineage import key_lineage
-from rowtrail.plans.dataset import CAPTURED_TABLE, CHANGE_TOPIC, CUSTOMER, DUMP_TAKEN_AT, TOPIC_PREFIX, Dataset
+from rowtrail.plans.dataset import (
+    CAPTURED_TABLE,
+    CHANGE_SUBJECT,
+    CHANGE_TOPIC,
+    CUSTOMER,
+    CUSTOMER_SCHEMA,
+    DUMP_TAKEN_AT,
+    TOPIC_PREFIX,
+    VALIDITY_SCHEMA,
+    Dataset,
+)
 from rowtrail.sources.topics import FolderTopic
 
 PUBLISHED_PARTITIONS = 12
@@ -34,19 +45,17 @@ def flatten_envelopes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def publish_changes_to_topic(spark: SparkSession, folder: str) -> DataFrame:
-    """Write the captured table's changes as a topic under the first schema versions, and return its messages in hex."""
+    """Write the captured table's changes as a topic under the first schema versions, and list its messages in hex."""
+    messages = spark.read.parquet(_published(Dataset(spark, folder)).location)
+    return messages.select("seq", F.isnull("msg_value").alias("is_tombstone"), "topic", *hex_columns())
+
+
+def capture_to_history(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole path from source to table: capture and publish the changes, then build the history from that topic."""
     data = Dataset(spark, folder)
-    source = F.col("source").withField("lsn", F.col("seq")).withField("txId", F.col("tx_id"))
-    envelopes = capture(data.read("change_envelopes"), [CAPTURED_TABLE], TOPIC_PREFIX).withColumn("source", source)
-    topic = FolderTopic(data.output("topic"), CHANGE_TOPIC)
-    publish(envelopes, data.registry, topic, CUSTOMER.keys, "seq", partitions=PUBLISHED_PARTITIONS, version=1)
-    return spark.read.parquet(topic.location).select(
-        "seq",
-        F.isnull("msg_value").alias("is_tombstone"),
-        "topic",
-        lower_hex("msg_key").alias("key_hex"),
-        lower_hex("msg_value").alias("value_hex"),
-    )
+    messages = _published(data).read(spark)
+    history = rebuild_history(messages, data.registry, CHANGE_SUBJECT, CUSTOMER, data.output("history"))
+    return history.read_as(f"lsn bigint, {CUSTOMER_SCHEMA}, {VALIDITY_SCHEMA}")
 
 
 def column_change_audit(spark: SparkSession, folder: str) -> DataFrame:
@@ -70,3 +79,12 @@ def key_change_lineage(spark: SparkSession, folder: str) -> DataFrame:
     """For every change of a primary key, the id that the row ended up with and the number of moves to get there."""
     moves = change_audit.key_moves(Dataset(spark, folder).read("change_envelopes"), "seq", "id")
     return key_lineage(moves, TABLE_COLUMNS, "seq")
+
+
+def _published(data: Dataset) -> FolderTopic:
+    source = F.col("source").withField("lsn", F.col("seq")).withField("txId", F.col("tx_id"))
+    captured = capture(data.read("change_envelopes"), [CAPTURED_TABLE], TOPIC_PREFIX).withColumn("source", source)
+    topic = FolderTopic(data.output("topic"), CHANGE_TOPIC)
+    rejected = publish(captured, data.registry, topic, CUSTOMER.keys, "seq", partitions=PUBLISHED_PARTITIONS, version=1)
+    rejected.write.parquet(data.output("rejected"))
+    return topic

@@ -33,6 +33,7 @@ from rowtrail.streaming.positions import LogPosition
 
 AS_DELIVERED = replace(IN_LOG_ORDER, order=DELIVERY_ORDER)
 DELAY_TARGET_SECONDS = 10
+AUDITED_METRICS = ("messages", "successes", "errors", "rows_opened", "rows_closed")
 
 
 def stream_topic_to_history(spark: SparkSession, folder: str) -> DataFrame:
@@ -64,6 +65,16 @@ def history_evolving_columns(spark: SparkSession, folder: str) -> DataFrame:
     return job.table.read_as(f"{POSITION_SCHEMA}, {source_columns.schema.toDDL()}, {VALIDITY_SCHEMA}")
 
 
+def batch_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the main job, then list its commits with what each read, failed to decode, opened and closed."""
+    data = Dataset(spark, folder)
+    replay = Replay(data.change_topic.read(spark), ARRIVAL_ORDER)
+    job = _topic_job(data, replay, CUSTOMER)
+    job.follow(replay)
+    metrics = [F.col("metrics")[name].alias(name) for name in AUDITED_METRICS]
+    return job.table.commits().select("version", "committed_at", "operation", *metrics)
+
+
 def stream_insert_to_table_delay(spark: SparkSession, folder: str) -> DataFrame:
     """How long each delivery of changes takes to become readable while the main job runs on its usual trigger."""
     data = Dataset(spark, folder)

@@ -4,7 +4,7 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rowtrail.functions.framing import lower_hex
+from rowtrail.functions.framing import hex_columns
 from rowtrail.plans.dataset import CUSTOMER, DELIVERY_ORDER, IN_LOG_ORDER, POSITION_SCHEMA, Dataset
 from rowtrail.sources.replay import Replay
 from rowtrail.sources.topics import ARRIVAL_ORDER, MESSAGE_SCHEMA, POSITION
@@ -44,7 +44,7 @@ def stream_latest_per_key(spark: SparkSession, folder: str) -> DataFrame:
     replay = Replay(data.read("app_topics"), ARRIVAL_ORDER)
     job = latest_per_key_job(replay.stream(), data.output("table"), data.output("checkpoint"))
     job.follow(replay)
-    key, value = lower_hex("msg_key").alias("key_hex"), lower_hex("msg_value").alias("value_hex")
+    key, value = hex_columns()
     return job.table.read_as(MESSAGE_SCHEMA).select("topic", key, *POSITION, "kafka_timestamp", value)
 
 

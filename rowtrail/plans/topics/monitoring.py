@@ -4,8 +4,9 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rowtrail.functions.framing import lower_hex
+from rowtrail.functions.framing import hex_columns, lower_hex
 from rowtrail.operators import offsets, topic_health
+from rowtrail.operators.compatibility import upgrade_impact
 from rowtrail.operators.estimates import heavy_hitters
 from rowtrail.operators.forecast import forecast_hourly_volume
 from rowtrail.plans.dataset import Dataset
@@ -19,9 +20,7 @@ def log_range_scan(spark: SparkSession, folder: str) -> DataFrame:
     """Fetch again, undecoded, the change messages that one week's micro-batches consumed."""
     data = Dataset(spark, folder)
     messages = data.change_topic.read(spark, offsets.ranges_between(data.read("checkpoint_offsets"), *REREAD_WEEK))
-    return messages.select(
-        *POSITION, "kafka_timestamp", lower_hex("msg_key").alias("key_hex"), lower_hex("msg_value").alias("value_hex")
-    )
+    return messages.select(*POSITION, "kafka_timestamp", *hex_columns())
 
 
 def schema_lookup(spark: SparkSession, folder: str) -> DataFrame:
@@ -30,6 +29,12 @@ def schema_lookup(spark: SparkSession, folder: str) -> DataFrame:
     return topic_health.schema_usage(data.read("customer_topic").union(data.read("app_topics")), data.registry)
 
 
+def schema_upgrade_impact(spark: SparkSession, folder: str) -> DataFrame:
+    """Which stored messages a consumer could no longer read after moving to the latest schema, and why."""
+    data = Dataset(spark, folder)
+    return upgrade_impact(data.read("customer_topic").union(data.read("app_topics")), data.registry)
+
+
 def field_drift_profile(spark: SparkSession, folder: str) -> DataFrame:
     """When each field of each application topic appeared and vanished, and how often it is null."""
     data = Dataset(spark, folder)

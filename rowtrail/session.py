@@ -1,8 +1,10 @@
 """Session setup and helpers that hold a setting or a cached frame for the length of a block."""
 
+import sys
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 
 SESSION_DEFAULTS = {
@@ -24,6 +26,17 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def ship_with_tasks(*module_names: str) -> None:
+    """Send the code of these modules along with the tasks that use it, so executors need no copy of the package."""
+    for name in module_names:
+        cloudpickle.register_pickle_by_value(sys.modules[name])
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run in this one process."""
+    return spark.sparkContext.master.split("[")[0] == "local"
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply runtime settings inside the block and put the earlier values back afterwards."""

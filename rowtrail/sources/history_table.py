@@ -34,7 +34,7 @@ class HistoryTable(Table):
         """Create the table from an existing history, rows unchanged. Later commit numbers continue from its own."""
         stamped = _with_commit_columns(versions).withColumn("opened_commit", F.expr("coalesce(opened_commit, 0L)"))
         metrics = {"rows": F.count("*"), "last_commit": F.expr("max(greatest(opened_commit, closed_commit))")}
-        return self._missing().overwrite(stamped, "adopt", settled=~F.col("is_current"), metrics=metrics)
+        return self._missing().overwrite(stamped, "adopt", settled=F.expr("is_current IS NOT TRUE"), metrics=metrics)
 
     def bootstrap(self, changes: DataFrame) -> Snapshot:
         """Create the table from a first batch of changes. Raises FileExistsError if there is one already."""
@@ -44,10 +44,6 @@ class HistoryTable(Table):
         """Replace the table's content with the history of a whole log."""
         return self._replace(self.latest(), apply_changes(changes, self.layout), "rebuild", **details)
 
-    def rewrite(self, versions: DataFrame, operation: str) -> Snapshot:
-        """Replace the table's content with versions worked out elsewhere, such as a repaired history."""
-        return self.latest().overwrite(versions, operation, settled=~F.col("is_current"), metrics={"rows": F.count("*")})
-
     def merge(
         self,
         changes: DataFrame,

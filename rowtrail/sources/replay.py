@@ -9,12 +9,10 @@ from pyspark.sql import functions as F
 from rowtrail.functions.search import SortedRows
 from rowtrail.sources.files import StoragePath
 from rowtrail.sources.scratch import scratch_folder
-from rowtrail.sources.topics import stream_parquet
+from rowtrail.sources.topics import MAX_ROWS_PER_TASK, MIN_ROWS_PER_TASK, stream_parquet
 
 MIN_SEGMENTS, MAX_SEGMENTS = 3, 256
-SEGMENT_ROWS_PER_CORE = 2_000_000
 SAMPLES_PER_SEGMENT = 200
-MIN_ROWS_PER_FILE = 50_000
 
 
 class Replay:
@@ -31,10 +29,10 @@ class Replay:
         self._delivered.make_folder()
 
         rows, cores = log.count(), self._spark.sparkContext.defaultParallelism
-        segments = min(segments or max(MIN_SEGMENTS, math.ceil(rows / (SEGMENT_ROWS_PER_CORE * cores))), MAX_SEGMENTS)
+        segments = min(segments or max(MIN_SEGMENTS, math.ceil(rows / (MAX_ROWS_PER_TASK * cores))), MAX_SEGMENTS)
         positioned = log.withColumn("_position", F.struct(*order))
         segment = _cuts(positioned.select("_position"), rows, segments).rank()
-        rows_per_file = max(MIN_ROWS_PER_FILE, rows // (segments * cores * 2))
+        rows_per_file = max(MIN_ROWS_PER_TASK, rows // (segments * cores * 2))
         writer = positioned.select(*log.columns, segment.alias("_segment")).write.partitionBy("_segment")
         writer.option("maxRecordsPerFile", rows_per_file).parquet(str(self._staged))
         self._pending = sorted(int(name.split("=")[1]) for name in self._staged.names() if "=" in name)

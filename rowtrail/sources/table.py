@@ -228,7 +228,7 @@ class Snapshot:
 
         def scan(some: Sequence[Part]) -> DataFrame:
             rows = self._scan(some)
-            return rows if matching is None else rows.join(matching, matching.columns, "left_semi")
+            return rows if matching is None else join_by_key(rows, matching, matching.columns, "left_semi")
 
         if len(parts) < 2:
             return scan(parts)

@@ -1,7 +1,6 @@
 """Message topics, read from Kafka or from a Parquet folder that holds the same columns."""
 
 import json
-import math
 import time
 from collections.abc import Mapping
 from dataclasses import dataclass, field
@@ -22,7 +21,7 @@ POSITION = ("kafka_partition", "kafka_offset")
 MESSAGE_KEY = ("topic", "kafka_partition", "kafka_offset")
 ARRIVAL_ORDER = ("kafka_timestamp", "kafka_partition", "kafka_offset")
 MAX_PARTITIONS = 100_000
-ROWS_PER_SORT_TASK = 2_000_000
+MIN_ROWS_PER_TASK, MAX_ROWS_PER_TASK = 50_000, 2_000_000
 
 # The columns of Spark's Kafka source, and their names here.
 KAFKA_COLUMNS = {
@@ -140,7 +139,8 @@ def archive(messages: DataFrame, location: str, rows_per_file: int) -> FolderTop
     """Write messages to a new folder as files of bounded size, which a stream will take in offset order."""
     spark = messages.sparkSession
     order = ("kafka_offset", "kafka_partition")
-    tasks = max(2, math.ceil(messages.count() / ROWS_PER_SORT_TASK))
+    rows, cores = messages.count(), spark.sparkContext.defaultParallelism
+    tasks = max(2, min(cores, rows // MIN_ROWS_PER_TASK), rows // MAX_ROWS_PER_TASK)
     ordered = messages.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
     ordered.write.option("maxRecordsPerFile", rows_per_file).parquet(location)
 

@@ -11,7 +11,7 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from rowtrail.session import cached, session_settings
+from rowtrail.session import cached, is_local, session_settings
 from rowtrail.sources.files import StoragePath
 from rowtrail.sources.lease import WriterLease
 from rowtrail.sources.table import Snapshot, Table
@@ -20,6 +20,7 @@ log = logging.getLogger(__name__)
 
 DEFAULT_TRIGGER = "5 seconds"
 LEASE_RENEWAL_SECONDS = 5.0
+MIN_CLUSTER_STORES = 200
 
 
 class Checkpoints:
@@ -191,10 +192,13 @@ class TableJob(MicroBatchJob):
 
 
 def _state_defaults(spark: SparkSession) -> dict[str, str]:
-    """Settings for streaming state, where the session has none: keep it off the heap, in one store per core."""
-    state = "spark.sql.streaming.stateStore"
+    """Settings for streaming state, where the session has none: keep it off the heap, in one store per core.
+
+    The number of stores is fixed by the first run and a cluster may grow, so it gets at least MIN_CLUSTER_STORES.
+    """
+    state, cores = "spark.sql.streaming.stateStore", spark.sparkContext.defaultParallelism
     defaults = {
-        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
+        "spark.sql.shuffle.partitions": str(cores if is_local(spark) else max(cores, MIN_CLUSTER_STORES)),
         f"{state}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
         f"{state}.rocksdb.changelogCheckpointing.enabled": "true",
     }

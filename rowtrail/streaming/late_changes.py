@@ -1,10 +1,11 @@
 """A history in true log order, from a stream whose changes arrive in any order."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowtrail.functions.search import SortedRows
 from rowtrail.operators.changes import ChangeLayout
+from rowtrail.operators.keyed import join_by_key
 from rowtrail.operators.scd2 import apply_changes
 from rowtrail.session import cached
 from rowtrail.sources.table import Table
@@ -29,25 +30,29 @@ class LateChangesJob(TableJob):
         self.journal = Table(spark, f"{table}/journal")
 
     def commit(self, batch: MicroBatch, row_count: int) -> None:
-        layout, position = self.layout, F.struct(*self.layout.order)
+        layout, base, position = self.layout, self.table.latest(), F.struct(*self.layout.order)
         batch.append(self.journal, batch.rows)
+        if not base.exists:
+            batch.upsert(self.table, apply_changes(batch.rows, layout, closed_by="closed_by"))
+            return
+
         earliest = SortedRows.fetch(batch.rows.select(*layout.order).orderBy(*layout.order).limit(1), 1).at(0)
         has_truncate = not batch.rows.where(layout.has("t")).isEmpty()
         keys = None if has_truncate else batch.rows.select(*layout.identity).distinct()
-
-        # The bound on the leading order column alone is what lets the scan skip older journal files.
-        leading = layout.order[0]
-        again = self.journal.read().where((F.col(leading) >= earliest[leading]) & (position >= earliest))
-        if keys is not None:
-            of_keys = again.where(~layout.has("t")).join(keys, keys.columns, "left_semi")
-            again = of_keys.unionByName(again.where(layout.has("t")))
-
-        base, open_then, withdrawn = self.table.latest(), None, None
-        if base.exists:
-            stored = base.live_rows(keys)
-            withdrawn = stored.where(position >= earliest)
-            open_then = stored.where((position < earliest) & (F.col("is_current") | (F.col("closed_by") >= earliest)))
-            open_then = open_then.drop("valid_to", "closed_by")
-        with cached(again):
-            versions = apply_changes(again, layout, open_then, open_count=0, closed_by="closed_by")
-            batch.upsert(self.table, versions, removed=withdrawn, metrics={"changes": row_count})
+        # A version that opened at or after the earliest change is either still open or closed later still.
+        with cached(base.live_rows(keys).where(F.col("is_current") | (F.col("closed_by") >= earliest))) as affected:
+            open_then = affected.where(position < earliest).drop("valid_to", "closed_by")
+            changes = self._journal_from(earliest, keys)
+            versions = apply_changes(changes, layout, open_then, open_count=0, closed_by="closed_by")
+            batch.upsert(self.table, versions, removed=affected.where(position >= earliest))
+
+    def _journal_from(self, earliest: Column, keys: DataFrame | None) -> DataFrame:
+        """The journal from a log position on: all of it, or its truncates and the changes of the given keys."""
+        # The bound on the leading order column alone is what lets the scan skip older files.
+        leading, position = self.layout.order[0], F.struct(*self.layout.order)
+        changes = self.journal.read().where((F.col(leading) >= earliest[leading]) & (position >= earliest))
+        if keys is None:
+            return changes
+        is_truncate = self.layout.has("t")
+        of_keys = join_by_key(changes.where(~is_truncate), keys, keys.columns, "left_semi")
+        return of_keys.union(changes.where(is_truncate))

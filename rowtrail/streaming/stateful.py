@@ -16,9 +16,10 @@ from rowtrail.operators.decoding import decode
 from rowtrail.operators.envelopes import envelope_type
 from rowtrail.operators.keyed import join_by_key
 from rowtrail.operators.spans import burst_pieces, merge_bursts
-from rowtrail.operators.tombstones import answer_deletes
+from rowtrail.operators.tombstones import match_next_tombstone, search_tombstones
+from rowtrail.session import cached
 from rowtrail.sources.registry import SchemaRegistry
-from rowtrail.sources.table import Table
+from rowtrail.sources.table import Snapshot, Table
 from rowtrail.sources.topics import ARRIVAL_ORDER, POSITION
 from rowtrail.streaming.job import MicroBatch, TableJob
 
@@ -79,16 +80,19 @@ class EditBurstsJob(TableJob):
         self.layout, self.gap = layout, gap
 
     def commit(self, batch: MicroBatch, row_count: int) -> None:
-        keys, base, gap = self.layout.identity, self.table.latest(), F.lit(self.gap)
-        pieces, reached = burst_pieces(batch.rows, self.layout, self.gap), None
+        pieces, base = burst_pieces(batch.rows, self.layout, self.gap), self.table.latest()
+        pieces = pieces.withColumn("is_stored", F.lit(False))
         if base.exists:
-            time = self.layout.time
-            reach = batch.rows.groupBy(*keys).agg((F.min(time) - gap).alias("_from"), (F.max(time) + gap).alias("_to"))
-            in_reach = F.expr("last_change >= _from AND first_change <= _to")
-            reached = join_by_key(base.live_rows(reach.select(*keys)), reach, keys, "left_semi", in_reach)
-            pieces = pieces.unionByName(reached)
-        bursts = merge_bursts(pieces, keys, self.gap, row_count + base.stored_live_rows)
-        batch.upsert(self.table, bursts, removed=reached)
+            pieces = pieces.unionByName(self._within_reach(base, batch.rows).withColumn("is_stored", F.lit(True)))
+        with cached(pieces):
+            bursts = merge_bursts(pieces, self.layout.identity, self.gap)
+            batch.upsert(self.table, bursts, removed=pieces.where("is_stored"))
+
+    def _within_reach(self, base: Snapshot, changes: DataFrame) -> DataFrame:
+        keys, time, gap = self.layout.identity, self.layout.time, F.lit(self.gap)
+        reach = changes.groupBy(*keys).agg((F.min(time) - gap).alias("_from"), (F.max(time) + gap).alias("_to"))
+        stored = base.live_rows(changes.select(*keys).distinct())
+        return join_by_key(stored, reach, keys, "left_semi", F.expr("last_change >= _from AND first_change <= _to"))
 
 
 class TombstoneMatchJob(TableJob):
@@ -120,5 +124,9 @@ class TombstoneMatchJob(TableJob):
             return
         if base.stored_live_rows:
             rows = rows.unionByName(base.live_rows().drop("tombstone_offset").withColumn("is_tombstone", F.lit(False)))
-        deletes = answer_deletes(rows, self.within, row_count + base.stored_live_rows)
-        base.replace_live(deletes, "match", settled=F.isnotnull("tombstone_offset"), progress=batch.progress)
+        with cached(match_next_tombstone(rows, self.within, row_count + base.stored_live_rows)) as deletes:
+            unsure = deletes.where("is_unsure")
+            if unsure.count():
+                deletes = deletes.where("NOT is_unsure").unionByName(search_tombstones(unsure, batch.rows, self.within))
+            is_answered = F.isnotnull("tombstone_offset")
+            base.replace_live(deletes.drop("is_unsure"), "match", settled=is_answered, progress=batch.progress)
