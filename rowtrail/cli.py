@@ -66,6 +66,7 @@ OPTIONS = {
     "folder": {"help": "folder that holds the Parquet tables"},
 }
 SOURCE = ("--topic", "--servers", "--topic-folder", "--registry")
+CAPTURE = ("--envelopes", "--include", "--skip", "--prefix")
 SHAPE = ("--subject", "--keys", "--time-fields", "--fields")
 STREAM = ("--table", "--checkpoint", "--quarantine", "--trigger", "--once", "--max-per-batch")
 
@@ -185,7 +186,7 @@ COMMANDS: dict[Callable[[SparkSession, argparse.Namespace], None], Sequence[str]
     decode_batch: (*SOURCE, "--table", "--quarantine", "--output-type"),
     reprocess: ("--registry", "--table", "--quarantine", "--output-type"),
     export: (*SOURCE, "--subject", "--output"),
-    publish_changes: ("--envelopes", "--registry", "--include", "--skip", "--prefix", "--keys", "--partitions", "--output"),
+    publish_changes: (*CAPTURE, "--registry", "--keys", "--partitions", "--output"),
     commits: ("--table", "--rows"),
     sql: ("statement", "--table", "--version", "--view", "--rows"),
     run: ("name", "folder", "--rows"),

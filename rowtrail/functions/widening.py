@@ -1,7 +1,6 @@
 """Schema evolution: the type that holds the values of an older and a newer version of a column."""
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 from rowtrail.functions.avro_types import MAX_DECIMAL_DIGITS
@@ -32,44 +31,40 @@ def wider_type(old: T.DataType, new: T.DataType) -> T.DataType:
     return T.StringType()
 
 
-def widen(value: Column, old: T.DataType, new: T.DataType) -> Column:
-    """Convert a value to a wider type. Struct fields match by name, which a plain cast would not do."""
-    if old.simpleString() == new.simpleString():
-        return value
-    match old, new:
-        case T.StructType(), T.StructType():
-            return F.when(value.isNotNull(), F.struct(*widen_fields(old, new, value)))
-        case T.ArrayType(), T.ArrayType():
-            return F.transform(value, lambda item: widen(item, old.elementType, new.elementType))
-        case T.MapType(), T.MapType():
-            return F.transform_values(value, lambda _, item: widen(item, old.valueType, new.valueType)).cast(new)
-        case T.StructType() | T.ArrayType() | T.MapType(), T.StringType():
-            return F.to_json(value, {"ignoreNullFields": "false"})
-        case T.BinaryType(), T.StringType():
-            return F.lower(F.hex(value))
-    return value.cast(new)
-
-
-def widen_fields(old: T.StructType, new: T.StructType, parent: Column | None = None) -> list[Column]:
-    """The fields of ``new``, taken from a struct (or from the row itself) of type ``old``; missing ones are null."""
-    field = F.col if parent is None else parent.getField
-    return [
-        (
-            widen(field(part.name), old[part.name].dataType, part.dataType)
-            if part.name in old.names
-            else F.lit(None).cast(part.dataType)
-        ).alias(part.name)
-        for part in new
-    ]
-
-
 def conform(rows: DataFrame, schema: T.StructType) -> DataFrame:
-    """Give rows the columns of a wider schema."""
+    """Give rows the columns of a wider schema. Missing columns and struct fields are null."""
     is_same = rows.schema.simpleString() == schema.simpleString()
-    return rows if is_same else rows.select(*widen_fields(rows.schema, schema))
+    return rows if is_same else rows.selectExpr(*_fields_sql(rows.schema, schema))
 
 
 def union_widened(first: DataFrame, second: DataFrame) -> DataFrame:
     """A union by name in which each column takes the wider of its two types and missing columns are null."""
     schema = wider_type(first.schema, second.schema)
     return conform(first, schema).union(conform(second, schema))
+
+
+def _fields_sql(old: T.StructType, new: T.StructType, prefix: str = "") -> list[str]:
+    def value(name: str, kind: T.DataType) -> str:
+        if name not in old.names:
+            return f"CAST(NULL AS {kind.simpleString()})"
+        return _widened_sql(f"{prefix}`{name}`", old[name].dataType, kind)
+
+    return [f"{value(part.name, part.dataType)} AS `{part.name}`" for part in new]
+
+
+def _widened_sql(value: str, old: T.DataType, new: T.DataType) -> str:
+    """The SQL that converts a value to a wider type. Struct fields match by name, which a plain cast would not do."""
+    if old.simpleString() == new.simpleString():
+        return value
+    match old, new:
+        case T.StructType(), T.StructType():
+            return f"IF({value} IS NULL, NULL, struct({', '.join(_fields_sql(old, new, f'{value}.'))}))"
+        case T.ArrayType(), T.ArrayType():
+            return f"transform({value}, item -> {_widened_sql('item', old.elementType, new.elementType)})"
+        case T.MapType(), T.MapType():
+            value = f"transform_values({value}, (key, item) -> {_widened_sql('item', old.valueType, new.valueType)})"
+        case T.StructType() | T.ArrayType() | T.MapType(), T.StringType():
+            return f"to_json({value}, map('ignoreNullFields', 'false'))"
+        case T.BinaryType(), T.StringType():
+            return f"lower(hex({value}))"
+    return f"CAST({value} AS {new.simpleString()})"

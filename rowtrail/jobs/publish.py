@@ -12,12 +12,14 @@ from rowtrail.operators.envelopes import changed_key
 from rowtrail.operators.keyed import first_per_key
 from rowtrail.operators.ordered import Ordering, before
 from rowtrail.sources.files import StoragePath
-from rowtrail.sources.registry import SchemaRegistry
+from rowtrail.sources.registry import RegisteredSchema, SchemaRegistry
 from rowtrail.sources.scratch import materialize_counting
 from rowtrail.sources.topics import FolderTopic, per_partition
 
 log = logging.getLogger(__name__)
 
+_IS_REJECTED = "_rejected IS NOT NULL"
+
 
 def publish(
     envelopes: DataFrame,
@@ -36,29 +38,34 @@ def publish(
     Equal keys share a partition, in order; a delete is followed by a tombstone; offsets continue from the log's end.
     """
     key_schema, value_schema = (registry.by_subject(f"{topic.name}-{side}", version) for side in ("key", "value"))
-    rows = first_per_key(envelopes, [order], [order]).select(
-        order, "op", "ts_ms", F.struct(*map(changed_key, keys)).alias("_key"), F.struct("*").alias("_envelope")
-    )
-    has_key = F.expr(" AND ".join(f"_key.`{key}` IS NOT NULL" for key in keys))
-    encoded = encode(rows, F.when(has_key, F.col("_key")), key_schema, into="msg_key")
-    encoded = encode(encoded, F.col("_envelope"), value_schema)
-    is_rejected = F.isnull("msg_value") | (has_key & F.isnull("msg_key"))
-    encoded, rejections = materialize_counting(
-        encoded.select(order, "op", "ts_ms", "msg_key", "msg_value", F.when(is_rejected, F.col("_envelope")).alias("_rejected")),
-        "_rejected IS NOT NULL",
-    )
+    once = first_per_key(envelopes, [order], [order])
+    encoded, rejections = materialize_counting(_encoded(once, keys, order, key_schema, value_schema), _IS_REJECTED)
+    messages = _with_tombstones(encoded.where(f"NOT {_IS_REJECTED}"))
+    _positioned(messages, topic, order, partitions).write.mode("append").parquet(topic.location)
+
     if rejections:
         log.warning("%d changes do not fit the schemas of %s and were not published", rejections, topic.name)
-
-    messages = _with_tombstones(encoded.where("_rejected IS NULL"))
-    _positioned(messages, topic, order, partitions).write.mode("append").parquet(topic.location)
-    rejected = explain_misfit(encoded.where("_rejected IS NOT NULL"), F.col("_rejected"), value_schema)
+    rejected = explain_misfit(encoded.where(_IS_REJECTED), F.col("_rejected"), value_schema)
     return rejected.select(order, F.coalesce("misfit", F.lit("key")).alias("misfit"))
 
 
+def _encoded(
+    envelopes: DataFrame, keys: Sequence[str], order: str, key_schema: RegisteredSchema, value_schema: RegisteredSchema
+) -> DataFrame:
+    """Each envelope's key and value. Where either does not fit its schema, ``_rejected`` holds the envelope."""
+    rows = envelopes.select(
+        order, "op", "ts_ms", F.struct(*map(changed_key, keys)).alias("_key"), F.struct("*").alias("_envelope")
+    )
+    has_key = F.expr(" AND ".join(f"_key.`{key}` IS NOT NULL" for key in keys))
+    rows = encode(rows, F.when(has_key, F.col("_key")), key_schema, into="msg_key")
+    rows = encode(rows, F.col("_envelope"), value_schema, into="msg_value")
+    rejected = F.when(F.isnull("msg_value") | (has_key & F.isnull("msg_key")), F.col("_envelope"))
+    return rows.select(order, "op", "ts_ms", "msg_key", "msg_value", rejected.alias("_rejected"))
+
+
 def _with_tombstones(encoded: DataFrame) -> DataFrame:
-    values = "IF(op = 'd' AND msg_key IS NOT NULL, array(msg_value, NULL), array(msg_value))"
-    return encoded.withColumn("msg_value", F.expr(f"explode({values})")).withColumn("_is_tombstone", F.isnull("msg_value"))
+    values = F.expr("IF(op = 'd' AND msg_key IS NOT NULL, array(msg_value, NULL), array(msg_value))")
+    return encoded.withColumn("msg_value", F.explode(values)).withColumn("_is_tombstone", F.isnull("msg_value"))
 
 
 def _positioned(messages: DataFrame, topic: FolderTopic, order: str, partitions: int) -> DataFrame:
@@ -84,5 +91,5 @@ def _positioned(messages: DataFrame, topic: FolderTopic, order: str, partitions:
 
 def _log_ends(spark: SparkSession, topic: FolderTopic) -> DataFrame:
     StoragePath(spark, topic.location).make_folder()
-    ends = topic.read(spark).groupBy("kafka_partition")
-    return per_partition(ends.agg((F.max("kafka_offset") + 1).alias("_end_offset"), F.max("kafka_timestamp").alias("_end_time")))
+    end_offset, end_time = (F.max("kafka_offset") + 1).alias("_end_offset"), F.max("kafka_timestamp").alias("_end_time")
+    return per_partition(topic.read(spark).groupBy("kafka_partition").agg(end_offset, end_time))

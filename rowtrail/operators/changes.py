@@ -12,6 +12,7 @@ from rowtrail.operators.keyed import first_per_key
 # The operation codes (truncate, update, delete, create, snapshot read) and their routes, in the order of the phases.
 ROUTES = {"t": "truncate", "u": "update", "d": "delete", "c": "insert", "r": "insert"}
 ROW_OPERATIONS = ("c", "r", "u", "d")
+HISTORY_COLUMNS = {"valid_from", "valid_to", "is_current", "processed_at", "opened_commit", "closed_commit"}
 
 
 @dataclass(frozen=True)
@@ -45,8 +46,12 @@ class ChangeLayout:
     def kept_columns(self, changes: DataFrame) -> list[str]:
         """The columns that a version takes from the change that opened it."""
         if self.attributes is None:
-            return [name for name in changes.columns if name not in (self.operation, self.phase_batch)]
-        return list(dict.fromkeys((*self.order, *self.identity, *self.attributes)))
+            kept = [name for name in changes.columns if name not in (self.operation, self.phase_batch)]
+        else:
+            kept = list(dict.fromkeys((*self.order, *self.identity, *self.attributes)))
+        if taken := sorted(HISTORY_COLUMNS.intersection(kept)):
+            raise ValueError(f"rename the columns {taken}: a history has its own by those names")
+        return kept
 
     def has(self, *codes: str) -> Column:
         """Whether a change has one of the operation codes."""

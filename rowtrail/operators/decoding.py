@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
 from rowtrail.functions import avro_read, avro_text, avro_types
-from rowtrail.functions.framing import frame_body, frame_magic, frame_schema_id, frame_status, lower_hex
+from rowtrail.functions.framing import frame_body, frame_schema_id, frame_status, lower_hex
 from rowtrail.session import ship_with_tasks
 from rowtrail.sources.registry import SchemaRegistry
 
@@ -54,7 +54,7 @@ def decode(
     decoded = (
         _with_writer_schema(framed, registry)
         .withColumn("_read", read(F.when(F.col("_is_known"), F.col("schema_id")), "_schema_json", frame_body(message)))
-        .withColumns({"record": F.col("_read.record"), "status": _final_status(), "error": _error_text(message)})
+        .withColumns(_outcome_columns(column))
         .drop("_read", "_is_known", "_schema_json")
     )
     return apply_error_mode(decoded, errors)
@@ -71,7 +71,7 @@ def apply_error_mode(decoded: DataFrame, errors: str) -> DataFrame:
         return decoded.where("status = 'ok'")
     if errors == "raise":
         # As a filter, the check stays in the plan even if the caller selects none of the decoded columns.
-        return decoded.where("IF(error IS NULL, true, raise_error(concat('undecodable message: ', status, ': ', error)))")
+        return decoded.where("IF(error IS NULL, true, raise_error('undecodable message: ' || status || ': ' || error))")
     return decoded
 
 
@@ -102,23 +102,17 @@ def _with_writer_schema(framed: DataFrame, registry: SchemaRegistry) -> DataFram
     return framed.withColumns({"_is_known": is_known, "_schema_json": F.lit(None).cast("string")})
 
 
-def _final_status() -> Column:
-    return F.expr(
-        """CASE WHEN status != 'framed' THEN status
-                WHEN NOT _is_known THEN 'unknown_schema'
-                WHEN _read.error IS NOT NULL THEN 'bad_payload'
-                ELSE 'ok' END"""
-    )
-
-
-def _error_text(message: Column) -> Column:
-    status = F.col("status")
-    return (
-        F.when(status == "too_short", F.format_string("%d bytes cannot hold a header", F.octet_length(message)))
-        .when(status == "bad_magic", F.format_string("the first byte is %d, not 0", frame_magic(message)))
-        .when(F.expr("status = 'framed' AND NOT _is_known"), F.format_string("schema %d is not registered", "schema_id"))
-        .otherwise(F.col("_read.error"))
-    )
+def _outcome_columns(column: str) -> dict[str, Column]:
+    """The final ``record``, ``status`` and ``error``, from the frame's status and what the body reader returned."""
+    status = """CASE WHEN status != 'framed' THEN status
+                     WHEN NOT _is_known THEN 'unknown_schema'
+                     WHEN _read.error IS NOT NULL THEN 'bad_payload'
+                     ELSE 'ok' END"""
+    error = f"""CASE WHEN status = 'too_short' THEN octet_length(`{column}`) || ' bytes cannot hold a header'
+                     WHEN status = 'bad_magic' THEN 'the first byte is 0x' || hex(substr(`{column}`, 1, 1)) || ', not 0'
+                     WHEN status = 'framed' AND NOT _is_known THEN 'schema ' || schema_id || ' is not registered'
+                     ELSE _read.error END"""
+    return {"record": F.col("_read.record"), "status": F.expr(status), "error": F.expr(error)}
 
 
 def _checked_output(kind: T.DataType) -> T.DataType:

@@ -19,9 +19,8 @@ def find_problems(
     history: DataFrame, keys: Sequence[str], change_id: Sequence[str], attributes: Sequence[str]
 ) -> DataFrame:
     """One row per version and ``problem``: a way in which it breaks the type 2 rules. Sound versions give none."""
-    rows = history.select(
-        *keys, *change_id, "opened_commit", "valid_from", "valid_to", "is_current", _all_null(attributes).alias("_blank")
-    )
+    version = [*change_id, "opened_commit", *keys]
+    rows = history.select(*version, "valid_from", "valid_to", "is_current", _all_null(attributes).alias("_is_blank"))
     open_row = F.when(F.col("is_current"), True)
     scanned = Ordering.plan(rows, keys, ["valid_from", *change_id, "opened_commit"]).scan(
         rows, _reach=before(end_micros("valid_to"), "max"), _open_before=before(open_row), _open_after=after(open_row)
@@ -31,19 +30,19 @@ def find_problems(
         "empty": "valid_to = valid_from",
         "flag_mismatch": "is_current != (valid_to IS NULL)",
         "several_open": "is_current AND coalesce(_open_before, _open_after)",
-        "blank": "_blank",
+        "blank": "_is_blank",
         "overlap": "(valid_to IS NULL OR valid_to > valid_from) AND _reach > unix_micros(valid_from)",
     }
     found = F.array_compact(F.array(*(F.when(F.expr(test), problem) for problem, test in conditions.items())))
-    version = [*change_id, "opened_commit", *keys]
+    repeats = _written_again(history, change_id).select(*version, F.lit("repeated_change"))
+    return scanned.select(*version, F.explode(found).alias("problem")).union(repeats)
 
-    written_again = (
-        history.groupBy(*change_id)
-        .agg(F.min("opened_commit").alias("_first"), F.max("opened_commit").alias("_last"))
-        .where("_first < _last")
-    )
-    repeats = join_by_key(history.select(*version), written_again, change_id, "left_semi", F.expr("opened_commit > _first"))
-    return scanned.select(*version, F.explode(found).alias("problem")).union(repeats.select("*", F.lit("repeated_change")))
+
+def _written_again(history: DataFrame, change_id: Sequence[str]) -> DataFrame:
+    """The versions whose change an earlier commit has written too."""
+    first, last = F.min("opened_commit").alias("_first"), F.max("opened_commit").alias("_last")
+    repeated = history.groupBy(*change_id).agg(first, last).where("_first < _last")
+    return join_by_key(history, repeated, change_id, "left_semi", F.expr("opened_commit > _first"))
 
 
 def repair(history: DataFrame, keys: Sequence[str], change_id: Sequence[str], attributes: Sequence[str]) -> DataFrame:
@@ -97,8 +96,8 @@ def reconcile(history: DataFrame, dump: DataFrame, keys: Sequence[str]) -> DataF
     ``missing``, ``extra``, ``several_open``, ``differs`` or ``match``.
     """
     attributes = [name for name in dump.columns if name not in keys]
-    values = F.struct(*attributes)
-    stored = history.where("is_current").groupBy(*keys).agg(F.count("*").alias("_open"), F.first(values).alias("_stored"))
+    values, open_versions = F.struct(*attributes), history.where("is_current")
+    stored = open_versions.groupBy(*keys).agg(F.count("*").alias("_open"), F.first(values).alias("_stored"))
     differing = F.concat_ws(
         ",", *(F.when(F.expr(f"NOT _stored.`{name}` <=> _source.`{name}`"), name) for name in attributes)
     )

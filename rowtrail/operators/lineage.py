@@ -24,7 +24,11 @@ def follow_chains(links: DataFrame) -> DataFrame:
     """
     links, unfinished = materialize_counting(links.withColumn("hops", F.lit(1).cast("long")), _UNFINISHED)
     finished, active = links.where("successor IS NULL"), links.where(_UNFINISHED)
-    jump = {"successor": F.col("_ahead.successor"), "target": F.col("_ahead.target"), "hops": F.expr("hops + _ahead.hops")}
+    jump = {
+        "successor": F.col("_ahead.successor"),
+        "target": F.col("_ahead.target"),
+        "hops": F.expr("hops + _ahead.hops"),
+    }
     while unfinished:
         ahead = finished.union(active).selectExpr("node AS successor", "struct(successor, target, hops) AS _ahead")
         jumped = active.join(ahead, "successor").withColumns(jump).select(*links.columns)

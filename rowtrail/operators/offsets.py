@@ -98,9 +98,8 @@ def count_per_batch(messages: DataFrame, offset_log: DataFrame, **conditions: Co
     This avoids a range join. Messages are packed into one bitmap per 64 offsets before the shuffle. A range's count
     is then the number of set bits below its end less the number below its start, even where ranges overlap.
     """
-    edges = offset_log.selectExpr(
-        "batch_id", "kafka_partition", "stack(2, start_offset, -1, greatest(start_offset, end_offset), 1) AS (_at, _sign)"
-    ).withColumn("_word", F.shiftright("_at", 6))
+    both_ends = "stack(2, start_offset, -1, greatest(start_offset, end_offset), 1) AS (_at, _sign)"
+    edges = offset_log.selectExpr("batch_id", "kafka_partition", both_ends).withColumn("_word", F.shiftright("_at", 6))
     timeline, rows = materialize_counting(
         _bitmaps(messages, conditions).unionByName(edges, allowMissingColumns=True)
     )

@@ -62,7 +62,7 @@ def apply_changes(
         timeline = _timeline(newest_per_operation(row_changes, layout, layout.phase_batch), layout, open_versions)
     elif ordering.has_large_ties:
         timeline = _timeline(row_changes.dropDuplicates([*layout.identity, *layout.order]), layout, open_versions)
-    columns = [name for name in timeline.columns if name not in ("_operation", *_TIMELINE_ORDER)]
+    columns = {name: f"`{name}`" for name in timeline.columns if name not in ("_operation", *_TIMELINE_ORDER)}
 
     if counts.truncates:
         truncates = _timeline(usable.where(layout.has("t")), layout)
@@ -70,28 +70,29 @@ def apply_changes(
     else:
         timeline = timeline.withColumn("_truncate", F.expr(f"IF(false, {_CLOSING}, NULL)"))
 
-    end = F.expr("least(_next, _truncate)")
-    closing = {"valid_to": F.coalesce(end["time"], "valid_to"), "is_current": F.isnull(end)}
+    end = "least(_next, _truncate)"
+    columns["valid_to"] = f"coalesce({end}.time, {columns.get('valid_to', 'NULL')})"
+    columns["is_current"] = f"{end} IS NULL"
+    columns["processed_at"] = f"IF(_operation = 'open', {columns.get('processed_at', 'NULL')}, current_timestamp())"
     if closed_by:
-        closing[closed_by] = end["position"]
-    versions = _opening_rows(timeline, ordering, layout).withColumns(closing)
-    return versions.select(*dict.fromkeys([*columns, *closing]))
+        columns[closed_by] = f"{end}.position"
+    versions = _opening_rows(timeline, ordering, layout)
+    return versions.selectExpr(*(f"{value} AS `{name}`" for name, value in columns.items()))
 
 
 def _timeline(changes: DataFrame, layout: ChangeLayout, open_versions: DataFrame | None = None) -> DataFrame:
     """Each change as the version it would open, with its place in the log, after the versions already open."""
-    position = [F.col(name) for name in layout.order]
+    position = [f"`{name}`" for name in layout.order]
     if layout.phase_batch:
-        phase = F.expr(f"CASE `{layout.operation}` WHEN 't' THEN 0 WHEN 'u' THEN 1 WHEN 'd' THEN 2 ELSE 3 END")
-        position = [F.col(layout.phase_batch).alias("_batch"), phase.alias("_phase"), *position]
-    events = changes.select(
-        *layout.kept_columns(changes),
-        F.col(layout.time).alias("valid_from"),
-        F.col(layout.operation).alias("_operation"),
-        F.struct(*position).alias("_position"),
-        F.lit(0).alias("_tie_break"),
+        phase = f"CASE `{layout.operation}` WHEN 't' THEN 0 WHEN 'u' THEN 1 WHEN 'd' THEN 2 ELSE 3 END"
+        position = [f"`{layout.phase_batch}` AS _batch", f"{phase} AS _phase", *position]
+    events = changes.selectExpr(
+        *(f"`{name}`" for name in layout.kept_columns(changes)),
+        f"`{layout.time}` AS valid_from",
+        f"`{layout.operation}` AS _operation",
+        f"struct({', '.join(position)}) AS _position",
+        "0 AS _tie_break",
     )
-    events = as_open_versions(events, F.col("valid_from"))
     if open_versions is None:
         return events
     tie_break = F.hash("valid_from", *(name for name in layout.order if name in open_versions.columns))

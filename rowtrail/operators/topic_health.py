@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from rowtrail.functions.framing import frame_schema_id, is_tombstone
+from rowtrail.functions.framing import frame_schema_id
 from rowtrail.operators.decoding import decode, validate
 from rowtrail.operators.envelopes import changed_key, envelope_type
 from rowtrail.operators.offsets import count_per_batch, enclosing_ranges
@@ -24,9 +24,8 @@ def schema_usage(messages: DataFrame, registry: SchemaRegistry) -> DataFrame:
         )
         .where("schema_id IS NOT NULL")
     )
-    return used.join(registry.listing(), "schema_id", "left").selectExpr(
-        "topic", "schema_id", "subject IS NOT NULL AS is_known", "subject", "version", "messages", "first_seen", "last_seen"
-    )
+    named = used.join(registry.listing(), "schema_id", "left").withColumn("is_known", F.isnotnull("subject"))
+    return named.select("topic", "schema_id", "is_known", "subject", "version", "messages", "first_seen", "last_seen")
 
 
 def field_drift(messages: DataFrame, registry: SchemaRegistry) -> DataFrame:
@@ -60,8 +59,8 @@ def field_drift(messages: DataFrame, registry: SchemaRegistry) -> DataFrame:
 def check_keys(messages: DataFrame, registry: SchemaRegistry, key: str, key_type: str) -> DataFrame:
     """Compare each message's decoded key, ``key_id``, with ``value_id``, the key inside its change."""
     row = StructType.fromDDL(f"`{key}` {key_type}")
-    keyed = decode(messages, registry, row, column="msg_key").select(
-        *POSITION, "msg_value", F.col("record")[key].alias("key_id"), is_tombstone(F.col("msg_key")).alias("_is_keyless")
+    keyed = decode(messages, registry, row, column="msg_key").selectExpr(
+        *POSITION, "msg_value", f"record.`{key}` AS key_id", "status = 'tombstone' AS _is_keyless"
     )
     both = decode(keyed, registry, envelope_type(row)).select(*POSITION, "key_id", "_is_keyless", "record.*")
     return both.withColumn("value_id", changed_key(key)).selectExpr(
@@ -79,7 +78,9 @@ def batch_decode_counts(messages: DataFrame, offset_log: DataFrame, registry: Sc
     return counts.selectExpr("batch_id", "total", "total - errors AS successes", "errors")
 
 
-def recent_success_rate(messages: DataFrame, offset_log: DataFrame, registry: SchemaRegistry, batches: int) -> DataFrame:
+def recent_success_rate(
+    messages: DataFrame, offset_log: DataFrame, registry: SchemaRegistry, batches: int
+) -> DataFrame:
     """Decode success over the last ``batches`` batches that hold a message. Only their messages are decoded."""
     sizes = count_per_batch(messages, offset_log, total=F.lit(True))
     last = sizes.where("total > 0").orderBy(F.desc("batch_id")).limit(batches)

@@ -51,7 +51,8 @@ def late_change_report(spark: SparkSession, folder: str) -> DataFrame:
 def approx_changed_customers(spark: SparkSession, folder: str) -> DataFrame:
     """About how many distinct customers change per day and per trailing week, which sets the size of a merge."""
     changes = _changes(spark, folder).where(IN_LOG_ORDER.changes_a_row())
-    return estimates.distinct_per_day(changes, "id", "kafka_timestamp", trailing_days=7).toDF("day", "ids_day", "ids_week")
+    daily = estimates.distinct_per_day(changes, "id", "kafka_timestamp", trailing_days=7)
+    return daily.toDF("day", "ids_day", "ids_week")
 
 
 def approx_delivery_lag_quantiles(spark: SparkSession, folder: str) -> DataFrame:

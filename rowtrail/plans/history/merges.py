@@ -29,6 +29,7 @@ from rowtrail.sources.table import Table
 
 IN_PHASES = replace(IN_LOG_ORDER, phase_batch="batch_id")
 ADOPTED_VERSION_SCHEMA = f"seq bigint, opened_commit bigint, {CUSTOMER_SCHEMA}, {VALIDITY_SCHEMA}"
+TABLE_VERSION_SCHEMA = f"seq bigint, source_schema string, source_table string, {CONTACT_SCHEMA}, {VALIDITY_SCHEMA}"
 COMMIT_AUDIT_SCHEMA = (
     "batch_id bigint, table_version bigint, total_rows bigint, open_rows bigint, rows_opened bigint, rows_closed bigint"
 )
@@ -111,7 +112,7 @@ def multi_table_history(spark: SparkSession, folder: str) -> DataFrame:
     layout = ChangeLayout(CUSTOMER.keys, ("seq",), attributes=("name", "email", "source_name"), scope=TABLE_COLUMNS)
     history = HistoryTable(spark, data.output("histories"), layout, partition_by=["source_name"])
     history.rebuild(changes.withColumn("source_name", F.concat_ws(".", *TABLE_COLUMNS)))
-    return history.read_as(f"seq bigint, source_schema string, source_table string, {CONTACT_SCHEMA}, {VALIDITY_SCHEMA}")
+    return history.read_as(TABLE_VERSION_SCHEMA)
 
 
 def current_state_upsert(spark: SparkSession, folder: str) -> DataFrame:

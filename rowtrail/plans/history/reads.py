@@ -17,7 +17,8 @@ SEARCHED_NAME = "John"
 VERSION_ID = ("seq", "opened_commit")
 
 SIGNUPS_NEWEST_FIRST = """
-    SELECT name, email, date_from_unix_date(CAST(floor(unix_seconds(created_at) / 86400) AS INT)) AS signup_date, created_at
+    SELECT name, email,
+           date_from_unix_date(CAST(floor(unix_seconds(created_at) / 86400) AS INT)) AS signup_date, created_at
     FROM customers
     ORDER BY created_at DESC NULLS LAST
 """

@@ -12,6 +12,7 @@ from rowtrail.streaming.appends import FolderAppendJob
 from rowtrail.streaming.stateful import EditBurstsJob, TombstoneMatchJob, latest_per_key_job, operation_windows_job
 
 BURST_GAP = timedelta(seconds=5)
+BURST_SCHEMA = "id bigint, first_change timestamp, last_change timestamp, changes bigint, updates bigint"
 TOMBSTONE_DEADLINE = timedelta(minutes=10)
 
 
@@ -54,8 +55,7 @@ def stream_edit_bursts(spark: SparkSession, folder: str) -> DataFrame:
     replay = Replay(data.read("customer_changes"), DELIVERY_ORDER)
     job = EditBurstsJob(replay.stream(), IN_LOG_ORDER, BURST_GAP, data.output("table"), data.output("checkpoint"))
     job.follow(replay)
-    bursts = job.table.read_as("id bigint, first_change timestamp, last_change timestamp, changes bigint, updates bigint")
-    return bursts.where("changes >= 2")
+    return job.table.read_as(BURST_SCHEMA).where("changes >= 2")
 
 
 def stream_delete_tombstone_match(spark: SparkSession, folder: str) -> DataFrame:

@@ -108,11 +108,12 @@ class HistoryTable(Table):
                 "closed_commit": F.expr(f"IF(is_current, closed_commit, {number}L)"),
             }
         )
-        counted = {
+        metrics = {
+            **(metrics or {}),
             "rows_opened": F.expr(f"count_if(opened_commit = {number})"),
             "rows_closed": F.expr("count_if(NOT is_current)"),
         }
-        return versions, {"settled": F.expr("NOT is_current"), "metrics": {**(metrics or {}), **counted}, "progress": progress}
+        return versions, {"settled": F.expr("NOT is_current"), "metrics": metrics, "progress": progress}
 
     @cached_property
     def _adopted_commits(self) -> int:

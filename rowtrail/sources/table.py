@@ -132,11 +132,11 @@ class Snapshot:
     def rows(self) -> DataFrame:
         if not self.exists:
             raise FileNotFoundError(f"there is no table at {self.table.root}")
-        return self._scan(self.commit.settled).select(*self.schema.names).union(self.live_rows())
+        return self._scan(self.commit.settled).drop("_version", "_removed").union(self.live_rows())
 
     def live_rows(self, matching: DataFrame | None = None) -> DataFrame:
         """The live rows, or only those that agree with a row of ``matching``, which holds some of the key columns."""
-        return self._newest_rows(self.commit.live, matching).where("NOT _removed").select(*self.schema.names)
+        return self._newest_rows(self.commit.live, matching).where("NOT _removed").drop("_version", "_removed")
 
     def append(self, rows: DataFrame, operation: str = "append", **details) -> "Snapshot":
         """Add settled rows."""

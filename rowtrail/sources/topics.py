@@ -41,7 +41,9 @@ class Topic(Protocol):
     def read(self, spark: SparkSession, ranges: DataFrame | None = None) -> DataFrame:
         """All messages, or those from ``start_offset`` up to ``end_offset`` of each ``kafka_partition`` listed."""
 
-    def stream(self, spark: SparkSession, starts: DataFrame | None = None, max_per_batch: int | None = None) -> DataFrame:
+    def stream(
+        self, spark: SparkSession, starts: DataFrame | None = None, max_per_batch: int | None = None
+    ) -> DataFrame:
         """A stream from the earliest offset, or from the ``start_offset`` of each ``kafka_partition`` listed."""
 
 
@@ -61,7 +63,9 @@ class KafkaTopic:
     def read(self, spark: SparkSession, ranges: DataFrame | None = None) -> DataFrame:
         return spark.read.format("kafka").options(**self.read_options(ranges)).load().withColumnsRenamed(KAFKA_COLUMNS)
 
-    def stream(self, spark: SparkSession, starts: DataFrame | None = None, max_per_batch: int | None = None) -> DataFrame:
+    def stream(
+        self, spark: SparkSession, starts: DataFrame | None = None, max_per_batch: int | None = None
+    ) -> DataFrame:
         reader = spark.readStream.format("kafka").options(**self.stream_options(starts, max_per_batch))
         return reader.load().withColumnsRenamed(KAFKA_COLUMNS)
 
@@ -101,10 +105,13 @@ class FolderTopic:
     rows_per_file: int | None = None
 
     def read(self, spark: SparkSession, ranges: DataFrame | None = None) -> DataFrame:
-        messages = self._own(spark.read.schema(MESSAGE_SCHEMA).option("recursiveFileLookup", True).parquet(self.location))
+        reader = spark.read.schema(MESSAGE_SCHEMA).option("recursiveFileLookup", True)
+        messages = self._own(reader.parquet(self.location))
         return messages if ranges is None else within_ranges(messages, ranges)
 
-    def stream(self, spark: SparkSession, starts: DataFrame | None = None, max_per_batch: int | None = None) -> DataFrame:
+    def stream(
+        self, spark: SparkSession, starts: DataFrame | None = None, max_per_batch: int | None = None
+    ) -> DataFrame:
         if max_per_batch and not 0 < (self.rows_per_file or 0) <= max_per_batch:
             raise ValueError(f"a cap of {max_per_batch} needs files that are known to hold no more messages than that")
         max_files = max_per_batch // self.rows_per_file if max_per_batch else None

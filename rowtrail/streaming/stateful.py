@@ -29,7 +29,9 @@ class UpsertJob(TableJob):
 
     output_mode = "update"
 
-    def __init__(self, updates: DataFrame, keys: Sequence[str], table: str, checkpoint: str, deleted: Column | None = None):
+    def __init__(
+        self, updates: DataFrame, keys: Sequence[str], table: str, checkpoint: str, deleted: Column | None = None
+    ):
         # Spark 4.1 cannot cache a micro-batch that carries an aggregate's sort order. Packing each row hides it.
         packed = updates.select(F.struct("*").alias("update"))
         super().__init__(packed, Table(updates.sparkSession, table, keys), checkpoint)
@@ -75,8 +77,9 @@ class EditBurstsJob(TableJob):
 
     def __init__(self, changes: DataFrame, layout: ChangeLayout, gap: timedelta, table: str, checkpoint: str):
         edits = changes.where(layout.changes_a_row() & F.isnotnull(layout.time))
-        once = edits.select(*layout.order, *layout.identity, layout.operation, layout.time).dropDuplicates(list(layout.order))
-        super().__init__(once, Table(changes.sparkSession, table, (*layout.identity, "first_change")), checkpoint)
+        edits = edits.select(*layout.order, *layout.identity, layout.operation, layout.time)
+        bursts = Table(changes.sparkSession, table, (*layout.identity, "first_change"))
+        super().__init__(edits.dropDuplicates(list(layout.order)), bursts, checkpoint)
         self.layout, self.gap = layout, gap
 
     def commit(self, batch: MicroBatch, row_count: int) -> None:

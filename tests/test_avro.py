@@ -5,7 +5,6 @@ The damaged messages here are made up for the tests.
 
 import json
 import random
-from decimal import Decimal
 
 import pyarrow as pa
 import pytest
@@ -122,7 +121,7 @@ def test_fields_that_do_not_fit_the_output_type_are_null(messages, registry):
 
 
 def test_raise_mode_fails_even_if_no_decoded_column_is_used(messages, registry):
-    with pytest.raises(SparkRuntimeException, match="bad_magic: the first byte is 1"):
+    with pytest.raises(SparkRuntimeException, match="bad_magic: the first byte is 0x01"):
         decode(messages.where("number IN (0, 6)"), registry, errors="raise").select("number").count()
     assert decode(messages.where("number < 5"), registry, errors="raise").count() == 5
 

@@ -1,19 +1,34 @@
-"""Every ready-made query with an exact result, against its SQL statement or its row-by-row version."""
+"""Every ready-made query with an exact result, against its SQL statement or its row-by-row version.
 
+Each runs on the stored tables, and on much dirtier ones with slices so small that the plans for hot keys are taken.
+"""
+
+from concurrent.futures import ThreadPoolExecutor
 from operator import attrgetter
 
 import pytest
 
+from rowtrail.operators.ordered import SLICE_ROWS_SETTING
 from tests.support.results import EXACT_QUERIES, assert_query_is_right
 
-each_query = pytest.mark.parametrize("query", EXACT_QUERIES, ids=attrgetter("__name__"))
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, data_folder, odd_folder):
+    """Runs the selected comparisons a few at a time, since one small query leaves most cores idle."""
+
+    def compare(query, tables):
+        session = spark.newSession()
+        if tables == "odd":
+            session.conf.set(SLICE_ROWS_SETTING, "12")
+        assert_query_is_right(session, query, odd_folder if tables == "odd" else data_folder)
 
-@each_query
-def test_on_the_stored_tables(spark, data_folder, query):
-    assert_query_is_right(spark, query, data_folder)
+    selected = [item for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {item.name: pool.submit(compare, **item.callspec.params) for item in selected}
+    pool.shutdown(cancel_futures=True)
 
 
-@each_query
-def test_on_odd_rows_with_hot_keys_sliced(spark, odd_folder, small_slices, query):
-    assert_query_is_right(spark, query, odd_folder)
+@pytest.mark.parametrize("tables", ["stored", "odd"])
+@pytest.mark.parametrize("query", EXACT_QUERIES, ids=attrgetter("__name__"))
+def test_the_result_is_exact(request, comparisons, query, tables):
+    comparisons[request.node.name].result()
