@@ -19,7 +19,7 @@ from rowtrail.plans.catalog import ready_made_queries
 from rowtrail.session import build_session
 from rowtrail.sources.files import StoragePath
 from rowtrail.sources.history_table import HistoryTable
-from rowtrail.sources.lease import active_lease, stop_writer
+from rowtrail.sources.lease import WriterActive, active_lease, stop_writer
 from rowtrail.sources.registry import SchemaRegistry
 from rowtrail.sources.table import Table
 from rowtrail.sources.topics import ARRIVAL_ORDER, FolderTopic, KafkaTopic, Topic
@@ -208,7 +208,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("rowtrail").setLevel(logging.INFO)
-    args.command(build_session(), args)
+    try:
+        args.command(build_session(), args)
+    except (WriterActive, FileExistsError, FileNotFoundError) as refusal:
+        parser.exit(1, f"rowtrail: {refusal}\n")
 
 
 def _topic(args: argparse.Namespace) -> Topic:

@@ -4,7 +4,7 @@ Messages of one writer schema hold the same fields in the same order, so they ar
 with one cursor per message. Each step is a NumPy or Arrow operation over the whole batch.
 """
 
-from decimal import Decimal
+from decimal import MAX_EMAX, MAX_PREC, Context, Decimal
 
 import numpy as np
 import pyarrow as pa
@@ -219,7 +219,8 @@ def _convert(values: pa.Array, node: AvroType, wanted: pa.DataType) -> pa.Array:
 
 
 def _decimals(values: pa.Array, scale: int, wanted: pa.DataType) -> pa.Array:
-    numbers = [Decimal(f"{int.from_bytes(data, 'big', signed=True)}e{-scale}") for data in values.to_pylist()]
+    exact = Context(prec=MAX_PREC, Emax=MAX_EMAX)
+    numbers = [exact.scaleb(int.from_bytes(data, "big", signed=True), -scale) for data in values.to_pylist()]
     if not pa.types.is_decimal(wanted):
         return pa.array([format(number, "f") for number in numbers], TEXT)
     limit = 10 ** (wanted.precision - wanted.scale) if scale <= wanted.scale else 0

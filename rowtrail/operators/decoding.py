@@ -147,7 +147,8 @@ def _body_reader(held: dict[int, str], output: T.DataType) -> Callable[..., Colu
                     continue
                 text = held.get(ids[rows[0]]) or schema_texts[rows[0]].as_py()
                 parts.append(_read_group(bodies.take(rows), text, load, arrow_result))
-            yield avro_read.in_row_order(parts, groups)
+            # The copy settles the null count of map keys, without which Arrow cannot cast them to large strings.
+            yield pa.concat_arrays([avro_read.in_row_order(parts, groups)])
 
     # Catalyst copies a deterministic UDF into every filter on its result, which would decode each message twice.
     return F.arrow_udf(read_avro_bodies, result).asNondeterministic()

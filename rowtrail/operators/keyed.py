@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from rowtrail.sources.scratch import materialize
 
+BUCKETS_PER_ROW = 16
+
 
 def first_per_key(
     rows: DataFrame, keys: Sequence[Column | str], order: Sequence[Column | str], count: int = 1
@@ -21,13 +23,18 @@ def first_per_key(
     return rows.withColumn("_place", place).where(f"_place <= {count}").drop("_place")
 
 
-def first_distinct_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], count: int) -> DataFrame:
+def first_distinct_per_key(rows: DataFrame, keys: Sequence[str], order: str, count: int) -> DataFrame:
     """Like ``first_per_key``, where rows that are equal in ``order`` are copies and count once.
 
-    Only the key and order columns are shuffled to find the winners; whole rows are fetched for those alone.
+    The minima of ``count`` different hash buckets are distinct values, so no wanted row lies above the highest of
+    them. Only the few rows up to that bound are shuffled.
     """
-    winners = first_per_key(rows.select(*keys, *order).distinct(), keys, order, count)
-    return rows.join(materialize(winners), [*keys, *order], "left_semi").distinct()
+    bucket = F.pmod(F.hash(order), F.lit(BUCKETS_PER_ROW * count))
+    minima = first_per_key(rows.groupBy(*keys, bucket).agg(F.min(order).alias("_bound")), keys, ["_bound"], count)
+    bounds = minima.groupBy(*keys).agg(F.when(F.count("*") == count, F.max("_bound")).alias("_bound"))
+    within = F.isnull("_bound") | (F.col(order) <= F.col("_bound"))
+    candidates = join_by_key(rows, materialize(bounds), keys, "left_semi", within)
+    return first_per_key(candidates.distinct(), keys, [order], count)
 
 
 def join_by_key(

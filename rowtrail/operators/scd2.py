@@ -53,31 +53,23 @@ def apply_changes(
     counts = counts or count_changes(changes, layout)
     if open_count is None:
         open_count = 0 if open_versions is None else open_versions.count()
-    usable = changes.where(layout.is_usable())
+    row_count, usable = counts.changes + open_count, changes.where(layout.is_usable())
     row_changes = usable.where(~layout.has("t"))
-
     timeline = _timeline(row_changes, layout, open_versions)
-    ordering = Ordering.plan(timeline, layout.identity, _TIMELINE_ORDER, counts.changes + open_count)
+    kept = [name for name in timeline.columns if name not in ("_operation", *_TIMELINE_ORDER)]
+
+    if counts.changes == counts.truncates:
+        # No key has a change of its own, so there is nothing to sort.
+        truncated = _with_next_truncate(timeline, usable, layout, counts.truncates, row_count)
+        return _as_versions(truncated.withColumn("_next", F.lit(None)), kept, closed_by)
+
+    ordering = Ordering.plan(timeline, layout.identity, _TIMELINE_ORDER, row_count)
     if layout.phase_batch:
         timeline = _timeline(newest_per_operation(row_changes, layout, layout.phase_batch), layout, open_versions)
     elif ordering.has_large_ties:
         timeline = _timeline(row_changes.dropDuplicates([*layout.identity, *layout.order]), layout, open_versions)
-    columns = {name: f"`{name}`" for name in timeline.columns if name not in ("_operation", *_TIMELINE_ORDER)}
-
-    if counts.truncates:
-        truncates = _timeline(usable.where(layout.has("t")), layout)
-        timeline = _with_next_truncate(timeline, truncates, layout.scope, counts, open_count)
-    else:
-        timeline = timeline.withColumn("_truncate", F.expr(f"IF(false, {_CLOSING}, NULL)"))
-
-    end = "least(_next, _truncate)"
-    columns["valid_to"] = f"coalesce({end}.time, {columns.get('valid_to', 'NULL')})"
-    columns["is_current"] = f"{end} IS NULL"
-    columns["processed_at"] = f"IF(_operation = 'open', {columns.get('processed_at', 'NULL')}, current_timestamp())"
-    if closed_by:
-        columns[closed_by] = f"{end}.position"
-    versions = _opening_rows(timeline, ordering, layout)
-    return versions.selectExpr(*(f"{value} AS `{name}`" for name, value in columns.items()))
+    truncated = _with_next_truncate(timeline, usable, layout, counts.truncates, row_count)
+    return _as_versions(_opening_rows(truncated, ordering, layout), kept, closed_by)
 
 
 def _timeline(changes: DataFrame, layout: ChangeLayout, open_versions: DataFrame | None = None) -> DataFrame:
@@ -100,12 +92,18 @@ def _timeline(changes: DataFrame, layout: ChangeLayout, open_versions: DataFrame
 
 
 def _with_next_truncate(
-    timeline: DataFrame, truncates: DataFrame, scope: Sequence[str], counts: ChangeCounts, open_count: int
+    timeline: DataFrame, changes: DataFrame, layout: ChangeLayout, truncate_count: int, row_count: int
 ) -> DataFrame:
-    """Add ``_truncate``, the first truncate of the row's table that comes after the row."""
-    if counts.truncates > MAX_LISTED_TRUNCATES:
+    """Add ``_truncate``, the first truncate of the row's table that comes after the row.
+
+    A short list of truncates is searched by every task. A longer one is sorted in with the rows of each table.
+    """
+    if not truncate_count:
+        return timeline.withColumn("_truncate", F.expr(f"IF(false, {_CLOSING}, NULL)"))
+    truncates, scope = _timeline(changes.where(layout.has("t")), layout), layout.scope
+    if truncate_count > MAX_LISTED_TRUNCATES:
         together = union_widened(timeline, truncates)
-        ordering = Ordering.plan(together, scope, _TIMELINE_ORDER, counts.changes + open_count)
+        ordering = Ordering.plan(together, scope, _TIMELINE_ORDER, row_count)
         marked = ordering.scan(together, _truncate=after(F.expr(f"IF(_operation = 't', {_CLOSING}, NULL)")))
         return marked.where("_operation != 't'")
     listed = SortedRows.fetch(truncates.select(*scope, "_position", "valid_from"), MAX_LISTED_TRUNCATES)
@@ -140,6 +138,17 @@ def _opening_rows(timeline: DataFrame, ordering: Ordering, layout: ChangeLayout)
     return ordering.scan(scanned, _opened_in=opened_in).where("_opens OR _opened_in = _position._batch")
 
 
+def _as_versions(rows: DataFrame, kept: Sequence[str], closed_by: str | None) -> DataFrame:
+    """Close each version at the earlier of its ``_next`` change and its ``_truncate``, if it has either."""
+    end, columns = "least(_next, _truncate)", {name: f"`{name}`" for name in kept}
+    columns["valid_to"] = f"coalesce({end}.time, {columns.get('valid_to', 'NULL')})"
+    columns["is_current"] = f"{end} IS NULL"
+    columns["processed_at"] = f"IF(_operation = 'open', {columns.get('processed_at', 'NULL')}, current_timestamp())"
+    if closed_by:
+        columns[closed_by] = f"{end}.position"
+    return rows.selectExpr(*(f"{value} AS `{name}`" for name, value in columns.items()))
+
+
 def apply_dump(open_versions: DataFrame, dump: DataFrame, taken_at: datetime, newest: Sequence[str]) -> DataFrame:
     """Bring the open versions in line with a full dump of the source, in which each key occurs once.
 

@@ -9,55 +9,55 @@ from rowtrail.operators.keyed import first_distinct_per_key
 from rowtrail.plans.dataset import ATTRIBUTES, IN_LOG_ORDER, Dataset
 
 
-def _changes(spark: SparkSession, folder: str) -> DataFrame:
-    return Dataset(spark, folder).read("customer_changes")
+def _changes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return Dataset(spark, sf_dir).read("customer_changes")
 
 
-def route_operations(spark: SparkSession, folder: str) -> DataFrame:
+def route_operations(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each change labelled as truncate, update, delete or insert; everything else is dropped."""
-    routed = route(_changes(spark, folder), IN_LOG_ORDER)
+    routed = route(_changes(spark, sf_dir), IN_LOG_ORDER)
     return routed.select("route", "batch_id", "seq", "id", "operation", "cdc_timestamp")
 
 
-def stage_versions(spark: SparkSession, folder: str) -> DataFrame:
+def stage_versions(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The newest change per batch, customer and operation, with the columns of an open version."""
-    staged = stage(_changes(spark, folder), IN_LOG_ORDER, "batch_id")
+    staged = stage(_changes(spark, sf_dir), IN_LOG_ORDER, "batch_id")
     added = ["valid_from", "valid_to", "is_current", "cdc_timestamp", "kafka_timestamp", "processed_at"]
     return staged.select("seq", "batch_id", "operation", "id", *ATTRIBUTES, *added)
 
 
-def batch_operation_counts(spark: SparkSession, folder: str) -> DataFrame:
+def batch_operation_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The rows of each batch, per operation and in total."""
-    return change_audit.operation_counts(_changes(spark, folder), "batch_id", "operation")
+    return change_audit.operation_counts(_changes(spark, sf_dir), "batch_id", "operation")
 
 
-def operation_frequency(spark: SparkSession, folder: str) -> DataFrame:
+def operation_frequency(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The operations of the whole log, ranked by frequency."""
-    return change_audit.ranked_frequency(_changes(spark, folder), "operation")
+    return change_audit.ranked_frequency(_changes(spark, sf_dir), "operation")
 
 
-def batch_preview(spark: SparkSession, folder: str) -> DataFrame:
+def batch_preview(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The first five changes of every batch."""
-    shown = _changes(spark, folder).select("batch_id", "seq", "id", "name", "email", "operation", "cdc_timestamp")
-    return first_distinct_per_key(shown, ["batch_id"], ["seq"], count=5)
+    shown = _changes(spark, sf_dir).select("batch_id", "seq", "id", "name", "email", "operation", "cdc_timestamp")
+    return first_distinct_per_key(shown, ["batch_id"], "seq", count=5)
 
 
-def late_change_report(spark: SparkSession, folder: str) -> DataFrame:
+def late_change_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Changes that reached the broker after a newer change of the same customer."""
-    late = change_audit.overtaken_changes(_changes(spark, folder), IN_LOG_ORDER, "kafka_timestamp")
+    late = change_audit.overtaken_changes(_changes(spark, sf_dir), IN_LOG_ORDER, "kafka_timestamp")
     return late.withColumn("overtaken_by", F.col("overtaken_by.seq"))
 
 
-def approx_changed_customers(spark: SparkSession, folder: str) -> DataFrame:
+def approx_changed_customers(spark: SparkSession, sf_dir: str) -> DataFrame:
     """About how many distinct customers change per day and per trailing week, which sets the size of a merge."""
-    changes = _changes(spark, folder).where(IN_LOG_ORDER.changes_a_row())
+    changes = _changes(spark, sf_dir).where(IN_LOG_ORDER.changes_a_row())
     daily = estimates.distinct_per_day(changes, "id", "kafka_timestamp", trailing_days=7)
     return daily.toDF("day", "ids_day", "ids_week")
 
 
-def approx_delivery_lag_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+def approx_delivery_lag_quantiles(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The approximate median and tail of the delay from capture to broker, per operation, in microseconds."""
-    timed = _changes(spark, folder).where("operation IS NOT NULL AND cdc_timestamp IS NOT NULL")
+    timed = _changes(spark, sf_dir).where("operation IS NOT NULL AND cdc_timestamp IS NOT NULL")
     lag = F.unix_micros("kafka_timestamp") - F.unix_micros("cdc_timestamp")
     found = estimates.quantiles(timed, ["operation"], lag, percents=[50, 95, 99])
     return found.select("operation", "percent", "row_count", F.col("quantile").alias("lag_us"))

@@ -6,7 +6,8 @@ WITH changes AS (
 paired AS (
     SELECT c.seq, c.source_schema, c.source_table, c.before AS old_image, p.seq AS previous_seq, p.after AS last_image
     FROM changes AS c ASOF JOIN changes AS p
-      ON p.source_schema = c.source_schema AND p.source_table = c.source_table AND p.row_key = c.before.id AND c.seq > p.seq
+      ON p.source_schema = c.source_schema AND p.source_table = c.source_table AND p.row_key = c.before.id
+     AND c.seq > p.seq
     WHERE c.op IN ('u', 'd')
 )
 SELECT seq, source_schema, source_table, old_image.id AS id, previous_seq,

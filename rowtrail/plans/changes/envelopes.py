@@ -25,59 +25,59 @@ from rowtrail.sources.topics import FolderTopic
 PUBLISHED_PARTITIONS = 12
 
 
-def snapshot_events(spark: SparkSession, folder: str) -> DataFrame:
+def snapshot_events(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The customers that existed before capture began, as snapshot envelopes bound for their topic."""
-    envelopes = snapshot_envelopes(Dataset(spark, folder).read("source_customers"), *CAPTURED_TABLE, DUMP_TAKEN_AT)
+    envelopes = snapshot_envelopes(Dataset(spark, sf_dir).read("source_customers"), *CAPTURED_TABLE, DUMP_TAKEN_AT)
     routed = capture(envelopes, [CAPTURED_TABLE], TOPIC_PREFIX)
     return routed.select("after.id", "before", "after", "op", "ts_ms", *table_columns(), "topic")
 
 
-def capture_filter(spark: SparkSession, folder: str) -> DataFrame:
+def capture_filter(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The changes of the captured table, out of a log of several tables, with their topic."""
-    kept = capture(Dataset(spark, folder).read("change_envelopes"), [CAPTURED_TABLE], TOPIC_PREFIX)
+    kept = capture(Dataset(spark, sf_dir).read("change_envelopes"), [CAPTURED_TABLE], TOPIC_PREFIX)
     return kept.select("seq", "topic", "op", changed_key("id"))
 
 
-def flatten_envelopes(spark: SparkSession, folder: str) -> DataFrame:
+def flatten_envelopes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every envelope as a flat change: key, new attributes, operation and typed times."""
-    flat = flatten(Dataset(spark, folder).read("change_envelopes"), CUSTOMER, keep=["seq", *table_columns()])
+    flat = flatten(Dataset(spark, sf_dir).read("change_envelopes"), CUSTOMER, keep=["seq", *table_columns()])
     return flat.select("seq", *TABLE_COLUMNS, *CUSTOMER.fields, "operation", "cdc_timestamp")
 
 
-def publish_changes_to_topic(spark: SparkSession, folder: str) -> DataFrame:
+def publish_changes_to_topic(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write the captured table's changes as a topic under the first schema versions, and list its messages in hex."""
-    messages = spark.read.parquet(_published(Dataset(spark, folder)).location)
+    messages = spark.read.parquet(_published(Dataset(spark, sf_dir)).location)
     return messages.select("seq", F.isnull("msg_value").alias("is_tombstone"), "topic", *hex_columns())
 
 
-def capture_to_history(spark: SparkSession, folder: str) -> DataFrame:
+def capture_to_history(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The whole path from source to table: capture and publish the changes, then build the history from that topic."""
-    data = Dataset(spark, folder)
+    data = Dataset(spark, sf_dir)
     messages = _published(data).read(spark)
     history = rebuild_history(messages, data.registry, CHANGE_SUBJECT, CUSTOMER, data.output("history"))
     return history.read_as(f"lsn bigint, {CUSTOMER_SCHEMA}, {VALIDITY_SCHEMA}")
 
 
-def column_change_audit(spark: SparkSession, folder: str) -> DataFrame:
+def column_change_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Which columns each update changed, with their old and new values."""
-    changed = change_audit.changed_columns(Dataset(spark, folder).read("change_envelopes"), "seq", CUSTOMER.keys)
+    changed = change_audit.changed_columns(Dataset(spark, sf_dir).read("change_envelopes"), "seq", CUSTOMER.keys)
     return changed.select("seq", "column_name", *TABLE_COLUMNS, "id", "old_value", "new_value")
 
 
-def before_image_breaks(spark: SparkSession, folder: str) -> DataFrame:
+def before_image_breaks(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Signs of lost changes: updates and deletes whose old name or email is not what the log last wrote."""
-    breaks = change_audit.broken_images(Dataset(spark, folder).read("change_envelopes"), "seq", "id", ["name", "email"])
+    breaks = change_audit.broken_images(Dataset(spark, sf_dir).read("change_envelopes"), "seq", "id", ["name", "email"])
     return breaks.withColumnRenamed("previous", "previous_seq")
 
 
-def capture_lag_hourly(spark: SparkSession, folder: str) -> DataFrame:
+def capture_lag_hourly(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How long commits waited before capture saw them, per table and hour."""
-    return change_audit.capture_lag(Dataset(spark, folder).read("change_envelopes"), "seq")
+    return change_audit.capture_lag(Dataset(spark, sf_dir).read("change_envelopes"), "seq")
 
 
-def key_change_lineage(spark: SparkSession, folder: str) -> DataFrame:
+def key_change_lineage(spark: SparkSession, sf_dir: str) -> DataFrame:
     """For every change of a primary key, the id that the row ended up with and the number of moves to get there."""
-    moves = change_audit.key_moves(Dataset(spark, folder).read("change_envelopes"), "seq", "id")
+    moves = change_audit.key_moves(Dataset(spark, sf_dir).read("change_envelopes"), "seq", "id")
     return key_lineage(moves, TABLE_COLUMNS, "seq")
 
 

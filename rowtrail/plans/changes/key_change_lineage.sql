@@ -1,5 +1,6 @@
 WITH RECURSIVE moves AS (
-    SELECT DISTINCT seq, source.schema AS source_schema, source.table AS source_table, before.id AS old_id, after.id AS new_id
+    SELECT DISTINCT seq, source.schema AS source_schema, source.table AS source_table, before.id AS old_id,
+           after.id AS new_id
     FROM change_envelopes
     WHERE op = 'u' AND before.id <> after.id AND source.schema IS NOT NULL AND source.table IS NOT NULL
 ),

@@ -1,8 +1,10 @@
 WITH opened AS (
-    SELECT opened_commit AS table_version, count(*) AS n, max(processed_at) AS commit_time FROM customer_history GROUP BY 1
+    SELECT opened_commit AS table_version, count(*) AS n, max(processed_at) AS commit_time
+    FROM customer_history GROUP BY 1
 ),
 closed AS (
-    SELECT closed_commit AS table_version, count(*) AS n FROM customer_history WHERE closed_commit IS NOT NULL GROUP BY 1
+    SELECT closed_commit AS table_version, count(*) AS n
+    FROM customer_history WHERE closed_commit IS NOT NULL GROUP BY 1
 ),
 commits AS (
     SELECT table_version, commit_time, coalesce(opened.n, 0) AS rows_opened, coalesce(closed.n, 0) AS rows_closed

@@ -10,5 +10,6 @@ runs AS (
 SELECT seq, opened_commit, id, name, email, valid_from, last_value(valid_to) OVER whole_run AS valid_to,
        last_value(is_current) OVER whole_run AS is_current, count(*) OVER whole_run AS versions
 FROM runs
-WINDOW whole_run AS (PARTITION BY id, run ORDER BY seq, opened_commit ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)
+WINDOW whole_run
+    AS (PARTITION BY id, run ORDER BY seq, opened_commit ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)
 QUALIFY NOT continues

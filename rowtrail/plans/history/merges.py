@@ -35,78 +35,78 @@ COMMIT_AUDIT_SCHEMA = (
 )
 
 
-def scd2_history(spark: SparkSession, folder: str) -> DataFrame:
+def scd2_history(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every version of every customer, and when it was valid, from the whole change log in log order."""
-    versions = apply_changes(Dataset(spark, folder).read("customer_changes"), IN_LOG_ORDER)
+    versions = apply_changes(Dataset(spark, sf_dir).read("customer_changes"), IN_LOG_ORDER)
     return versions.select(*StructType.fromDDL(VERSION_SCHEMA).names)
 
 
-def rebuild_history_from_topic(spark: SparkSession, folder: str) -> DataFrame:
+def rebuild_history_from_topic(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Rebuild the stored history from the raw topic in source order, undoing late arrivals and redeliveries."""
-    data = Dataset(spark, folder)
+    data = Dataset(spark, sf_dir)
     messages = data.change_topic.read(spark)
     history = rebuild_history(messages, data.registry, CHANGE_SUBJECT, CUSTOMER, data.output("history"))
     return history.read_as(f"lsn bigint, {CUSTOMER_SCHEMA}, {VALIDITY_SCHEMA}")
 
 
-def history_bootstrap(spark: SparkSession, folder: str) -> DataFrame:
+def history_bootstrap(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Create the missing history table from the first batch of changes."""
-    data = Dataset(spark, folder)
+    data = Dataset(spark, sf_dir)
     changes = data.read("customer_changes")
     history = HistoryTable(spark, data.output("history"), IN_LOG_ORDER)
     history.bootstrap(changes.where(F.col("batch_id") == F.lit(changes.agg(F.min("batch_id")).first()[0])))
     return history.read_as(f"{VERSION_SCHEMA}, {AUDIT_SCHEMA}")
 
 
-def history_scan(spark: SparkSession, folder: str) -> DataFrame:
+def history_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Take the existing history over as a stored table, and read all of it back by its location."""
-    data = Dataset(spark, folder)
+    data = Dataset(spark, sf_dir)
     _adopted(data, IN_LOG_ORDER)
     return Table(spark, data.output("history")).read_as(f"{ADOPTED_VERSION_SCHEMA}, {AUDIT_SCHEMA}")
 
 
-def scd2_update(spark: SparkSession, folder: str) -> DataFrame:
+def scd2_update(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Merge all updates as one batch: each customer's newest closes its open versions and opens one."""
-    return _merged_as_one_batch(Dataset(spark, folder), "u").read_as(VERSION_SCHEMA)
+    return _merged_as_one_batch(Dataset(spark, sf_dir), "u").read_as(VERSION_SCHEMA)
 
 
-def scd2_delete(spark: SparkSession, folder: str) -> DataFrame:
+def scd2_delete(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Merge all deletes as one batch: each customer's newest closes its open versions and adds nothing."""
-    return _merged_as_one_batch(Dataset(spark, folder), "d").read_as(ADOPTED_VERSION_SCHEMA)
+    return _merged_as_one_batch(Dataset(spark, sf_dir), "d").read_as(ADOPTED_VERSION_SCHEMA)
 
 
-def scd2_insert(spark: SparkSession, folder: str) -> DataFrame:
+def scd2_insert(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Merge all creates and snapshot reads as one batch, for customers without an open version."""
-    return _merged_as_one_batch(Dataset(spark, folder), "c", "r").read_as(VERSION_SCHEMA)
+    return _merged_as_one_batch(Dataset(spark, sf_dir), "c", "r").read_as(VERSION_SCHEMA)
 
 
-def scd2_truncate(spark: SparkSession, folder: str) -> DataFrame:
+def scd2_truncate(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Merge all truncates as one batch: the first closes every open version."""
-    return _merged_as_one_batch(Dataset(spark, folder), "t").read_as(ADOPTED_VERSION_SCHEMA)
+    return _merged_as_one_batch(Dataset(spark, sf_dir), "t").read_as(ADOPTED_VERSION_SCHEMA)
 
 
-def scd2_apply_phased(spark: SparkSession, folder: str) -> DataFrame:
+def scd2_apply_phased(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Merge every batch into the existing history in fixed phases: truncate, update, delete, insert."""
-    data = Dataset(spark, folder)
+    data = Dataset(spark, sf_dir)
     history = _adopted(data, IN_PHASES)
     history.merge(data.read("customer_changes"))
     return history.read_as(VERSION_SCHEMA)
 
 
-def snapshot_diff_merge(spark: SparkSession, folder: str) -> DataFrame:
+def snapshot_diff_merge(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Merge a full dump of the source into the history, deriving inserts, updates and deletes from the difference."""
-    data = Dataset(spark, folder)
+    data = Dataset(spark, sf_dir)
     history = _adopted(data, IN_LOG_ORDER)
     history.merge_dump(data.read("source_customers"), DUMP_TAKEN_AT)
     return history.read_as(VERSION_SCHEMA)
 
 
-def multi_table_history(spark: SparkSession, folder: str) -> DataFrame:
+def multi_table_history(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The histories of all tables in one log, dated by source commit time, with key changes closing the old key.
 
     They are stored in one folder per ``source_name``, so a filter on that column reads one table's files alone.
     """
-    data = Dataset(spark, folder)
+    data = Dataset(spark, sf_dir)
     envelopes = split_key_changes(data.read("change_envelopes"), CUSTOMER.keys)
     changes = flatten(envelopes, CUSTOMER, keep=["seq", *table_columns()], time_field="source.ts_ms")
     layout = ChangeLayout(CUSTOMER.keys, ("seq",), attributes=("name", "email", "source_name"), scope=TABLE_COLUMNS)
@@ -115,18 +115,18 @@ def multi_table_history(spark: SparkSession, folder: str) -> DataFrame:
     return history.read_as(TABLE_VERSION_SCHEMA)
 
 
-def current_state_upsert(spark: SparkSession, folder: str) -> DataFrame:
+def current_state_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Bring a plain mirror of the source table up to date with the change log."""
-    data = Dataset(spark, folder)
+    data = Dataset(spark, sf_dir)
     mirror = Table(spark, data.output("mirror"), CUSTOMER.keys)
     mirror.latest().overwrite(data.read("source_customers"), "load")
     updated = upsert_mirror(mirror, data.read("customer_changes"), IN_LOG_ORDER)
     return updated.rows().select(*CUSTOMER.fields, F.col("seq").alias("last_seq"))
 
 
-def time_travel_after_merges(spark: SparkSession, folder: str) -> DataFrame:
+def time_travel_after_merges(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Commit the batches one by one, then read every table version back and set it beside its commit's metrics."""
-    data = Dataset(spark, folder)
+    data = Dataset(spark, sf_dir)
     changes, history = data.read("customer_changes"), HistoryTable(spark, data.output("history"), IN_LOG_ORDER)
     usable = IN_LOG_ORDER.is_usable()
     batches = changes.groupBy("batch_id").agg(F.count_if(usable), F.count_if(usable & IN_LOG_ORDER.has("t")))

@@ -6,7 +6,8 @@ WITH changes AS (
     WHERE source.schema IS NOT NULL AND source.table IS NOT NULL AND source.ts_ms IS NOT NULL
 ),
 eras AS (
-    SELECT *, count(*) FILTER (op = 't') OVER (PARTITION BY source_schema, source_table ORDER BY seq) AS era FROM changes
+    SELECT *, count(*) FILTER (op = 't') OVER (PARTITION BY source_schema, source_table ORDER BY seq) AS era
+    FROM changes
 ),
 truncates AS (
     SELECT source_schema, source_table, era - 1 AS era, changed_at AS truncated_at FROM eras WHERE op = 't'
@@ -17,7 +18,8 @@ events AS (
     SELECT * REPLACE ('d' AS op, old_id AS id) FROM eras WHERE op = 'u' AND old_id <> id
 ),
 keyed AS (
-    SELECT *, lag(op, 1, 'd') OVER (PARTITION BY source_schema, source_table, id, era ORDER BY seq) AS previous FROM events
+    SELECT *, lag(op, 1, 'd') OVER (PARTITION BY source_schema, source_table, id, era ORDER BY seq) AS previous
+    FROM events
 ),
 effective AS (
     SELECT *, lead(changed_at) OVER (PARTITION BY source_schema, source_table, id, era ORDER BY seq) AS next_at

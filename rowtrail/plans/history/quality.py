@@ -13,38 +13,38 @@ from rowtrail.sources.history_table import HistoryTable
 CONTACT = ("name", "email")
 
 
-def source_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+def source_reconciliation(spark: SparkSession, sf_dir: str) -> DataFrame:
     """For each customer, whether the history's open version agrees with a dump of the source."""
-    data = Dataset(spark, folder)
+    data = Dataset(spark, sf_dir)
     return history_quality.reconcile(data.read("customer_history"), data.read("source_customers"), ["id"])
 
 
-def history_integrity_check(spark: SparkSession, folder: str) -> DataFrame:
+def history_integrity_check(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The versions that retries, late changes or a careless first load have left breaking the type 2 rules."""
-    problems = history_quality.find_problems(Dataset(spark, folder).read("customer_history"), ["id"], ["seq"], CONTACT)
+    problems = history_quality.find_problems(Dataset(spark, sf_dir).read("customer_history"), ["id"], ["seq"], CONTACT)
     return problems.select("seq", "opened_commit", "problem", "id")
 
 
-def history_repair(spark: SparkSession, folder: str) -> DataFrame:
+def history_repair(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Store a repaired history, in which a customer's versions never overlap and at most one is open."""
-    data = Dataset(spark, folder)
+    data = Dataset(spark, sf_dir)
     repaired = HistoryTable(spark, data.output("repaired"), IN_LOG_ORDER)
     repaired.adopt(history_quality.repair(data.read("customer_history"), ["id"], ["seq"], CONTACT))
     return repaired.read_as(VERSION_SCHEMA)
 
 
-def history_compact(spark: SparkSession, folder: str) -> DataFrame:
+def history_compact(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The history without the versions made by updates that changed neither name nor email."""
-    history = Dataset(spark, folder).read("customer_history")
+    history = Dataset(spark, sf_dir).read("customer_history")
     return history_quality.compact(history, ["id"], ["seq", "opened_commit"], CONTACT)
 
 
-def email_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+def email_conflicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Customers shown as holding one email at the same time, which the source's unique constraint rules out."""
-    return history_quality.uniqueness_conflicts(Dataset(spark, folder).read("customer_history"), "id", "email")
+    return history_quality.uniqueness_conflicts(Dataset(spark, sf_dir).read("customer_history"), "id", "email")
 
 
-def linked_accounts(spark: SparkSession, folder: str) -> DataFrame:
+def linked_accounts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Customer ids grouped into identities by the emails they have had, ignoring ASCII case and outer spaces."""
     email = F.nullif(F.translate(F.trim("email"), ascii_uppercase, ascii_lowercase), F.lit(""))
-    return linked_groups(Dataset(spark, folder).read("customer_history"), "id", email)
+    return linked_groups(Dataset(spark, sf_dir).read("customer_history"), "id", email)

@@ -24,82 +24,82 @@ SIGNUPS_NEWEST_FIRST = """
 """
 
 
-def _history(spark: SparkSession, folder: str) -> DataFrame:
-    return Dataset(spark, folder).read("customer_history")
+def _history(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return Dataset(spark, sf_dir).read("customer_history")
 
 
-def history_counts(spark: SparkSession, folder: str) -> DataFrame:
+def history_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The number of versions and customers, in all and open."""
-    counts = history_reads.version_counts(_history(spark, folder), ["id"])
+    counts = history_reads.version_counts(_history(spark, sf_dir), ["id"])
     return counts.withColumnsRenamed({"keys": "customers", "open_keys": "open_customers"})
 
 
-def history_describe(spark: SparkSession, folder: str) -> DataFrame:
+def history_describe(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Summary statistics of id, name and email over all versions."""
-    return history_reads.describe(_history(spark, folder), ["id", "name", "email"])
+    return history_reads.describe(_history(spark, sf_dir), ["id", "name", "email"])
 
 
-def history_name_contains(spark: SparkSession, folder: str, text: str = SEARCHED_NAME) -> DataFrame:
-    """The versions, open or closed, whose name contains a text. Case matters."""
-    found = _history(spark, folder).where(F.col("name").contains(text))
+def history_name_contains(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The versions, open or closed, whose name contains SEARCHED_NAME. Case matters."""
+    found = _history(spark, sf_dir).where(F.col("name").contains(SEARCHED_NAME))
     return found.select(*VERSION_ID, "id", *ATTRIBUTES, "valid_from", "valid_to", "is_current")
 
 
-def history_current_rows(spark: SparkSession, folder: str) -> DataFrame:
+def history_current_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The customers as they are now: the open versions."""
-    return _history(spark, folder).where("is_current").select(*VERSION_ID, "id", *ATTRIBUTES, "valid_from")
+    return _history(spark, sf_dir).where("is_current").select(*VERSION_ID, "id", *ATTRIBUTES, "valid_from")
 
 
-def history_as_of(spark: SparkSession, folder: str, instant: datetime = AS_OF_INSTANT) -> DataFrame:
-    """The versions that were valid at an instant."""
-    valid = history_reads.as_of(_history(spark, folder), instant)
+def history_as_of(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The versions that were valid at AS_OF_INSTANT."""
+    valid = history_reads.as_of(_history(spark, sf_dir), AS_OF_INSTANT)
     return valid.select(*VERSION_ID, "id", *ATTRIBUTES, "valid_from", "valid_to")
 
 
-def history_at_version(spark: SparkSession, folder: str) -> DataFrame:
+def history_at_version(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The history as it stood after its first commit, and halfway to its last."""
-    history = _history(spark, folder)
+    history = _history(spark, sf_dir)
     last_commit = history.agg(F.max("opened_commit")).first()[0] or 0
     earlier = history_reads.at_commits(history, [0, last_commit // 2])
     return earlier.select("table_version", *VERSION_ID, "id", "name", "email", "valid_from", "valid_to", "is_current")
 
 
-def history_commit_log(spark: SparkSession, folder: str) -> DataFrame:
+def history_commit_log(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The commits that wrote the history, with their time, kind and row counts."""
-    return history_reads.commit_log(_history(spark, folder))
+    return history_reads.commit_log(_history(spark, sf_dir))
 
 
-def history_change_feed(spark: SparkSession, folder: str) -> DataFrame:
+def history_change_feed(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The history's commits as a feed of inserts, updates and deletes for downstream readers."""
-    feed = history_reads.change_feed(_history(spark, folder), ["id"])
+    feed = history_reads.change_feed(_history(spark, sf_dir), ["id"])
     return feed.select(*VERSION_ID, "change_type", "table_version", "changed_at", "id", "name", "email")
 
 
-def history_signups(spark: SparkSession, folder: str) -> DataFrame:
+def history_signups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Offer the history to SQL as the view ``customers``, and list its signups by UTC date, newest first."""
-    _history(spark, folder).createOrReplaceTempView("customers")
+    _history(spark, sf_dir).createOrReplaceTempView("customers")
     return spark.sql(SIGNUPS_NEWEST_FIRST)
 
 
-def history_latest_arrivals(spark: SparkSession, folder: str) -> DataFrame:
+def history_latest_arrivals(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The ten versions that reached the broker last, to confirm that data is flowing."""
-    last = history_reads.latest(_history(spark, folder), ["kafka_timestamp", *VERSION_ID], count=10)
+    last = history_reads.latest(_history(spark, sf_dir), ["kafka_timestamp", *VERSION_ID], count=10)
     return last.select("place", *VERSION_ID, "id", "name", "email", "is_current", "kafka_timestamp")
 
 
-def daily_live_customers(spark: SparkSession, folder: str) -> DataFrame:
+def daily_live_customers(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many customers existed at the start of each day, and how many versions opened and closed on it."""
-    daily = history_reads.daily_live_keys(_history(spark, folder), ["id"])
+    daily = history_reads.daily_live_keys(_history(spark, sf_dir), ["id"])
     return daily.withColumnRenamed("live_keys", "live_customers")
 
 
-def events_point_in_time_join(spark: SparkSession, folder: str) -> DataFrame:
+def events_point_in_time_join(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each application event with the name and email that its customer had when it happened."""
-    data = Dataset(spark, folder)
+    data = Dataset(spark, sf_dir)
     messages = data.app_topic("events-topic").read(spark)
     decoded = decode(messages, data.registry, "event_id bigint, customer_id bigint, occurred_at bigint", errors="skip")
     events = decoded.select(*POSITION, "record.*").withColumn("occurred_at", from_epoch_micros(F.col("occurred_at")))
     joined = join_as_of(
-        events, _history(spark, folder), {"customer_id": "id"}, "occurred_at", ["seq", "name", "email"], VERSION_ID
+        events, _history(spark, sf_dir), {"customer_id": "id"}, "occurred_at", ["seq", "name", "email"], VERSION_ID
     )
     return joined.select(*events.columns, F.col("version.seq").alias("version_seq"), "version.name", "version.email")

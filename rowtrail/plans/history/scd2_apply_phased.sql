@@ -30,7 +30,8 @@ closings AS (
 SELECT seq, old.id, name, email, created_at, updated_at, valid_from,
        coalesce(closed_at, valid_to) AS valid_to, is_current AND closed_at IS NULL AS is_current
 FROM customer_history AS old
-LEFT JOIN (SELECT id, arg_min(closed_at, step) AS closed_at FROM closings GROUP BY id) AS c ON c.id = old.id AND is_current
+LEFT JOIN (SELECT id, arg_min(closed_at, step) AS closed_at FROM closings GROUP BY id) AS c
+  ON c.id = old.id AND is_current
 UNION ALL
 SELECT seq, opened.id, name, email, created_at, updated_at, cdc_timestamp, closed_at, closed_at IS NULL
 FROM opened ASOF LEFT JOIN closings ON closings.id = opened.id AND opened.step < closings.step

@@ -6,7 +6,8 @@ WITH staying AS (
     QUALIFY row_number() OVER (PARTITION BY old.id ORDER BY old.seq DESC, old.opened_commit DESC) = 1
 )
 SELECT seq, old.id, name, email, created_at, updated_at, valid_from,
-       CASE WHEN old.is_current AND staying.id IS NULL THEN TIMESTAMPTZ '2025-03-01 00:00:00+00' ELSE valid_to END AS valid_to,
+       CASE WHEN old.is_current
+      AND staying.id IS NULL THEN TIMESTAMPTZ '2025-03-01 00:00:00+00' ELSE valid_to END AS valid_to,
        staying.id IS NOT NULL AS is_current
 FROM customer_history AS old LEFT JOIN staying USING (seq, opened_commit)
 UNION ALL

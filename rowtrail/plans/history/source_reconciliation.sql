@@ -12,7 +12,8 @@ compared AS (
 )
 SELECT id,
        CASE WHEN compared.open_rows IS NULL THEN 'missing' WHEN NOT in_source THEN 'extra'
-            WHEN compared.open_rows > 1 THEN 'several_open' WHEN differing <> '' THEN 'differs' ELSE 'match' END AS status,
+            WHEN compared.open_rows > 1 THEN 'several_open'
+            WHEN differing <> '' THEN 'differs' ELSE 'match' END AS status,
        coalesce(compared.open_rows, 0) AS open_rows,
        CASE WHEN status = 'differs' THEN differing END AS changed_columns
 FROM compared

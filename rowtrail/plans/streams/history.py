@@ -36,27 +36,27 @@ DELAY_TARGET_SECONDS = 10
 AUDITED_METRICS = ("messages", "successes", "errors", "rows_opened", "rows_closed")
 
 
-def stream_topic_to_history(spark: SparkSession, folder: str) -> DataFrame:
+def stream_topic_to_history(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The main job: stream framed change messages into the type 2 history, quarantining those that do not decode."""
-    data = Dataset(spark, folder)
+    data = Dataset(spark, sf_dir)
     replay = Replay(data.change_topic.read(spark), ARRIVAL_ORDER)
     job = _topic_job(data, replay, CUSTOMER, quarantine=data.output("quarantine"))
     job.follow(replay)
     return job.table.read_as(f"{POSITION_SCHEMA}, {CUSTOMER_SCHEMA}, {VALIDITY_SCHEMA}, {AUDIT_SCHEMA}")
 
 
-def stream_topic_to_history_phased(spark: SparkSession, folder: str) -> DataFrame:
+def stream_topic_to_history_phased(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The main job in phased order: each 5-second slot is reduced, then applied as truncate, update, delete, insert."""
-    data = Dataset(spark, folder)
+    data = Dataset(spark, sf_dir)
     replay = Replay(data.change_topic.read(spark), [slot_number("kafka_timestamp", PHASE_SLOT)])
     job = _topic_job(data, replay, CUSTOMER_CONTACT, phased=True)
     job.follow(replay)
     return job.table.read_as(f"{POSITION_SCHEMA}, {CONTACT_SCHEMA}, {VALIDITY_SCHEMA}")
 
 
-def history_evolving_columns(spark: SparkSession, folder: str) -> DataFrame:
+def history_evolving_columns(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The main job with no list of columns: the history gets every column that the source adds, widens or drops."""
-    data = Dataset(spark, folder)
+    data = Dataset(spark, sf_dir)
     messages = data.change_topic.read(spark)
     replay = Replay(messages, ARRIVAL_ORDER)
     job = _topic_job(data, replay, replace(CUSTOMER, fields=None))
@@ -65,9 +65,9 @@ def history_evolving_columns(spark: SparkSession, folder: str) -> DataFrame:
     return job.table.read_as(f"{POSITION_SCHEMA}, {source_columns.schema.toDDL()}, {VALIDITY_SCHEMA}")
 
 
-def batch_audit(spark: SparkSession, folder: str) -> DataFrame:
+def batch_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Run the main job, then list its commits with what each read, failed to decode, opened and closed."""
-    data = Dataset(spark, folder)
+    data = Dataset(spark, sf_dir)
     replay = Replay(data.change_topic.read(spark), ARRIVAL_ORDER)
     job = _topic_job(data, replay, CUSTOMER)
     job.follow(replay)
@@ -75,17 +75,17 @@ def batch_audit(spark: SparkSession, folder: str) -> DataFrame:
     return job.table.commits().select("version", "committed_at", "operation", *metrics)
 
 
-def stream_insert_to_table_delay(spark: SparkSession, folder: str) -> DataFrame:
+def stream_insert_to_table_delay(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How long each delivery of changes takes to become readable while the main job runs on its usual trigger."""
-    data = Dataset(spark, folder)
+    data = Dataset(spark, sf_dir)
     replay = Replay(data.change_topic.read(spark), ARRIVAL_ORDER)
     delays = measure_delay(_topic_job(data, replay, CUSTOMER), replay)
     return delays.withColumn("within_target", F.col("delay_seconds") <= DELAY_TARGET_SECONDS)
 
 
-def stream_history_resume(spark: SparkSession, folder: str) -> DataFrame:
+def stream_history_resume(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Continue the existing history from the change stream, with a job that stops midway and one that takes over."""
-    data = Dataset(spark, folder)
+    data = Dataset(spark, sf_dir)
     replay = Replay(data.read("customer_changes"), DELIVERY_ORDER)
     first = _log_job(data, replay)
     first.table.adopt(data.read("customer_history"))
@@ -96,9 +96,9 @@ def stream_history_resume(spark: SparkSession, folder: str) -> DataFrame:
     return second.table.read_as(VERSION_SCHEMA)
 
 
-def stream_history_replay(spark: SparkSession, folder: str) -> DataFrame:
+def stream_history_replay(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Stream the log into a history, then restart without the checkpoint. The second reading changes nothing."""
-    data = Dataset(spark, folder)
+    data = Dataset(spark, sf_dir)
     replay = Replay(data.read("customer_changes"), DELIVERY_ORDER)
     job = _log_job(data, replay)
     job.follow(replay)
@@ -106,9 +106,9 @@ def stream_history_replay(spark: SparkSession, folder: str) -> DataFrame:
     return job.table.read_as(VERSION_SCHEMA)
 
 
-def snapshot_then_stream(spark: SparkSession, folder: str) -> DataFrame:
+def snapshot_then_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Attach capture to a table that has rows: its snapshot is the first commit, and the stream continues from it."""
-    data = Dataset(spark, folder)
+    data = Dataset(spark, sf_dir)
     snapshot = flatten(snapshot_envelopes(data.read("source_customers"), *CAPTURED_TABLE, DUMP_TAKEN_AT), CUSTOMER)
     replay = Replay(data.read("customer_changes"), DELIVERY_ORDER)
     job = _log_job(data, replay)
@@ -117,9 +117,9 @@ def snapshot_then_stream(spark: SparkSession, folder: str) -> DataFrame:
     return job.table.read_as(VERSION_SCHEMA)
 
 
-def stream_history_late_changes(spark: SparkSession, folder: str) -> DataFrame:
+def stream_history_late_changes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Keep the history in true log order although changes arrive late, correcting versions already stored."""
-    data = Dataset(spark, folder)
+    data = Dataset(spark, sf_dir)
     replay = Replay(data.read("customer_changes"), DELIVERY_ORDER)
     job = LateChangesJob(replay.stream(), IN_LOG_ORDER, data.output("history"), data.output("checkpoint"))
     job.follow(replay)

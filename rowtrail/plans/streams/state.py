@@ -16,9 +16,9 @@ BURST_SCHEMA = "id bigint, first_change timestamp, last_change timestamp, change
 TOMBSTONE_DEADLINE = timedelta(minutes=10)
 
 
-def stream_drop_redeliveries(spark: SparkSession, folder: str) -> DataFrame:
+def stream_drop_redeliveries(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Append each change once, however often and however late an at-least-once stream delivers it."""
-    data = Dataset(spark, folder)
+    data = Dataset(spark, sf_dir)
     replay = Replay(data.read("customer_changes"), DELIVERY_ORDER)
     changes = replay.stream().where("operation IS NOT NULL").select(*CUSTOMER.fields, "operation", "cdc_timestamp")
     job = FolderAppendJob(changes.dropDuplicates(), data.output("table"), data.output("checkpoint"))
@@ -26,9 +26,9 @@ def stream_drop_redeliveries(spark: SparkSession, folder: str) -> DataFrame:
     return job.read()
 
 
-def stream_operation_windows(spark: SparkSession, folder: str) -> DataFrame:
+def stream_operation_windows(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Running counts of changes per operation and hour of capture."""
-    data = Dataset(spark, folder)
+    data = Dataset(spark, sf_dir)
     replay = Replay(data.read("customer_changes"), DELIVERY_ORDER)
     job = operation_windows_job(
         replay.stream(), IN_LOG_ORDER, "kafka_timestamp", "1 hour", data.output("table"), data.output("checkpoint")
@@ -39,9 +39,9 @@ def stream_operation_windows(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def stream_latest_per_key(spark: SparkSession, folder: str) -> DataFrame:
+def stream_latest_per_key(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The latest message of every key of every application topic, with tombstones deleting their key."""
-    data = Dataset(spark, folder)
+    data = Dataset(spark, sf_dir)
     replay = Replay(data.read("app_topics"), ARRIVAL_ORDER)
     job = latest_per_key_job(replay.stream(), data.output("table"), data.output("checkpoint"))
     job.follow(replay)
@@ -49,18 +49,18 @@ def stream_latest_per_key(spark: SparkSession, folder: str) -> DataFrame:
     return job.table.read_as(MESSAGE_SCHEMA).select("topic", key, *POSITION, "kafka_timestamp", value)
 
 
-def stream_edit_bursts(spark: SparkSession, folder: str) -> DataFrame:
+def stream_edit_bursts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Customers changed several times in quick succession, where reducing each batch would lose versions."""
-    data = Dataset(spark, folder)
+    data = Dataset(spark, sf_dir)
     replay = Replay(data.read("customer_changes"), DELIVERY_ORDER)
     job = EditBurstsJob(replay.stream(), IN_LOG_ORDER, BURST_GAP, data.output("table"), data.output("checkpoint"))
     job.follow(replay)
     return job.table.read_as(BURST_SCHEMA).where("changes >= 2")
 
 
-def stream_delete_tombstone_match(spark: SparkSession, folder: str) -> DataFrame:
+def stream_delete_tombstone_match(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every delete on the change topic, with the tombstone that followed it within ten minutes, if one did."""
-    data = Dataset(spark, folder)
+    data = Dataset(spark, sf_dir)
     replay = Replay(data.change_topic.read(spark), ["kafka_offset"])
     job = TombstoneMatchJob(
         replay.stream(), data.registry, "id bigint", TOMBSTONE_DEADLINE, data.output("table"), data.output("checkpoint")

@@ -3,7 +3,8 @@ WITH changes AS (
     WHERE operation IN ('c', 'r', 'u', 'd') AND id IS NOT NULL AND cdc_timestamp IS NOT NULL
 ),
 pauses AS (
-    SELECT *, epoch_us(cdc_timestamp) - lag(epoch_us(cdc_timestamp)) OVER (PARTITION BY id ORDER BY cdc_timestamp) AS pause
+    SELECT *,
+           epoch_us(cdc_timestamp) - lag(epoch_us(cdc_timestamp)) OVER (PARTITION BY id ORDER BY cdc_timestamp) AS pause
     FROM changes
 ),
 bursts AS (

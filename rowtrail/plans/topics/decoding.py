@@ -24,10 +24,10 @@ from rowtrail.sources.topics import MESSAGE_KEY, POSITION
 log = logging.getLogger(__name__)
 
 
-def frame_split(spark: SparkSession, folder: str) -> DataFrame:
+def frame_split(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every application message split into magic byte, schema id and body, with the state of its frame."""
     value = F.col("msg_value")
-    messages = Dataset(spark, folder).read("app_topics")
+    messages = Dataset(spark, sf_dir).read("app_topics")
     return messages.select(
         *MESSAGE_KEY,
         frame_status(value).alias("status"),
@@ -37,16 +37,16 @@ def frame_split(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def decode_envelope(spark: SparkSession, folder: str) -> DataFrame:
+def decode_envelope(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each change message as its five envelope fields, all null for a tombstone or a failure."""
-    data = Dataset(spark, folder)
+    data = Dataset(spark, sf_dir)
     wanted = envelope_type(StructType.fromDDL(IMAGE_SCHEMA), SOURCE_TYPE)
     return decode(data.change_topic.read(spark), data.registry, wanted).select(*POSITION, "record.*")
 
 
-def decode_evolving_rows(spark: SparkSession, folder: str) -> DataFrame:
+def decode_evolving_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The new row of every change, with each column that the source table has ever had."""
-    data = Dataset(spark, folder)
+    data = Dataset(spark, sf_dir)
     wanted = StructType([data.registry.combined_type(CHANGE_SUBJECT)["after"]])
     decoded = decode(data.change_topic.read(spark), data.registry, wanted).where("record.after IS NOT NULL")
     rows = decoded.join(data.registry.listing(), "schema_id").select(
@@ -55,16 +55,16 @@ def decode_evolving_rows(spark: SparkSession, folder: str) -> DataFrame:
     return rows.withColumns({name: from_epoch_micros(F.col(name)) for name in CUSTOMER.time_fields})
 
 
-def batch_inferred_events(spark: SparkSession, folder: str) -> DataFrame:
+def batch_inferred_events(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The whole events topic in typed columns, which are taken from the registered schema with id 1."""
-    data = Dataset(spark, folder)
+    data = Dataset(spark, sf_dir)
     decoded = decode(data.app_topic("events-topic").read(spark), data.registry, data.registry.by_id(1).spark_type)
     return decoded.select(*POSITION, key_text(F.col("msg_key")).alias("event_key"), "record.*")
 
 
-def decode_nested_types(spark: SparkSession, folder: str) -> DataFrame:
+def decode_nested_types(spark: SparkSession, sf_dir: str) -> DataFrame:
     """One row per invoice line, from records with decimals, fixed bytes and reused named types."""
-    data, subject = Dataset(spark, folder), "my-topic-Invoice"
+    data, subject = Dataset(spark, sf_dir), "my-topic-Invoice"
     schema_ids = [schema.schema_id for schema in data.registry.versions(subject)]
     messages = data.app_topic("my-topic").read(spark).where(frame_schema_id(F.col("msg_value")).isin(schema_ids))
     invoices = decode(messages, data.registry, data.registry.combined_type(subject), errors="skip")
@@ -81,9 +81,9 @@ def decode_nested_types(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def decode_errors_skip(spark: SparkSession, folder: str) -> DataFrame:
+def decode_errors_skip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The events that decode. Tombstones and failures leave no row, and are counted in the log."""
-    data, seen = Dataset(spark, folder), Observation()
+    data, seen = Dataset(spark, sf_dir), Observation()
     messages = data.app_topic("events-topic").read(spark)
     decoded = decode(messages, data.registry, "event_id bigint, customer_id bigint, kind string")
     counted = decoded.observe(seen, F.count_if(F.isnull("error")).alias("succeeded"), F.count("error").alias("failed"))
@@ -92,9 +92,9 @@ def decode_errors_skip(spark: SparkSession, folder: str) -> DataFrame:
     return events
 
 
-def decode_errors_raise(spark: SparkSession, folder: str) -> DataFrame:
+def decode_errors_raise(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Whether strict decoding gets through each application topic: as it is, and with its bad messages taken out."""
-    data = Dataset(spark, folder)
+    data = Dataset(spark, sf_dir)
     messages = data.read("app_topics").select("topic", "msg_value")
     sound = materialize(validate(messages, data.registry).where("error IS NULL").select(*messages.columns))
     outcomes = [
@@ -116,17 +116,17 @@ def _strict_outcome(messages: DataFrame, registry: SchemaRegistry) -> tuple[bool
         return True, None, None, failure.getMessageParameters()["errorMessage"]
 
 
-def decode_error_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+def decode_error_quarantine(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Keep every undecodable change message in a quarantine table, and list each with its cause."""
-    data = Dataset(spark, folder)
+    data = Dataset(spark, sf_dir)
     failed = failures(validate(data.change_topic.read(spark), data.registry))
     stored = Table(spark, data.output("quarantine"), MESSAGE_KEY).latest().upsert(failed)
     return stored.rows().select(*POSITION, "kafka_timestamp", "status", "value_bytes", "first_bytes_hex", "error")
 
 
-def quarantine_reprocess(spark: SparkSession, folder: str) -> DataFrame:
+def quarantine_reprocess(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Decode the change topic with first schema versions only, then recover the rest from the quarantine."""
-    data = Dataset(spark, folder)
+    data = Dataset(spark, sf_dir)
     wanted = envelope_type(StructType.fromDDL("id bigint"))
     decoder = QuarantiningDecoder(spark, wanted, data.output("decoded"), data.output("quarantine"))
     decoder.ingest(data.change_topic.read(spark), SchemaRegistry(data.registry.table.where("version = 1")))
@@ -139,22 +139,22 @@ def quarantine_reprocess(spark: SparkSession, folder: str) -> DataFrame:
     return decoded.unionByName(waiting, allowMissingColumns=True)
 
 
-def decode_message_keys(spark: SparkSession, folder: str) -> DataFrame:
+def decode_message_keys(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A verdict per change message on whether its key names the customer that its value changes."""
-    data = Dataset(spark, folder)
+    data = Dataset(spark, sf_dir)
     return check_keys(data.change_topic.read(spark), data.registry, "id", "bigint")
 
 
-def export_analytics_events(spark: SparkSession, folder: str) -> DataFrame:
+def export_analytics_events(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Export the analytics topic as a Parquet folder of text columns, and return that folder."""
-    data = Dataset(spark, folder)
+    data = Dataset(spark, sf_dir)
     messages = data.app_topic("analytics-events").read(spark)
     return export_topic(messages, data.registry, "analytics-events-value", data.output("export"))
 
 
-def encode_framed_rows(spark: SparkSession, folder: str) -> DataFrame:
+def encode_framed_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each source customer as a framed message under version 2 of the user schema, in hex."""
-    data = Dataset(spark, folder)
+    data = Dataset(spark, sf_dir)
     customers = data.read("source_customers")
     encoded = encode(customers, row_image(customers), data.registry.by_subject("users-topic-value", 2))
     return encoded.select("id", lower_hex("msg_value").alias("value_hex"))

@@ -16,62 +16,62 @@ REREAD_WEEK = (datetime(2025, 4, 14, tzinfo=UTC), datetime(2025, 4, 21, tzinfo=U
 TRAINING_PERIOD = (datetime(2025, 1, 1, tzinfo=UTC), datetime(2025, 2, 22, tzinfo=UTC))
 
 
-def log_range_scan(spark: SparkSession, folder: str) -> DataFrame:
+def log_range_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Fetch again, undecoded, the change messages that one week's micro-batches consumed."""
-    data = Dataset(spark, folder)
+    data = Dataset(spark, sf_dir)
     messages = data.change_topic.read(spark, offsets.ranges_between(data.read("checkpoint_offsets"), *REREAD_WEEK))
     return messages.select(*POSITION, "kafka_timestamp", *hex_columns())
 
 
-def schema_lookup(spark: SparkSession, folder: str) -> DataFrame:
+def schema_lookup(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Which schema ids each topic uses, unregistered ones included."""
-    data = Dataset(spark, folder)
+    data = Dataset(spark, sf_dir)
     return topic_health.schema_usage(data.read("customer_topic").union(data.read("app_topics")), data.registry)
 
 
-def schema_upgrade_impact(spark: SparkSession, folder: str) -> DataFrame:
+def schema_upgrade_impact(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Which stored messages a consumer could no longer read after moving to the latest schema, and why."""
-    data = Dataset(spark, folder)
+    data = Dataset(spark, sf_dir)
     return upgrade_impact(data.read("customer_topic").union(data.read("app_topics")), data.registry)
 
 
-def field_drift_profile(spark: SparkSession, folder: str) -> DataFrame:
+def field_drift_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
     """When each field of each application topic appeared and vanished, and how often it is null."""
-    data = Dataset(spark, folder)
+    data = Dataset(spark, sf_dir)
     return topic_health.field_drift(data.read("app_topics"), data.registry)
 
 
-def decode_batch_stats(spark: SparkSession, folder: str) -> DataFrame:
+def decode_batch_stats(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Total, successful and failed messages of every micro-batch in the offset log."""
-    data = Dataset(spark, folder)
+    data = Dataset(spark, sf_dir)
     return topic_health.batch_decode_counts(data.read("customer_topic"), data.read("checkpoint_offsets"), data.registry)
 
 
-def decode_success_rate(spark: SparkSession, folder: str) -> DataFrame:
+def decode_success_rate(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The health summary: decode success over the last twenty micro-batches that held a message."""
-    data = Dataset(spark, folder)
+    data = Dataset(spark, sf_dir)
     messages, offset_log = data.read("customer_topic"), data.read("checkpoint_offsets")
     return topic_health.recent_success_rate(messages, offset_log, data.registry, batches=20)
 
 
-def topic_offsets_backlog(spark: SparkSession, folder: str) -> DataFrame:
+def topic_offsets_backlog(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How far the streaming job is behind on each partition of the change topic."""
-    data = Dataset(spark, folder)
+    data = Dataset(spark, sf_dir)
     return offsets.backlog(data.read("customer_topic"), data.read("checkpoint_offsets"))
 
 
-def offset_gaps(spark: SparkSession, folder: str) -> DataFrame:
+def offset_gaps(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The lost offsets of the change topic, which the streaming job passes over without a word."""
-    return offsets.gaps(Dataset(spark, folder).read("customer_topic"))
+    return offsets.gaps(Dataset(spark, sf_dir).read("customer_topic"))
 
 
-def approx_hot_keys(spark: SparkSession, folder: str) -> DataFrame:
+def approx_hot_keys(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The keys with at least 1% of the keyed change messages, which will skew partitions and merges."""
-    hot = heavy_hitters(Dataset(spark, folder).read("customer_topic"), lower_hex("msg_key"), share=0.01)
+    hot = heavy_hitters(Dataset(spark, sf_dir).read("customer_topic"), lower_hex("msg_key"), share=0.01)
     return hot.toDF("key_hex", "messages", "keyed_messages")
 
 
-def topic_volume_forecast(spark: SparkSession, folder: str) -> DataFrame:
+def topic_volume_forecast(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each application topic's forecast and actual hourly volume for the week after the training period."""
-    messages = Dataset(spark, folder).read("app_topics")
+    messages = Dataset(spark, sf_dir).read("app_topics")
     return forecast_hourly_volume(messages, "topic", "kafka_timestamp", *TRAINING_PERIOD, horizon_hours=7 * 24)

@@ -15,6 +15,8 @@ def upsert_mirror(mirror: Table, changes: DataFrame, layout: ChangeLayout) -> Sn
     A create, snapshot read or update writes the row, with its order columns; a delete removes it. The stored rows are
     not read, so the cost follows the log alone, and applying the same log again changes nothing.
     """
+    if layout.scope:
+        raise ValueError("a mirror holds one source table, so its layout cannot have a scope")
     position = F.struct(*layout.order)
     newest_first = [F.desc(name) for name in layout.order]
     truncates = changes.where(layout.has("t")).select(*layout.order)

@@ -8,6 +8,7 @@ from collections.abc import Iterable
 from dataclasses import dataclass
 from typing import Self
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -106,15 +107,16 @@ class StreamJob(ABC):
             self.catch_up()
 
     def _keep(self, lease: WriterLease) -> None:
-        try:
-            while not self._ended.wait(LEASE_RENEWAL_SECONDS) and self.query.isActive:
+        """Renew the lease for as long as the query runs, and pass on a request to stop."""
+        while not self._ended.wait(LEASE_RENEWAL_SECONDS) and self.query.isActive:
+            try:
+                lease.renew()
                 if lease.is_stop_requested():
                     log.info("stopping the job on %s as requested", self.output)
-                    break
-                lease.renew()
-        finally:
-            self.query.stop()
-            lease.release()
+                    self.query.stop()
+            except Py4JJavaError:
+                log.exception("could not renew the lease on %s; trying again", self.output)
+        lease.release()
 
 
 @dataclass(frozen=True)

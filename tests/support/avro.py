@@ -3,9 +3,9 @@
 import io
 import json
 import struct
-from decimal import Context, Decimal
+from decimal import MAX_PREC, Context, Decimal
 
-EXACT = Context(prec=100)
+EXACT = Context(prec=MAX_PREC)
 
 
 class BadBody(Exception):

@@ -125,8 +125,8 @@ class Expected:
         return self.changes
 
     def stream_catch_up_from_offsets(self):
-        committed = sorted((r for r in self.table("checkpoint_offsets") if r["is_committed"]), key=itemgetter("end_offset"))
-        starts = {row["kafka_partition"]: row["end_offset"] for row in committed}
+        committed = [row for row in self.table("checkpoint_offsets") if row["is_committed"]]
+        starts = dict(sorted((row["kafka_partition"], row["end_offset"]) for row in committed))
         return [c for c in self.changes if c["kafka_offset"] >= starts.get(c["kafka_partition"], c["kafka_offset"])]
 
     def stream_delete_tombstone_match(self):
@@ -163,7 +163,7 @@ class Expected:
         current = {row["id"]: only(row, ("name", "email")) for row in oldest_first if row["is_current"]}
         for message in self.topic("analytics-events", "ok"):
             match = current.get(message["record"].get("customer_id"), {})
-            yield {**message, **only(message["record"], ("session_id", "customer_id")), **match, "is_known": bool(match)}
+            yield {**message, **message["record"], **match, "is_known": bool(match)}
 
     def batch_inferred_events(self):
         for message in self.topic("events-topic"):
@@ -193,15 +193,17 @@ class Expected:
             if self.registry[message["schema_id"]]["subject"] == "my-topic-Invoice":
                 invoice = message["record"]
                 towns = {"bill_town": invoice["bill_to"]["town"], "ship_town": (invoice["ship_to"] or {}).get("town")}
+                header = {**message, **invoice, **towns, "digest_hex": invoice["digest"].hex()}
                 for number, line in list(enumerate(invoice["lines"], 1)) or [(0, {})]:
-                    yield {**message, **invoice, **towns, **line, "line_no": number, "digest_hex": invoice["digest"].hex()}
+                    yield {**header, **line, "line_no": number}
 
     def decode_errors_raise(self):
         for name in {message["topic"] for message in self.app_messages}:
             statuses = Counter(message["status"] for message in self.topic(name))
-            clean = {"failed": False, "records": statuses["ok"] + statuses["tombstone"], "null_records": statuses["tombstone"]}
+            sound = statuses["ok"] + statuses["tombstone"]
+            clean = {"failed": False, "records": sound, "null_records": statuses["tombstone"]}
             yield {"topic": name, "run": "clean", **clean}
-            yield {"topic": name, "run": "all", **({"failed": True} if any(map(is_failure, self.topic(name))) else clean)}
+            yield {"topic": name, "run": "all", **({"failed": True} if sound < statuses.total() else clean)}
 
     def field_drift_profile(self):
         for topic in {message["topic"] for message in self.app_messages}:
@@ -210,7 +212,8 @@ class Expected:
                 present = [message for message in messages if name in message["record"]]
                 times = [message["kafka_timestamp"] for message in present]
                 nulls, schemas = sum(m["record"][name] is None for m in present), {m["schema_id"] for m in present}
-                yield topic, name, len(present), len(messages) - len(present), nulls, len(schemas), min(times), max(times)
+                absent = len(messages) - len(present)
+                yield topic, name, len(present), absent, nulls, len(schemas), min(times), max(times)
 
     def decode_envelope(self):
         for message in self.messages:
@@ -244,7 +247,8 @@ class Expected:
                 "mismatch": key_id != change["id"],
                 "match": True,
             }
-            yield {**change, "key_id": key_id, "value_id": change["id"], "verdict": next(filter(verdicts.get, verdicts))}
+            verdict = next(name for name, applies in verdicts.items() if applies)
+            yield {**change, "key_id": key_id, "value_id": change["id"], "verdict": verdict}
 
     def decode_batch_stats(self):
         by_partition, outcomes = defaultdict(list), defaultdict(list)

@@ -5,8 +5,8 @@ from itertools import groupby
 
 
 def usable(change):
-    has_target = change["operation"] == "t" or (change["operation"] in ("c", "r", "u", "d") and change["id"] is not None)
-    return has_target and change["cdc_timestamp"] is not None
+    changes_a_row = change["operation"] in ("c", "r", "u", "d") and change["id"] is not None
+    return (changes_a_row or change["operation"] == "t") and change["cdc_timestamp"] is not None
 
 
 class History:

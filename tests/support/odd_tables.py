@@ -85,10 +85,14 @@ class OddTables:
 
     def message(self, subject, **fields):
         """A framed message of a subject, which is sometimes a tombstone and sometimes damaged on purpose."""
-        schema_id = self.random.choice([row["schema_id"] for row in self.registry if row["subject"].startswith(subject)])
+        versions = [row for row in self.registry if row["subject"].startswith(subject)]
+        schema_id = self.random.choice(versions)["schema_id"]
         record = self.value(self.schemas[schema_id])
         for name in record.keys() & fields.keys():
-            record[name] = record[name] and record[name] | fields[name] if isinstance(fields[name], dict) else fields[name]
+            if not isinstance(fields[name], dict):
+                record[name] = fields[name]
+            elif record[name]:
+                record[name] |= fields[name]
         data = avro.framed(schema_id, avro.write(record, self.schemas[schema_id], self.random.choice([0, 2])))
         damaged = [
             *(None, b"", None, b""),
@@ -148,7 +152,8 @@ class OddTables:
                 }
 
     def change_envelopes(self):
-        tables = [("public", "customers")] * 4 + [("public", "Customers"), ("a.b", ""), ("a", "b."), (None, "customers")]
+        tables = [("public", "customers")] * 4
+        tables += [("public", "Customers"), ("a.b", ""), ("a", "b."), (None, "customers")]
         for seq in self.random.sample(range(-50, 2000), 400):
             (schema, table), committed = self.random.choice(tables), self.random.randrange(-4, 8) * 1_800_000
             origin = {"version": "1", "connector": "sql", "name": "cdc", "db": "shop", "schema": schema, "table": table}
@@ -222,5 +227,5 @@ def write_odd_tables(like, folder, seed=1):
     tables = {make.__name__: list(make()) for make in makers}
     tables["source_customers"] = list(maker.source_customers(tables["customer_history"]))
     for name, rows in tables.items():
-        shuffled = maker.random.sample(rows, len(rows))
-        pq.write_table(pa.Table.from_pylist(shuffled, pq.read_schema(f"{like}/{name}.parquet")), f"{folder}/{name}.parquet")
+        shuffled, schema = maker.random.sample(rows, len(rows)), pq.read_schema(f"{like}/{name}.parquet")
+        pq.write_table(pa.Table.from_pylist(shuffled, schema), f"{folder}/{name}.parquet")

@@ -11,7 +11,9 @@ from tests.support.expected import Expected, expected_for
 # Columns whose values depend on the clock, on wording or on where micro-batches are cut.
 OPEN_COLUMNS = {"processed_at", "error", "micro_batch", "record"}
 
-EXACT_QUERIES = [query for name, query in ready_made_queries().items() if statement_of(query) or hasattr(Expected, name)]
+EXACT_QUERIES = [
+    query for name, query in ready_made_queries().items() if statement_of(query) or hasattr(Expected, name)
+]
 
 
 def run_statement(statement, folder):

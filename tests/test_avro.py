@@ -5,6 +5,7 @@ The damaged messages here are made up for the tests.
 
 import json
 import random
+from decimal import Decimal
 
 import pyarrow as pa
 import pytest
@@ -18,6 +19,7 @@ from rowtrail.functions.avro_read import read_bodies
 from rowtrail.functions.avro_types import UnsupportedSchema, load_schema, spark_type
 from rowtrail.operators.decoding import decode, failures
 from rowtrail.operators.encoding import encode, explain_misfit
+from rowtrail.session import session_settings
 from rowtrail.sources.registry import REGISTRY_SCHEMA, SchemaRegistry
 from tests.support import avro
 from tests.support.compare import assert_same_rows, frame, rows_of
@@ -53,7 +55,12 @@ EVERYTHING = record(
 )
 MIXED = record("Mixed", value=["null", "string", "long", "boolean", array("double")], inner=EVERYTHING)
 RECURSIVE = record("Node", next=["null", "Node"])
-SCHEMAS = [(10, "user", 1, USER_1), (11, "user", 2, USER_2), (2**32 - 2, "all", 1, EVERYTHING), (5, "loop", 1, RECURSIVE)]
+SCHEMAS = [
+    (10, "user", 1, USER_1),
+    (11, "user", 2, USER_2),
+    (2**32 - 2, "all", 1, EVERYTHING),
+    (5, "loop", 1, RECURSIVE),
+]
 
 MESSAGES = [
     ("000000000a0206416e6e0c6140782e696f0280808982e2f58606", "ok"),
@@ -114,6 +121,13 @@ def test_each_message_gets_its_status_and_is_read_by_its_own_schema(spark, messa
     ]
 
 
+@pytest.mark.parametrize("setting, value", [("maxRecordsPerBatch", "1"), ("useLargeVarTypes", "true")])
+def test_the_result_does_not_depend_on_how_arrow_batches_are_built(spark, messages, registry, setting, value):
+    expected = rows_of(decode(messages, registry))
+    with session_settings(spark, {f"spark.sql.execution.arrow.{setting}": value}):
+        assert_same_rows(decode(messages, registry), expected)
+
+
 def test_fields_that_do_not_fit_the_output_type_are_null(messages, registry):
     decoded = decode(messages, registry, "id int, name bigint, created_at double, tags string", errors="skip")
     expected = [(1, None, 1704067200000000.0, None), (-65, None, None, None), (None, None, None, '["x","y"]')]
@@ -150,7 +164,8 @@ def test_every_type_is_encoded_exactly_and_decoded_back(spark, registry):
     rows = frame(spark, f"number int, value {schema.spark_type.simpleString()}", enumerate(values))
     encoded = encode(rows.repartition(2), F.col("value"), schema)
     for row in rows_of(decode(encoded, registry, schema.spark_type)):
-        assert row["msg_value"] == avro.framed(schema.schema_id, avro.write(values[row["number"]], avro.resolved(EVERYTHING)))
+        body = avro.write(values[row["number"]], avro.resolved(EVERYTHING))
+        assert row["msg_value"] == avro.framed(schema.schema_id, body)
         assert row["record"] == row["value"]
 
 
@@ -164,7 +179,11 @@ def test_the_model_agrees_with_the_java_library(spark):
 
 def test_missing_columns_take_defaults_and_misfits_are_named(spark):
     schema = record("Row", id="int", place=["null", record("Place", town="string", tags=array("string"))])
-    defaults = [("note", ["string", "null"], "it's"), ("raw", "bytes", "\xff"), ("more", {"type": "map", "values": "int"}, {"a": 1})]
+    defaults = [
+        ("note", ["string", "null"], "it's"),
+        ("raw", "bytes", "\xff"),
+        ("more", {"type": "map", "values": "int"}, {"a": 1}),
+    ]
     schema["fields"] += [{"name": name, "type": kind, "default": default} for name, kind, default in defaults]
     registered = registry_of(spark, [(1, "row", 1, schema)]).by_id(1)
     places = [None, None, {"town": None, "tags": []}, {"town": "", "tags": ["a", None]}]
@@ -193,7 +212,8 @@ def test_damaged_bodies_fail_or_decode_exactly_as_in_the_model(seed):
     chance, bodies = random.Random(seed), list(BODIES)
     for body in BODIES:
         start = chance.randrange(len(body))
-        bodies.append(body[:start] + chance.randbytes(chance.choice([0, 1, 1, 3])) + body[start + chance.choice([1, 1, 999]) :])
+        noise, end = chance.randbytes(chance.choice([0, 1, 1, 3])), start + chance.choice([1, 1, 999])
+        bodies.append(body[:start] + noise + body[end:])
     chance.shuffle(bodies)
     schema = load_schema(json.dumps(MIXED))
     texts, errors = read_bodies(pa.array(bodies), schema, pa.map_(pa.string(), pa.string()))
@@ -213,3 +233,10 @@ def test_floats_are_written_in_their_shortest_plain_form():
     for kind in ("float", "double"):
         bodies = pa.array([avro.write(number, {"type": kind}) for number in numbers])
         assert read_bodies(bodies, load_schema(f'"{kind}"'), pa.string())[0].to_pylist() == list(numbers.values())
+
+
+def test_a_decimal_beyond_its_precision_is_null_as_a_number_and_whole_as_text():
+    schema, number = {"type": "bytes", "logicalType": "decimal", "precision": 4, "scale": 2}, "-" + "7" * 6000 + ".25"
+    bodies, node = pa.array([avro.write(Decimal(number), schema)]), load_schema(json.dumps(schema))
+    assert read_bodies(bodies, node, pa.decimal128(4, 2))[0].to_pylist() == [None]
+    assert read_bodies(bodies, node, pa.string())[0].to_pylist() == [number]

@@ -1,4 +1,4 @@
-"""Publishing, exporting and quarantining, and the command line."""
+"""Publishing, exporting and quarantining, and the command line. The damaged messages are made up for the tests."""
 
 import os
 import subprocess
@@ -19,15 +19,16 @@ from rowtrail.plans.dataset import CAPTURED_TABLE, CHANGE_TOPIC, Dataset
 from rowtrail.sources.registry import SchemaRegistry
 from rowtrail.sources.table import Table
 from rowtrail.sources.topics import FolderTopic
-from tests.support.compare import assert_same_rows, frame, rows_of
+from tests.support.compare import assert_same_rows, at, frame, rows_of
 
 
-def test_published_messages_are_ordered_per_key_and_decode_to_their_envelopes(spark, odd_folder, small_slices, tmp_path):
+def test_published_messages_are_in_order_and_decode_to_their_envelopes(spark, odd_folder, small_slices, tmp_path):
     data, topic = Dataset(spark, odd_folder), FolderTopic(str(tmp_path), CHANGE_TOPIC)
     envelopes = capture(data.read("change_envelopes"), [CAPTURED_TABLE], "cdc", skipped=["m"])
     rejected = {}
     for half in ("seq < 900", "seq >= 900"):
-        rejected |= dict(publish(envelopes.where(half), data.registry, topic, ["id"], "seq", partitions=3, version=1).collect())
+        misfits = publish(envelopes.where(half), data.registry, topic, ["id"], "seq", partitions=3, version=1)
+        rejected |= dict(misfits.collect())
     assert {"$.after.name", "$.source.ts_ms"} <= set(rejected.values())
 
     stored, by_partition, partitions_of = spark.read.parquet(topic.location), defaultdict(list), defaultdict(set)
@@ -92,17 +93,35 @@ def test_a_history_is_kept_and_queried_from_the_command_line(spark, topic, tmp_p
         assert name in capsys.readouterr().out
 
 
+def test_an_adopted_history_is_continued_by_the_stream_and_not_adopted_twice(spark, topic, tmp_path, capsys):
+    schema = "id int, name string, valid_from timestamp, valid_to timestamp, is_current boolean"
+    frame(spark, schema, [(1, "old", at(0), None, True)]).write.orc(str(tmp_path / "old"))
+    table = ["--table", str(tmp_path / "table")]
+    adopt = ["adopt", "--versions", str(tmp_path / "old"), "--format", "orc", *table]
+    main(adopt)
+    with pytest.raises(SystemExit):
+        main(adopt)
+    assert "already a table" in capsys.readouterr().err
+
+    topic.register(id="long", name="string")
+    topic.send(topic.change(1, "u", id=1, name="new"))
+    source = ["--topic", topic.name, "--topic-folder", topic.location, "--registry", topic.registry]
+    main(["stream", *source, *table, "--checkpoint", str(tmp_path / "checkpoint"), "--once"])
+    assert_same_rows(Table(spark, table[1]).read(), [("old", False), ("new", True)], ["name", "is_current"])
+
+
 def test_topics_are_published_and_decoded_from_the_command_line(spark, data_folder, tmp_path, capsys):
     data, log = Dataset(spark, data_folder), str(tmp_path / "log")
     registry = ["--registry", data.location("schema_registry")]
     envelopes = ["--envelopes", data.location("change_envelopes"), "--include", "public.customers", "--skip", "d"]
     main(["publish-changes", *envelopes, *registry, "--output", log])
     source = ["--topic", CHANGE_TOPIC, "--topic-folder", log, *registry]
-    main(["export", *source, "--output", str(tmp_path / "export")])
-    main(["decode-batch", *source, "--table", str(tmp_path / "batch"), "--output-type", "op string"])
-    main(["reprocess", *registry, "--table", str(tmp_path / "batch"), "--output-type", "op string"])
-    main(["decode-stream", *source, "--table", str(tmp_path / "stream"), "--checkpoint", str(tmp_path / "state"), "--once"])
-    outputs = [spark.read.parquet(str(tmp_path / "export")), *(Table(spark, str(tmp_path / n)).read() for n in ("batch", "stream"))]
+    exported, batch, streamed, state = (str(tmp_path / name) for name in ("export", "batch", "stream", "state"))
+    main(["export", *source, "--output", exported])
+    main(["decode-batch", *source, "--table", batch, "--output-type", "op string"])
+    main(["reprocess", *registry, "--table", batch, "--output-type", "op string"])
+    main(["decode-stream", *source, "--table", streamed, "--checkpoint", state, "--once"])
+    outputs = [spark.read.parquet(exported), Table(spark, batch).read(), Table(spark, streamed).read()]
     assert {output.count() for output in outputs} == {spark.read.parquet(log).count()} != {0}
     main(["run", "history_counts", data_folder])
     assert "open_customers" in capsys.readouterr().out

@@ -82,7 +82,8 @@ def test_the_forecast_is_as_good_as_the_seasonal_mean_on_the_held_out_week(spark
         plain_errors.append((seasonal_mean - row["actual"]) ** 2)
     assert fmean(errors) <= 1.1 * fmean(plain_errors)
 
-    blind = forecast_hourly_volume(messages.where(F.col("kafka_timestamp") < cutoff), "topic", "kafka_timestamp", start, cutoff, 168)
+    training = messages.where(F.col("kafka_timestamp") < cutoff)
+    blind = forecast_hourly_volume(training, "topic", "kafka_timestamp", start, cutoff, 168)
     assert_same_rows(blind, forecast, ["topic", "hour_start", "predicted"])
 
 

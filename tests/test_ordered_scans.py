@@ -29,7 +29,8 @@ def test_running_aggregates_do_not_depend_on_slicing(spark, keys, slice_rows):
         for number in range(500)
     ]
     outputs = {f"{how}_{side.__name__}": side("value", how) for how in AGGREGATES for side in (before, after)}
-    table = frame(spark, "key string, tag binary, time timestamp, number int, value int", chance.sample(rows, 500))
+    schema = "key string, tag binary, time timestamp, number int, value int"
+    table = frame(spark, schema, chance.sample(rows, 500)).repartition(3)
     with session_settings(spark, {SLICE_ROWS_SETTING: str(slice_rows)}):
         ordering = Ordering.plan(table, keys, ["time", "number"])
     assert (ordering.cuts is None) == (slice_rows > len(rows))
@@ -37,7 +38,8 @@ def test_running_aggregates_do_not_depend_on_slicing(spark, keys, slice_rows):
     for index, row in enumerate(rows):
         for side, others in (("before", rows[:index][::-1]), ("after", rows[index + 1 :])):
             values = [o["value"] for o in others if o["value"] is not None and all(o[key] == row[key] for key in keys)]
-            row.update({f"{how}_{side}": aggregate(values) if values else None for how, aggregate in AGGREGATES.items()})
+            for how, aggregate in AGGREGATES.items():
+                row[f"{how}_{side}"] = aggregate(values) if values else None
     assert_same_rows(ordering.scan(table, **outputs), rows, ["number", *outputs])
 
 
@@ -62,7 +64,8 @@ def test_sorted_rows_keep_exact_values_and_respect_their_bound(spark):
 def test_a_point_shares_one_cell_with_each_interval_that_holds_it(spark):
     edges = [*range(-9, 10), 1000, 1024, FOREVER - 1, FOREVER]
     intervals = [(start, end) for start in edges for end in edges if start < end]
-    tiles = frame(spark, "start long, end long", intervals).withColumn("cell", F.explode(tiling_cells(F.col("start"), F.col("end"))))
+    tiling = tiling_cells(F.col("start"), F.col("end"))
+    tiles = frame(spark, "start long, end long", intervals).withColumn("cell", F.explode(tiling))
     points = frame(spark, "point long", zip(edges)).withColumn("cell", F.explode(enclosing_cells(F.col("point"))))
     expected = [(start, end, point) for start, end in intervals for point in edges if start <= point < end]
     assert_same_rows(tiles.join(points, "cell"), expected, ["start", "end", "point"])

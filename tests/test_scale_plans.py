@@ -80,23 +80,32 @@ def test_a_hot_key_is_split_when_rows_are_joined_to_their_own_aggregate(spark):
 def test_very_many_events_and_versions_of_one_key_are_not_paired(spark):
     """One early version stays open beneath 200,000 short ones. Pairing would give 40 billion candidates."""
     history = spark.range(200_001).selectExpr(
-        "1 AS key", "id AS seq", "timestamp_seconds(2 * id) AS valid_from", "IF(id > 0, timestamp_seconds(2 * id + 1), NULL) AS valid_to"
+        "1 AS key",
+        "id AS seq",
+        "timestamp_seconds(2 * id) AS valid_from",
+        "IF(id > 0, timestamp_seconds(2 * id + 1), NULL) AS valid_to",
     )
-    events = spark.range(400_000).where("id % 2 = 0 OR id % 1000 = 1").selectExpr("id", "1 AS key", "timestamp_seconds(id) AS time")
+    seconds = spark.range(400_000).where("id % 2 = 0 OR id % 1000 = 1")
+    events = seconds.selectExpr("id", "1 AS key", "timestamp_seconds(id) AS time")
     joined = join_as_of(events, history, {"key": "key"}, "time", ["seq"], ["seq"])
     assert joined.where("version.seq = IF(id % 2 = 0, id DIV 2, 0)").count() == joined.count() == events.count()
 
 
 def test_a_value_passed_through_very_many_keys_gives_only_its_real_conflicts(spark):
     history = spark.range(150_000).selectExpr(
-        "id", "'shared' AS email", "timestamp_seconds(id) AS valid_from", "timestamp_seconds(id + IF(id = 70000, 3, 1)) AS valid_to"
+        "id",
+        "'shared' AS email",
+        "timestamp_seconds(id) AS valid_from",
+        "timestamp_seconds(id + IF(id = 70000, 3, 1)) AS valid_to",
     )
-    assert_same_rows(uniqueness_conflicts(history, "id", "email"), [(70000, 70001), (70000, 70002)], ["low_id", "high_id"])
+    conflicts = uniqueness_conflicts(history, "id", "email")
+    assert_same_rows(conflicts, [(70000, 70001), (70000, 70002)], ["low_id", "high_id"])
 
 
 def test_long_chains_are_followed_to_their_end(spark):
     moves = spark.range(300).selectExpr("id AS seq", "id % 7 AS old_id", "(id + 1) % 7 AS new_id")
-    assert_same_rows(key_lineage(moves, [], "seq"), [(seq, 300 % 7, 300 - seq) for seq in range(300)], ["seq", "final_id", "hops"])
+    expected = [(seq, 300 % 7, 300 - seq) for seq in range(300)]
+    assert_same_rows(key_lineage(moves, [], "seq"), expected, ["seq", "final_id", "hops"])
 
     path = random.Random(1).sample(range(60), 60)
     rows = frame(spark, "id int, link int", [(key, place + step) for place, key in enumerate(path) for step in (0, 1)])

@@ -60,7 +60,8 @@ def test_scenarios_as_separate_tables_with_other_column_names(spark, monkeypatch
         [row for case, scenario in enumerate(SCENARIOS) for row in versions(case, scenario[0])],
     )
     log = frame(spark, "`case` int, load int, step int, verb string, code string, name string, clock int", changes)
-    expected = [row for case, scenario in enumerate(SCENARIOS) for row in versions(case, scenario[3 if phase_batch else 2])]
+    results = [phased if phase_batch else in_order for _, _, in_order, phased in SCENARIOS]
+    expected = [row for case, result in enumerate(results) for row in versions(case, result)]
     assert_same_rows(apply_changes(log, layout, old), expected, old.columns)
 
 
@@ -77,7 +78,8 @@ def test_a_third_of_the_log_can_be_copies_of_one_change(spark, small_slices, ope
     log = random_log(random.Random(5), 200, truncates=0.02)
     log[90].update(id=0, operation=operation, cdc_timestamp=at(90))
     expected = History().apply_in_order(log, itemgetter("seq"))
-    assert_same_rows(apply_changes(frame(spark, CHANGE_SCHEMA, log + [log[90]] * 100), LAYOUT), expected, VERSION_COLUMNS)
+    changes = frame(spark, CHANGE_SCHEMA, log + [log[90]] * 100)
+    assert_same_rows(apply_changes(changes, LAYOUT), expected, VERSION_COLUMNS)
 
 
 def test_phases_equal_log_order_when_every_change_is_its_own_batch(spark):

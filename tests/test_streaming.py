@@ -1,4 +1,7 @@
-"""The life cycle of streaming jobs: restarts, retries, failures, leases and schema changes."""
+"""The life cycle of streaming jobs: restarts, retries, failures, leases and schema changes.
+
+The changes and the damaged messages here are made up for the tests.
+"""
 
 import random
 import time
@@ -200,7 +203,8 @@ def test_appends_happen_once_and_refuse_another_checkpoint(log, places, tmp_path
 
 def test_a_stream_starts_at_given_offsets_and_saves_the_new_ones(spark, topic, places, tmp_path):
     topic.send(*[None] * 5)
-    messages = FolderTopic(topic.location).stream(spark, frame(spark, "kafka_partition int, start_offset long", [(0, 3)]))
+    starts = frame(spark, "kafka_partition int, start_offset long", [(0, 3)])
+    messages = FolderTopic(topic.location).stream(spark, starts)
     job = TableAppendJob(messages, *places, offset_log=str(tmp_path / "offsets"))
     job.catch_up()
     assert_same_rows(job.read(), [(3,), (4,)], ["kafka_offset"])

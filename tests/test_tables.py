@@ -64,7 +64,8 @@ def test_a_missing_table_or_version_is_reported(spark, location):
 def test_columns_are_added_widened_and_kept(spark, location):
     table = Table(spark, location)
     table.latest().append(frame(spark, "a int, b array<int>, c struct<x int>, old string", [(1, [2], {"x": 3}, "o")]))
-    table.latest().append(frame(spark, "c struct<y string, x long>, b string, a long", [({"y": "y", "x": 4}, "b", 2**40)]))
+    evolved = frame(spark, "c struct<y string, x long>, b string, a long", [({"y": "y", "x": 4}, "b", 2**40)])
+    table.latest().append(evolved)
     assert_same_rows(table.read(), [(1, "[2]", {"x": 3, "y": None}, "o"), (2**40, "b", {"x": 4, "y": "y"}, None)])
     assert table.read(0).dtypes[0] == ("a", "int")
 
@@ -95,7 +96,8 @@ def test_a_small_batch_writes_only_the_keys_it_changes(spark, location, log_of):
     second = history.merge(log_of(change(200, "u", 5), change(201, "d", 6))).commit
     assert second.live[0] == first.live[0] and second.live[1].rows <= 3
     assert second.metrics == {"rows_opened": 1, "rows_closed": 2}
-    assert_same_rows(history.read().where("id IN (5, 6)"), [(5, 0, 1), (5, 1, None), (6, 0, 1)], ["id", "opened_commit", "closed_commit"])
+    changed = history.read().where("id IN (5, 6)")
+    assert_same_rows(changed, [(5, 0, 1), (5, 1, None), (6, 0, 1)], ["id", "opened_commit", "closed_commit"])
 
 
 def test_an_existing_history_is_never_overwritten_and_its_commit_numbers_continue(spark, location, log_of):
@@ -133,13 +135,15 @@ def test_open_versions_follow_dumps_and_a_repeated_dump_changes_nothing(spark, l
     history.merge_dump(frame(spark, "id int, name string", [(1, "a"), (2, None), (3, "c")]), at(0))
     for time in (at(1), at(2)):
         history.merge_dump(frame(spark, "id int, name string", [(1, "b"), (2, None), (4, "d")]), time)
-    expected = [(1, "a", at(0), at(1)), (1, "b", at(1), None), (2, None, at(0), None), (3, "c", at(0), at(1)), (4, "d", at(1), None)]
-    assert_same_rows(history.read(), expected, ["id", "name", "valid_from", "valid_to"])
+    closed = [(1, "a", at(0), at(1)), (3, "c", at(0), at(1))]
+    still_open = [(1, "b", at(1), None), (2, None, at(0), None), (4, "d", at(1), None)]
+    assert_same_rows(history.read(), closed + still_open, ["id", "name", "valid_from", "valid_to"])
 
 
 def test_a_mirror_takes_the_last_change_of_each_key_and_a_repeat_changes_nothing(spark, location, log_of):
     mirror = Table(spark, location, ["id"])
     mirror.latest().overwrite(frame(spark, "id long, name string", [(1, "kept"), (2, "old"), (3, "old")]))
-    log = log_of(change(1, "d", 2), change(2, "c", 2), change(3, "u", 3, "x"), change(4, "d", 3), change(5, "r", 4, "new"))
+    log = log_of(change(1, "d", 2), change(2, "c", 2), change(3, "u", 3), change(4, "d", 3), change(5, "r", 4, "new"))
     for _ in range(2):
-        assert_same_rows(upsert_mirror(mirror, log, LAYOUT).rows(), [(1, "kept", None), (2, None, 2), (4, "new", 5)], ["id", "name", "seq"])
+        rows = upsert_mirror(mirror, log, LAYOUT).rows()
+        assert_same_rows(rows, [(1, "kept", None), (2, None, 2), (4, "new", 5)], ["id", "name", "seq"])
