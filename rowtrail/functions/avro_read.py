@@ -4,18 +4,21 @@ Messages of one writer schema hold the same fields in the same order, so they ar
 with one cursor per message. Each step is a NumPy or Arrow operation over the whole batch.
 """
 
+from collections.abc import Sequence
 from decimal import MAX_EMAX, MAX_PREC, Context, Decimal
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from rowtrail.functions.avro_text import joined, json_list, json_object, json_string, scalar_text
+from rowtrail.functions.avro_blocks import MAP_KEY, entry_type, find_items
+from rowtrail.functions.avro_text import json_collection, json_object, json_string, scalar_text
 from rowtrail.functions.avro_types import AvroType
 
 # Besides an ordinary Arrow type, a value can be wanted as plain text, as JSON, or only checked and passed over.
 TEXT, JSON, SKIP = pa.string(), pa.json_(), pa.null()
 
+MIN_ROWS_IN_STEP = 64
 FIXED_WIDTH = {"boolean": np.dtype("u1"), "float": np.dtype("<f4"), "double": np.dtype("<f8")}
 
 # The well-formed UTF-8 byte sequences of RFC 3629.
@@ -31,22 +34,23 @@ def read_bodies(bodies: pa.Array, schema: AvroType, wanted: pa.DataType) -> tupl
 
     Every field is checked, also those that the wanted type leaves out. The record of a bad body means nothing.
     """
-    cursors = _Cursors(bodies.cast(pa.binary()))
+    bodies = bodies.cast(pa.binary())
+    _, offsets, data = bodies.buffers()
+    bounds = np.frombuffer(offsets, np.int32, len(bodies) + 1, 4 * bodies.offset)
+    # The padding lets a number be read first and checked against the end of its message afterwards.
+    padded = np.concatenate([np.frombuffer(data, np.uint8), np.zeros(16, np.uint8)])
+    cursors = _Cursors(padded, bounds[:-1], bounds[1:])
     records = cursors.read(schema, wanted, np.arange(len(bodies)))
     return records, pa.array(cursors.errors, pa.string())
 
 
 class _Cursors:
-    """A read position in each message. Methods take ``rows``, the ascending numbers of the messages to advance."""
+    """A read position in each message or item. Methods take ``rows``, the ascending numbers of those to advance."""
 
-    def __init__(self, bodies: pa.Array):
-        _, offsets, data = bodies.buffers()
-        bounds = np.frombuffer(offsets, np.int32, len(bodies) + 1, 4 * bodies.offset).astype(np.int64)
-        # The padding lets a number be read first and checked against the end of its message afterwards.
-        self.data = np.concatenate([np.frombuffer(data, np.uint8), np.zeros(16, np.uint8)])
-        self.position, self.end = bounds[:-1].copy(), bounds[1:]
-        self.failed = np.zeros(len(bodies), bool)
-        self.errors = np.full(len(bodies), None)
+    def __init__(self, data: np.ndarray, starts: Sequence[int], ends: Sequence[int]):
+        self.data, self.position, self.end = data, np.array(starts, np.int64), np.array(ends, np.int64)
+        self.failed = np.zeros(len(starts), bool)
+        self.errors = np.full(len(starts), None)
 
     def read(self, node: AvroType, wanted: pa.DataType, rows: np.ndarray) -> pa.Array:
         if node.kind == "null" or not len(rows):
@@ -82,36 +86,52 @@ class _Cursors:
         return pa.MapArray.from_arrays(np.arange(len(rows) + 1) * len(columns), names, values, wanted)
 
     def _collection(self, node: AvroType, wanted: pa.DataType, rows: np.ndarray) -> pa.Array:
-        """Read the next item of every message that has one, until all have reached their closing block."""
-        keyed = node.kind == "map"
-        item = _item_type(wanted, keyed)
-        slots, left = np.arange(len(rows)), np.zeros(len(rows), np.int64)
-        owners, keys, values = [], [], []
-        while len(slots):
-            exhausted = left == 0
-            if exhausted.any():
-                left[exhausted] = self._block_counts(rows[slots[exhausted]])
-            going = (left > 0) & ~self.failed[rows[slots]]
-            slots, left = slots[going], left[going] - 1
-            owners.append(slots)
-            if keyed:
-                keys.append(self.read(AvroType("string"), JSON if item == JSON else TEXT, rows[slots]))
-            values.append(self.read(node.children[0], item, rows[slots]))
+        """Give every item of every message a cursor of its own, and read them all at once."""
+        item = _item_type(wanted, keyed=node.kind == "map")
+        owners, starts, ends = self._find_items(node, rows)
+        items, numbers = _Cursors(self.data, starts, ends), np.arange(len(owners))
+        keys = items.read(MAP_KEY, JSON if item == JSON else TEXT, numbers) if node.kind == "map" else None
+        values = items.read(node.children[0], item, numbers)
+        for error in sorted(set(items.errors[items.failed])):
+            self._fail(owners[items.errors == error], error)
+
         if item == SKIP:
             return _nulls(len(rows), wanted)
-        offsets = pa.array(np.r_[0, np.bincount(np.concatenate(owners), minlength=len(rows)).cumsum()], pa.int32())
-        items = in_row_order(values, owners)
-        if not keyed:
-            return json_list(items, offsets, "[]") if item == JSON else pa.ListArray.from_arrays(offsets, items, wanted)
+        if keys is not None:
+            kept = _last_of_each_key(owners, keys)
+            owners, keys, values = owners[kept], keys.take(kept), values.take(kept)
+        offsets = pa.array(np.r_[np.searchsorted(owners, rows), len(owners)], pa.int32())
         if item == JSON:
-            return json_list(joined(in_row_order(keys, owners), ":", items), offsets, "{}")
-        return pa.MapArray.from_arrays(offsets, in_row_order(keys, owners), items, wanted)
-
-    def _block_counts(self, rows: np.ndarray) -> np.ndarray:
-        """Read a block's item count. A negative count is followed by the block's size in bytes."""
-        counts = self._longs(rows)
-        self._longs(rows[counts < 0])
-        return self._checked_lengths(rows, np.abs(counts))
+            return json_collection(keys, values, offsets)
+        if keys is None:
+            return pa.ListArray.from_arrays(offsets, values, wanted)
+        return pa.MapArray.from_arrays(offsets, keys, values, wanted)
+
+    def _find_items(self, node: AvroType, rows: np.ndarray) -> np.ndarray:
+        """Step over each message's collection. Returns three arrays: every item's row, start and end, in order.
+
+        While many messages have items left they advance together, an item at a time. The few long ones finish alone.
+        """
+        entry, left, found = entry_type(node), np.zeros(len(rows), np.int64), [np.empty((3, 0), np.int64)]
+        while len(rows) >= MIN_ROWS_IN_STEP:
+            exhausted = left == 0
+            counts = self._longs(rows[exhausted])
+            # A negative count is followed by the block's size in bytes.
+            self._longs(rows[exhausted][counts < 0])
+            left[exhausted] = self._checked_lengths(rows[exhausted], np.abs(counts))
+            going = (left > 0) & ~self.failed[rows]
+            rows, left, starts = rows[going], left[going] - 1, self.position[rows[going]]
+            self.read(entry, SKIP, rows)
+            found.append([rows, starts, self.position[rows]])
+        for row, count in zip(rows, left.tolist()):
+            try:
+                data = memoryview(self.data)[: self.end[row]]
+                bounds, self.position[row] = find_items(entry, data, int(self.position[row]), count)
+                found.append(np.array([[row] * (len(bounds) // 2), bounds[::2], bounds[1::2]], np.int64))
+            except IndexError:
+                self._fail(np.array([row]), "an array or map is cut off or has an impossible length or branch")
+        items = np.concatenate(found, axis=1)
+        return items[:, np.argsort(items[0], kind="stable")]
 
     def _scalar(self, node: AvroType, rows: np.ndarray) -> pa.Array:
         if node.kind in ("int", "long"):
@@ -188,6 +208,13 @@ def in_row_order(parts: list[pa.Array], owners: list[np.ndarray]) -> pa.Array:
     return pa.concat_arrays(filled).take(np.argsort(np.concatenate(owners), kind="stable"))
 
 
+def _last_of_each_key(owners: np.ndarray, keys: pa.Array) -> np.ndarray:
+    """The map entries to keep. Where a map repeats a key, its last entry counts, in the place of its first."""
+    codes = owners * len(keys) + keys.dictionary_encode().indices.to_numpy()
+    first, from_end = (np.unique(order, return_index=True)[1] for order in (codes, codes[::-1]))
+    return len(keys) - 1 - from_end[np.argsort(first)]
+
+
 def _nulls(length: int, wanted: pa.DataType) -> pa.Array:
     return pa.nulls(length, TEXT if wanted == JSON else wanted)
 

@@ -21,7 +21,7 @@ def scalar_text(values: pa.Array) -> pa.Array:
     if pa.types.is_floating(values.type):
         unusual = pc.match_substring_regex(text, "[a-z]")
         spelled = [np.format_float_positional(value, trim="0") for value in values.filter(unusual).to_numpy()]
-        text = pc.if_else(pc.match_substring(text, "."), text, joined(text, ".0"))
+        text = pc.if_else(pc.match_substring(text, "."), text, _joined(text, ".0"))
         text = pc.replace_with_mask(text, unusual, pa.array([SPECIAL_FLOATS.get(s, s) for s in spelled], pa.string()))
     return text
 
@@ -32,7 +32,7 @@ def json_string(text: pa.Array) -> pa.Array:
     for character in ESCAPED_CHARACTERS:
         if character.encode() in data:
             text = pc.replace_substring(text, character, json.dumps(character)[1:-1])
-    return joined('"', text, '"')
+    return _joined('"', text, '"')
 
 
 def json_object(names: tuple[str, ...], members: list[pa.Array], length: int) -> pa.Array:
@@ -40,14 +40,14 @@ def json_object(names: tuple[str, ...], members: list[pa.Array], length: int) ->
     parts = [pa.repeat("{", length)]
     for index, (name, member) in enumerate(zip(names, members)):
         parts += [("," if index else "") + json.dumps(name, ensure_ascii=False) + ":", member]
-    return joined(*parts, "}")
+    return _joined(*parts, "}")
 
 
-def json_list(items: pa.Array, offsets: pa.Array, brackets: str) -> pa.Array:
-    """Each row's JSON items, joined by commas between a pair of brackets."""
-    lists = pa.ListArray.from_arrays(offsets, items.fill_null("null"))
-    return joined(brackets[0], pc.binary_join(lists, ","), brackets[1])
+def json_collection(keys: pa.Array | None, values: pa.Array, offsets: pa.Array) -> pa.Array:
+    """Each row's JSON values as an array or, with quoted keys, as an object."""
+    items, brackets = (values.fill_null("null"), "[]") if keys is None else (_joined(keys, ":", values), "{}")
+    return _joined(brackets[0], pc.binary_join(pa.ListArray.from_arrays(offsets, items), ","), brackets[1])
 
 
-def joined(*parts: pa.Array | str) -> pa.Array:
+def _joined(*parts: pa.Array | str) -> pa.Array:
     return pc.binary_join_element_wise(*parts, "", null_handling="replace", null_replacement="null")

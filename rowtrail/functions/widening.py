@@ -5,11 +5,15 @@ from pyspark.sql import types as T
 
 from rowtrail.functions.avro_types import MAX_DECIMAL_DIGITS
 
+TIME_TYPES = (T.DateType, T.TimestampType, T.TimestampNTZType)
+
 
 def wider_type(old: T.DataType, new: T.DataType) -> T.DataType:
     """Numbers widen, structs keep every field either side has, and types with nothing in common become text."""
-    if old == new:
+    if old == new or isinstance(new, T.NullType):
         return old
+    if isinstance(old, TIME_TYPES) and isinstance(new, TIME_TYPES):
+        return T.TimestampType()
     match old, new:
         case T.StructType(), T.StructType():
             fields = {part.name: part.dataType for part in old}

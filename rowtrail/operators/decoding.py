@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
-from rowtrail.functions import avro_read, avro_text, avro_types
+from rowtrail.functions import avro_blocks, avro_read, avro_text, avro_types
 from rowtrail.functions.framing import frame_body, frame_schema_id, frame_status, lower_hex
 from rowtrail.session import ship_with_tasks
 from rowtrail.sources.registry import SchemaRegistry
@@ -25,7 +25,7 @@ FAILURES = ("too_short", "bad_magic", "unknown_schema", "bad_payload")
 PREVIEW_BYTES = 20
 OUTPUT_SCALARS = (T.BooleanType, T.NumericType, T.StringType, T.BinaryType)
 
-ship_with_tasks(avro_read.__name__, avro_text.__name__, avro_types.__name__, __name__)
+ship_with_tasks(avro_blocks.__name__, avro_read.__name__, avro_text.__name__, avro_types.__name__, __name__)
 
 
 def decode(

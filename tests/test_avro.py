@@ -207,10 +207,10 @@ BODIES = [avro.write(value, avro.resolved(MIXED), number % 3) for number, value
 
 
 @settings(max_examples=60, deadline=None, derandomize=True, database=None)
-@given(st.integers())
-def test_damaged_bodies_fail_or_decode_exactly_as_in_the_model(seed):
+@given(st.integers(), st.sampled_from([1, 15]))
+def test_damaged_bodies_in_small_and_large_batches_fail_or_decode_as_in_the_model(seed, copies):
     chance, bodies = random.Random(seed), list(BODIES)
-    for body in BODIES:
+    for body in BODIES * copies:
         start = chance.randrange(len(body))
         noise, end = chance.randbytes(chance.choice([0, 1, 1, 3])), start + chance.choice([1, 1, 999])
         bodies.append(body[:start] + noise + body[end:])
@@ -240,3 +240,10 @@ def test_a_decimal_beyond_its_precision_is_null_as_a_number_and_whole_as_text():
     bodies, node = pa.array([avro.write(Decimal(number), schema)]), load_schema(json.dumps(schema))
     assert read_bodies(bodies, node, pa.decimal128(4, 2))[0].to_pylist() == [None]
     assert read_bodies(bodies, node, pa.string())[0].to_pylist() == [number]
+
+
+def test_a_very_long_array_is_read_whole_and_an_absurd_count_is_refused():
+    schema, words = array("string"), [f"word {number}" for number in range(200_000)]
+    bodies = pa.array([avro.write_long(2**60) + b"\0", avro.write(words, avro.resolved(schema), block_size=3)])
+    records, errors = read_bodies(bodies, load_schema(json.dumps(schema)), pa.list_(pa.string()))
+    assert records[1].as_py() == words and errors.is_valid().to_pylist() == [True, False]
