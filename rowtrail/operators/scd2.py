@@ -102,7 +102,7 @@ def _with_next_truncate(
         return timeline.withColumn("_truncate", F.expr(f"IF(false, {_CLOSING}, NULL)"))
     truncates, scope = _timeline(changes.where(layout.has("t")), layout), layout.scope
     if truncate_count > MAX_LISTED_TRUNCATES:
-        together = union_widened(timeline, truncates)
+        together = union_widened(timeline, truncates.dropDuplicates([*scope, "_position"]))
         ordering = Ordering.plan(together, scope, _TIMELINE_ORDER, row_count)
         marked = ordering.scan(together, _truncate=after(F.expr(f"IF(_operation = 't', {_CLOSING}, NULL)")))
         return marked.where("_operation != 't'")

@@ -16,11 +16,12 @@ AS_OF_INSTANT = datetime(2025, 2, 1, tzinfo=UTC)
 SEARCHED_NAME = "John"
 VERSION_ID = ("seq", "opened_commit")
 
+# The last two sort keys let Spark spread a signup time that very many versions share over several tasks.
 SIGNUPS_NEWEST_FIRST = """
     SELECT name, email,
            date_from_unix_date(CAST(floor(unix_seconds(created_at) / 86400) AS INT)) AS signup_date, created_at
     FROM customers
-    ORDER BY created_at DESC NULLS LAST
+    ORDER BY created_at DESC NULLS LAST, seq, opened_commit
 """
 
 

@@ -89,9 +89,15 @@ def stream_history_resume(spark: SparkSession, sf_dir: str) -> DataFrame:
     replay = Replay(data.read("customer_changes"), DELIVERY_ORDER)
     first = _log_job(data, replay)
     first.table.adopt(data.read("customer_history"))
-    first.follow(replay.deliver() for _ in range(replay.pending // 2))
+    if replay.pending > 1:
+        replay.deliver()
+        # The first batch starts at once. The job is stopped long before its next trigger, with a segment unread.
+        with first.start(trigger="1 hour"):
+            first.wait_for_batch()
+            replay.deliver()
 
     second = _log_job(data, replay)
+    second.catch_up()
     second.follow(replay)
     return second.table.read_as(VERSION_SCHEMA)
 

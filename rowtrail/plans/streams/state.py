@@ -9,6 +9,7 @@ from rowtrail.plans.dataset import CUSTOMER, DELIVERY_ORDER, IN_LOG_ORDER, POSIT
 from rowtrail.sources.replay import Replay
 from rowtrail.sources.topics import ARRIVAL_ORDER, MESSAGE_SCHEMA, POSITION
 from rowtrail.streaming.appends import FolderAppendJob
+from rowtrail.streaming.copies import drop_copies
 from rowtrail.streaming.stateful import EditBurstsJob, TombstoneMatchJob, latest_per_key_job, operation_windows_job
 
 BURST_GAP = timedelta(seconds=5)
@@ -21,7 +22,7 @@ def stream_drop_redeliveries(spark: SparkSession, sf_dir: str) -> DataFrame:
     data = Dataset(spark, sf_dir)
     replay = Replay(data.read("customer_changes"), DELIVERY_ORDER)
     changes = replay.stream().where("operation IS NOT NULL").select(*CUSTOMER.fields, "operation", "cdc_timestamp")
-    job = FolderAppendJob(changes.dropDuplicates(), data.output("table"), data.output("checkpoint"))
+    job = FolderAppendJob(drop_copies(changes, changes.columns), data.output("table"), data.output("checkpoint"))
     job.follow(replay)
     return job.read()
 

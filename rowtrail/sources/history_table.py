@@ -48,6 +48,7 @@ class HistoryTable(Table):
         self,
         changes: DataFrame,
         *,
+        base: Snapshot | None = None,
         counts: ChangeCounts | None = None,
         always_commit: bool = False,
         metrics: Mapping[str, int] | None = None,
@@ -55,10 +56,11 @@ class HistoryTable(Table):
     ) -> Snapshot:
         """Apply a batch of changes in one commit, creating the table if it is missing.
 
-        A batch with nothing to apply writes nothing, unless ``always_commit`` is set.
+        A batch with nothing to apply writes nothing, unless ``always_commit`` is set. A caller that chose the batch
+        by looking at the table passes what it saw as ``base``; the merge then fails if the table has moved on.
         """
         counts = counts or count_changes(changes, self.layout)
-        base = self.latest()
+        base = base or self.latest()
         if not always_commit and counts.changes == (0 if base.exists else counts.truncates):
             if counts.truncates:
                 log.warning("ignoring a truncate: there is no table at %s yet", self.root)

@@ -1,6 +1,5 @@
 """Measures how long changes take to become readable in a history while its job is running."""
 
-import time
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
@@ -9,7 +8,6 @@ from rowtrail.sources.replay import Replay
 from rowtrail.streaming.history import HistoryJob
 from rowtrail.streaming.job import DEFAULT_TRIGGER
 
-POLL_SECONDS = 0.05
 _DELIVERY_SCHEMA = "delivery int, published_at timestamp, version bigint"
 
 
@@ -19,20 +17,14 @@ def measure_delay(job: HistoryJob, replay: Replay, trigger: str = DEFAULT_TRIGGE
     That is just after a trigger, so the wait for the next one is close to its worst. Returns one row per delivery,
     with ``published_at``, ``readable_at`` and ``delay_seconds``; the last two are null if it changed nothing.
     """
-    deliveries = []
-    job.start(trigger)
-    try:
+    deliveries, batch = [], -1
+    with job.start(trigger):
         while replay.pending:
-            version, batches = job.table.latest().commit.version, _finished_batches(job)
+            version = job.table.latest().commit.version
             published_at, number = datetime.now(UTC), replay.deliver()
-            while _finished_batches(job) == batches:
-                if not job.query.isActive:
-                    raise job.query.exception() or RuntimeError("the job was stopped during the measurement")
-                time.sleep(POLL_SECONDS)
+            batch = job.wait_for_batch(after=batch)
             committed = job.table.latest().commit.version
             deliveries.append((number, published_at, committed if committed > version else None))
-    finally:
-        job.stop()
     return (
         job.spark.createDataFrame(deliveries, _DELIVERY_SCHEMA)
         .join(job.table.commits(), "version", "left")
@@ -45,7 +37,3 @@ def measure_delay(job: HistoryJob, replay: Replay, trigger: str = DEFAULT_TRIGGE
             "(unix_micros(committed_at) - unix_micros(published_at)) / 1e6 AS delay_seconds",
         )
     )
-
-
-def _finished_batches(job: HistoryJob) -> int:
-    return max((progress.batchId + 1 for progress in job.query.recentProgress if progress.numInputRows), default=0)

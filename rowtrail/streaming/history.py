@@ -58,7 +58,9 @@ class HistoryJob(MicroBatchJob):
             if report.failures:
                 self.keep_failures(batch, changes)
             progress = batch.progress | {"inherited": inherited, "applied": highest(applied, report.marks)}
-            self.table.merge(changes.drop("failure"), counts=report.counts, metrics=report.metrics, progress=progress)
+            self.table.merge(
+                changes.drop("failure"), base=base, counts=report.counts, metrics=report.metrics, progress=progress
+            )
 
     def changes_of(self, rows: DataFrame) -> DataFrame:
         """The flat changes in a batch of the source."""

@@ -21,6 +21,7 @@ log = logging.getLogger(__name__)
 
 DEFAULT_TRIGGER = "5 seconds"
 LEASE_RENEWAL_SECONDS = 5.0
+POLL_SECONDS = 0.1
 MIN_CLUSTER_STORES = 200
 
 
@@ -90,6 +91,21 @@ class StreamJob(ABC):
         finally:
             self.stop()
 
+    def wait_for_batch(self, after: int = -1) -> int:
+        """Block until the job has finished a non-empty batch numbered above ``after``, and return its number."""
+        while True:
+            finished = [report.batchId for report in self.query.recentProgress if report.numInputRows]
+            if finished and finished[-1] > after:
+                return finished[-1]
+            if self.query.awaitTermination(POLL_SECONDS):
+                raise RuntimeError(f"the job on {self.output} ended before its next batch")
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *error) -> None:
+        self.stop()
+
     def stop(self) -> None:
         """Stop the job, if it is running, and give up the lease. An interrupted batch is repeated on the next start."""
         if self._keeper:

@@ -21,6 +21,7 @@ from rowtrail.session import cached
 from rowtrail.sources.registry import SchemaRegistry
 from rowtrail.sources.table import Snapshot, Table
 from rowtrail.sources.topics import ARRIVAL_ORDER, POSITION
+from rowtrail.streaming.copies import drop_copies
 from rowtrail.streaming.job import MicroBatch, TableJob
 
 
@@ -57,10 +58,9 @@ def operation_windows_job(
     changes: DataFrame, layout: ChangeLayout, arrival: str, width: str, table: str, checkpoint: str
 ) -> UpsertJob:
     """Count ``changes`` per operation in tumbling windows of change time, with the ``last_arrival`` in each."""
+    timed = changes.where(all_present([layout.operation, layout.time]))
     counts = (
-        changes.where(all_present([layout.operation, layout.time]))
-        .select(*layout.order, layout.operation, layout.time, arrival)
-        .dropDuplicates(list(layout.order))
+        drop_copies(timed.select(*layout.order, layout.operation, layout.time, arrival), layout.order)
         .groupBy(F.window(layout.time, width), layout.operation)
         .agg(F.count("*").alias("changes"), F.max(arrival).alias("last_arrival"))
     )
@@ -79,7 +79,7 @@ class EditBurstsJob(TableJob):
         edits = changes.where(layout.changes_a_row() & F.isnotnull(layout.time))
         edits = edits.select(*layout.order, *layout.identity, layout.operation, layout.time)
         bursts = Table(changes.sparkSession, table, (*layout.identity, "first_change"))
-        super().__init__(edits.dropDuplicates(list(layout.order)), bursts, checkpoint)
+        super().__init__(drop_copies(edits, layout.order), bursts, checkpoint)
         self.layout, self.gap = layout, gap
 
     def commit(self, batch: MicroBatch, row_count: int) -> None:

@@ -22,6 +22,7 @@ from rowtrail.sources.registry import SchemaRegistry
 from rowtrail.sources.topics import FolderTopic, stream_parquet
 from rowtrail.streaming import job as job_module
 from rowtrail.streaming.appends import DecodeJob, FolderAppendJob, TableAppendJob
+from rowtrail.streaming.copies import drop_copies
 from rowtrail.streaming.history import HistoryJob, TopicHistoryJob
 from rowtrail.streaming.late_changes import LateChangesJob
 from rowtrail.streaming.positions import LogPosition
@@ -85,6 +86,29 @@ def test_a_failed_batch_stops_the_job_and_its_retry_adds_nothing(log, places):
     assert job.table.latest().commit.version == 1
 
 
+def test_a_job_stopped_in_the_middle_of_its_backlog_is_continued_without_loss_or_repeats(spark, log, places):
+    changes = random_log(random.Random(6), 120, truncates=0.02)
+    for start in range(0, 120, 30):
+        log.send(*changes[start : start + 30])
+    file_by_file = stream_parquet(spark, log.location, CHANGE_SCHEMA, max_files=1)
+    first = HistoryJob(file_by_file, HistoryTable(spark, places[0], LAYOUT), places[1], LogPosition(("seq",)))
+    with first.start("0 seconds"):
+        first.wait_for_batch()
+    assert first.table.latest().commit.version < 3
+
+    second = history_job(log, *places)
+    second.catch_up()
+    assert_same_rows(second.read(), History().apply_in_order(changes, itemgetter("seq")), VERSION_COLUMNS)
+
+
+def test_copies_are_thinned_out_before_they_reach_the_state(log, places):
+    log.send(*[change(1, "u", None)] * 5000, change(2, "u", 1), change(3, "u", None))
+    job = FolderAppendJob(drop_copies(log.stream(), ["seq", "id"]), *places)
+    job.catch_up()
+    assert_same_rows(job.read(), [(1,), (2,), (3,)], ["seq"])
+    assert job.query.lastProgress.stateOperators[0].customMetrics["numDroppedDuplicateRows"] == 0
+
+
 def test_a_restart_passes_over_what_is_applied_and_takes_what_is_new(log, places):
     job, changes = history_job(log, *places), random_log(random.Random(1), 90, truncates=0.03)
     log.send(*changes[:30])
@@ -113,13 +137,11 @@ def test_a_snapshot_is_loaded_once(spark, log, places):
 
 def test_a_second_job_on_a_table_is_refused_until_the_first_is_stopped(log, places, tmp_path, monkeypatch):
     monkeypatch.setattr(job_module, "LEASE_RENEWAL_SECONDS", 0.1)
-    first, second = history_job(log, *places).start(), history_job(log, places[0], str(tmp_path / "other"))
-    try:
+    first, second = history_job(log, *places), history_job(log, places[0], str(tmp_path / "other"))
+    with first.start():
         with pytest.raises(WriterActive):
             second.start()
         assert stop_writer(first.output) and not first.query.isActive
-    finally:
-        first.stop()
     second.catch_up()
     assert not second.table.latest().exists and not stop_writer(second.output)
 
@@ -137,14 +159,12 @@ def test_the_lease_of_a_crashed_job_runs_out_and_fences_it(spark, tmp_path, monk
 def test_new_columns_reach_the_history_while_the_job_runs(topic, places, tmp_path):
     topic.register(id="int", phone="string", points="int")
     topic.send(topic.change(1, "c", id=1, phone="123", points=5), None, b"\x01 not framed")
-    job = topic_job(topic, *places, quarantine=str(tmp_path / "quarantine")).start("100 milliseconds")
-    try:
+    job = topic_job(topic, *places, quarantine=str(tmp_path / "quarantine"))
+    with job.start("100 milliseconds"):
         job.query.processAllAvailable()
         topic.register(id="long", points="long", credit="string")
         topic.send(topic.change(2, "u", id=1, points=2**40, credit="NaN"))
         job.query.processAllAvailable()
-    finally:
-        job.stop()
     expected = [(1, "123", 5, None, False), (1, None, 2**40, "NaN", True)]
     assert_same_rows(job.table.read(), expected, ["id", "phone", "points", "credit", "is_current"])
     assert_same_rows(job.quarantine.read(), [(b"\x01 not framed", "bad_magic")], ["msg_value", "status"])
