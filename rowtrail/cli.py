@@ -18,14 +18,14 @@ from rowtrail.operators.envelopes import RowShape, capture
 from rowtrail.plans.catalog import ready_made_queries
 from rowtrail.session import build_session
 from rowtrail.sources.files import StoragePath
-from rowtrail.sources.history_table import HistoryTable
 from rowtrail.sources.lease import WriterActive, active_lease, stop_writer
 from rowtrail.sources.registry import SchemaRegistry
-from rowtrail.sources.table import Table
 from rowtrail.sources.topics import ARRIVAL_ORDER, FolderTopic, KafkaTopic, Topic
 from rowtrail.streaming.appends import DecodeJob
 from rowtrail.streaming.history import TopicHistoryJob
 from rowtrail.streaming.job import DEFAULT_TRIGGER
+from rowtrail.tables.history import HistoryTable
+from rowtrail.tables.versioned import Table
 
 RECENT_COMMITS = 20
 
@@ -62,7 +62,7 @@ OPTIONS = {
     "--view": {"default": "history", "help": "name of the table in the statement (default: history)"},
     "--rows": {"type": int, "default": 20, "help": "rows to print (default: 20)"},
     "statement": {"help": "a Spark SQL query"},
-    "name": {"choices": sorted(ready_made_queries()), "metavar": "name", "help": "one of: %(choices)s"},
+    "name": {"choices": sorted(ready_made_queries()), "metavar": "name", "help": "one of the queries listed below"},
     "folder": {"help": "folder that holds the Parquet tables"},
 }
 SOURCE = ("--topic", "--servers", "--topic-folder", "--registry")
@@ -198,7 +198,13 @@ def main(arguments: Sequence[str] | None = None) -> None:
     commands = parser.add_subparsers(required=True)
     for command, options in COMMANDS.items():
         name, summary = command.__name__.replace("_", "-"), command.__doc__
-        subparser = commands.add_parser(name, help=summary, description=summary)
+        subparser = commands.add_parser(
+            name,
+            help=summary,
+            description=summary,
+            epilog=_query_list() if command is run else None,
+            formatter_class=argparse.RawDescriptionHelpFormatter,
+        )
         subparser.set_defaults(command=command)
         for option in options:
             subparser.add_argument(option, **OPTIONS[option])
@@ -214,6 +220,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
         parser.exit(1, f"rowtrail: {refusal}\n")
 
 
+def _query_list() -> str:
+    return "\n".join(f"{name}\n    {query.__doc__.splitlines()[0]}" for name, query in ready_made_queries().items())
+
+
 def _topic(args: argparse.Namespace) -> Topic:
     return KafkaTopic(args.servers, args.topic) if args.servers else FolderTopic(args.topic_folder, args.topic)
 

@@ -5,7 +5,7 @@ with one cursor per message. Each step is a NumPy or Arrow operation over the wh
 """
 
 from collections.abc import Sequence
-from decimal import MAX_EMAX, MAX_PREC, Context, Decimal
+from decimal import MAX_EMAX, MAX_PREC, Context
 
 import numpy as np
 import pyarrow as pa

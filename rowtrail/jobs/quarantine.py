@@ -9,8 +9,8 @@ from pyspark.sql.types import DataType, StructType
 from rowtrail.operators.decoding import decode, failures
 from rowtrail.session import cached
 from rowtrail.sources.registry import SchemaRegistry
-from rowtrail.sources.table import Table
 from rowtrail.sources.topics import MESSAGE_KEY, MESSAGE_SCHEMA
+from rowtrail.tables.versioned import Table
 
 log = logging.getLogger(__name__)
 

@@ -7,13 +7,13 @@ from rowtrail.operators.changes import ChangeLayout
 from rowtrail.operators.envelopes import RowShape, decode_changes
 from rowtrail.operators.keyed import first_per_key
 from rowtrail.session import cached
-from rowtrail.sources.history_table import HistoryTable
 from rowtrail.sources.registry import SchemaRegistry
 from rowtrail.sources.scratch import materialize
-from rowtrail.sources.table import Table
 from rowtrail.sources.topics import ARRIVAL_ORDER, MESSAGE_KEY
 from rowtrail.streaming.positions import TOPIC_POSITION
 from rowtrail.streaming.report import BatchReport
+from rowtrail.tables.history import HistoryTable
+from rowtrail.tables.versioned import Table
 
 
 def rebuild_history(

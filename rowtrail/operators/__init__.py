@@ -1 +1,5 @@
-"""Transformations from DataFrames to DataFrames. They know no locations and work for any keyed table."""
+"""Transformations from DataFrames to DataFrames, for any keyed table.
+
+Some run a short Spark job while their plan is built: to check a size, to sample for hot keys, or to store a result
+that several branches need.
+"""

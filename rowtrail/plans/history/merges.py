@@ -23,9 +23,9 @@ from rowtrail.plans.dataset import (
     VERSION_SCHEMA,
     Dataset,
 )
-from rowtrail.sources.history_table import HistoryTable
-from rowtrail.sources.mirror import upsert_mirror
-from rowtrail.sources.table import Table
+from rowtrail.tables.history import HistoryTable
+from rowtrail.tables.mirror import upsert_mirror
+from rowtrail.tables.versioned import Table
 
 IN_PHASES = replace(IN_LOG_ORDER, phase_batch="batch_id")
 ADOPTED_VERSION_SCHEMA = f"seq bigint, opened_commit bigint, {CUSTOMER_SCHEMA}, {VALIDITY_SCHEMA}"

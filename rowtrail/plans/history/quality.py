@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from rowtrail.operators import history_quality
 from rowtrail.operators.lineage import linked_groups
 from rowtrail.plans.dataset import IN_LOG_ORDER, VERSION_SCHEMA, Dataset
-from rowtrail.sources.history_table import HistoryTable
+from rowtrail.tables.history import HistoryTable
 
 CONTACT = ("name", "email")
 

@@ -23,13 +23,13 @@ from rowtrail.plans.dataset import (
     VERSION_SCHEMA,
     Dataset,
 )
-from rowtrail.sources.history_table import HistoryTable
 from rowtrail.sources.replay import Replay
 from rowtrail.sources.topics import ARRIVAL_ORDER
 from rowtrail.streaming.delay import measure_delay
 from rowtrail.streaming.history import PHASE_SLOT, HistoryJob, TopicHistoryJob
 from rowtrail.streaming.late_changes import LateChangesJob
 from rowtrail.streaming.positions import LogPosition
+from rowtrail.tables.history import HistoryTable
 
 AS_DELIVERED = replace(IN_LOG_ORDER, order=DELIVERY_ORDER)
 DELAY_TARGET_SECONDS = 10

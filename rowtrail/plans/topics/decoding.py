@@ -18,8 +18,8 @@ from rowtrail.operators.topic_health import check_keys
 from rowtrail.plans.dataset import CHANGE_SUBJECT, CUSTOMER, IMAGE_SCHEMA, Dataset
 from rowtrail.sources.registry import SchemaRegistry
 from rowtrail.sources.scratch import materialize
-from rowtrail.sources.table import Table
 from rowtrail.sources.topics import MESSAGE_KEY, POSITION
+from rowtrail.tables.versioned import Table
 
 log = logging.getLogger(__name__)
 

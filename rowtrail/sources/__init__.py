@@ -1 +1 @@
-"""Where data comes from and goes to: topics, the schema registry and stored tables."""
+"""Where data comes from and where it is staged: topics, the schema registry, replays and shared files."""

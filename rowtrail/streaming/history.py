@@ -9,13 +9,13 @@ from rowtrail.functions.widening import conform
 from rowtrail.operators.changes import ChangeLayout
 from rowtrail.operators.envelopes import RowShape, decode_changes
 from rowtrail.session import cached
-from rowtrail.sources.history_table import HistoryTable
 from rowtrail.sources.registry import SchemaRegistry
-from rowtrail.sources.table import Table
 from rowtrail.sources.topics import ARRIVAL_ORDER, MESSAGE_KEY
 from rowtrail.streaming.job import DEFAULT_TRIGGER, MicroBatch, MicroBatchJob
 from rowtrail.streaming.positions import TOPIC_POSITION, LogPosition, highest
 from rowtrail.streaming.report import BatchReport
+from rowtrail.tables.history import HistoryTable
+from rowtrail.tables.versioned import Table
 
 PHASE_SLOT = 5 * SECOND
 

@@ -15,7 +15,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from rowtrail.session import cached, is_local, session_settings
 from rowtrail.sources.files import StoragePath
 from rowtrail.sources.lease import WriterLease
-from rowtrail.sources.table import Snapshot, Table
+from rowtrail.tables.versioned import Snapshot, Table
 
 log = logging.getLogger(__name__)
 

@@ -8,8 +8,8 @@ from rowtrail.operators.changes import ChangeLayout
 from rowtrail.operators.keyed import join_by_key
 from rowtrail.operators.scd2 import apply_changes
 from rowtrail.session import cached
-from rowtrail.sources.table import Table
 from rowtrail.streaming.job import MicroBatch, TableJob
+from rowtrail.tables.versioned import Table
 
 
 class LateChangesJob(TableJob):

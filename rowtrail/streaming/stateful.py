@@ -19,10 +19,10 @@ from rowtrail.operators.spans import burst_pieces, merge_bursts
 from rowtrail.operators.tombstones import match_next_tombstone, search_tombstones
 from rowtrail.session import cached
 from rowtrail.sources.registry import SchemaRegistry
-from rowtrail.sources.table import Snapshot, Table
 from rowtrail.sources.topics import ARRIVAL_ORDER, POSITION
 from rowtrail.streaming.copies import drop_copies
 from rowtrail.streaming.job import MicroBatch, TableJob
+from rowtrail.tables.versioned import Snapshot, Table
 
 
 class UpsertJob(TableJob):

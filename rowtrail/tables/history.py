@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from rowtrail.operators.changes import ChangeCounts, ChangeLayout, as_open_versions, count_changes
 from rowtrail.operators.scd2 import apply_changes, apply_dump
-from rowtrail.sources.table import Snapshot, Table
+from rowtrail.tables.versioned import Snapshot, Table
 
 log = logging.getLogger(__name__)
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from rowtrail.functions.search import SortedRows
 from rowtrail.operators.changes import ChangeLayout
 from rowtrail.operators.keyed import first_per_key
-from rowtrail.sources.table import Snapshot, Table
+from rowtrail.tables.versioned import Snapshot, Table
 
 
 def upsert_mirror(mirror: Table, changes: DataFrame, layout: ChangeLayout) -> Snapshot:

@@ -17,8 +17,8 @@ from rowtrail.operators.decoding import decode
 from rowtrail.operators.envelopes import capture
 from rowtrail.plans.dataset import CAPTURED_TABLE, CHANGE_TOPIC, Dataset
 from rowtrail.sources.registry import SchemaRegistry
-from rowtrail.sources.table import Table
 from rowtrail.sources.topics import FolderTopic
+from rowtrail.tables.versioned import Table
 from tests.support.compare import assert_same_rows, at, frame, rows_of
 
 

@@ -16,7 +16,6 @@ from rowtrail.operators.envelopes import RowShape
 from rowtrail.operators.offsets import restart_offsets
 from rowtrail.sources import lease
 from rowtrail.sources.files import StoragePath
-from rowtrail.sources.history_table import HistoryTable
 from rowtrail.sources.lease import WriterActive, WriterLease, stop_writer
 from rowtrail.sources.registry import SchemaRegistry
 from rowtrail.sources.topics import FolderTopic, stream_parquet
@@ -27,6 +26,7 @@ from rowtrail.streaming.history import HistoryJob, TopicHistoryJob
 from rowtrail.streaming.late_changes import LateChangesJob
 from rowtrail.streaming.positions import LogPosition
 from rowtrail.streaming.stateful import EditBurstsJob
+from rowtrail.tables.history import HistoryTable
 from tests.support.compare import assert_same_rows, at, frame
 from tests.support.history_model import History
 from tests.support.logs import CHANGE_SCHEMA, LAYOUT, VERSION_COLUMNS, change, random_log

@@ -8,10 +8,10 @@ from operator import itemgetter
 import pytest
 from pyspark.sql import functions as F
 
-from rowtrail.sources import table as table_module
-from rowtrail.sources.history_table import HistoryTable
-from rowtrail.sources.mirror import upsert_mirror
-from rowtrail.sources.table import ConcurrentCommit, Table
+from rowtrail.tables import versioned
+from rowtrail.tables.history import HistoryTable
+from rowtrail.tables.mirror import upsert_mirror
+from rowtrail.tables.versioned import ConcurrentCommit, Table
 from tests.support.compare import assert_same_rows, at, frame, rows_of
 from tests.support.history_model import History
 from tests.support.logs import CHANGE_SCHEMA, LAYOUT, VERSION_COLUMNS, change, random_log
@@ -28,7 +28,7 @@ def log_of(spark):
 
 
 def test_upserts_removals_and_folding_keep_every_version_readable(spark, location, monkeypatch):
-    monkeypatch.setattr(table_module, "MAX_PARTS", 3)
+    monkeypatch.setattr(versioned, "MAX_PARTS", 3)
     chance, table, state, states = random.Random(2), Table(spark, location, ["key"]), {}, []
     keys = [None, *range(80)]
     for version in range(9):
@@ -79,7 +79,7 @@ def test_a_partition_is_read_from_its_own_files(spark, location):
 
 
 def test_merging_batch_by_batch_equals_the_whole_log(spark, location, log_of, monkeypatch):
-    monkeypatch.setattr(table_module, "MAX_PARTS", 3)
+    monkeypatch.setattr(versioned, "MAX_PARTS", 3)
     chance, history = random.Random(4), HistoryTable(spark, location, LAYOUT)
     batches = [[change(key, "r", key) for key in range(100)]]
     batches += [random_log(chance, 12, keys=10, first=100 + 20 * number) for number in range(6)]
