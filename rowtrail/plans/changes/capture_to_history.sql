@@ -16,7 +16,7 @@ changes AS (
     WHERE ts_ms IS NOT NULL AND (op = 't' OR (op IN ('c', 'r', 'u', 'd') AND id IS NOT NULL))
 ),
 eras AS (
-    SELECT *, count(*) FILTER (operation = 't') OVER (ORDER BY seq) AS era FROM changes
+    SELECT *, sum((operation = 't')::INT) OVER (ORDER BY seq) AS era FROM changes
 ),
 truncates AS (
     SELECT era - 1 AS era, cdc_timestamp AS truncated_at FROM eras WHERE operation = 't'

@@ -5,7 +5,7 @@ WITH marked AS (
     FROM customer_history WINDOW in_order AS (PARTITION BY id ORDER BY seq, opened_commit)
 ),
 runs AS (
-    SELECT *, count(*) FILTER (NOT continues) OVER (PARTITION BY id ORDER BY seq, opened_commit) AS run FROM marked
+    SELECT *, sum((NOT continues)::INT) OVER (PARTITION BY id ORDER BY seq, opened_commit) AS run FROM marked
 )
 SELECT seq, opened_commit, id, name, email, valid_from, last_value(valid_to) OVER whole_run AS valid_to,
        last_value(is_current) OVER whole_run AS is_current, count(*) OVER whole_run AS versions

@@ -6,7 +6,7 @@ WITH changes AS (
     WHERE source.schema IS NOT NULL AND source.table IS NOT NULL AND source.ts_ms IS NOT NULL
 ),
 eras AS (
-    SELECT *, count(*) FILTER (op = 't') OVER (PARTITION BY source_schema, source_table ORDER BY seq) AS era
+    SELECT *, sum((op = 't')::INT) OVER (PARTITION BY source_schema, source_table ORDER BY seq) AS era
     FROM changes
 ),
 truncates AS (

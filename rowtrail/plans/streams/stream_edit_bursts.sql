@@ -8,7 +8,8 @@ pauses AS (
     FROM changes
 ),
 bursts AS (
-    SELECT *, count(*) FILTER (pause > 5000000) OVER (PARTITION BY id ORDER BY cdc_timestamp) AS burst FROM pauses
+    SELECT *, sum(coalesce(pause > 5000000, true)::INT) OVER (PARTITION BY id ORDER BY cdc_timestamp) AS burst
+    FROM pauses
 )
 SELECT id, min(cdc_timestamp) AS first_change, max(cdc_timestamp) AS last_change, count(*) AS changes,
        count(*) FILTER (operation = 'u') AS updates
