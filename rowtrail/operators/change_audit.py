@@ -67,14 +67,16 @@ def broken_images(envelopes: DataFrame, order: str, key: str, compared: Sequence
         )
     )
     written = F.when(F.col("_writes"), F.struct(F.col(order).alias("at"), F.col("_new").alias("row")))
-    scanned = Ordering.plan(visits, [*TABLE_COLUMNS, key], [order]).scan(visits.distinct(), _last=before(written))
-    return scanned.where("_old IS NOT NULL AND _last IS NOT NULL AND NOT _last.row <=> _old").select(
+    ordering = Ordering.plan(visits, [*TABLE_COLUMNS, key], [order])
+    scanned = ordering.scan(ordering.without_large_ties(visits), _last=before(written))
+    breaks = scanned.where(f"_old IS NOT NULL AND _last.at < `{order}` AND NOT _last.row <=> _old")
+    return breaks.select(
         order,
         *TABLE_COLUMNS,
         key,
         F.col("_last.at").alias("previous"),
         F.expr("IF(_last.row IS NULL, 'missing_create', 'missing_update')").alias("problem"),
-    )
+    ).distinct()
 
 
 def key_moves(envelopes: DataFrame, order: str, key: str) -> DataFrame:
@@ -95,9 +97,10 @@ def overtaken_changes(changes: DataFrame, layout: ChangeLayout, arrival: str) ->
     row_count = rows.count()
     in_log_order = Ordering.plan(rows, layout.identity, layout.order, row_count)
     in_arrival_order = Ordering.plan(rows, layout.identity, [arrival, *layout.order], row_count)
-    scanned = in_log_order.scan(rows.distinct(), overtaken_at=after(arrival, "min"))
+    scanned = in_log_order.scan(in_log_order.without_large_ties(rows), overtaken_at=after(arrival, "min"))
     scanned = in_arrival_order.scan(scanned, overtaken_by=before(position, "max"))
-    return scanned.where(F.col("overtaken_by") > position).select(*rows.columns, "overtaken_by", "overtaken_at")
+    overtaken = scanned.where(F.col("overtaken_by") > position)
+    return overtaken.select(*rows.columns, "overtaken_by", "overtaken_at").distinct()
 
 
 def capture_lag(envelopes: DataFrame, order: str, percent: int = 95) -> DataFrame:

@@ -9,10 +9,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowtrail.functions.intervals import enclosing_cells, end_micros, tiling_cells
-from rowtrail.operators.keyed import first_per_key, join_by_key
+from rowtrail.operators.keyed import join_by_key
 from rowtrail.operators.ordered import Ordering, after, before
 from rowtrail.operators.spans import merge_spans
-from rowtrail.sources.scratch import materialize_counting
+from rowtrail.sources.scratch import materialize, materialize_counting
 
 
 def find_problems(
@@ -34,15 +34,18 @@ def find_problems(
         "overlap": "(valid_to IS NULL OR valid_to > valid_from) AND _reach > unix_micros(valid_from)",
     }
     found = F.array_compact(F.array(*(F.when(F.expr(test), problem) for problem, test in conditions.items())))
-    repeats = _written_again(history, change_id).select(*version, F.lit("repeated_change"))
-    return scanned.select(*version, F.explode(found).alias("problem")).union(repeats)
+    repeats = join_by_key(rows, _written_twice(history, change_id), change_id, "semi", F.expr("opened_commit > _first"))
+    problems = scanned.select(*version, F.explode(found).alias("problem"))
+    return problems.union(repeats.select(*version, F.lit("repeated_change")))
 
 
-def _written_again(history: DataFrame, change_id: Sequence[str]) -> DataFrame:
-    """The versions whose change an earlier commit has written too."""
+def _written_twice(history: DataFrame, change_id: Sequence[str]) -> DataFrame:
+    """The ``_first`` and ``_last`` commit of each change that has several versions.
+
+    They are stored, so that Spark knows their size and, if they are few, need not shuffle the history to join them.
+    """
     first, last = F.min("opened_commit").alias("_first"), F.max("opened_commit").alias("_last")
-    repeated = history.groupBy(*change_id).agg(first, last).where("_first < _last")
-    return join_by_key(history, repeated, change_id, "left_semi", F.expr("opened_commit > _first"))
+    return materialize(history.groupBy(*change_id).agg(first, last).where("_first < _last"))
 
 
 def repair(history: DataFrame, keys: Sequence[str], change_id: Sequence[str], attributes: Sequence[str]) -> DataFrame:
@@ -51,7 +54,8 @@ def repair(history: DataFrame, keys: Sequence[str], change_id: Sequence[str], at
     Versions whose attributes are all null are dropped, and of a change written twice the last write stays. A version
     then ends no later than the next one starts, and no earlier than it starts itself.
     """
-    kept = first_per_key(history.where(~_all_null(attributes)), change_id, [F.desc("opened_commit")])
+    filled = history.where(~_all_null(attributes))
+    kept = join_by_key(filled, _written_twice(filled, change_id), change_id, "anti", F.expr("opened_commit < _last"))
     scanned = Ordering.plan(history, keys, ["valid_from", *change_id]).scan(kept, _next_start=after("valid_from"))
     end = F.least("valid_to", "_next_start")
     fixed = {"valid_to": F.when(end.isNotNull(), F.greatest(end, "valid_from")), "is_current": end.isNull()}

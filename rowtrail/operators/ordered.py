@@ -105,6 +105,10 @@ class Ordering:
         """Whether more rows share one key and position than fit a slice. No cut can separate those."""
         return self.cuts is not None and self.cuts.count_distinct((*self.keys, *self.order)) < self.cuts.size
 
+    def without_large_ties(self, rows: DataFrame) -> DataFrame:
+        """For scans that tolerate copies: drop them only if they are too many to slice, as that costs a shuffle."""
+        return rows.dropDuplicates([*self.keys, *self.order]) if self.has_large_ties else rows
+
     def scan(self, rows: DataFrame, **outputs: Running) -> DataFrame:
         """Add one column per running aggregate.
 
