@@ -7,9 +7,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-# Up to this many rows are compared one by one, which unlike the search loop stays in generated code.
-MAX_COMPARED_ROWS = 8
-
 EXACT_JSON = {
     "timeZone": "UTC",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
@@ -18,50 +15,53 @@ EXACT_JSON = {
 
 
 class SortedRows:
-    """A bounded number of rows as a sorted array literal, which every task can search without a join."""
+    """A bounded number of sorted rows, held as literals that every task can search without a join."""
 
-    def __init__(self, entries: list[str], schema: StructType):
-        self._entries, self._row_type = entries, schema["row"].dataType
-        self._array = F.sort_array(F.from_json(F.lit(f"[{','.join(entries)}]"), ArrayType(schema), EXACT_JSON))
+    def __init__(self, rows: list[str], sort_keys: list[str], schema: StructType):
+        self._rows, self._row_type = rows, schema["row"].dataType
+        self._sort_keys, self._key_type = sort_keys, schema["sort_key"].dataType
 
     @classmethod
     def fetch(cls, rows: DataFrame, at_most: int) -> "SortedRows | None":
-        """Fetch the rows, or return None if there are more than ``at_most``."""
-        entries = rows.select(_sort_key(rows.schema).alias("sort_key"), F.struct("*").alias("row"))
-        texts = entries.select(F.to_json(F.struct("*"), EXACT_JSON)).take(at_most + 1)
-        return cls([text for (text,) in texts], entries.schema) if len(texts) <= at_most else None
+        """Fetch the rows, sorted by all their columns, or return None if there are more than ``at_most``."""
+        entries = rows.select(F.struct("*").alias("row"), _sort_key(rows.schema).alias("sort_key")).orderBy("sort_key")
+        texts = entries.select(F.to_json("row", EXACT_JSON), F.to_json("sort_key", EXACT_JSON)).take(at_most + 1)
+        if len(texts) > at_most:
+            return None
+        return cls([row for row, _ in texts], [key for _, key in texts], entries.schema.toNullable())
 
     @property
     def size(self) -> int:
-        return len(self._entries)
+        return len(self._rows)
 
     def count_distinct(self, columns: Sequence[str]) -> int:
-        rows = (json.loads(entry)["row"] for entry in self._entries)
-        return len({json.dumps([row.get(name) for name in columns]) for row in rows})
+        return len({json.dumps([row.get(name) for name in columns]) for row in map(json.loads, self._rows)})
 
-    def values(self, column: str) -> Column:
-        """An array with the distinct values of one column."""
-        return F.array_distinct(self._array["row"][column])
+    def column(self, name: str) -> Column:
+        """An array with one column of all the rows."""
+        return _literal(self._rows, self._row_type)[name]
 
     def at(self, index: Column | int) -> Column:
         """The row at a zero-based index, as a struct; null outside the list."""
-        return F.get(self._array["row"], index)
-
-    def rank(self) -> Column:
-        """How many of the listed rows sort at or before the current row, going by its columns of the same names."""
-        keys, own_key = self._array["sort_key"], _sort_key(self._row_type)
-        if self.size <= MAX_COMPARED_ROWS:
-            return sum(((keys[index] <= own_key).cast("int") for index in range(self.size)), F.lit(0))
-        steps = F.expr(f"array({', '.join(str(1 << bit) for bit in reversed(range(self.size.bit_length())))})")
-
-        def search(probe: Column) -> Column:
-            return F.aggregate(
-                steps,
-                F.lit(-1),
-                lambda found, step: F.when(F.get(keys, found + step) <= probe, found + step).otherwise(found),
-            )
-
-        return F.transform(F.array(own_key), search)[0] + 1
+        return F.get(_literal(self._rows, self._row_type), index)
+
+    def with_rank(self, rows: DataFrame, name: str, where: Column | None = None) -> DataFrame:
+        """Add how many of the listed rows sort at or before each row, going by its columns of the same names.
+
+        The rank is null for rows that do not meet ``where``. Each level of the search tree is a projection of its
+        own, which unlike a loop stays in generated code.
+        """
+        node, start = F.col(name), F.lit(0) if where is None else F.when(where, 0)
+        rows = rows.withColumns({"_sort_key": _sort_key(self._row_type).cast(self._key_type), name: start})
+        for bit in reversed(range(self.size.bit_length())):
+            level = _literal(self._sort_keys[(1 << bit) - 1 :: 2 << bit], self._key_type)
+            rows = rows.withColumn(name, node * 2 + F.when(F.get(level, node) <= F.col("_sort_key"), 1).otherwise(0))
+        # A filter on the rank stops at the generator. Pushed further down, it would double in size at every level.
+        return rows.withColumn(name, F.explode(F.array(node))).drop("_sort_key")
+
+
+def _literal(texts: list[str], kind: StructType) -> Column:
+    return F.from_json(F.lit(f"[{','.join(texts)}]"), ArrayType(kind), EXACT_JSON)
 
 
 def _sort_key(schema: StructType) -> Column:

@@ -9,6 +9,8 @@ exact. Without a large key the plan is the plain window.
 import itertools
 from collections.abc import Sequence
 from dataclasses import dataclass, field
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -118,7 +120,7 @@ class Ordering:
         if self.cuts is None:
             return _windowed(rows, outputs, self.keys, self.order)
         if self.slice_column not in rows.columns:
-            rows = rows.withColumn(self.slice_column, self._slice_number())
+            rows = self.cuts.with_rank(rows, self.slice_column, where=self._key_may_be_cut())
         group = (*self.keys, self.slice_column)
         position = F.struct(*self.order) if len(self.order) > 1 else F.col(self.order[0])
         summaries = (
@@ -137,24 +139,23 @@ class Ordering:
             .drop("_group", "_beyond")
         )
 
-    def _slice_number(self) -> Column:
-        """How many cuts lie at or before a row. It is null where a quick test shows that the row's key has none."""
-        may_be_cut = F.lit(True)
+    def _key_may_be_cut(self) -> Column:
+        """A quick test that spares the rows of most small keys the search for their slice."""
+        test = F.lit(True)
         for key in self.keys:
             if self.cuts.count_distinct([key]) <= MAX_TESTED_VALUES:
-                may_be_cut &= F.isnull(key) | F.array_contains(self.cuts.values(key), F.col(key))
-        return F.when(may_be_cut, self.cuts.rank())
+                test &= F.isnull(key) | F.array_contains(F.array_distinct(self.cuts.column(key)), F.col(key))
+        return test
 
     def _key_is_cut(self) -> Column:
         """Whether a row's key is that of the cut below or above its slice."""
-        if not self.keys:
-            return F.lit(True)
+
+        def has_key_of(cut: Column) -> Column:
+            matches = (F.get(self.cuts.column(key), cut).eqNullSafe(F.col(key)) for key in self.keys)
+            return reduce(and_, matches, F.lit(True))
+
         number = F.col(self.slice_column)
-        below, above = (
-            F.struct(*(cut[key].alias(key) for key in self.keys))
-            for cut in (self.cuts.at(number - 1), self.cuts.at(number))
-        )
-        return (F.struct(*self.keys) == below) | (F.struct(*self.keys) == above)
+        return self._key_may_be_cut() & (has_key_of(number - 1) | has_key_of(number))
 
 
 def _windowed(rows: DataFrame, outputs: dict[str, Running], keys: Sequence[str], order: Sequence[str]) -> DataFrame:

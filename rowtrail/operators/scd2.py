@@ -109,8 +109,10 @@ def _with_next_truncate(
     listed = SortedRows.fetch(truncates.select(*scope, "_position", "valid_from"), MAX_LISTED_TRUNCATES)
     same_table = " AND ".join(["_listed IS NOT NULL", *(f"_listed.`{name}` = `{name}`" for name in scope)])
     closing = "named_struct('position', _listed._position, 'time', _listed.valid_from)"
-    return timeline.withColumn("_listed", listed.at(listed.rank())).withColumn(
-        "_truncate", F.expr(f"IF({same_table}, {closing}, NULL)")
+    return (
+        listed.with_rank(timeline, "_passed")
+        .withColumn("_listed", listed.at(F.col("_passed")))
+        .withColumn("_truncate", F.expr(f"IF({same_table}, {closing}, NULL)"))
     )
 
 

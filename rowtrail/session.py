@@ -15,6 +15,8 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Unlike INT96, this encoding has min/max statistics, so filters on validity skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Only single batches are cached, and briefly, so compressing them costs more than it saves.
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
     # Enough for the generated code of a whole micro-batch, so that the next one need not compile it again.
     "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording call sites costs milliseconds per column operation, and every micro-batch builds a plan.

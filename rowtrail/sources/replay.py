@@ -31,9 +31,9 @@ class Replay:
         rows, cores = log.count(), self._spark.sparkContext.defaultParallelism
         segments = min(segments or max(MIN_SEGMENTS, math.ceil(rows / (MAX_ROWS_PER_TASK * cores))), MAX_SEGMENTS)
         positioned = log.withColumn("_position", F.struct(*order))
-        segment = _cuts(positioned.select("_position"), rows, segments).rank()
+        cuts = _cuts(positioned.select("_position"), rows, segments)
         rows_per_file = max(MIN_ROWS_PER_TASK, rows // (segments * cores * 2))
-        writer = positioned.select(*log.columns, segment.alias("_segment")).write.partitionBy("_segment")
+        writer = cuts.with_rank(positioned, "_segment").drop("_position").write.partitionBy("_segment")
         writer.option("maxRecordsPerFile", rows_per_file).parquet(str(self._staged))
         self._pending = sorted(int(name.split("=")[1]) for name in self._staged.names() if "=" in name)
 

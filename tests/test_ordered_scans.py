@@ -57,10 +57,16 @@ def test_sorted_rows_keep_exact_values_and_respect_their_bound(spark):
     rows = frame(spark, "time timestamp", [(time,) for time in reversed(times)])
     assert SortedRows.fetch(rows, at_most=3) is None
     listed = SortedRows.fetch(rows, at_most=4)
-    found = rows.select(listed.rank().alias("rank"), listed.at(listed.rank() - 1)["time"].alias("time"))
+    found = listed.with_rank(rows, "rank").select("rank", listed.at(F.col("rank") - 1)["time"].alias("time"))
     assert_same_rows(found, enumerate(times, 1))
 
 
+def test_a_filter_on_the_rank_in_a_long_list_is_planned_and_right(spark):
+    listed = SortedRows.fetch(spark.range(0, 100_000, 5), at_most=20_000)
+    ranked = listed.with_rank(spark.range(-5, 100_000), "rank")
+    assert ranked.where("rank = (id + 5) DIV 5").count() == 100_005
+
+
 def test_a_point_shares_one_cell_with_each_interval_that_holds_it(spark):
     edges = [*range(-9, 10), 1000, 1024, FOREVER - 1, FOREVER]
     intervals = [(start, end) for start in edges for end in edges if start < end]
