@@ -25,7 +25,7 @@ def tiling_cells(start: Column, end: Column) -> Column:
     return F.array_compact(F.flatten(F.transform(_levels(end - start), edge_cells)))
 
 
-def enclosing_cells(point: Column, longest: int = FOREVER) -> Column:
+def enclosing_cells(point: Column, longest: Column | int = FOREVER) -> Column:
     """The cells that hold a point, for intervals of at most ``longest`` units."""
     return F.transform(_levels(F.lit(longest)), lambda level: _cell(level, _shift(point, level)))
 

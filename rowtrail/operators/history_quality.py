@@ -120,26 +120,32 @@ def reconcile(history: DataFrame, dump: DataFrame, keys: Sequence[str]) -> DataF
 def uniqueness_conflicts(history: DataFrame, key: str, column: str) -> DataFrame:
     """Pairs ``low_id`` and ``high_id`` that held the same value of a unique column at once, from ``conflict_from``.
 
-    Two intervals overlap when one starts inside the other. That is matched by cells, so the work follows the number
-    of real conflicts, and a value passed along through very many keys costs no more than sorting it.
+    With a value's holds numbered by their start, each overlaps a consecutive run of later ones. Runs are matched to
+    numbers by cells, so the work follows the number of real conflicts, and a value passed along through very many
+    keys costs no more than sorting it.
     """
-    overlapping = _overlapping_holds(history, key, column)
-    start, end = F.col("_start"), F.col("_end")
-    holding = overlapping.select(column, "_holder", F.explode(tiling_cells(start, end)).alias("_cell"))
-    joining = overlapping.select(
-        column, F.col("_holder").alias("_other"), "_start", F.explode(enclosing_cells(start)).alias("_cell")
+    holds, number = _numbered_holds(history, key, column), F.col("_number")
+    earlier = holds.where("_number + 1 < _next_clear").select(
+        column, "_holder", F.explode(tiling_cells(number + 1, F.col("_next_clear"))).alias("_cell")
     )
-    # Spark's size estimate does not see that each row has become dozens, so it must not choose a broadcast by it.
+    # No run includes number 0, so none has a cell longer than the numbers in it.
+    later = holds.where("_is_taken").select(
+        column, F.col("_holder").alias("_other"), "_start", F.explode(enclosing_cells(number, number)).alias("_cell")
+    )
+    # Spark's size estimate does not see that rows multiply into cells, so it must not choose a broadcast by it.
     return (
-        holding.join(joining.hint("merge"), [column, "_cell"])
-        .where("_holder != _other")
+        earlier.join(later.hint("merge"), [column, "_cell"])
         .groupBy(column, F.least("_holder", "_other").alias("low_id"), F.greatest("_holder", "_other").alias("high_id"))
         .agg(F.timestamp_micros(F.min("_start")).alias("conflict_from"))
     )
 
 
-def _overlapping_holds(history: DataFrame, key: str, column: str) -> DataFrame:
-    """The unbroken stretches in which a ``_holder`` had a value, where they overlap another holder's stretch."""
+def _numbered_holds(history: DataFrame, key: str, column: str) -> DataFrame:
+    """For each value with several holders, the unbroken stretches in which one ``_holder`` had it.
+
+    ``_number`` counts them from 0 by ``_start``, and ``_next_clear`` is the first number to start after this one has
+    ended. ``_is_taken`` says whether someone else had the value at its start.
+    """
     held = history.select(
         column,
         F.col(key).alias("_holder"),
@@ -148,11 +154,21 @@ def _overlapping_holds(history: DataFrame, key: str, column: str) -> DataFrame:
     ).where(f"`{column}` IS NOT NULL AND _start < _end")
     shared = held.groupBy(column).agg(F.expr("min(_holder) != max(_holder)").alias("_is_shared")).where("_is_shared")
     contested, rows = materialize_counting(join_by_key(held, shared, [column], "left_semi").distinct())
-
     stretches = merge_spans(contested, Ordering.plan(contested, [column, "_holder"], ["_start", "_end"], rows))
-    ordering = Ordering.plan(contested, [column], ["_start", "_holder"], rows)
-    scanned = ordering.scan(stretches, _reach=before("_end", "max"), _next=after("_start"))
-    return scanned.where("_reach > _start OR _next < _end")
+
+    # An end sorts before a start at the same instant, so holds that only touch do not overlap.
+    edges = "stack(2, _start, 1, _end, -1) AS (_at, _step)"
+    ordering = Ordering.plan(contested.selectExpr("*", edges), [column], ["_at", "_step", "_holder"], 2 * rows)
+    counted = ordering.scan(
+        stretches.selectExpr("*", edges),
+        _started=before(F.expr("greatest(_step, 0)"), "sum"),
+        _holding=before("_step", "sum"),
+    )
+    return counted.groupBy(column, "_holder", "_start").agg(
+        F.expr("min(coalesce(_started, 0))").alias("_number"),
+        F.max("_started").alias("_next_clear"),
+        F.expr("any(_step = 1 AND _holding > 0)").alias("_is_taken"),
+    )
 
 
 def _all_null(columns: Sequence[str]) -> Column:

@@ -87,7 +87,8 @@ def _timeline(changes: DataFrame, layout: ChangeLayout, open_versions: DataFrame
     )
     if open_versions is None:
         return events
-    tie_break = F.hash("valid_from", *(name for name in layout.order if name in open_versions.columns))
+    telling = ("valid_from", "opened_commit", *layout.order)
+    tie_break = F.hash(*(name for name in open_versions.columns if name in telling))
     return union_widened(open_versions.withColumns({"_operation": F.lit("open"), "_tie_break": tie_break}), events)
 
 

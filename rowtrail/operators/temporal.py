@@ -91,8 +91,9 @@ def _best_covering(instants: DataFrame, versions: DataFrame, keys: Sequence[str]
         .agg(F.expr("max_by(struct(_at, _rank, _values), struct(_at, _rank))").alias("_best"))
     )
     probes = instants.withColumn("_cell", F.explode(enclosing_cells(F.col("_at"))))
+    # Spark's size estimate does not see that rows multiply into cells, so it must not choose a broadcast by it.
     return (
-        join_by_key(probes, best_per_cell, [*keys, "_cell"], "inner")
+        join_by_key(probes.hint("merge"), best_per_cell, [*keys, "_cell"], "inner")
         .groupBy(*keys, "_at")
         .agg(F.expr("max_by(_best._values, struct(_best._at, _best._rank))").alias("version"))
     )
