@@ -122,7 +122,7 @@ def decode_stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Stream any topic into a table of decoded records."""
     job = DecodeJob(
         _topic(args).stream(spark, max_per_batch=args.max_per_batch),
-        SchemaRegistry.read(spark, args.registry),
+        args.registry,
         args.table,
         args.checkpoint,
         output=args.output_type,

@@ -5,7 +5,7 @@ import threading
 import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Iterable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Self
 
 from py4j.protocol import Py4JJavaError
@@ -201,12 +201,16 @@ class TableJob(MicroBatchJob):
             raise ValueError(f"{self.table.root} was written from another checkpoint; use that one or a new table")
         return super().writer(stream, lease)
 
+    def prepare(self, rows: DataFrame) -> DataFrame:
+        """Work to do on a batch before it is cached."""
+        return rows
+
     def process(self, batch: MicroBatch) -> None:
         # Counting reads every row, which a stateful query needs in order to save its state, even on a retry.
-        with cached(batch.rows) as rows:
+        with cached(self.prepare(batch.rows)) as rows:
             row_count = rows.count()
             if row_count:
-                self.commit(batch, row_count)
+                self.commit(replace(batch, rows=rows), row_count)
 
 
 def _state_defaults(spark: SparkSession) -> dict[str, str]:

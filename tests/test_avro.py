@@ -247,3 +247,8 @@ def test_a_very_long_array_is_read_whole_and_an_absurd_count_is_refused():
     bodies = pa.array([avro.write_long(2**60) + b"\0", avro.write(words, avro.resolved(schema), block_size=3)])
     records, errors = read_bodies(bodies, load_schema(json.dumps(schema)), pa.list_(pa.string()))
     assert records[1].as_py() == words and errors.is_valid().to_pylist() == [True, False]
+
+
+def test_a_character_split_between_two_messages_is_invalid_in_both():
+    _, errors = read_bodies(pa.array([b"\x02\xc3", b"\x02\xa9"]), load_schema('"string"'), pa.string())
+    assert errors.to_pylist() == ["invalid UTF-8"] * 2

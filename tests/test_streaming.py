@@ -231,13 +231,21 @@ def test_a_stream_starts_at_given_offsets_and_saves_the_new_ones(spark, topic, p
     assert_same_rows(restart_offsets(job.offset_log.read()), [(0, 5)])
 
 
-def test_a_preview_prints_whole_values_and_strict_decoding_stops_the_stream(spark, topic, places, capsys):
+def test_a_preview_prints_whole_values(spark, topic, places, capsys):
     topic.register(id="long", name="string")
     topic.send(topic.change(1, "c", id=1, name="long " * 200))
-    messages, registry = FolderTopic(topic.location).stream(spark), SchemaRegistry.read(spark, topic.registry)
-    job = DecodeJob(messages, registry, *places, errors="raise", preview_rows=5)
-    job.catch_up()
+    DecodeJob(FolderTopic(topic.location).stream(spark), topic.registry, *places, preview_rows=5).catch_up()
     assert "long " * 200 in capsys.readouterr().out
-    topic.send(b"\x00")
-    with pytest.raises(StreamingQueryException, match="too_short"):
-        job.catch_up()
+
+
+def test_strict_decoding_takes_new_schemas_and_tombstones_but_stops_at_a_bad_message(spark, topic, places):
+    topic.register(id="long")
+    job = DecodeJob(FolderTopic(topic.location).stream(spark), topic.registry, *places, errors="raise")
+    with job.start("100 milliseconds"):
+        topic.register(id="long", name="string")
+        topic.send(topic.change(1, "c", id=1, name="a"), None)
+        job.wait_for_batch()
+        topic.send(b"\x00")
+        with pytest.raises(StreamingQueryException, match="too_short"):
+            job.query.processAllAvailable()
+    assert_same_rows(job.read(), [("ok",), ("tombstone",)], ["status"])
