@@ -5,10 +5,11 @@ import tempfile
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from rowtrail.session import is_local
+from rowtrail.session import is_local, session_settings
 from rowtrail.sources.files import StoragePath
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -27,10 +28,14 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute a frame once into shared Parquet files, which cuts its lineage and outlives any executor."""
+    """Compute a frame once into shared Parquet files, which cuts its lineage and outlives any executor.
+
+    Nothing reads the shuffles behind the files again, so their disk space is given back at once.
+    """
     spark = rows.sparkSession
     location = f"{scratch_folder(spark, 'stage')}/rows"
-    rows.write.parquet(location)
+    with session_settings(spark, FREE_SHUFFLE_FILES):
+        rows.write.parquet(location)
     return spark.read.schema(rows.schema).parquet(location)
 
 
