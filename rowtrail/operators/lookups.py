@@ -3,8 +3,8 @@
 In all of them null equals null, and the result has the key columns of the large side only.
 """
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, replace
 from functools import reduce
 from operator import and_
 
@@ -54,6 +54,9 @@ class Lookup:
         stored = materialize(rows.observe(seen, F.count("*").alias("count"), F.sum(row_size).alias("size")))
         return cls(stored, seen.get["count"], seen.get["size"] or 0)
 
+    def renamed(self, names: Mapping[str, str]) -> "Lookup":
+        return replace(self, rows=self.rows.withColumnsRenamed(dict(names)))
+
     @property
     def is_small(self) -> bool:
         """Whether the measured size is within ``spark.sql.autoBroadcastJoinThreshold``."""
