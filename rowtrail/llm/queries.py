@@ -5,11 +5,38 @@ from pyspark.sql import functions as F
 
 from rowtrail.llm.corpus import DOMAIN_WEIGHTS, domain_labels, read_table
 from rowtrail.llm.decontamination import flag_contaminated
+from rowtrail.llm.html_text import main_text
 from rowtrail.llm.mixing import fit_mixture
+from rowtrail.llm.passages import remove_repeated_passages
 from rowtrail.llm.pii import personal_data_spans
 from rowtrail.llm.pii_parsers import BASE_KINDS
 from rowtrail.llm.quality import SIGNALS, judge_documents
 from rowtrail.llm.simhash import near_duplicate_groups
+from rowtrail.llm.url_filters import judge_urls, rule_table
+from rowtrail.llm.warc import read_archives, write_archives
+from rowtrail.sources.scratch import scratch_folder
+
+URL_RULES = [
+    ("allow", "org", "/"),
+    ("block", "example.org", "/es/"),
+    ("block", "example.org", "/en/1"),
+    ("allow", "com", "/fr/"),
+    ("block", "com", "/de/"),
+]
+
+
+def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Whether each page's URL is allowed or blocked, and by which of ``URL_RULES``."""
+    judged = judge_urls(read_table(spark, sf_dir, "pages"), rule_table(spark, URL_RULES))
+    return judged.select("page_id", "host", "path", "rule", "verdict")
+
+
+def warc_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Archive all pages, storing equal payloads once, and list what reading the archives back recovers."""
+    folder = scratch_folder(spark, "warc")
+    write_archives(read_table(spark, sf_dir, "pages"), folder)
+    pages = read_archives(spark, folder, with_payloads=False).pages()
+    return pages.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 
 def mixture_rates(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -20,6 +47,12 @@ def mixture_rates(spark: SparkSession, sf_dir: str) -> DataFrame:
     return mixture.rates.select("doc_id", "n_tokens", "domain", posterior, "rate", "n_copies")
 
 
+def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The article of each page, without the furniture around it."""
+    extracted = read_table(spark, sf_dir, "pages").select("page_id", "url", main_text("html").alias("text"))
+    return extracted.withColumn("n_chars", F.length("text").cast("long"))
+
+
 def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Where each document holds personal data, with counts and a digest of the four kinds that need no cue."""
 
@@ -39,6 +72,11 @@ def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def deduplicated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document without the passages of 50 words or more that an earlier one has too, exactly or nearly."""
+    return remove_repeated_passages(read_table(spark, sf_dir, "documents"))
+
+
 def simhash_components(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's SimHash, and the smallest id among the near duplicates that it is connected to."""
     groups = near_duplicate_groups(read_table(spark, sf_dir, "documents"))
