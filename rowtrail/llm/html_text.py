@@ -53,7 +53,8 @@ class PathTotals:
 
     def fused_ratio(self) -> float:
         """The geometric mean of the text and punctuation per node, trusted more the more nodes it rests on."""
-        text_ratio, punctuation_ratio = (self.chars - self.link_chars) / self.nodes, (self.punctuation + 1) / self.nodes
+        text_ratio = (self.chars - self.link_chars + 1) / self.nodes
+        punctuation_ratio = (self.punctuation + 1) / self.nodes
         return sqrt(text_ratio * punctuation_ratio) * self.nodes**0.75
 
 
@@ -94,6 +95,9 @@ def _scores(paths: list[TagPath], blocks: list[Block], extraction: Extraction) -
         if path.tag == "p" or path.tag in HEADINGS or total.link_chars <= extraction.max_link_share * total.chars:
             weight = extraction.article_weight if path.article else extraction.main_weight if path.in_main else 1
             scores[path] = weight * total.fused_ratio()
+    if scores and max(scores, key=scores.get).article:
+        # However short the winning article is, the text around it is no part of it.
+        return {path: score if path.article else 0.0 for path, score in scores.items()}
     return scores
 
 
