@@ -20,6 +20,10 @@ class StoragePath:
     def __str__(self) -> str:
         return self.location
 
+    def qualified(self) -> str:
+        """The location with its scheme and full path, which means the same on every machine."""
+        return self._system.makeQualified(self._path).toString()
+
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
