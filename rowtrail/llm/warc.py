@@ -94,7 +94,8 @@ def write_archives(
     records = _identified(pages)
     linked = _revisits(records, min_revisit_bytes).join(records, ["record_id"])
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
-    return materialize(linked.mapInArrow(partial(_write_file, str(target), date), "file string, n_records long"))
+    write = partial(_write_file, target.qualified(), date)
+    return materialize(linked.mapInArrow(write, "file string, n_records long"))
 
 
 def read_archives(
@@ -134,7 +135,7 @@ def _revisits(records: DataFrame, min_bytes: int) -> Lookup:
 
 
 def _locate(location: str) -> tuple[FileSystem, str]:
-    return FileSystem.from_uri(re.sub("^s3[an]:", "s3:", location))
+    return FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", location), safe="/:@"))
 
 
 def _write_file(folder: str, date: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
