@@ -50,7 +50,7 @@ class Mixture:
     expected_tokens: dict[str, float]
 
     def sample(self, docs: DataFrame) -> DataFrame:
-        """Each row ``n_copies`` times, with ``domain``, ``rate`` and ``copy`` (from 0), which replace their namesakes."""
+        """Each row ``n_copies`` times, with ``domain``, ``rate`` and ``copy`` (from 0) in place of any so named."""
         drawn = Lookup.store(self.rates.where("n_copies > 0").select(*ROW_KEY, "domain", "rate", "n_copies"))
         copies = drawn.join(packed(docs), ROW_KEY, "inner").selectExpr("*", "explode(sequence(0, n_copies - 1)) copy")
         row = F.col("row")

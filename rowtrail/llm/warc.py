@@ -56,7 +56,7 @@ ENTRY_SCHEMA = pa.schema(
 
 @dataclass(frozen=True)
 class Salvage:
-    """The valid ``records`` of some archives, and the ``gaps`` between them, each by ``file``, ``offset``, ``length``."""
+    """The valid ``records`` of archives and the ``gaps`` between them, each by ``file``, ``offset``, ``length``."""
 
     records: DataFrame
     gaps: DataFrame

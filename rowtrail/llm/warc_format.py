@@ -46,7 +46,8 @@ class DamageError(Exception):
 
 def gzip_record(headers: Mapping[str, object], block: bytes, level: int) -> bytes:
     """One record as a gzip member of its own. Headers whose value is None are left out."""
-    sealed = {**headers, "WARC-Block-Digest": f"sha256:{hashlib.sha256(block).hexdigest()}", "Content-Length": len(block)}
+    digest = f"sha256:{hashlib.sha256(block).hexdigest()}"
+    sealed = {**headers, "WARC-Block-Digest": digest, "Content-Length": len(block)}
     lines = ["WARC/1.1", *(f"{name}: {value}" for name, value in sealed.items() if value is not None)]
     return zlib.compress("\r\n".join(lines).encode() + BLANK_LINE + block + BLANK_LINE, level, GZIP_WINDOW)
 

@@ -59,7 +59,7 @@ def test_parts_become_ordered_placeholders_with_references_and_expanded_tokens(s
 
 def test_nulls_ties_repeats_and_long_texts_have_a_fixed_place(spark):
     long = "é" * 1_000_000
-    rows = [(1, None, "user", "last"), (1, 0, "user", "b"), (1, 0, "user", "a"), (1, 0, "user", "a"), (1, 0, None, None)]
+    rows = [(1, None, "user", "last"), (1, 0, "user", "b"), *[(1, 0, "user", "a")] * 2, (1, 0, None, None)]
     formatted = format_conversations(text_turns(spark, [*rows, (None, 5, "assistant", long)]))
     texts = formatted.select("conv_id", read_turns("formatted")["text"].alias("texts"))
     assert_same_rows(texts, [(1, ["", "a", "a", "b", "last"]), (None, [long])])

@@ -75,7 +75,8 @@ sys.path.insert(0, {str(Path(corpus_pipeline.__file__).parent)!r})
 from rowtrail.llm import queries
 from rowtrail.session import build_session
 spark = build_session("local[4]", {{"spark.sql.shuffle.partitions": "2"}})
-for name in "warc_round_trip page_texts personal_data deduplicated_passages simhash_components benchmark_contamination".split():
+on_pages = ["warc_round_trip", "page_texts"]
+for name in [*on_pages, "personal_data", "deduplicated_passages", "simhash_components", "benchmark_contamination"]:
     assert getattr(queries, name)(spark, {data_folder!r}).collect()
 """
     environment = {name: value for name, value in os.environ.items() if name != "PYTHONPATH"}

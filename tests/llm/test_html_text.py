@@ -25,10 +25,12 @@ REMARKS = "<div><p>Nice one, thanks.</p></div>" * 3
         f"<div class=a1>{MENU}</div><div class=b2><h1>Title</h1><div class=c3>{BODY}</div></div><div>Buy now!</div>"
         f"<div class=d4>{REMARKS}</div><div class=e5>© Nobody, 2020.</div>",
         f"<table><tr><td class=l>{MENU}<td class=m><h1>Title</h1>{BODY}<td class=r><p>Cheap, fast.</table>",
-        f"<header><h1>Site</h1></header><div class=cookieBanner>{LONG}</div><main><article><header><h1>Title</h1></header>"
-        f"<div class=ad>{LONG}</div><div class=body>{BODY}</div><footer>{LONG}</footer><article>{BODY}</article></article>"
+        f"<header><h1>Site</h1></header><div class=cookieBanner>{LONG}</div><main><article>"
+        f"<header><h1>Title</h1></header><div class=ad>{LONG}</div><div class=body>{BODY}</div>"
+        f"<footer>{LONG}</footer><article>{BODY}</article></article>"
         f"<section id=comments>{BODY * 5}</section></main><aside>{BODY}</aside><form><p>{LONG}</form>",
-        f"<body class=sidebar><form><div class='page has-sidebar'><nav>{MENU}<article class=tag-cookies><h1>Title</h1>{BODY}",
+        f"<body class=sidebar><form><div class='page has-sidebar'><nav>{MENU}"
+        f"<article class=tag-cookies><h1>Title</h1>{BODY}",
         f"<title>Site</title><h1>Title</h1>{BODY}<div><p>Imprint.</div><p hidden>{LONG}<script>'</p>{LONG}'</script>",
     ],
     ids=["unnamed divs", "layout table", "declared furniture", "wrapped and unclosed", "bare body"],

@@ -1,4 +1,4 @@
-"""The domain classifier on held-out labels, and the fit of rates to targets. Small corpora are made up for the tests."""
+"""The domain classifier on held-out labels, and the fit of rates. Small corpora are made up for the tests."""
 
 from collections import Counter
 

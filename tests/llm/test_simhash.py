@@ -33,7 +33,8 @@ def plain_components(rows):
     """Each row's id, fingerprint and the smallest id in its component."""
     prints = [plain_fingerprint(row["text"]) for row in rows]
     places = range(len(rows))
-    groups = components(places, ((a, b) for a, b in combinations(places, 2) if (prints[a] ^ prints[b]).bit_count() <= 2))
+    links = ((a, b) for a, b in combinations(places, 2) if (prints[a] ^ prints[b]).bit_count() <= 2)
+    groups = components(places, links)
     ids = [{rows[member]["doc_id"] for member in groups[place]} - {None} for place in places]
     return [(row["doc_id"], f"{bits:016x}", min(own, default=None)) for row, bits, own in zip(rows, prints, ids)]
 
@@ -44,10 +45,10 @@ def test_the_stored_documents_get_the_components_of_all_pairs(spark, data_folder
 
 def test_odd_rows_and_near_copies_are_grouped_and_exactly_one_row_of_each_group_stays(spark, either_join):
     original = prose(5, 900)
-    rows = [*(document(at, text_of(original[:at], ["other"], original[at + 1 :])) for at in range(40)), *odd_documents()]
+    rows = [document(at, text_of(original[:at], ["other"], original[at + 1 :])) for at in range(40)] + odd_documents()
     docs, expected = table(spark, "documents", rows), plain_components(rows)
-    groups = near_duplicate_groups(docs).selectExpr("doc_id", "lower(lpad(hex(fingerprint), 16, '0')) bits", "component_id")
-    assert_same_rows(groups, expected)
+    in_hex = "lower(lpad(hex(fingerprint), 16, '0')) AS bits"
+    assert_same_rows(near_duplicate_groups(docs).selectExpr("doc_id", in_hex, "component_id"), expected)
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     firsts = {(doc_id, bits) for doc_id, bits, component in expected if doc_id == component}
@@ -56,7 +57,12 @@ def test_odd_rows_and_near_copies_are_grouped_and_exactly_one_row_of_each_group_
 
 @pytest.mark.parametrize(
     "simhash",
-    [SimHash(), SimHash(crowded_above=3), SimHash(max_distance=3, crowded_above=3), SimHash(max_distance=1, segments=3)],
+    [
+        SimHash(),
+        SimHash(crowded_above=3),
+        SimHash(max_distance=3, crowded_above=3),
+        SimHash(max_distance=1, segments=3),
+    ],
     ids=["default", "crowded", "wider", "narrower"],
 )
 def test_the_search_finds_exactly_the_pairs_within_the_distance(spark, simhash):

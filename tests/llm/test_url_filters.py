@@ -7,7 +7,7 @@ from rowtrail.llm.url_filters import judge_urls, rule_table
 from tests.llm.corpora import table
 from tests.support.compare import assert_same_rows
 
-ODD_URLS = [None, "", "org/a", "://", "x://ORG", "x://É.Org/A?/a", "x://org:80/a", "x://xorg/a", "x://org#/a", "a?b://org/"]
+ODD_URLS = [None, "", *"org/a :// x://ORG x://É.Org/A?/a x://org:80/a x://xorg/a x://org#/a a?b://org/".split()]
 
 
 def plain_verdict(url, rules):
@@ -39,7 +39,8 @@ def test_verdicts_are_exact_although_hash_prefixes_collide(spark, either_join):
 
 def test_odd_rules_and_empty_tables(spark):
     pages = table(spark, "pages", [(1, "x://a.org", None), (2, "x://com/a", None)])
-    rules = [("block", "ORG", None), ("allow", "org", ""), ("allow", None, "/"), (None, "com", "/"), ("allow", "co", "m/")]
+    rules = [("block", "ORG", None), ("allow", "org", "")]
+    rules += [("allow", None, "/"), (None, "com", "/"), ("allow", "co", "m/")]
     judged = judge_urls(pages, rule_table(spark, rules), default="review")
     assert_same_rows(judged, [(1, "org", "block"), (2, None, "review")], ["page_id", "rule", "verdict"])
     assert_same_rows(judge_urls(pages, rule_table(spark, [])), [("allow",)] * 2, ["verdict"])

@@ -24,7 +24,7 @@ def entries_of(data, max_bytes=1 << 20):
 
 
 @settings(max_examples=500, deadline=None, database=None)
-@given(st.lists(st.booleans(), min_size=5, max_size=5), st.integers(0, 4), st.floats(0, 1), st.binary(max_size=40), st.data())
+@given(st.tuples(*[st.booleans()] * 5), st.integers(0, 4), st.floats(0, 1), st.binary(max_size=40), st.data())
 def test_damage_to_one_record_costs_no_other_and_every_byte_is_accounted_for(plain, victim, place, noise, data):
     records = [gzip.decompress(member) if is_plain else member for member, is_plain in zip(MEMBERS, plain)]
     start = int(place * len(records[victim]))
@@ -55,7 +55,8 @@ def test_odd_pages_come_back_whole_and_equal_payloads_are_stored_once(spark, tmp
     originals = {5: -2, None: -2}
     expected = [(page_id, (html or "").encode(), originals.get(page_id)) for page_id, _, html in pages]
     assert_same_rows(salvage.pages(), expected, ["page_id", "payload", "refers_to"])
-    assert_same_rows(salvage.records.where("page_id IN (3, 5)"), [("a%0D%0Ab%20c", 99), ("u", 0)], ["url", "payload_bytes"])
+    as_written = salvage.records.where("page_id IN (3, 5)").select("url", "payload_bytes")
+    assert_same_rows(as_written, [("a%0D%0Ab%20c", 99), ("u", 0)])
     assert salvage.gaps.isEmpty()
     with pytest.raises(FileExistsError):
         write_archives(table(spark, "pages", pages), folder)
