@@ -10,7 +10,7 @@ from rowtrail.operators.changes import ROW_OPERATIONS, ChangeLayout, all_present
 from rowtrail.operators.envelopes import TABLE_COLUMNS, changed_key, table_columns
 from rowtrail.operators.keyed import join_by_key
 from rowtrail.operators.ordered import Ordering, after, before
-from rowtrail.sources.scratch import materialize_counting
+from rowtrail.sources.scratch import materialize, materialize_counting
 
 
 def operation_counts(changes: DataFrame, batch: str, operation: str) -> DataFrame:
@@ -94,10 +94,13 @@ def overtaken_changes(changes: DataFrame, layout: ChangeLayout, arrival: str) ->
     """
     position = F.struct(*layout.order)
     rows = changes.where(layout.changes_a_row()).select(*layout.order, *layout.identity, layout.operation, arrival)
-    row_count = rows.count()
+    rows, row_count = materialize_counting(rows)
     in_log_order = Ordering.plan(rows, layout.identity, layout.order, row_count)
     in_arrival_order = Ordering.plan(rows, layout.identity, [arrival, *layout.order], row_count)
     scanned = in_log_order.scan(in_log_order.without_large_ties(rows), overtaken_at=after(arrival, "min"))
+    if in_arrival_order.cuts:
+        # A sliced scan reads its input twice, which would run the first scan twice as well.
+        scanned = materialize(scanned.select(*rows.columns, "overtaken_at"))
     scanned = in_arrival_order.scan(scanned, overtaken_by=before(position, "max"))
     overtaken = scanned.where(F.col("overtaken_by") > position)
     return overtaken.select(*rows.columns, "overtaken_by", "overtaken_at").distinct()

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from rowtrail.functions.intervals import enclosing_cells, end_micros, tiling_cells
 from rowtrail.operators.keyed import join_by_key
+from rowtrail.operators.lookups import join_salted
 from rowtrail.operators.ordered import Ordering, after, before
 from rowtrail.operators.spans import merge_spans
 from rowtrail.sources.scratch import materialize, materialize_counting
@@ -153,7 +154,8 @@ def _numbered_holds(history: DataFrame, key: str, column: str) -> DataFrame:
         end_micros("valid_to").alias("_end"),
     ).where(f"`{column}` IS NOT NULL AND _start < _end")
     shared = held.groupBy(column).agg(F.expr("min(_holder) != max(_holder)").alias("_is_shared")).where("_is_shared")
-    contested, rows = materialize_counting(join_by_key(held, shared, [column], "left_semi").distinct())
+    contested = join_salted(held, shared, [column], ["_holder", "_start"], "left_semi")
+    contested, rows = materialize_counting(contested.distinct())
     stretches = merge_spans(contested, Ordering.plan(contested, [column, "_holder"], ["_start", "_end"], rows))
 
     # An end sorts before a start at the same instant, so holds that only touch do not overlap.

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from rowtrail.functions.times import DAY, slot_number
-from rowtrail.operators.keyed import join_by_key
+from rowtrail.operators.lookups import join_salted
 from rowtrail.operators.ordered import Ordering, before
 from rowtrail.sources.scratch import materialize_counting
 
@@ -102,7 +102,7 @@ def change_feed(history: DataFrame, keys: Sequence[str]) -> DataFrame:
     """
     entries, group = _commit_entries(history), ["table_version", *keys]
     kinds = entries.groupBy(*group).agg(F.expr("min(_opens) != max(_opens)").alias("_is_update"))
-    return join_by_key(entries, kinds, group).selectExpr(
+    return join_salted(entries, kinds, group, ["valid_from", "valid_to"]).selectExpr(
         """CASE WHEN _is_update THEN IF(_opens, 'update_new', 'update_old')
                 ELSE IF(_opens, 'insert', 'delete') END AS change_type""",
         "table_version",

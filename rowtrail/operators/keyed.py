@@ -43,7 +43,8 @@ def join_by_key(
     """Join many rows per key to few, with null equal to null, keeping the key columns of ``rows``.
 
     Adaptive execution splits a skewed join only if both sides come straight from a shuffle, which a plain join
-    against an aggregate on the same keys does not. The null-safe condition gives each side a shuffle of its own.
+    against an aggregate on the same keys does not. The null-safe condition gives each side a shuffle of its own. Where
+    the result is grouped by the same keys again, Spark leaves the skew in; use ``lookups.join_salted`` there.
     """
     renamed = {key: f"_lookup_{key}" for key in keys}
     conditions = [F.expr(f"`{key}` <=> `{other}`") for key, other in renamed.items()]

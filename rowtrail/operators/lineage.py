@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rowtrail.operators.keyed import join_by_key
+from rowtrail.operators.lookups import join_salted
 from rowtrail.operators.ordered import Ordering, after
 from rowtrail.sources.scratch import materialize, materialize_counting
 
@@ -58,7 +58,7 @@ def linked_groups(rows: DataFrame, key: str, link: Column) -> DataFrame:
     """
     held = rows.select(F.col(key).alias("high"), link.alias("_link")).where("_link IS NOT NULL")
     shared = held.groupBy("_link").agg(F.min("high").alias("low"), F.max("high").alias("_top")).where("low < _top")
-    roots = lowest_connected(join_by_key(held, shared, ["_link"], "inner").select("high", "low"))
+    roots = lowest_connected(join_salted(held, shared, ["_link"], ["high"], "inner").select("high", "low"))
     sizes = roots.groupBy(F.col("target").alias("group_id")).agg((F.count("*") + 1).alias("group_size"))
     grouped = (
         rows.select(key)
@@ -66,7 +66,7 @@ def linked_groups(rows: DataFrame, key: str, link: Column) -> DataFrame:
         .join(roots.withColumnRenamed("node", key), key, "left")
         .select(key, F.coalesce("target", key).alias("group_id"))
     )
-    return join_by_key(grouped, sizes, ["group_id"]).fillna({"group_size": 1})
+    return join_salted(grouped, sizes, ["group_id"], [key]).fillna({"group_size": 1})
 
 
 def lowest_connected(edges: DataFrame) -> DataFrame:
@@ -83,11 +83,11 @@ def lowest_connected(edges: DataFrame) -> DataFrame:
             return roots
         parents = edges.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("target"))
         continuing = parents.selectExpr("node AS target", "node AS successor")
-        trees = follow_chains(join_by_key(parents, continuing, ["target"])).select("node", "target")
+        trees = follow_chains(join_salted(parents, continuing, ["target"], ["node"])).select("node", "target")
         roots = materialize(_relabel(roots, trees, "target").unionByName(trees))
         edges = _relabel(_relabel(edges, trees, "high"), trees, "low")
 
 
 def _relabel(rows: DataFrame, trees: DataFrame, column: str) -> DataFrame:
-    joined = join_by_key(rows, trees.toDF(column, "_root"), [column])
+    joined = join_salted(rows, trees.toDF(column, "_root"), [column], rows.columns)
     return joined.withColumn(column, F.coalesce("_root", column)).drop("_root")

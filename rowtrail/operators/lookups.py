@@ -5,25 +5,17 @@ In all of them null equals null, and the result has the key columns of the large
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from rowtrail.operators.keyed import join_by_key
 from rowtrail.sources.scratch import materialize
 
 BYTES_PER_FIELD = 8
 
 
-def join_equal(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """A plain join, for keys that few rows share."""
-    renamed = {key: f"_lookup_{key}" for key in keys}
-    condition = reduce(and_, (F.expr(f"`{key}` <=> `{other}`") for key, other in renamed.items()))
-    return rows.join(table.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
-
-
 def join_salted(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: Sequence[Column | str], how: str = "left"
 ) -> DataFrame:
@@ -34,8 +26,8 @@ def join_salted(
     """
     salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), F.lit(salts)))
-    repeated = join_equal(salted.select(*keys, "_salt").distinct(), table, keys, "inner")
-    return join_equal(salted, repeated, [*keys, "_salt"], how).drop("_salt")
+    repeated = join_by_key(salted.select(*keys, "_salt").distinct(), table, keys, "inner")
+    return join_by_key(salted, repeated, [*keys, "_salt"], how).drop("_salt")
 
 
 @dataclass(frozen=True)
@@ -67,10 +59,10 @@ class Lookup:
     ) -> DataFrame:
         """Join ``rows`` to this table. Give ``spread_by`` wherever many of them may share a key."""
         if self.is_small:
-            return join_equal(rows, F.broadcast(self.rows), keys, how)
+            return join_by_key(rows, F.broadcast(self.rows), keys, how)
         if spread_by:
             return join_salted(rows, self.rows, keys, spread_by, how)
-        return join_equal(rows, self.rows, keys, how)
+        return join_by_key(rows, self.rows, keys, how)
 
 
 def _size_of(value: Column, kind: T.DataType) -> Column:
