@@ -19,6 +19,7 @@ from rowtrail.functions.avro_types import AvroType
 TEXT, JSON, SKIP = pa.string(), pa.json_(), pa.null()
 
 MIN_ROWS_IN_STEP = 64
+BAD_COLLECTION = "an array or map is cut off or holds an impossible length, branch, index or text"
 FIXED_WIDTH = {"boolean": np.dtype("u1"), "float": np.dtype("<f4"), "double": np.dtype("<f8")}
 
 # The well-formed UTF-8 byte sequences of RFC 3629.
@@ -88,12 +89,14 @@ class _Cursors:
     def _collection(self, node: AvroType, wanted: pa.DataType, rows: np.ndarray) -> pa.Array:
         """Give every item of every message a cursor of its own, and read them all at once."""
         item = _item_type(wanted, keyed=node.kind == "map")
+        sound = rows[~self.failed[rows]]
         owners, starts, ends = self._find_items(node, rows)
         items, numbers = _Cursors(self.data, starts, ends), np.arange(len(owners))
         keys = items.read(MAP_KEY, JSON if item == JSON else TEXT, numbers) if node.kind == "map" else None
         values = items.read(node.children[0], item, numbers)
-        for error in sorted(set(items.errors[items.failed])):
-            self._fail(owners[items.errors == error], error)
+        self._fail(owners[items.failed], BAD_COLLECTION)
+        # Which check fails first depends on how the items were stepped over, so all of them give the same cause.
+        self.errors[sound[self.failed[sound]]] = BAD_COLLECTION
 
         if item == SKIP:
             return _nulls(len(rows), wanted)
@@ -129,7 +132,7 @@ class _Cursors:
                 bounds, self.position[row] = find_items(entry, data, int(self.position[row]), count)
                 found.append(np.array([[row] * (len(bounds) // 2), bounds[::2], bounds[1::2]], np.int64))
             except IndexError:
-                self._fail(np.array([row]), "an array or map is cut off or has an impossible length or branch")
+                self._fail(np.array([row]), BAD_COLLECTION)
         items = np.concatenate(found, axis=1)
         return items[:, np.argsort(items[0], kind="stable")]
 

@@ -1,15 +1,20 @@
 """Decoding of framed Avro messages, each by its own writer schema, on batch and streaming frames.
 
 Spark expressions split the frame, look the schema up and apply the error mode. Only the bodies go to Python, as
-Arrow batches, and nothing is shuffled unless the registry is too large to ship.
+Arrow batches, and nothing is shuffled unless the schemas in use are too many to ship.
 """
 
+import logging
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import suppress
 from functools import lru_cache
+from threading import Thread
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from py4j.protocol import Py4JError
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
@@ -19,6 +24,8 @@ from rowtrail.functions.framing import frame_body, frame_schema_id, frame_status
 from rowtrail.session import ship_with_tasks
 from rowtrail.sources.registry import SchemaRegistry
 
+log = logging.getLogger(__name__)
+
 TEXT_FIELDS = T.MapType(T.StringType(), T.StringType())
 ERROR_MODES = ("null", "skip", "raise")
 FAILURES = ("too_short", "bad_magic", "unknown_schema", "bad_payload")
@@ -28,6 +35,19 @@ OUTPUT_SCALARS = (T.BooleanType, T.NumericType, T.StringType, T.BinaryType)
 ship_with_tasks(avro_blocks.__name__, avro_read.__name__, avro_text.__name__, avro_types.__name__, __name__)
 
 
+class OutputNames(NamedTuple):
+    """The names of the columns that ``decode`` adds."""
+
+    schema_id: str = "schema_id"
+    status: str = "status"
+    record: str = "record"
+    error: str = "error"
+
+    @classmethod
+    def prefixed(cls, prefix: str, record: str = "record") -> "OutputNames":
+        return cls(*(f"{prefix}{name}" for name in cls(record=record)))
+
+
 def decode(
     messages: DataFrame,
     registry: SchemaRegistry,
@@ -35,8 +55,12 @@ def decode(
     *,
     column: str = "msg_value",
     errors: str = "null",
+    names: OutputNames = OutputNames(),
 ) -> DataFrame:
-    """Decode a binary column, adding ``schema_id``, ``record``, ``status`` and ``error``.
+    """Decode a binary column, adding ``schema_id``, ``status``, ``record`` and ``error`` under the given ``names``.
+
+    All other columns stay as they are, and a name that one of them has is refused. So a key and a value can be decoded
+    side by side. With ``output="string"`` the record is the whole message as JSON.
 
     ``output`` is the type of ``record``. By default it is a map from each top-level field to its text. For a struct,
     fields match by name at every level: extra ones are dropped, numbers widen, anything can be read as a string,
@@ -48,16 +72,23 @@ def decode(
     if errors not in ERROR_MODES:
         raise ValueError(f"errors must be one of {ERROR_MODES}, not {errors!r}")
     output = _checked_output(T.DataType.fromDDL(output) if isinstance(output, str) else output)
-    message = F.col(column)
-    framed = messages.withColumns({"schema_id": frame_schema_id(message), "status": frame_status(message)})
+    if taken := {name.lower() for name in names} & {name.lower() for name in messages.columns}:
+        raise ValueError(f"the frame already has the columns {sorted(taken)}; pass other names")
+    # Working columns start with more underscores than any of the caller's.
+    private = "_" * (1 + max(len(name) - len(name.lstrip("_")) for name in messages.columns))
+    schema_json, result = f"{private}schema_json", f"{private}read"
+    message, schema_id = F.col(column), _named(names.schema_id)
+    framed = messages.withColumns({names.schema_id: frame_schema_id(message), names.status: frame_status(message)})
+    if registry.held is None and not messages.isStreaming:
+        registry = registry.narrowed_to(framed.select(schema_id.alias("schema_id")))
+    framed, is_known = _with_writer_schema(framed, registry, names.schema_id, schema_json)
     read = _body_reader({schema.schema_id: schema.schema_json for schema in registry.held or []}, output)
     decoded = (
-        _with_writer_schema(framed, registry)
-        .withColumn("_read", read(F.when(F.col("_is_known"), F.col("schema_id")), "_schema_json", frame_body(message)))
-        .withColumns(_outcome_columns(column))
-        .drop("_read", "_is_known", "_schema_json")
+        framed.withColumn(result, read(F.when(is_known, schema_id), schema_json, frame_body(message)))
+        .withColumns(_outcome_columns(message, is_known, F.col(result), names))
+        .drop(result, schema_json)
     )
-    return apply_error_mode(decoded, errors)
+    return apply_error_mode(decoded, errors, names)
 
 
 def validate(messages: DataFrame, registry: SchemaRegistry, column: str = "msg_value") -> DataFrame:
@@ -65,16 +96,32 @@ def validate(messages: DataFrame, registry: SchemaRegistry, column: str = "msg_v
     return decode(messages, registry, T.BooleanType(), column=column).drop("record")
 
 
-def apply_error_mode(decoded: DataFrame, errors: str) -> DataFrame:
+def apply_error_mode(decoded: DataFrame, errors: str, names: OutputNames = OutputNames()) -> DataFrame:
     """Apply an error mode to rows that were decoded in ``null`` mode."""
+    status, error = _named(names.status), _named(names.error)
     if errors == "skip":
-        return decoded.where("status = 'ok'")
+        return decoded.where(status == "ok")
     if errors == "raise":
         # As a filter, the check stays in the plan even if the caller selects none of the decoded columns.
-        return decoded.where("IF(error IS NULL, true, raise_error('undecodable message: ' || status || ': ' || error))")
+        cause = F.concat_ws(": ", F.lit("undecodable message"), status, error)
+        return decoded.where(F.when(error.isNull(), True).otherwise(F.raise_error(cause)))
     return decoded
 
 
+def log_outcomes(decoded: DataFrame) -> DataFrame:
+    """The same rows. The first action on them also counts successes and failures, which are then logged."""
+    seen = Observation()
+    counted = decoded.observe(seen, F.count_if(F.isnull("error")).alias("succeeded"), F.count("error").alias("failed"))
+
+    def report() -> None:
+        # If the session ends without any action, there is nothing to report.
+        with suppress(Py4JError):
+            log.info("%(succeeded)d messages succeeded and %(failed)d failed", seen.get)
+
+    Thread(target=report, daemon=True).start()
+    return counted
+
+
 def failures(decoded: DataFrame, column: str = "msg_value") -> DataFrame:
     """The messages that could not be decoded, bytes intact, with their length and first bytes in hex."""
     return decoded.where("error IS NOT NULL").select(*failure_columns(decoded, column))
@@ -93,26 +140,37 @@ def text_columns(names: Sequence[str]) -> list[Column]:
     return [F.try_element_at("record", F.lit(name)).alias(name) for name in names]
 
 
-def _with_writer_schema(framed: DataFrame, registry: SchemaRegistry) -> DataFrame:
+def _named(name: str) -> Column:
+    return F.col(f"`{name}`")
+
+
+def _with_writer_schema(
+    framed: DataFrame, registry: SchemaRegistry, schema_id: str, schema_json: str
+) -> tuple[DataFrame, Column]:
+    """Add the text of each schema that is not shipped with the tasks. Also returns whether a row's schema is known."""
     if registry.held is None:
-        schemas = registry.table.select("schema_id", F.col("schema_json").alias("_schema_json"))
-        return framed.join(schemas, "schema_id", "left").withColumn("_is_known", F.isnotnull("_schema_json"))
+        schemas = registry.table.select(F.col("schema_id").alias(schema_id), F.col("schema_json").alias(schema_json))
+        joined = framed.join(schemas, schema_id, "left")
+        return joined.select(*map(_named, framed.columns), schema_json), F.isnotnull(schema_json)
     known = ", ".join(str(schema.schema_id) for schema in registry.held)
-    is_known = F.expr(f"schema_id IN ({known})") if known else F.lit(False)
-    return framed.withColumns({"_is_known": is_known, "_schema_json": F.lit(None).cast("string")})
-
-
-def _outcome_columns(column: str) -> dict[str, Column]:
-    """The final ``record``, ``status`` and ``error``, from the frame's status and what the body reader returned."""
-    status = """CASE WHEN status != 'framed' THEN status
-                     WHEN NOT _is_known THEN 'unknown_schema'
-                     WHEN _read.error IS NOT NULL THEN 'bad_payload'
-                     ELSE 'ok' END"""
-    error = f"""CASE WHEN status = 'too_short' THEN octet_length(`{column}`) || ' bytes cannot hold a header'
-                     WHEN status = 'bad_magic' THEN 'the first byte is 0x' || hex(substr(`{column}`, 1, 1)) || ', not 0'
-                     WHEN status = 'framed' AND NOT _is_known THEN 'schema ' || schema_id || ' is not registered'
-                     ELSE _read.error END"""
-    return {"record": F.col("_read.record"), "status": F.expr(status), "error": F.expr(error)}
+    is_known = F.expr(f"`{schema_id}` IN ({known})") if known else F.lit(False)
+    return framed.withColumn(schema_json, F.lit(None).cast("string")), is_known
+
+
+def _outcome_columns(message: Column, is_known: Column, read: Column, names: OutputNames) -> dict[str, Column]:
+    """The final record, status and error, from the frame's status and what the body reader returned."""
+    frame = _named(names.status)
+    status = F.when(frame != "framed", frame).when(~is_known, "unknown_schema")
+    error = (
+        F.when(frame == "too_short", F.format_string("%d bytes cannot hold a header", F.octet_length(message)))
+        .when(frame == "bad_magic", F.format_string("the first byte is 0x%s, not 0", F.hex(message.substr(1, 1))))
+        .when((frame == "framed") & ~is_known, F.format_string("schema %d is not registered", _named(names.schema_id)))
+    )
+    return {
+        names.record: read["record"],
+        names.status: status.when(read["error"].isNull(), "ok").otherwise("bad_payload"),
+        names.error: error.otherwise(read["error"]),
+    }
 
 
 def _checked_output(kind: T.DataType) -> T.DataType:

@@ -35,11 +35,11 @@ class SchemaRegistry:
     """Looks schemas up for planning and for decoding.
 
     A small registry is held in memory and shipped with the decoding tasks. For a larger one ``held`` is None, and
-    messages are joined with the table instead.
+    decoding first narrows it to the schemas in use.
     """
 
     def __init__(self, table: DataFrame, max_held: int = MAX_HELD_SCHEMAS):
-        self.table = table.select(*RegisteredSchema._fields)
+        self.table, self._max_held = table.select(*RegisteredSchema._fields), max_held
         schemas = [RegisteredSchema(*row) for row in self.table.take(max_held + 1)]
         is_small = len(schemas) <= max_held and sum(len(s.schema_json) for s in schemas) <= MAX_HELD_CHARACTERS
         self.held = schemas if is_small else None
@@ -49,6 +49,15 @@ class SchemaRegistry:
         """Load the registry from a Parquet table."""
         return cls(spark.read.schema(REGISTRY_SCHEMA).parquet(location))
 
+    def narrowed_to(self, ids: DataFrame) -> "SchemaRegistry":
+        """The part of the registry whose ``schema_id`` occurs in a frame."""
+        return SchemaRegistry(self.table.join(ids.distinct(), "schema_id", "left_semi"), self._max_held)
+
+    def has_subject(self, subject: str) -> bool:
+        if self.held is None:
+            return not self.table.where(F.col("subject") == subject).isEmpty()
+        return any(schema.subject == subject for schema in self.held)
+
     def listing(self) -> DataFrame:
         """The ``schema_id``, ``subject`` and ``version`` of every schema, marked for broadcast if known to be few."""
         listing = self.table.drop("schema_json")

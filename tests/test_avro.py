@@ -17,7 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 
 from rowtrail.functions.avro_read import read_bodies
 from rowtrail.functions.avro_types import UnsupportedSchema, load_schema, spark_type
-from rowtrail.operators.decoding import decode, failures
+from rowtrail.operators.decoding import OutputNames, decode, failures
 from rowtrail.operators.encoding import encode, explain_misfit
 from rowtrail.session import session_settings
 from rowtrail.sources.registry import REGISTRY_SCHEMA, SchemaRegistry
@@ -252,3 +252,30 @@ def test_a_very_long_array_is_read_whole_and_an_absurd_count_is_refused():
 def test_a_character_split_between_two_messages_is_invalid_in_both():
     _, errors = read_bodies(pa.array([b"\x02\xc3", b"\x02\xa9"]), load_schema('"string"'), pa.string())
     assert errors.to_pylist() == ["invalid UTF-8"] * 2
+
+
+def test_a_bad_message_has_one_error_text_among_any_number_of_others():
+    schema = load_schema(json.dumps(record("Tagged", tags=array(["null", "string"]), last="int")))
+    for body in (b"\x04\x02\x7f", b"\x02\x08\x00\x00", b"\x02\x02\x02\xff\x00\x00", b"\x7e\x00", b"\x00"):
+        causes = {read_bodies(pa.array([body] * rows), schema, pa.string())[1][0].as_py() for rows in (1, 63, 64, 200)}
+        assert len(causes) == 1 and None not in causes
+
+
+@pytest.mark.parametrize("max_held", [100, 1], ids=["shipped registry", "joined registry"])
+def test_the_caller_names_the_output_and_keeps_columns_of_any_name(spark, messages, max_held):
+    registry, own = registry_of(spark, SCHEMAS, max_held=max_held), ["status", "record", "schema_id", "_read", "__read"]
+    rows = messages.withColumns({name: F.lit(name) for name in own}).withColumn("copy", F.col("msg_value"))
+    with pytest.raises(ValueError, match="already has"):
+        decode(rows, registry)
+    typed = decode(rows, registry, "name string", names=OutputNames.prefixed("typed "))
+    both = decode(typed, registry, column="copy", errors="skip", names=OutputNames.prefixed("text_"))
+    assert both.columns == [*rows.columns, *OutputNames.prefixed("typed "), *OutputNames.prefixed("text_")]
+    expected = [(*own, name, name) for name in ("Ann", "é", "Bo")]
+    assert_same_rows(both.selectExpr(*own, "`typed record`.name AS typed", "text_record.name AS text"), expected)
+
+
+def test_of_a_large_registry_only_the_schemas_in_use_are_shipped_and_nothing_is_joined(spark, messages):
+    unused = [(1000 + number, "other", number, USER_1) for number in range(20)]
+    decoded = decode(messages, registry_of(spark, SCHEMAS + unused, max_held=10))
+    assert "Join" not in decoded._jdf.queryExecution().executedPlan().toString()
+    assert [row["status"] for row in rows_of(decoded.orderBy("number"))] == [status for _, status in MESSAGES]
