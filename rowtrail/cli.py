@@ -5,10 +5,10 @@ import logging
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowtrail.jobs.export import export_topic
+from rowtrail.jobs.export import export_topic, export_version
 from rowtrail.jobs.publish import publish
 from rowtrail.jobs.quarantine import QuarantiningDecoder
 from rowtrail.jobs.rebuild import rebuild_history
@@ -17,17 +17,17 @@ from rowtrail.operators.decoding import ERROR_MODES, TEXT_FIELDS
 from rowtrail.operators.envelopes import RowShape, capture
 from rowtrail.plans.catalog import ready_made_queries
 from rowtrail.session import build_session
+from rowtrail.sources.capped import CappedTopic, capped
 from rowtrail.sources.files import StoragePath
 from rowtrail.sources.lease import WriterActive, active_lease, stop_writer
 from rowtrail.sources.registry import SchemaRegistry
 from rowtrail.sources.topics import ARRIVAL_ORDER, FolderTopic, KafkaTopic, Topic
-from rowtrail.streaming.appends import DecodeJob
-from rowtrail.streaming.history import TopicHistoryJob
+from rowtrail.streaming.appends import DecodeJob, print_line
+from rowtrail.streaming.history import TopicHistoryJob, recover_quarantine
 from rowtrail.streaming.job import DEFAULT_TRIGGER
+from rowtrail.streaming.report import job_health
 from rowtrail.tables.history import HistoryTable
-from rowtrail.tables.versioned import Table
-
-RECENT_COMMITS = 20
+from rowtrail.tables.versioned import Table, WrongTable
 
 OPTIONS = {
     "--topic": {"required": True, "help": "name of the topic"},
@@ -44,10 +44,10 @@ OPTIONS = {
     "--phased": {"action": "store_true", "help": "apply each 5-second slot as truncate, update, delete, insert"},
     "--trigger": {"default": DEFAULT_TRIGGER, "help": "time between micro-batches (default: %(default)s)"},
     "--once": {"action": "store_true", "help": "stop when the available input has been processed"},
-    "--max-per-batch": {"type": int, "help": "most messages to take from Kafka in one micro-batch"},
+    "--max-per-batch": {"type": int, "help": "most messages to take in one micro-batch"},
     "--output-type": {"default": TEXT_FIELDS, "help": "DDL of the decoded record (default: a map of text)"},
     "--errors": {"choices": ERROR_MODES, "default": "null", "help": "what a bad message does (default: null)"},
-    "--preview-rows": {"type": int, "default": 0, "help": "decoded rows to print of every micro-batch"},
+    "--preview": {"action": "store_true", "help": "print every decoded row from the task that holds it"},
     "--output": {"required": True, "help": "Parquet folder to write"},
     "--envelopes": {"required": True, "help": "Parquet table of change envelopes, ordered by a column seq"},
     "--include": {"nargs": "+", "required": True, "metavar": "SCHEMA.TABLE", "help": "source tables to publish"},
@@ -88,17 +88,17 @@ def stop(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def status(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Show whether a job is writing to a table, and how well its recent batches decoded."""
+    """Show whether a job is writing to a table, and how well all its batches have decoded."""
     table = Table(spark, args.table)
     print("running" if active_lease(table.root) else "no job is running")
-    recent = table.commits().orderBy(F.desc("version")).limit(RECENT_COMMITS)
-    recent.selectExpr(
-        "max(version) AS version",
-        "max(committed_at) AS committed_at",
-        "sum(metrics['successes']) AS successes",
-        "sum(metrics['errors']) AS errors",
-        "round(try_divide(100 * successes, successes + errors), 2) AS success_percent",
-    ).show(truncate=False)
+    job_health(table).show()
+
+
+def recover(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Decode the quarantine of a stopped history job again, and put what now succeeds in its place in the history."""
+    subject, shape = _subject(args), _shape(args)
+    recovered = recover_quarantine(spark, args.registry, subject, shape, args.table, _quarantine(args), args.phased)
+    print(f"recovered {recovered} messages")
 
 
 def rebuild(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -121,14 +121,14 @@ def merge_dump(spark: SparkSession, args: argparse.Namespace) -> None:
 def decode_stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Stream any topic into a table of decoded records."""
     job = DecodeJob(
-        _topic(args).stream(spark, max_per_batch=args.max_per_batch),
+        _messages(spark, args),
         args.registry,
         args.table,
         args.checkpoint,
         output=args.output_type,
         errors=args.errors,
         quarantine=_quarantine(args),
-        preview_rows=args.preview_rows,
+        preview=print_line if args.preview else None,
     )
     job.start(_trigger(args)).wait()
 
@@ -148,6 +148,11 @@ def export(spark: SparkSession, args: argparse.Namespace) -> None:
     export_topic(_topic(args).read(spark), SchemaRegistry.read(spark, args.registry), _subject(args), args.output)
 
 
+def export_table(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Write one version of a table as a plain Parquet folder, replacing an earlier export."""
+    export_version(spark, args.table, args.output, args.version)
+
+
 def publish_changes(spark: SparkSession, args: argparse.Namespace) -> None:
     """Encode the change envelopes of the listed tables and append them to a topic folder."""
     registry, envelopes = SchemaRegistry.read(spark, args.registry), spark.read.parquet(args.envelopes)
@@ -179,13 +184,15 @@ COMMANDS: dict[Callable[[SparkSession, argparse.Namespace], None], Sequence[str]
     restart: (*SOURCE, *SHAPE, *STREAM, "--phased"),
     stop: ("--table",),
     status: ("--table",),
+    recover: ("--topic", "--registry", *SHAPE, "--table", "--quarantine", "--phased"),
     rebuild: (*SOURCE, *SHAPE, "--table", "--quarantine"),
     adopt: ("--versions", "--format", "--table", "--keys"),
     merge_dump: ("--dump", "--format", "--taken-at", "--table", "--keys"),
-    decode_stream: (*SOURCE, *STREAM, "--output-type", "--errors", "--preview-rows"),
+    decode_stream: (*SOURCE, *STREAM, "--output-type", "--errors", "--preview"),
     decode_batch: (*SOURCE, "--table", "--quarantine", "--output-type"),
     reprocess: ("--registry", "--table", "--quarantine", "--output-type"),
     export: (*SOURCE, "--subject", "--output"),
+    export_table: ("--table", "--version", "--output"),
     publish_changes: (*CAPTURE, "--registry", "--keys", "--partitions", "--output"),
     commits: ("--table", "--rows"),
     sql: ("statement", "--table", "--version", "--view", "--rows"),
@@ -216,7 +223,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("rowtrail").setLevel(logging.INFO)
     try:
         args.command(build_session(), args)
-    except (WriterActive, FileExistsError, FileNotFoundError) as refusal:
+    except (WriterActive, WrongTable, FileExistsError, FileNotFoundError) as refusal:
         parser.exit(1, f"rowtrail: {refusal}\n")
 
 
@@ -228,6 +235,10 @@ def _topic(args: argparse.Namespace) -> Topic:
     return KafkaTopic(args.servers, args.topic) if args.servers else FolderTopic(args.topic_folder, args.topic)
 
 
+def _messages(spark: SparkSession, args: argparse.Namespace) -> DataFrame | CappedTopic:
+    return capped(spark, _topic(args), args.max_per_batch) if args.max_per_batch else _topic(args).stream(spark)
+
+
 def _subject(args: argparse.Namespace) -> str:
     return args.subject or f"{args.topic}-value"
 
@@ -255,7 +266,7 @@ def _history(spark: SparkSession, args: argparse.Namespace) -> HistoryTable:
 
 def _history_job(spark: SparkSession, args: argparse.Namespace) -> TopicHistoryJob:
     return TopicHistoryJob(
-        _topic(args).stream(spark, max_per_batch=args.max_per_batch),
+        _messages(spark, args),
         args.registry,
         _subject(args),
         _shape(args),

@@ -32,7 +32,7 @@ class AvroType:
 
     ``children`` holds a record's field types, a union's branches, or the one item type of an array or map.
     ``names`` holds a record's field names or an enum's symbols. ``decimal`` is a precision and a scale.
-    ``defaults`` holds a record's field defaults, or the ``symbol`` that an enum reads unknown ones as.
+    ``defaults`` holds a record's field defaults.
     """
 
     kind: str
@@ -87,8 +87,7 @@ def _define(spec: dict, namespace: str, defined: dict[str, AvroType]) -> AvroTyp
     qualifier, _, name = spec["name"].rpartition(".")
     namespace = qualifier or spec.get("namespace", namespace) or ""
     if spec["type"] == "enum":
-        fallback = {"symbol": spec["default"]} if "default" in spec else {}
-        node = AvroType("enum", names=tuple(spec["symbols"]), defaults=fallback)
+        node = AvroType("enum", names=tuple(spec["symbols"]))
     elif spec["type"] == "fixed":
         node = AvroType("fixed", size=spec["size"], decimal=_decimal(spec))
     else:

@@ -1,14 +1,20 @@
-"""Exports a topic as a plain Parquet folder, for tools that know neither Avro nor the registry."""
+"""Exports a topic or a table version as a plain Parquet folder, for tools that do not have this library.
+
+An export is written beside its folder and takes that place only when complete, so a failed run leaves the earlier
+export as it was. That one is then kept as ``<folder>.replaced-<token>``. A folder that holds anything other than an
+export is refused.
+"""
 
 import logging
 import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from rowtrail.operators.decoding import decode, text_columns
 from rowtrail.sources.files import StoragePath
 from rowtrail.sources.registry import SchemaRegistry
 from rowtrail.sources.topics import POSITION
+from rowtrail.tables.versioned import Table
 
 log = logging.getLogger(__name__)
 
@@ -16,21 +22,24 @@ EXPORT_MARKER = "_EXPORT"
 
 
 def export_topic(messages: DataFrame, registry: SchemaRegistry, subject: str, folder: str) -> DataFrame:
-    """Overwrite a folder with one row per message: its position, and a text column per field of any schema version.
+    """Export, and return, one row per message: its position, and a text column per field of any schema version."""
+    rows = decode(messages, registry).select(*POSITION, *text_columns(registry.combined_type(subject).names))
+    return _export(rows, folder, subject)
+
+
+def export_version(spark: SparkSession, table: str, folder: str, version: int | None = None) -> DataFrame:
+    """Export, and return, exactly the rows that a table had after a commit, by default its latest."""
+    return _export(Table(spark, table).read(version), folder, table)
 
-    The export is written beside the folder and takes its place only when complete, so a failed run leaves the earlier
-    export as it was. That one is then kept as ``<folder>.replaced-<token>``. A folder that holds anything other than
-    an export is refused. Returns the new export.
-    """
-    spark, token = messages.sparkSession, uuid.uuid4().hex
+
+def _export(rows: DataFrame, folder: str, origin: str) -> DataFrame:
+    spark, token = rows.sparkSession, uuid.uuid4().hex
     target = StoragePath(spark, folder)
     if target.names() and not (target / EXPORT_MARKER).exists():
         raise FileExistsError(f"{folder} is neither empty nor an earlier export")
-
-    rows = decode(messages, registry).select(*POSITION, *text_columns(registry.combined_type(subject).names))
     draft = StoragePath(spark, f"{target}.draft-{token}")
     rows.write.parquet(str(draft))
-    (draft / EXPORT_MARKER).write_text(subject)
+    (draft / EXPORT_MARKER).write_text(origin)
     if target.exists():
         target.move_to(earlier := StoragePath(spark, f"{target}.replaced-{token}"))
         log.info("the earlier export is kept at %s", earlier)

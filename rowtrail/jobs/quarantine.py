@@ -36,7 +36,11 @@ class QuarantiningDecoder:
         log.info("quarantined %d messages", stored.commit.metrics["errors"])
 
     def reprocess(self, registry: SchemaRegistry) -> int:
-        """Decode the quarantine alone again, move what now succeeds, and return how many messages that was."""
+        """Decode the quarantine alone again, move what now succeeds, and return how many messages that was.
+
+        Raises WrongTable if the decoded table is of another kind, such as a history.
+        """
+        self.decoded.latest()
         waiting = self.quarantine.latest()
         if not waiting.exists:
             return 0

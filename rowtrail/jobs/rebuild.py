@@ -10,9 +10,10 @@ from rowtrail.session import cached
 from rowtrail.sources.registry import SchemaRegistry
 from rowtrail.sources.scratch import materialize
 from rowtrail.sources.topics import ARRIVAL_ORDER, MESSAGE_KEY
-from rowtrail.streaming.positions import TOPIC_POSITION
+from rowtrail.streaming.history import topic_layout
 from rowtrail.streaming.report import BatchReport
 from rowtrail.tables.history import HistoryTable
+from rowtrail.tables.journaled import JournaledHistory
 from rowtrail.tables.versioned import Table
 
 
@@ -27,19 +28,23 @@ def rebuild_history(
     """Replace a history with the one that a topic gives when applied by ``source.lsn``.
 
     This undoes late arrivals, and redeliveries too, as only the first message of a key and log position counts.
-    Undecodable messages are logged, counted in the commit and, with ``quarantine``, kept there. The commit notes the
-    offsets read, so a ``TopicHistoryJob`` on the same table continues right after them.
+    Undecodable messages are logged, counted in the commit and, with ``quarantine``, kept there. The commit notes which
+    messages were decoded, so a ``TopicHistoryJob`` on the same table applies all others on top, and only those.
     """
     spark = messages.sparkSession
     history = HistoryTable(spark, table, ChangeLayout(shape.keys, ("lsn", *ARRIVAL_ORDER)))
+    # A table of another kind, or a registry without the subject, is refused before anything is replaced.
+    history.latest()
+    registry.by_subject(subject)
     changes = materialize(decode_changes(messages, registry, subject, shape, with_lsn=True))
-    report = BatchReport.of(changes, history.layout, TOPIC_POSITION)
+    report = BatchReport.of(changes, topic_layout(shape))
     report.log("rebuild")
     if quarantine:
         failed = changes.where("failure IS NOT NULL").select("failure.*")
         Table(spark, quarantine, MESSAGE_KEY).latest().overwrite(failed)
 
+    progress = JournaledHistory(spark, table, topic_layout(shape)).new_journal(changes, report.extent)
     usable = changes.where(history.layout.is_usable() & F.isnotnull("lsn")).drop("failure")
     with cached(first_per_key(usable, ["lsn", *shape.keys], ARRIVAL_ORDER)) as delivered_once:
-        history.rebuild(delivered_once, metrics=report.metrics, progress={"applied": report.marks})
+        history.rebuild(delivered_once, metrics=report.metrics, progress=progress)
     return history

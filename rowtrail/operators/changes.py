@@ -6,6 +6,7 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType, TimestampType
 
 from rowtrail.operators.keyed import first_per_key
 
@@ -13,6 +14,7 @@ from rowtrail.operators.keyed import first_per_key
 ROUTES = {"t": "truncate", "u": "update", "d": "delete", "c": "insert", "r": "insert"}
 ROW_OPERATIONS = ("c", "r", "u", "d")
 HISTORY_COLUMNS = {"valid_from", "valid_to", "is_current", "processed_at", "opened_commit", "closed_commit"}
+LOWEST_POSITION = -(2**63) + 1
 
 
 @dataclass(frozen=True)
@@ -53,6 +55,18 @@ class ChangeLayout:
             raise ValueError(f"rename the columns {taken}: a history has its own by those names")
         return kept
 
+    def position(self, changes: DataFrame) -> Column:
+        """A change's place in the log as an array of integers: its batch if phased, then its order, nulls lowest."""
+
+        def as_integer(name: str) -> Column:
+            kind = changes.schema[name].dataType
+            if not isinstance(kind, (IntegralType, TimestampType)):
+                raise TypeError(f"a log position is made of integers and timestamps, but {name} is {kind.typeName()}")
+            value = F.unix_micros(f"`{name}`") if isinstance(kind, TimestampType) else F.col(f"`{name}`")
+            return F.coalesce(value, F.lit(LOWEST_POSITION))
+
+        return F.array(*map(as_integer, (self.phase_batch, *self.order) if self.phase_batch else self.order))
+
     def has(self, *codes: str) -> Column:
         """Whether a change has one of the operation codes."""
         return F.expr(f"`{self.operation}` IN ({', '.join(map(repr, codes))})")
@@ -73,6 +87,34 @@ class ChangeCounts(NamedTuple):
     truncates: int
 
 
+class Extent(NamedTuple):
+    """The usable changes of a batch: how many, their lowest and highest position, and where the truncates begin."""
+
+    changes: int = 0
+    truncates: int = 0
+    first: list[int] | None = None
+    last: list[int] | None = None
+    first_truncate: int | None = None
+
+    @classmethod
+    def of(cls, changes: DataFrame, layout: ChangeLayout) -> "Extent":
+        return cls(*changes.agg(*cls.aggregates(changes, layout)).first())
+
+    @staticmethod
+    def aggregates(changes: DataFrame, layout: ChangeLayout) -> list[Column]:
+        position = F.when(layout.is_usable(), layout.position(changes))
+        truncate = F.when(layout.has("t"), position[0])
+        return [F.count(position), F.count(truncate), F.min(position), F.max(position), F.min(truncate)]
+
+    def plus(self, other: "Extent") -> "Extent":
+        known = [[value for value in pair if value is not None] for pair in zip(self, other)]
+        return Extent(*(join(values) if values else None for join, values in zip((sum, sum, min, max, min), known)))
+
+    @property
+    def counts(self) -> ChangeCounts:
+        return ChangeCounts(self.changes, self.truncates)
+
+
 def all_present(columns: Sequence[str]) -> Column:
     return F.expr(" AND ".join(f"`{name}` IS NOT NULL" for name in columns))
 

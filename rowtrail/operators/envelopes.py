@@ -88,11 +88,19 @@ def decode_changes(
 
     ``failure`` is null unless the message is undecodable; then it holds the message and the cause. ``with_lsn`` adds
     ``lsn``, the change's position in the source's own log.
+
+    While the registry lacks the subject altogether, its messages are failures like any others. A change that decodes
+    even so shows that the subject is misnamed, and fails the job.
     """
-    row = registered_row_type(registry, subject, shape)
+    is_registered = registry.has_subject(subject)
+    keys_only = T.StructType([T.StructField(key, T.StringType()) for key in shape.keys])
+    row = registered_row_type(registry, subject, shape) if is_registered else keys_only
     wanted = envelope_type(row, T.StructType().add("lsn", T.LongType()) if with_lsn else None)
     old_key = T.StructField("before", T.StructType([row[key] for key in shape.keys]))
     decoded = decode(messages, registry, T.StructType([old_key, *wanted.fields[1:]]))
+    if not is_registered:
+        misnamed = F.raise_error(f"the topic's changes are not registered under the subject {subject}")
+        decoded = decoded.where(F.when(F.isnull("record.op"), True).otherwise(misnamed))
     failure = F.when(F.isnotnull("error"), F.struct(*failure_columns(decoded))).alias("failure")
     keep = [*ARRIVAL_ORDER, *(["source.lsn"] if with_lsn else []), "failure"]
     return flatten(decoded.select("record.*", *ARRIVAL_ORDER, failure), shape, keep)

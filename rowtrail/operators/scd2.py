@@ -40,6 +40,7 @@ def apply_changes(
     counts: ChangeCounts | None = None,
     open_count: int | None = None,
     closed_by: str | None = None,
+    open_from: str | None = None,
 ) -> DataFrame:
     """Apply a change log to the open versions of a history, or to an empty one.
 
@@ -48,11 +49,15 @@ def apply_changes(
     ``ChangeLayout.is_usable``) are ignored. ``changes`` is read more than once, so cache it if it is costly.
 
     ``counts`` and ``open_count`` save a pass each if the caller knows them. ``closed_by`` names a column to add,
-    with the log position of the change that closed each version.
+    with the log position of the change that closed each version. ``open_from`` names a column of the open versions
+    that holds a leading value of the log position; truncates before it do not close that version.
     """
     counts = counts or count_changes(changes, layout)
     if open_count is None:
         open_count = 0 if open_versions is None else open_versions.count()
+    if open_from:
+        start = F.col(open_from).alias("_batch" if layout.phase_batch else layout.order[0])
+        open_versions = open_versions.withColumn("_position", F.struct(start)).drop(open_from)
     row_count, usable = counts.changes + open_count, changes.where(layout.is_usable())
     row_changes = usable.where(~layout.has("t"))
     timeline = _timeline(row_changes, layout, open_versions)

@@ -8,21 +8,30 @@ from pyspark.sql import functions as F
 from rowtrail.functions.intervals import enclosing_cells, end_micros, tiling_cells
 from rowtrail.operators.changes import all_present
 from rowtrail.operators.keyed import first_per_key, join_by_key
+from rowtrail.operators.lookups import join_salted
 from rowtrail.operators.ordered import Ordering, after, before
 from rowtrail.sources.scratch import materialize_counting
 
 
 def join_current(
-    events: DataFrame, history: DataFrame, on: Mapping[str, str], columns: Sequence[str], newest: Sequence[str]
+    events: DataFrame,
+    history: DataFrame,
+    on: Mapping[str, str],
+    columns: Sequence[str],
+    newest: Sequence[str],
+    event_id: Sequence[str],
 ) -> DataFrame:
     """Add ``version``, a struct with the ``columns`` of the key's open version, or null if it has none.
 
     ``on`` maps event columns to the history's key columns. Of several open versions, the last by ``newest`` is taken.
+    Only the events' own keys are ranked, and the events of a hot or null key are spread over tasks by ``event_id``.
     """
-    open_versions = history.where(F.col("is_current") & all_present(list(on.values())))
-    current = first_per_key(open_versions, list(on.values()), [F.desc(name) for name in newest])
+    keys = list(on.values())
+    wanted = events.select(*(F.col(name).alias(key) for name, key in on.items())).distinct()
+    open_versions = history.where("is_current").join(wanted, keys, "left_semi")
+    current = first_per_key(open_versions, keys, [F.desc(name) for name in newest])
     lookup = current.select(*(F.col(key).alias(name) for name, key in on.items()), F.struct(*columns).alias("version"))
-    return join_by_key(events, lookup, list(on))
+    return join_salted(events, lookup, list(on), event_id)
 
 
 def join_as_of(

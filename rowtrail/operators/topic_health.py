@@ -85,7 +85,11 @@ def recent_success_rate(
     sizes = count_per_batch(messages, offset_log, total=F.lit(True))
     last = sizes.where("total > 0").orderBy(F.desc("batch_id")).limit(batches)
     recent = offset_log.where(F.col("batch_id") >= F.lit(last.agg(F.min("batch_id")).first()[0]))
-    counts = batch_decode_counts(within_ranges(messages, enclosing_ranges(recent)), recent, registry)
+    return success_summary(batch_decode_counts(within_ranges(messages, enclosing_ranges(recent)), recent, registry))
+
+
+def success_summary(counts: DataFrame) -> DataFrame:
+    """From a row per batch: the non-empty ``batches``, their sums and ``success_percent``, null without messages."""
     totals = counts.where("total > 0").selectExpr(
         "count(*) AS batches", *(f"coalesce(sum({name}), 0) AS {name}" for name in ("total", "successes", "errors"))
     )

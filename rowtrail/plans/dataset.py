@@ -10,7 +10,7 @@ from rowtrail.operators.changes import ChangeLayout
 from rowtrail.operators.envelopes import SOURCE_TYPE, RowShape
 from rowtrail.sources.registry import REGISTRY_SCHEMA, SchemaRegistry
 from rowtrail.sources.scratch import scratch_folder
-from rowtrail.sources.topics import MESSAGE_SCHEMA, FolderTopic
+from rowtrail.sources.topics import MESSAGE_SCHEMA, FolderTopic, stream_parquet
 
 TOPIC_PREFIX = "cdc"
 CAPTURED_TABLE = ("public", "customers")
@@ -22,6 +22,8 @@ ATTRIBUTES = ("name", "email", "created_at", "updated_at")
 CUSTOMER = RowShape(keys=("id",), time_fields=("created_at", "updated_at"), fields=("id", *ATTRIBUTES))
 CUSTOMER_CONTACT = RowShape(keys=("id",), fields=("id", "name", "email"))
 DELIVERY_ORDER = ("batch_id", "seq")
+# Jobs that are about late arrivals get the loads of the change log in this many deliveries.
+ARRIVAL_STEPS = 4
 IN_LOG_ORDER = ChangeLayout(keys=("id",), order=("seq",), attributes=(*ATTRIBUTES, "cdc_timestamp", "kafka_timestamp"))
 
 POSITION_SCHEMA = "kafka_partition int, kafka_offset bigint"
@@ -66,6 +68,9 @@ class Dataset:
     def read(self, table: str) -> DataFrame:
         return self.spark.read.schema(TABLE_SCHEMAS[table]).parquet(self.location(table))
 
+    def stream(self, table: str) -> DataFrame:
+        return stream_parquet(self.spark, self.location(table), TABLE_SCHEMAS[table])
+
     @cached_property
     def registry(self) -> SchemaRegistry:
         return SchemaRegistry.read(self.spark, self.location("schema_registry"))

@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from rowtrail.functions.widening import conform
+from rowtrail.jobs.export import export_version
 from rowtrail.jobs.rebuild import rebuild_history
 from rowtrail.operators.changes import ChangeCounts, ChangeLayout
 from rowtrail.operators.envelopes import TABLE_COLUMNS, flatten, split_key_changes, table_columns
@@ -126,14 +128,7 @@ def current_state_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def time_travel_after_merges(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Commit the batches one by one, then read every table version back and set it beside its commit's metrics."""
-    data = Dataset(spark, sf_dir)
-    changes, history = data.read("customer_changes"), HistoryTable(spark, data.output("history"), IN_LOG_ORDER)
-    usable = IN_LOG_ORDER.is_usable()
-    batches = changes.groupBy("batch_id").agg(F.count_if(usable), F.count_if(usable & IN_LOG_ORDER.has("t")))
-    for batch_id, *counts in batches.orderBy("batch_id").toLocalIterator():
-        batch = changes.where(F.col("batch_id") == batch_id)
-        history.merge(batch, counts=ChangeCounts(*counts), always_commit=True, metrics={"batch_id": batch_id})
-
+    history = _committed_by_batch(Dataset(spark, sf_dir))
     versions = [
         history.read(version).select(F.lit(version).alias("version"), "is_current")
         for version in range(history.latest().commit.version + 1)
@@ -153,6 +148,30 @@ def time_travel_after_merges(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def export_history_version(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Commit the batches one by one, export the first and the last table version as plain Parquet, and read those."""
+    data, schema = Dataset(spark, sf_dir), StructType.fromDDL(f"table_version bigint, {VERSION_SCHEMA}, {AUDIT_SCHEMA}")
+    last = _committed_by_batch(data).latest().commit.version
+    if last < 0:
+        return spark.createDataFrame([], schema)
+
+    def exported(version: int) -> DataFrame:
+        rows = export_version(spark, data.output("history"), data.output(f"export-{version}"), version)
+        return conform(rows.withColumn("table_version", F.lit(version)), schema)
+
+    return reduce(DataFrame.union, map(exported, {0, last}))
+
+
+def _committed_by_batch(data: Dataset) -> HistoryTable:
+    changes, history = data.read("customer_changes"), HistoryTable(data.spark, data.output("history"), IN_LOG_ORDER)
+    usable = IN_LOG_ORDER.is_usable()
+    batches = changes.groupBy("batch_id").agg(F.count_if(usable), F.count_if(usable & IN_LOG_ORDER.has("t")))
+    for batch_id, *counts in batches.orderBy("batch_id").toLocalIterator():
+        batch = changes.where(F.col("batch_id") == batch_id)
+        history.merge(batch, counts=ChangeCounts(*counts), always_commit=True, metrics={"batch_id": batch_id})
+    return history
+
+
 def _adopted(data: Dataset, layout: ChangeLayout) -> HistoryTable:
     history = HistoryTable(data.spark, data.output("history"), layout)
     history.adopt(data.read("customer_history"))

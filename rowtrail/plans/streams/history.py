@@ -1,13 +1,15 @@
 """Streaming jobs that keep the customer history."""
 
+import math
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowtrail.functions.times import slot_number
+from rowtrail.operators.changes import ChangeLayout
 from rowtrail.operators.envelopes import RowShape, flatten, snapshot_envelopes
 from rowtrail.plans.dataset import (
+    ARRIVAL_STEPS,
     AUDIT_SCHEMA,
     CAPTURED_TABLE,
     CHANGE_SUBJECT,
@@ -23,91 +25,86 @@ from rowtrail.plans.dataset import (
     VERSION_SCHEMA,
     Dataset,
 )
+from rowtrail.sources.capped import CappedTopic
 from rowtrail.sources.replay import Replay
 from rowtrail.sources.topics import ARRIVAL_ORDER
-from rowtrail.streaming.delay import measure_delay
-from rowtrail.streaming.history import PHASE_SLOT, HistoryJob, TopicHistoryJob
-from rowtrail.streaming.late_changes import LateChangesJob
-from rowtrail.streaming.positions import LogPosition
-from rowtrail.tables.history import HistoryTable
+from rowtrail.streaming.delay import hold_back_newest, measure_delay
+from rowtrail.streaming.history import HistoryJob, TopicHistoryJob
 
 AS_DELIVERED = replace(IN_LOG_ORDER, order=DELIVERY_ORDER)
 DELAY_TARGET_SECONDS = 10
-AUDITED_METRICS = ("messages", "successes", "errors", "rows_opened", "rows_closed")
+TIMED_DELIVERIES, MESSAGES_PER_DELIVERY = 3, 20
+AUDITED_BATCH_SHARE = 0.4
+AUDITED_METRICS = ("messages", "successes", "errors", "rows_opened", "rows_closed", "rows_rewound")
 
 
 def stream_topic_to_history(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The main job: stream framed change messages into the type 2 history, quarantining those that do not decode."""
     data = Dataset(spark, sf_dir)
-    replay = Replay(data.change_topic.read(spark), ARRIVAL_ORDER)
-    job = _topic_job(data, replay, CUSTOMER, quarantine=data.output("quarantine"))
-    job.follow(replay)
+    job = _topic_job(data, data.change_topic.stream(spark), CUSTOMER, quarantine=data.output("quarantine"))
+    job.catch_up()
     return job.table.read_as(f"{POSITION_SCHEMA}, {CUSTOMER_SCHEMA}, {VALIDITY_SCHEMA}, {AUDIT_SCHEMA}")
 
 
 def stream_topic_to_history_phased(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The main job in phased order: each 5-second slot is reduced, then applied as truncate, update, delete, insert."""
     data = Dataset(spark, sf_dir)
-    replay = Replay(data.change_topic.read(spark), [slot_number("kafka_timestamp", PHASE_SLOT)])
-    job = _topic_job(data, replay, CUSTOMER_CONTACT, phased=True)
-    job.follow(replay)
+    job = _topic_job(data, data.change_topic.stream(spark), CUSTOMER_CONTACT, phased=True)
+    job.catch_up()
     return job.table.read_as(f"{POSITION_SCHEMA}, {CONTACT_SCHEMA}, {VALIDITY_SCHEMA}")
 
 
 def history_evolving_columns(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The main job with no list of columns: the history gets every column that the source adds, widens or drops."""
     data = Dataset(spark, sf_dir)
-    messages = data.change_topic.read(spark)
-    replay = Replay(messages, ARRIVAL_ORDER)
-    job = _topic_job(data, replay, replace(CUSTOMER, fields=None))
-    job.follow(replay)
-    source_columns = job.changes_of(messages).drop("operation", "cdc_timestamp", "failure", *ARRIVAL_ORDER)
+    job = _topic_job(data, data.change_topic.stream(spark), replace(CUSTOMER, fields=None))
+    job.catch_up()
+    source_columns = job.changes_of(job.source).drop("operation", "cdc_timestamp", "failure", *ARRIVAL_ORDER)
     return job.table.read_as(f"{POSITION_SCHEMA}, {source_columns.schema.toDDL()}, {VALIDITY_SCHEMA}")
 
 
 def batch_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Run the main job, then list its commits with what each read, failed to decode, opened and closed."""
+    """Run the main job on a capped topic, then list what each batch read, failed to decode, added and wound back."""
     data = Dataset(spark, sf_dir)
-    replay = Replay(data.change_topic.read(spark), ARRIVAL_ORDER)
-    job = _topic_job(data, replay, CUSTOMER)
-    job.follow(replay)
-    metrics = [F.col("metrics")[name].alias(name) for name in AUDITED_METRICS]
+    cap = max(math.ceil(AUDITED_BATCH_SHARE * data.change_topic.read(spark).count()), 1)
+    job = _topic_job(data, CappedTopic(spark, data.change_topic, cap), CUSTOMER)
+    job.catch_up()
+    metrics = [F.coalesce(F.col("metrics")[name], F.lit(0)).alias(name) for name in AUDITED_METRICS]
     return job.table.commits().select("version", "committed_at", "operation", *metrics)
 
 
 def stream_insert_to_table_delay(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """How long each delivery of changes takes to become readable while the main job runs on its usual trigger."""
+    """How long a few new changes take to become readable in the loaded history, with the job on its usual trigger."""
     data = Dataset(spark, sf_dir)
-    replay = Replay(data.change_topic.read(spark), ARRIVAL_ORDER)
-    delays = measure_delay(_topic_job(data, replay, CUSTOMER), replay)
+    messages, newest = hold_back_newest(spark, data.change_topic, TIMED_DELIVERIES, MESSAGES_PER_DELIVERY)
+    delays = measure_delay(_topic_job(data, messages, CUSTOMER), newest)
     return delays.withColumn("within_target", F.col("delay_seconds") <= DELAY_TARGET_SECONDS)
 
 
 def stream_history_resume(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Continue the existing history from the change stream, with a job that stops midway and one that takes over."""
     data = Dataset(spark, sf_dir)
-    replay = Replay(data.read("customer_changes"), DELIVERY_ORDER)
-    first = _log_job(data, replay)
+    replay = Replay.in_steps(data.read("customer_changes"), "seq", 2)
+    first = _log_job(data, replay.stream())
     first.table.adopt(data.read("customer_history"))
-    if replay.pending > 1:
+    if replay.pending:
         replay.deliver()
-        # The first batch starts at once. The job is stopped long before its next trigger, with a segment unread.
+        # The first batch starts at once. The job is stopped long before its next trigger, with the rest unread.
         with first.start(trigger="1 hour"):
             first.wait_for_batch()
-            replay.deliver()
+            if replay.pending:
+                replay.deliver()
 
-    second = _log_job(data, replay)
+    second = _log_job(data, replay.stream())
     second.catch_up()
-    second.follow(replay)
     return second.table.read_as(VERSION_SCHEMA)
 
 
 def stream_history_replay(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Stream the log into a history, then restart without the checkpoint. The second reading changes nothing."""
     data = Dataset(spark, sf_dir)
-    replay = Replay(data.read("customer_changes"), DELIVERY_ORDER)
-    job = _log_job(data, replay)
-    job.follow(replay)
+    job = _log_job(data, data.stream("customer_changes"))
+    job.catch_up()
     job.restart(trigger=None).wait()
     return job.table.read_as(VERSION_SCHEMA)
 
@@ -116,27 +113,25 @@ def snapshot_then_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Attach capture to a table that has rows: its snapshot is the first commit, and the stream continues from it."""
     data = Dataset(spark, sf_dir)
     snapshot = flatten(snapshot_envelopes(data.read("source_customers"), *CAPTURED_TABLE, DUMP_TAKEN_AT), CUSTOMER)
-    replay = Replay(data.read("customer_changes"), DELIVERY_ORDER)
-    job = _log_job(data, replay)
+    job = _log_job(data, data.stream("customer_changes"))
     job.load_snapshot(snapshot)
-    job.follow(replay)
+    job.catch_up()
     return job.table.read_as(VERSION_SCHEMA)
 
 
 def stream_history_late_changes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Keep the history in true log order although changes arrive late, correcting versions already stored."""
     data = Dataset(spark, sf_dir)
-    replay = Replay(data.read("customer_changes"), DELIVERY_ORDER)
-    job = LateChangesJob(replay.stream(), IN_LOG_ORDER, data.output("history"), data.output("checkpoint"))
+    replay = Replay.in_steps(data.read("customer_changes"), "batch_id", ARRIVAL_STEPS)
+    job = _log_job(data, replay.stream(), IN_LOG_ORDER)
     job.follow(replay)
     return job.table.read_as(VERSION_SCHEMA)
 
 
-def _topic_job(data: Dataset, replay: Replay, shape: RowShape, **options) -> TopicHistoryJob:
+def _topic_job(data: Dataset, messages: DataFrame | CappedTopic, shape: RowShape, **options) -> TopicHistoryJob:
     registry, table, checkpoint = data.location("schema_registry"), data.output("history"), data.output("checkpoint")
-    return TopicHistoryJob(replay.stream(), registry, CHANGE_SUBJECT, shape, table, checkpoint, **options)
+    return TopicHistoryJob(messages, registry, CHANGE_SUBJECT, shape, table, checkpoint, **options)
 
 
-def _log_job(data: Dataset, replay: Replay) -> HistoryJob:
-    history = HistoryTable(data.spark, data.output("history"), AS_DELIVERED)
-    return HistoryJob(replay.stream(), history, data.output("checkpoint"), LogPosition(DELIVERY_ORDER))
+def _log_job(data: Dataset, changes: DataFrame, layout: ChangeLayout = AS_DELIVERED) -> HistoryJob:
+    return HistoryJob(changes, layout, data.output("history"), data.output("checkpoint"))

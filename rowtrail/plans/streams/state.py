@@ -1,15 +1,17 @@
-"""Streaming jobs with state. Each restarts from its checkpoint for every segment of its log."""
+"""Streaming jobs with state."""
 
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rowtrail.functions.framing import hex_columns
-from rowtrail.plans.dataset import CUSTOMER, DELIVERY_ORDER, IN_LOG_ORDER, POSITION_SCHEMA, Dataset
+from rowtrail.functions.times import utc_day
+from rowtrail.plans.dataset import ARRIVAL_STEPS, CUSTOMER, IN_LOG_ORDER, POSITION_SCHEMA, Dataset
 from rowtrail.sources.replay import Replay
-from rowtrail.sources.topics import ARRIVAL_ORDER, MESSAGE_SCHEMA, POSITION
+from rowtrail.sources.topics import MESSAGE_SCHEMA, POSITION
 from rowtrail.streaming.appends import FolderAppendJob
 from rowtrail.streaming.copies import drop_copies
+from rowtrail.streaming.live_counts import LiveCountsJob
 from rowtrail.streaming.stateful import EditBurstsJob, TombstoneMatchJob, latest_per_key_job, operation_windows_job
 
 BURST_GAP = timedelta(seconds=5)
@@ -20,21 +22,19 @@ TOMBSTONE_DEADLINE = timedelta(minutes=10)
 def stream_drop_redeliveries(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Append each change once, however often and however late an at-least-once stream delivers it."""
     data = Dataset(spark, sf_dir)
-    replay = Replay(data.read("customer_changes"), DELIVERY_ORDER)
-    changes = replay.stream().where("operation IS NOT NULL").select(*CUSTOMER.fields, "operation", "cdc_timestamp")
+    deliveries = data.stream("customer_changes").where("operation IS NOT NULL")
+    changes = deliveries.select(*CUSTOMER.fields, "operation", "cdc_timestamp")
     job = FolderAppendJob(drop_copies(changes, changes.columns), data.output("table"), data.output("checkpoint"))
-    job.follow(replay)
+    job.catch_up()
     return job.read()
 
 
 def stream_operation_windows(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Running counts of changes per operation and hour of capture."""
     data = Dataset(spark, sf_dir)
-    replay = Replay(data.read("customer_changes"), DELIVERY_ORDER)
-    job = operation_windows_job(
-        replay.stream(), IN_LOG_ORDER, "kafka_timestamp", "1 hour", data.output("table"), data.output("checkpoint")
-    )
-    job.follow(replay)
+    places = data.output("table"), data.output("checkpoint")
+    job = operation_windows_job(data.stream("customer_changes"), IN_LOG_ORDER, "kafka_timestamp", "1 hour", *places)
+    job.catch_up()
     return job.table.read_as(
         "window_start timestamp, operation string, window_end timestamp, changes bigint, last_arrival timestamp"
     )
@@ -43,9 +43,8 @@ def stream_operation_windows(spark: SparkSession, sf_dir: str) -> DataFrame:
 def stream_latest_per_key(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The latest message of every key of every application topic, with tombstones deleting their key."""
     data = Dataset(spark, sf_dir)
-    replay = Replay(data.read("app_topics"), ARRIVAL_ORDER)
-    job = latest_per_key_job(replay.stream(), data.output("table"), data.output("checkpoint"))
-    job.follow(replay)
+    job = latest_per_key_job(data.stream("app_topics"), data.output("table"), data.output("checkpoint"))
+    job.catch_up()
     key, value = hex_columns()
     return job.table.read_as(MESSAGE_SCHEMA).select("topic", key, *POSITION, "kafka_timestamp", value)
 
@@ -53,18 +52,27 @@ def stream_latest_per_key(spark: SparkSession, sf_dir: str) -> DataFrame:
 def stream_edit_bursts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Customers changed several times in quick succession, where reducing each batch would lose versions."""
     data = Dataset(spark, sf_dir)
-    replay = Replay(data.read("customer_changes"), DELIVERY_ORDER)
-    job = EditBurstsJob(replay.stream(), IN_LOG_ORDER, BURST_GAP, data.output("table"), data.output("checkpoint"))
-    job.follow(replay)
+    places = data.output("table"), data.output("checkpoint")
+    job = EditBurstsJob(data.stream("customer_changes"), IN_LOG_ORDER, BURST_GAP, *places)
+    job.catch_up()
     return job.table.read_as(BURST_SCHEMA).where("changes >= 2")
 
 
 def stream_delete_tombstone_match(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every delete on the change topic, with the tombstone that followed it within ten minutes, if one did."""
     data = Dataset(spark, sf_dir)
-    replay = Replay(data.change_topic.read(spark), ["kafka_offset"])
-    job = TombstoneMatchJob(
-        replay.stream(), data.registry, "id bigint", TOMBSTONE_DEADLINE, data.output("table"), data.output("checkpoint")
-    )
-    job.follow(replay)
+    places = data.output("table"), data.output("checkpoint")
+    job = TombstoneMatchJob(data.change_topic.stream(spark), data.registry, "id bigint", TOMBSTONE_DEADLINE, *places)
+    job.catch_up()
     return job.table.read_as(f"{POSITION_SCHEMA}, id bigint, tombstone_offset bigint")
+
+
+def stream_signup_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Live customers per UTC signup date, from the dump of the source and kept current as changes arrive."""
+    data = Dataset(spark, sf_dir)
+    replay = Replay.in_steps(data.read("customer_changes"), "batch_id", ARRIVAL_STEPS)
+    places = data.output("report"), data.output("checkpoint")
+    job = LiveCountsJob(replay.stream(), IN_LOG_ORDER, utc_day("created_at"), *places)
+    job.load_snapshot(data.read("source_customers"))
+    job.follow(replay)
+    return job.read().toDF("signup_date", "customers")

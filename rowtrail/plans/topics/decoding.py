@@ -1,9 +1,7 @@
 """Batch decoding and encoding of framed Avro messages."""
 
-import logging
-
 from pyspark.errors import SparkRuntimeException
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -11,18 +9,15 @@ from rowtrail.functions.framing import frame_body, frame_magic, frame_schema_id,
 from rowtrail.functions.times import from_epoch_micros
 from rowtrail.jobs.export import export_topic
 from rowtrail.jobs.quarantine import QuarantiningDecoder
-from rowtrail.operators.decoding import apply_error_mode, decode, failures, validate
+from rowtrail.operators.decoding import OutputNames, apply_error_mode, decode, failures, log_outcomes, validate
 from rowtrail.operators.encoding import encode
 from rowtrail.operators.envelopes import SOURCE_TYPE, changed_key, envelope_type, row_image
 from rowtrail.operators.topic_health import check_keys
 from rowtrail.plans.dataset import CHANGE_SUBJECT, CUSTOMER, IMAGE_SCHEMA, Dataset
 from rowtrail.sources.registry import SchemaRegistry
-from rowtrail.sources.scratch import materialize
 from rowtrail.sources.topics import MESSAGE_KEY, POSITION
 from rowtrail.tables.versioned import Table
 
-log = logging.getLogger(__name__)
-
 
 def frame_split(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every application message split into magic byte, schema id and body, with the state of its frame."""
@@ -83,31 +78,29 @@ def decode_nested_types(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def decode_errors_skip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The events that decode. Tombstones and failures leave no row, and are counted in the log."""
-    data, seen = Dataset(spark, sf_dir), Observation()
+    data = Dataset(spark, sf_dir)
     messages = data.app_topic("events-topic").read(spark)
     decoded = decode(messages, data.registry, "event_id bigint, customer_id bigint, kind string")
-    counted = decoded.observe(seen, F.count_if(F.isnull("error")).alias("succeeded"), F.count("error").alias("failed"))
-    events = materialize(apply_error_mode(counted, "skip").select(*POSITION, "record.*"))
-    log.info("%(succeeded)d messages succeeded and %(failed)d failed", seen.get)
-    return events
+    return apply_error_mode(log_outcomes(decoded), "skip").select(*POSITION, "record.*")
 
 
 def decode_errors_raise(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Whether strict decoding gets through each application topic: as it is, and with its bad messages taken out."""
     data = Dataset(spark, sf_dir)
     messages = data.read("app_topics").select("topic", "msg_value")
-    sound = materialize(validate(messages, data.registry).where("error IS NULL").select(*messages.columns))
-    outcomes = [
-        (topic, run, *_strict_outcome(rows.where(F.col("topic") == topic), data.registry))
-        for (topic,) in messages.select("topic").distinct().toLocalIterator()
-        for run, rows in (("all", messages), ("clean", sound))
-    ]
+    outcomes = []
+    for (topic,) in messages.select("topic").distinct().toLocalIterator():
+        everything = messages.where(F.col("topic") == topic)
+        sound = validate(everything, data.registry).where("error IS NULL").select(*messages.columns)
+        for run, rows in (("all", everything), ("clean", sound)):
+            outcomes.append((topic, run, *_strict_outcome(rows, data.registry)))
     schema = "topic string, run string, failed boolean, records bigint, null_records bigint, error string"
     return spark.createDataFrame(outcomes, schema)
 
 
 def _strict_outcome(messages: DataFrame, registry: SchemaRegistry) -> tuple[bool, int | None, int | None, str | None]:
-    decoded = decode(messages, registry, errors="raise")
+    # Every field is checked, but as the output asks for none of them, no value is built.
+    decoded = decode(messages, registry, "`no field` boolean", errors="raise")
     try:
         return False, *decoded.agg(F.count("*"), F.count_if(F.isnull("record"))).first(), None
     except SparkRuntimeException as failure:
@@ -145,6 +138,18 @@ def decode_message_keys(spark: SparkSession, sf_dir: str) -> DataFrame:
     return check_keys(data.change_topic.read(spark), data.registry, "id", "bigint")
 
 
+def decode_topic_to_json(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The change topic made readable: each message's key and value side by side as JSON, with status and schema id."""
+    data = Dataset(spark, sf_dir)
+    messages, columns = data.change_topic.read(spark), []
+    for side in ("key", "value"):
+        names = OutputNames.prefixed(f"{side}_", record="json")
+        messages = decode(messages, data.registry, "string", column=f"msg_{side}", names=names)
+        messages = messages.replace("tombstone", "absent", names.status)
+        columns += [names.status, names.schema_id, names.record]
+    return messages.select(*POSITION, "kafka_timestamp", *columns)
+
+
 def export_analytics_events(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Export the analytics topic as a Parquet folder of text columns, and return that folder."""
     data = Dataset(spark, sf_dir)

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rowtrail.functions.framing import hex_columns, lower_hex
 from rowtrail.operators import offsets, topic_health
-from rowtrail.operators.compatibility import upgrade_impact
 from rowtrail.operators.estimates import heavy_hitters
 from rowtrail.operators.forecast import forecast_hourly_volume
 from rowtrail.plans.dataset import Dataset
@@ -29,12 +28,6 @@ def schema_lookup(spark: SparkSession, sf_dir: str) -> DataFrame:
     return topic_health.schema_usage(data.read("customer_topic").union(data.read("app_topics")), data.registry)
 
 
-def schema_upgrade_impact(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Which stored messages a consumer could no longer read after moving to the latest schema, and why."""
-    data = Dataset(spark, sf_dir)
-    return upgrade_impact(data.read("customer_topic").union(data.read("app_topics")), data.registry)
-
-
 def field_drift_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
     """When each field of each application topic appeared and vanished, and how often it is null."""
     data = Dataset(spark, sf_dir)

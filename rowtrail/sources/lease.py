@@ -1,6 +1,9 @@
 """A lease that lets only one job at a time write to a location."""
 
+import threading
 import time
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from rowtrail.sources.files import StoragePath
 
@@ -65,6 +68,25 @@ class WriterLease:
         return self._location / f"_writers/{self._number:08d}{suffix}"
 
 
+@contextmanager
+def holding_lease(location: StoragePath) -> Iterator[None]:
+    """Be the only writer to a location inside the block, however long it takes."""
+    lease, ended = WriterLease.acquire(location), threading.Event()
+
+    def keep() -> None:
+        while not ended.wait(LEASE_SECONDS / 4):
+            lease.renew()
+
+    keeper = threading.Thread(target=keep, daemon=True)
+    keeper.start()
+    try:
+        yield
+    finally:
+        ended.set()
+        keeper.join()
+        lease.release()
+
+
 def active_lease(location: StoragePath) -> WriterLease | None:
     """The lease of the job that is writing to a location, if one is."""
     lease = WriterLease.newest(location)

@@ -1,69 +1,56 @@
-"""Plays a stored log into a stream, in order, a segment at a time."""
+"""Plays stored rows into a stream in separate deliveries, for jobs that are to see them arrive over time."""
 
-import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rowtrail.functions.search import SortedRows
 from rowtrail.sources.files import StoragePath
 from rowtrail.sources.scratch import scratch_folder
-from rowtrail.sources.topics import MAX_ROWS_PER_TASK, MIN_ROWS_PER_TASK, stream_parquet
-
-MIN_SEGMENTS, MAX_SEGMENTS = 3, 256
-SAMPLES_PER_SEGMENT = 200
+from rowtrail.sources.topics import stream_parquet
 
 
 class Replay:
-    """Cuts a log into consecutive segments by ``order`` and hands them to a stream one by one.
+    """Hands rows to a stream one ``delivery`` at a time, in the order of that integer column.
 
-    Rows that tie in ``order`` share a segment. Staging is one parallel pass without a shuffle. By default there are
-    at least MIN_SEGMENTS, and more where one would be too large a micro-batch for the cluster.
+    The rows are copied once, without a shuffle. A job that needs no such pauses should stream its source directly.
     """
 
-    def __init__(self, log: DataFrame, order: Sequence[Column | str], segments: int | None = None):
-        self._spark, self._schema = log.sparkSession, log.schema
+    def __init__(self, rows: DataFrame, delivery: Column):
+        self._spark, self._schema = rows.sparkSession, rows.schema
         folder = StoragePath(self._spark, scratch_folder(self._spark, "replay"))
         self._staged, self._delivered = folder / "staged", folder / "delivered"
         self._delivered.make_folder()
-
-        rows, cores = log.count(), self._spark.sparkContext.defaultParallelism
-        segments = min(segments or max(MIN_SEGMENTS, math.ceil(rows / (MAX_ROWS_PER_TASK * cores))), MAX_SEGMENTS)
-        positioned = log.withColumn("_position", F.struct(*order))
-        cuts = _cuts(positioned.select("_position"), rows, segments)
-        rows_per_file = max(MIN_ROWS_PER_TASK, rows // (segments * cores * 2))
-        writer = cuts.with_rank(positioned, "_segment").drop("_position").write.partitionBy("_segment")
-        writer.option("maxRecordsPerFile", rows_per_file).parquet(str(self._staged))
+        rows.withColumn("_delivery", delivery).write.partitionBy("_delivery").parquet(str(self._staged))
         self._pending = sorted(int(name.split("=")[1]) for name in self._staged.names() if "=" in name)
 
+    @classmethod
+    def in_steps(cls, rows: DataFrame, column: str, steps: int) -> "Replay":
+        """Deliver the rows in ascending order of an integer column, whose range is cut into equal steps."""
+        lowest, highest = rows.agg(F.coalesce(F.min(column), F.lit(0)), F.coalesce(F.max(column), F.lit(0))).first()
+        cuts = [lowest + (highest - lowest + 1) * step // steps for step in range(steps)]
+        return cls(rows, sum(F.when(F.col(column) >= cut, 1).otherwise(0) for cut in cuts))
+
     @property
     def location(self) -> str:
-        """The folder in which delivered segments appear."""
+        """The folder in which deliveries appear."""
         return str(self._delivered)
 
     @property
     def pending(self) -> int:
-        """How many segments are still to be delivered."""
+        """How many deliveries are still to come."""
         return len(self._pending)
 
     def stream(self) -> DataFrame:
         return stream_parquet(self._spark, self.location, self._schema)
 
     def deliver(self) -> int:
-        """Make the next segment visible to the stream, and return its number."""
+        """Make the next delivery visible to the stream, and return its number."""
         number = self._pending.pop(0)
-        (self._staged / f"_segment={number}").move_to(self._delivered / f"{number:06d}")
+        (self._staged / f"_delivery={number}").move_to(self._delivered / f"{number:06d}")
         return number
 
     def __iter__(self) -> Iterator[int]:
-        """Deliver one segment per step."""
+        """Make one delivery per step."""
         while self._pending:
             yield self.deliver()
-
-
-def _cuts(positions: DataFrame, rows: int, segments: int) -> SortedRows:
-    """The first position of every segment but the first, taken from a sample of bounded size."""
-    sample = positions.sample(fraction=min(1.0, SAMPLES_PER_SEGMENT * segments / max(rows, 1)), seed=1)
-    tiles = sample.withColumn("tile", F.ntile(segments).over(Window.orderBy("_position"))).where("tile > 1")
-    return SortedRows.fetch(tiles.groupBy("tile").agg(F.min("_position").alias("_position")).drop("tile"), segments)

@@ -1,7 +1,6 @@
 """Message topics, read from Kafka or from a Parquet folder that holds the same columns."""
 
 import json
-import time
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import Protocol
@@ -21,7 +20,6 @@ POSITION = ("kafka_partition", "kafka_offset")
 MESSAGE_KEY = ("topic", "kafka_partition", "kafka_offset")
 ARRIVAL_ORDER = ("kafka_timestamp", "kafka_partition", "kafka_offset")
 MAX_PARTITIONS = 100_000
-MIN_ROWS_PER_TASK, MAX_ROWS_PER_TASK = 50_000, 2_000_000
 
 # The columns of Spark's Kafka source, and their names here.
 KAFKA_COLUMNS = {
@@ -41,9 +39,7 @@ class Topic(Protocol):
     def read(self, spark: SparkSession, ranges: DataFrame | None = None) -> DataFrame:
         """All messages, or those from ``start_offset`` up to ``end_offset`` of each ``kafka_partition`` listed."""
 
-    def stream(
-        self, spark: SparkSession, starts: DataFrame | None = None, max_per_batch: int | None = None
-    ) -> DataFrame:
+    def stream(self, spark: SparkSession, starts: DataFrame | None = None) -> DataFrame:
         """A stream from the earliest offset, or from the ``start_offset`` of each ``kafka_partition`` listed."""
 
 
@@ -96,33 +92,20 @@ class KafkaTopic:
 class FolderTopic:
     """Messages stored as Parquet, such as a topic's archive. ``name`` picks one topic where there are several.
 
-    A stream takes files in the order in which they appeared. It can be capped only if ``rows_per_file`` is known,
-    as it is for a folder written by ``archive``.
+    A stream takes whole files as they appear. For batches of bounded size, see ``sources.capped``.
     """
 
     location: str
     name: str | None = None
-    rows_per_file: int | None = None
 
     def read(self, spark: SparkSession, ranges: DataFrame | None = None) -> DataFrame:
         reader = spark.read.schema(MESSAGE_SCHEMA).option("recursiveFileLookup", True)
         messages = self._own(reader.parquet(self.location))
         return messages if ranges is None else within_ranges(messages, ranges)
 
-    def stream(
-        self, spark: SparkSession, starts: DataFrame | None = None, max_per_batch: int | None = None
-    ) -> DataFrame:
-        if max_per_batch and not 0 < (self.rows_per_file or 0) <= max_per_batch:
-            raise ValueError(f"a cap of {max_per_batch} needs files that are known to hold no more messages than that")
-        max_files = max_per_batch // self.rows_per_file if max_per_batch else None
-        messages = self._own(stream_parquet(spark, self.location, MESSAGE_SCHEMA, max_files))
-        if starts is None:
-            return messages
-        return (
-            messages.join(per_partition(starts.select("kafka_partition", "start_offset")), "kafka_partition", "left")
-            .where("start_offset IS NULL OR kafka_offset >= start_offset")
-            .select(*messages.columns)
-        )
+    def stream(self, spark: SparkSession, starts: DataFrame | None = None) -> DataFrame:
+        messages = self._own(stream_parquet(spark, self.location, MESSAGE_SCHEMA))
+        return messages if starts is None else from_offsets(messages, starts)
 
     def _own(self, messages: DataFrame) -> DataFrame:
         return messages if self.name is None else messages.where(F.col("topic") == self.name)
@@ -142,33 +125,18 @@ def stream_parquet(
     return reader.parquet(location)
 
 
-def archive(messages: DataFrame, location: str, rows_per_file: int) -> FolderTopic:
-    """Write messages to a new folder as files of bounded size, which a stream will take in offset order."""
-    spark = messages.sparkSession
-    order = ("kafka_offset", "kafka_partition")
-    rows, cores = messages.count(), spark.sparkContext.defaultParallelism
-    tasks = max(2, min(cores, rows // MIN_ROWS_PER_TASK), rows // MAX_ROWS_PER_TASK)
-    ordered = messages.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
-    ordered.write.option("maxRecordsPerFile", rows_per_file).parquet(location)
-
-    folder = StoragePath(spark, location)
-    names = sorted((name for name in folder.names() if name.startswith("part-")), key=_task_and_file_number)
-    first_time = time.time() - len(names)
-    for number, name in enumerate(names):
-        (folder / name).move_to(published := folder / f"{number:09d}.parquet")
-        published.set_modified_at(first_time + number)
-    return FolderTopic(location, rows_per_file=rows_per_file)
-
-
-def _task_and_file_number(name: str) -> tuple[int, int]:
-    """Read the two numbers in a file name of the form ``part-<task>-<job>-c<file>.parquet``."""
-    pieces = name.split(".")[0].split("-")
-    return int(pieces[1]), int(pieces[-1][1:])
+def from_offsets(messages: DataFrame, starts: DataFrame) -> DataFrame:
+    """The messages from the ``start_offset`` of each ``kafka_partition`` in ``starts``, and all of the others."""
+    return (
+        messages.join(per_partition(starts.select("kafka_partition", "start_offset")), "kafka_partition", "left")
+        .where("start_offset IS NULL OR kafka_offset >= start_offset")
+        .select(*messages.columns)
+    )
 
 
 def within_ranges(messages: DataFrame, ranges: DataFrame) -> DataFrame:
     """The messages from ``start_offset`` up to ``end_offset`` of each ``kafka_partition`` in ``ranges``."""
-    bounds = _listed(ranges.select("kafka_partition", "start_offset", "end_offset"))
+    bounds = listed_partitions(ranges.select("kafka_partition", "start_offset", "end_offset"))
     # The overall bounds reach the Parquet scan, which the bounds per partition cannot.
     lowest = min(bounds["start_offset"].to_pylist(), default=0)
     highest = max(bounds["end_offset"].to_pylist(), default=0)
@@ -182,10 +150,11 @@ def within_ranges(messages: DataFrame, ranges: DataFrame) -> DataFrame:
 
 def per_partition(offsets: DataFrame) -> DataFrame:
     """Compute a frame with one row per topic partition now, check its size, and mark it for broadcast."""
-    return F.broadcast(offsets.sparkSession.createDataFrame(_listed(offsets)))
+    return F.broadcast(offsets.sparkSession.createDataFrame(listed_partitions(offsets)))
 
 
-def _listed(offsets: DataFrame) -> pa.Table:
+def listed_partitions(offsets: DataFrame) -> pa.Table:
+    """Fetch a frame that has one row per topic partition, checking its size."""
     listed = offsets.limit(MAX_PARTITIONS + 1).toArrow()
     if listed.num_rows > MAX_PARTITIONS:
         raise ValueError(f"expected one row per partition, but got more than {MAX_PARTITIONS}")
@@ -193,4 +162,4 @@ def _listed(offsets: DataFrame) -> pa.Table:
 
 
 def _by_partition(offsets: DataFrame, column: str) -> dict[int, int]:
-    return {row["kafka_partition"]: row[column] for row in _listed(offsets).to_pylist()}
+    return {row["kafka_partition"]: row[column] for row in listed_partitions(offsets).to_pylist()}

@@ -1,39 +1,50 @@
-"""Measures how long changes take to become readable in a history while its job is running."""
+"""Measures how long new changes take to become readable in a loaded history while its job is running."""
 
+import time
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from rowtrail.functions.search import SortedRows
 from rowtrail.sources.replay import Replay
+from rowtrail.sources.topics import ARRIVAL_ORDER, FolderTopic
 from rowtrail.streaming.history import HistoryJob
-from rowtrail.streaming.job import DEFAULT_TRIGGER
+from rowtrail.streaming.job import DEFAULT_TRIGGER, POLL_SECONDS
+from rowtrail.tables.versioned import Table
 
-_DELIVERY_SCHEMA = "delivery int, published_at timestamp, version bigint"
+DELAY_SCHEMA = (
+    "delivery int, messages bigint, versions_read bigint, published_at timestamp, readable_at timestamp, "
+    "delay_seconds double"
+)
+
+
+def hold_back_newest(spark: SparkSession, topic: FolderTopic, deliveries: int, size: int) -> tuple[DataFrame, Replay]:
+    """A stream of a topic without its newest messages, and a replay that adds those in deliveries of this size."""
+    messages, count = topic.read(spark), deliveries * size
+    newest = messages.select(*ARRIVAL_ORDER).orderBy(*map(F.desc, ARRIVAL_ORDER)).limit(count)
+    positions = SortedRows.fetch(newest, count)
+    is_held = F.coalesce(F.struct(*ARRIVAL_ORDER) >= positions.at(0), F.lit(False))
+    replay = Replay(positions.with_rank(messages.where(is_held), "_rank"), F.expr(f"(_rank - 1) DIV {size}"))
+    return topic.stream(spark).where(~is_held).union(replay.stream().drop("_rank")), replay
 
 
 def measure_delay(job: HistoryJob, replay: Replay, trigger: str = DEFAULT_TRIGGER) -> DataFrame:
-    """Run a job on a replay, publishing each segment as soon as the one before it has been processed.
+    """Let a job load its backlog, untimed, and then time each delivery until a separate reader has read its versions.
 
-    That is just after a trigger, so the wait for the next one is close to its worst. Returns one row per delivery,
-    with ``published_at``, ``readable_at`` and ``delay_seconds``; the last two are null if it changed nothing.
+    Each delivery is published as soon as the one before it was read, so its delay includes the wait for a trigger.
     """
-    deliveries, batch = [], -1
+    job.catch_up()
+    reader, timings = Table(job.spark, str(job.output)), []
     with job.start(trigger):
         while replay.pending:
-            version = job.table.latest().commit.version
-            published_at, number = datetime.now(UTC), replay.deliver()
-            batch = job.wait_for_batch(after=batch)
-            committed = job.table.latest().commit.version
-            deliveries.append((number, published_at, committed if committed > version else None))
-    return (
-        job.spark.createDataFrame(deliveries, _DELIVERY_SCHEMA)
-        .join(job.table.commits(), "version", "left")
-        .selectExpr(
-            "delivery",
-            "metrics['messages'] AS messages",
-            "metrics['rows_opened'] AS versions_opened",
-            "published_at",
-            "committed_at AS readable_at",
-            "(unix_micros(committed_at) - unix_micros(published_at)) / 1e6 AS delay_seconds",
-        )
-    )
+            seen = reader.latest().commit.version
+            published_at, started, number = datetime.now(UTC), time.monotonic(), replay.deliver()
+            while (snapshot := reader.latest()).commit.version == seen:
+                if job.query.awaitTermination(POLL_SECONDS):
+                    raise RuntimeError(f"the job on {job.output} ended before delivery {number} was readable")
+            versions = snapshot.written_since(seen).count()
+            delay = time.monotonic() - started
+            messages = snapshot.commit.metrics["messages"]
+            timings.append((number, messages, versions, published_at, datetime.now(UTC), delay))
+    return job.spark.createDataFrame(timings, DELAY_SCHEMA)

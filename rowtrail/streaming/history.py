@@ -1,38 +1,43 @@
 """The main job: a stream of changes, merged batch by batch into a stored type 2 history."""
 
+import logging
 from typing import Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from rowtrail.functions.times import SECOND, slot_number
 from rowtrail.functions.widening import conform
 from rowtrail.operators.changes import ChangeLayout
 from rowtrail.operators.envelopes import RowShape, decode_changes
 from rowtrail.session import cached
+from rowtrail.sources.capped import CappedTopic
+from rowtrail.sources.lease import holding_lease
 from rowtrail.sources.registry import SchemaRegistry
-from rowtrail.sources.topics import ARRIVAL_ORDER, MESSAGE_KEY
+from rowtrail.sources.topics import ARRIVAL_ORDER, MESSAGE_KEY, MESSAGE_SCHEMA
 from rowtrail.streaming.job import DEFAULT_TRIGGER, MicroBatch, MicroBatchJob
-from rowtrail.streaming.positions import TOPIC_POSITION, LogPosition, highest
 from rowtrail.streaming.report import BatchReport
-from rowtrail.tables.history import HistoryTable
+from rowtrail.tables.journaled import JournaledHistory
 from rowtrail.tables.versioned import Table
 
+log = logging.getLogger(__name__)
+
 PHASE_SLOT = 5 * SECOND
 
 
 class HistoryJob(MicroBatchJob):
-    """Merges a stream of flat changes into a history. The table is the only state.
+    """Merges a stream of flat changes into a history, in the order that the layout gives.
 
-    Batches must arrive in log order; ``LateChangesJob`` is for logs that do not. Each commit notes how far the log
-    has been applied. A job on a new checkpoint passes over everything up to there, so reading the log again neither
-    repeats nor overwrites a version, and readers see the whole history throughout.
+    The table is the only state, and does not depend on how the stream is cut into batches, on the order in which they
+    arrive or on how often. So a job on a new checkpoint can read the whole log again, while readers see the whole
+    history throughout. Every non-empty batch is one commit with its counts, even if it changes no version.
     """
 
-    table: HistoryTable
+    table: JournaledHistory
 
-    def __init__(self, changes: DataFrame, history: HistoryTable, checkpoint: str, position: LogPosition):
-        super().__init__(changes, history, checkpoint)
-        self.position = position
+    def __init__(self, changes: DataFrame | CappedTopic, layout: ChangeLayout, table: str, checkpoint: str):
+        super().__init__(changes, JournaledHistory(changes.sparkSession, table, layout), checkpoint)
 
     def load_snapshot(self, reads: DataFrame) -> None:
         """Create the table from the snapshot reads that precede the log. Does nothing once the table exists."""
@@ -49,18 +54,15 @@ class HistoryJob(MicroBatchJob):
         base = self.table.latest()
         if batch.is_in(base):
             return
-        noted = base.commit.progress
-        applied = noted.get("applied", {})
-        inherited = noted["inherited"] if noted.get("stream") == batch.stream else applied
-        with cached(self.changes_of(self.position.beyond(batch.rows, inherited))) as changes:
-            report = BatchReport.of(changes, self.table.layout, self.position)
+        with cached(self.changes_of(batch.rows)) as changes:
+            report = BatchReport.of(changes, self.table.layout)
+            if not report.operations:
+                return
             report.log(f"batch {batch.number}")
             if report.failures:
                 self.keep_failures(batch, changes)
-            progress = batch.progress | {"inherited": inherited, "applied": highest(applied, report.marks)}
-            self.table.merge(
-                changes.drop("failure"), base=base, counts=report.counts, metrics=report.metrics, progress=progress
-            )
+            flat = changes.drop("failure")
+            self.table.absorb(flat, base=base, extent=report.extent, metrics=report.metrics, progress=batch.progress)
 
     def changes_of(self, rows: DataFrame) -> DataFrame:
         """The flat changes in a batch of the source."""
@@ -71,23 +73,23 @@ class HistoryJob(MicroBatchJob):
 
 
 class TopicHistoryJob(HistoryJob):
-    """Decodes a topic of framed change envelopes and merges it into a history, in order of arrival.
+    """Decodes a topic of framed change envelopes and merges it into a history, by broker time, partition and offset.
 
     Args:
-        messages: the topic as a stream, from ``Topic.stream``.
+        messages: the topic as a stream, from ``Topic.stream`` or ``capped``.
         registry: the location of the schema table. It is read for every batch, so a new schema version and its new
             columns reach the table while the job runs.
         subject: the registry subject of the envelopes.
         shape: the key and time fields of the captured table.
         table, checkpoint: the locations of the history and of the job's progress.
-        quarantine: a location at which to keep undecodable messages.
-        phased: reduce each 5-second slot of broker time and apply it as truncate, update, delete, insert. A slot
-            that is split between two micro-batches counts as two.
+        quarantine: a location at which to keep undecodable messages for ``recover_quarantine``.
+        phased: reduce each 5-second slot of broker time and apply it as truncate, update, delete, insert. Choose this
+            once for a table.
     """
 
     def __init__(
         self,
-        messages: DataFrame,
+        messages: DataFrame | CappedTopic,
         registry: str,
         subject: str,
         shape: RowShape,
@@ -97,17 +99,51 @@ class TopicHistoryJob(HistoryJob):
         quarantine: str | None = None,
         phased: bool = False,
     ):
-        spark = messages.sparkSession
-        layout = ChangeLayout(shape.keys, ARRIVAL_ORDER, phase_batch="_slot" if phased else None)
-        super().__init__(messages, HistoryTable(spark, table, layout), checkpoint, TOPIC_POSITION)
-        self.registry, self.subject, self.shape = registry, subject, shape
-        self.quarantine = Table(spark, quarantine, MESSAGE_KEY) if quarantine else None
+        super().__init__(messages, topic_layout(shape, phased), table, checkpoint)
+        self.registry, self.subject, self.shape, self.phased = registry, subject, shape, phased
+        self.quarantine = Table(self.spark, quarantine, MESSAGE_KEY) if quarantine else None
 
     def changes_of(self, rows: DataFrame) -> DataFrame:
-        changes = decode_changes(rows, SchemaRegistry.read(self.spark, self.registry), self.subject, self.shape)
-        slot = self.table.layout.phase_batch
-        return changes.withColumn(slot, slot_number("kafka_timestamp", PHASE_SLOT)) if slot else changes
+        return _topic_changes(rows, self.registry, self.subject, self.shape, self.phased)
 
     def keep_failures(self, batch: MicroBatch, changes: DataFrame) -> None:
         if self.quarantine:
-            batch.upsert(self.quarantine, changes.where("failure IS NOT NULL").select("failure.*"))
+            batch.upsert(self.quarantine, _failures(changes))
+
+
+def recover_quarantine(
+    spark: SparkSession, registry: str, subject: str, shape: RowShape, table: str, quarantine: str, phased: bool = False
+) -> int:
+    """Decode the quarantine of a ``TopicHistoryJob`` again, and return how many of its messages now succeed.
+
+    Their changes take their own place in the history, and only then do they leave the quarantine, so a recovery that
+    is repeated or interrupted applies nothing twice. Raises WriterActive while the job is running.
+    """
+    history = JournaledHistory(spark, table, topic_layout(shape, phased))
+    if not history.latest().exists:
+        raise FileNotFoundError(f"there is no table at {table}")
+    with holding_lease(history.root):
+        waiting = Table(spark, quarantine, MESSAGE_KEY).latest()
+        if not waiting.exists:
+            return 0
+        messages = waiting.rows().select(*StructType.fromDDL(MESSAGE_SCHEMA).names)
+        with cached(_topic_changes(messages, registry, subject, shape, phased)) as changes:
+            recovered = changes.where("failure IS NULL").count()
+            if recovered:
+                history.absorb(changes.drop("failure"), metrics={"recovered": recovered})
+                waiting.replace_live(_failures(changes), "recover", metrics={"recovered": recovered})
+    log.info("recovered %d messages from %s", recovered, quarantine)
+    return recovered
+
+
+def topic_layout(shape: RowShape, phased: bool = False) -> ChangeLayout:
+    return ChangeLayout(shape.keys, ARRIVAL_ORDER, phase_batch="_slot" if phased else None)
+
+
+def _topic_changes(messages: DataFrame, registry: str, subject: str, shape: RowShape, phased: bool) -> DataFrame:
+    changes = decode_changes(messages, SchemaRegistry.read(messages.sparkSession, registry), subject, shape)
+    return changes.withColumn("_slot", slot_number("kafka_timestamp", PHASE_SLOT) * PHASE_SLOT) if phased else changes
+
+
+def _failures(changes: DataFrame) -> DataFrame:
+    return changes.where(F.isnotnull("failure")).select("failure.*")

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from rowtrail.session import cached, is_local, session_settings
+from rowtrail.sources.capped import CappedTopic
 from rowtrail.sources.files import StoragePath
 from rowtrail.sources.lease import WriterLease
 from rowtrail.tables.versioned import Snapshot, Table
@@ -51,14 +52,15 @@ class Checkpoints:
 class StreamJob(ABC):
     """A checkpointed streaming query that holds the writer lease on its output while it runs."""
 
-    def __init__(self, source: DataFrame, output: StoragePath, checkpoint: str):
+    def __init__(self, source: DataFrame | CappedTopic, output: StoragePath, checkpoint: str):
         self.spark = source.sparkSession
         self.source = source
         self.output = output
         self.checkpoints = Checkpoints(self.spark, checkpoint)
         self.query: StreamingQuery | None = None
         self._keeper: threading.Thread | None = None
-        self._ended = threading.Event()
+        self._ended, self._drained = threading.Event(), threading.Event()
+        self._ends_when_drained = False
 
     @abstractmethod
     def writer(self, stream: str, lease: WriterLease) -> DataStreamWriter:
@@ -70,6 +72,10 @@ class StreamJob(ABC):
         Raises WriterActive if another job is writing to the same output.
         """
         lease = WriterLease.acquire(self.output)
+        self._drained.clear()
+        # The clock of a capped topic never runs out, so the job itself has to notice that the messages have.
+        self._ends_when_drained = not trigger and isinstance(self.source, CappedTopic)
+        trigger = "0 seconds" if self._ends_when_drained else trigger
         try:
             stream = self.checkpoints.discard() if discard_checkpoint else self.checkpoints.current()
             writer = self.writer(stream, lease).option("checkpointLocation", str(self.checkpoints.root / stream))
@@ -87,7 +93,9 @@ class StreamJob(ABC):
     def wait(self) -> None:
         """Block until the job ends. Raises the error of a failed batch."""
         try:
-            self.query.awaitTermination()
+            while not self.query.awaitTermination(POLL_SECONDS):
+                if self._ends_when_drained and self._drained.is_set():
+                    break
         finally:
             self.stop()
 
@@ -167,7 +175,7 @@ class MicroBatchJob(StreamJob):
 
     output_mode = "append"
 
-    def __init__(self, source: DataFrame, table: Table, checkpoint: str):
+    def __init__(self, source: DataFrame | CappedTopic, table: Table, checkpoint: str):
         super().__init__(source, table.root, checkpoint)
         self.table = table
 
@@ -180,13 +188,24 @@ class MicroBatchJob(StreamJob):
         """Handle a batch, which may be empty or a retry. An error stops the job."""
 
     def writer(self, stream: str, lease: WriterLease) -> DataStreamWriter:
+        is_capped = isinstance(self.source, CappedTopic)
+
         def on_batch(rows: DataFrame, number: int) -> None:
             lease.check()
+            if is_capped:
+                if self._ends_when_drained and self._drained.is_set():
+                    return
+                if (rows := self.source.batch(self.checkpoints.root / stream, number)) is None:
+                    self._drained.set()
+                    return
             # A stateful query turns adaptive execution off for its session, but from here on plans are batch plans.
             with session_settings(rows.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
                 self.process(MicroBatch(rows, stream, number))
 
-        return self.source.writeStream.outputMode(self.output_mode).foreachBatch(on_batch)
+        # Reading the table refuses one of another kind now, and not only in the first batch.
+        self.table.latest()
+        triggers = self.source.clock() if is_capped else self.source
+        return triggers.writeStream.outputMode(self.output_mode).foreachBatch(on_batch)
 
 
 class TableJob(MicroBatchJob):

@@ -1,4 +1,4 @@
-"""What a batch of changes holds, counted in one pass."""
+"""What a batch of changes holds, counted in one pass, and the health of a job over all its batches."""
 
 import logging
 from collections import Counter
@@ -7,16 +7,12 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowtrail.operators.changes import ROUTES, ChangeCounts, ChangeLayout
-from rowtrail.operators.decoding import FAILURES
-from rowtrail.sources.topics import MAX_PARTITIONS
-from rowtrail.streaming.positions import LogPosition, Marks
+from rowtrail.operators.changes import ROUTES, ChangeLayout, Extent
+from rowtrail.operators.topic_health import success_summary
+from rowtrail.tables.versioned import Table
 
 log = logging.getLogger(__name__)
 
-# Per partition: each operation code, usable or not, other codes, no operation, and each kind of failure.
-_MAX_GROUPS = MAX_PARTITIONS * (2 * len(ROUTES) + 2 + len(FAILURES))
-
 
 @dataclass
 class BatchReport:
@@ -24,12 +20,11 @@ class BatchReport:
 
     operations: Counter = field(default_factory=Counter)
     failures: Counter = field(default_factory=Counter)
-    usable: Counter = field(default_factory=Counter)
     examples: dict[str, str] = field(default_factory=dict)
-    marks: Marks = field(default_factory=dict)
+    extent: Extent = Extent()
 
     @classmethod
-    def of(cls, changes: DataFrame, layout: ChangeLayout, position: LogPosition) -> "BatchReport":
+    def of(cls, changes: DataFrame, layout: ChangeLayout) -> "BatchReport":
         """Count flat changes, which may have the ``failure`` column of ``decode_changes``."""
         status = example = F.lit(None).cast("string")
         if "failure" in changes.columns:
@@ -37,27 +32,17 @@ class BatchReport:
             example = F.expr("concat(failure.error, ' (first bytes ', failure.first_bytes_hex, ')')")
         operation = F.col(layout.operation)
         code = F.when(layout.has(*ROUTES), operation).when(operation.isNull(), "none").otherwise("other")
-        groups = changes.groupBy(position.partition_name, status, code, layout.is_usable()).agg(
-            F.count("*"), F.max(position.offset_value), F.min(example)
-        )
-        rows = groups.limit(_MAX_GROUPS + 1).collect()
-        if len(rows) > _MAX_GROUPS:
-            raise ValueError(f"{position.partition} has more than {MAX_PARTITIONS} values, so it is no partition")
+        groups = changes.groupBy(status, code).agg(F.count("*"), F.min(example), *Extent.aggregates(changes, layout))
         report = cls()
-        for partition, cause, name, is_usable, count, offset, text in rows:
-            report.marks[partition] = max(report.marks.get(partition, []), offset)
+        # There is at most one group for each operation code and each kind of failure.
+        for cause, name, count, text, *extent in groups.collect():
             report.operations[name] += count
-            if is_usable:
-                report.usable[name] += count
+            report.extent = report.extent.plus(Extent(*extent))
             if cause:
                 report.failures[cause] += count
                 report.examples[cause] = text
         return report
 
-    @property
-    def counts(self) -> ChangeCounts:
-        return ChangeCounts(self.usable.total(), self.usable["t"])
-
     @property
     def metrics(self) -> dict[str, int]:
         """The figures that are stored with the commit. Tombstones count as successes."""
@@ -74,3 +59,10 @@ class BatchReport:
         log.info("%s: %s", title, ", ".join(f"{name}={count}" for name, count in self.metrics.items()))
         for cause, count in sorted(self.failures.items()):
             log.warning("%s: %d undecodable (%s), such as: %s", title, count, cause, self.examples[cause])
+
+
+def job_health(table: Table) -> DataFrame:
+    """One row on every batch that a decoding job has recorded in its table: ``success_summary`` of their counts."""
+    batches = table.commits().where("operation != 'rebuild'")
+    counts = batches.selectExpr("metrics['successes'] AS successes", "metrics['errors'] AS errors")
+    return success_summary(counts.withColumn("total", F.expr("successes + errors")))

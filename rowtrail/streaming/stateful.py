@@ -19,7 +19,7 @@ from rowtrail.operators.spans import burst_pieces, merge_bursts
 from rowtrail.operators.tombstones import match_next_tombstone, search_tombstones
 from rowtrail.session import cached
 from rowtrail.sources.registry import SchemaRegistry
-from rowtrail.sources.topics import ARRIVAL_ORDER, POSITION
+from rowtrail.sources.topics import ARRIVAL_ORDER
 from rowtrail.streaming.copies import drop_copies
 from rowtrail.streaming.job import MicroBatch, TableJob
 from rowtrail.tables.versioned import Snapshot, Table
@@ -78,7 +78,7 @@ class EditBurstsJob(TableJob):
     def __init__(self, changes: DataFrame, layout: ChangeLayout, gap: timedelta, table: str, checkpoint: str):
         edits = changes.where(layout.changes_a_row() & F.isnotnull(layout.time))
         edits = edits.select(*layout.order, *layout.identity, layout.operation, layout.time)
-        bursts = Table(changes.sparkSession, table, (*layout.identity, "first_change"))
+        bursts = Table(changes.sparkSession, table, (*layout.identity, "first_change"), sort_by=["last_change"])
         super().__init__(drop_copies(edits, layout.order), bursts, checkpoint)
         self.layout, self.gap = layout, gap
 
@@ -94,7 +94,11 @@ class EditBurstsJob(TableJob):
     def _within_reach(self, base: Snapshot, changes: DataFrame) -> DataFrame:
         keys, time, gap = self.layout.identity, self.layout.time, F.lit(self.gap)
         reach = changes.groupBy(*keys).agg((F.min(time) - gap).alias("_from"), (F.max(time) + gap).alias("_to"))
-        stored = base.live_rows(changes.select(*keys).distinct())
+        # The bounds of the whole batch reach the scan, which then skips the files of older bursts.
+        bounds = changes.agg(F.min(F.unix_micros(time)), F.max(F.unix_micros(time))).first()
+        earliest, latest = (F.timestamp_micros(F.lit(bound)) for bound in bounds)
+        is_near = (F.col("last_change") >= earliest - gap) & (F.col("first_change") <= latest + gap)
+        stored = base.live_rows(changes.select(*keys).distinct()).where(is_near)
         return join_by_key(stored, reach, keys, "left_semi", F.expr("last_change >= _from AND first_change <= _to"))
 
 
@@ -102,7 +106,8 @@ class TombstoneMatchJob(TableJob):
     """Keeps one row per delete on a change topic, with the offset of the tombstone that answered it, if any.
 
     A partition delivers its messages in offset order, so a tombstone never arrives before its delete. Only the
-    unanswered deletes are state: they are the table's live rows, and settle once they are answered.
+    unanswered deletes are state: they are the table's live rows, and settle once they are answered. A batch takes up
+    just those whose key has a tombstone in it.
     """
 
     def __init__(
@@ -118,18 +123,27 @@ class TombstoneMatchJob(TableJob):
         relevant = decoded.where("status = 'tombstone' OR record.op = 'd'").select(
             *ARRIVAL_ORDER, "msg_key", "record.before.*", F.expr("status = 'tombstone'").alias("is_tombstone")
         )
-        super().__init__(relevant, Table(messages.sparkSession, table, POSITION), checkpoint)
+        deletes = Table(messages.sparkSession, table, (*ARRIVAL_ORDER, "msg_key"), sort_by=["kafka_timestamp"])
+        super().__init__(relevant, deletes, checkpoint)
         self.within = within
 
     def commit(self, batch: MicroBatch, row_count: int) -> None:
         base, rows = self.table.latest(), batch.rows
         if batch.is_in(base):
             return
-        if base.stored_live_rows:
-            rows = rows.unionByName(base.live_rows().drop("tombstone_offset").withColumn("is_tombstone", F.lit(False)))
-        with cached(match_next_tombstone(rows, self.within, row_count + base.stored_live_rows)) as deletes:
+        waiting = self._waiting_for(base, rows.where("is_tombstone")) if base.stored_live_rows else None
+        if waiting is not None:
+            rows = rows.unionByName(waiting.drop("tombstone_offset").withColumn("is_tombstone", F.lit(False)))
+            row_count += waiting.count()
+        with cached(match_next_tombstone(rows, self.within, row_count)) as deletes:
             unsure = deletes.where("is_unsure")
             if unsure.count():
                 deletes = deletes.where("NOT is_unsure").unionByName(search_tombstones(unsure, batch.rows, self.within))
             is_answered = F.isnotnull("tombstone_offset")
-            base.replace_live(deletes.drop("is_unsure"), "match", settled=is_answered, progress=batch.progress)
+            matched = deletes.drop("is_unsure")
+            base.upsert(matched, "match", removed=waiting, settled=is_answered, progress=batch.progress)
+
+    def _waiting_for(self, base: Snapshot, tombstones: DataFrame) -> DataFrame:
+        earliest = F.lit(tombstones.agg(F.min(F.unix_micros("kafka_timestamp"))).first()[0]).cast("long")
+        is_recent = F.col("kafka_timestamp") >= F.timestamp_micros(earliest) - F.lit(self.within)
+        return base.live_rows(tombstones.select("kafka_partition", "msg_key").distinct(), is_recent)

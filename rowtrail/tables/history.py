@@ -1,16 +1,17 @@
 """A stored type 2 history, and the merges that maintain it."""
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import datetime
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowtrail.operators.changes import ChangeCounts, ChangeLayout, as_open_versions, count_changes
 from rowtrail.operators.scd2 import apply_changes, apply_dump
-from rowtrail.tables.versioned import Snapshot, Table
+from rowtrail.session import cached
+from rowtrail.tables.versioned import SMALL_ROWS, Snapshot, Table
 
 log = logging.getLogger(__name__)
 
@@ -22,72 +23,60 @@ class HistoryTable(Table):
     """Closed versions are stored as settled rows and open ones as live rows.
 
     A merge therefore never reads or rewrites a closed version, and a small batch writes only the keys it changes.
+    Files are sorted by key, so it also reads only the stretches of the table in which those keys lie.
+
     Each merge is one commit, so closings and new versions appear together. Every version records the commits that
     wrote and closed it in ``opened_commit`` and ``closed_commit``.
     """
 
     def __init__(self, spark: SparkSession, location: str, layout: ChangeLayout, partition_by: Sequence[str] = ()):
-        super().__init__(spark, location, layout.identity, partition_by)
+        super().__init__(spark, location, layout.identity, partition_by, sort_by=layout.identity)
         self.layout = layout
 
     def adopt(self, versions: DataFrame) -> Snapshot:
         """Create the table from an existing history, rows unchanged. Later commit numbers continue from its own."""
         stamped = _with_commit_columns(versions).withColumn("opened_commit", F.expr("coalesce(opened_commit, 0L)"))
         metrics = {"rows": F.count("*"), "last_commit": F.expr("max(greatest(opened_commit, closed_commit))")}
-        return self._missing().overwrite(stamped, "adopt", settled=F.expr("is_current IS NOT TRUE"), metrics=metrics)
+        base, closed = self._missing(), F.expr("is_current IS NOT TRUE")
+        return base.overwrite(stamped, "adopt", settled=closed, metrics=metrics, expected_rows=versions.count())
 
     def bootstrap(self, changes: DataFrame) -> Snapshot:
         """Create the table from a first batch of changes. Raises FileExistsError if there is one already."""
-        return self._replace(self._missing(), apply_changes(changes, self.layout), "create")
+        return self._replace(self._missing(), changes, "create")
 
     def rebuild(self, changes: DataFrame, **details) -> Snapshot:
         """Replace the table's content with the history of a whole log."""
-        return self._replace(self.latest(), apply_changes(changes, self.layout), "rebuild", **details)
+        return self._replace(self.latest(), changes, "rebuild", **details)
 
     def merge(
         self,
         changes: DataFrame,
         *,
-        base: Snapshot | None = None,
         counts: ChangeCounts | None = None,
         always_commit: bool = False,
         metrics: Mapping[str, int] | None = None,
-        progress: dict | None = None,
     ) -> Snapshot:
-        """Apply a batch of changes in one commit, creating the table if it is missing.
+        """Apply a batch of changes on top of the open versions in one commit, creating the table if it is missing.
 
-        A batch with nothing to apply writes nothing, unless ``always_commit`` is set. A caller that chose the batch
-        by looking at the table passes what it saw as ``base``; the merge then fails if the table has moved on.
+        A batch with nothing to apply writes nothing, unless ``always_commit`` is set.
         """
-        counts = counts or count_changes(changes, self.layout)
-        base = base or self.latest()
+        counts, base = counts or count_changes(changes, self.layout), self.latest()
         if not always_commit and counts.changes == (0 if base.exists else counts.truncates):
             if counts.truncates:
                 log.warning("ignoring a truncate: there is no table at %s yet", self.root)
             return base
-
-        if counts.truncates or base.stored_live_rows <= REWRITE_RATIO * counts.changes:
-            touched, open_count = None, base.stored_live_rows
-        else:
-            touched, open_count = changes.where(self.layout.is_usable()).select(*self.layout.identity).distinct(), 0
-        open_versions = base.live_rows(touched) if base.commit.live else None
-        merged = apply_changes(changes, self.layout, open_versions, counts=counts, open_count=open_count)
-        versions, details = self._stamped(base, merged, metrics, progress)
-        operation = "merge" if base.exists else "create"
-        if touched is None:
-            return base.replace_live(versions, operation, **details)
-        return base.upsert(versions, operation, removed=touched, **details)
+        return self._merge(base, changes, counts, partial(apply_changes, layout=self.layout), metrics)
 
     def merge_dump(self, dump: DataFrame, taken_at: datetime) -> Snapshot:
         """Make the open versions equal a full dump of the source, for a source that has no log."""
         base = self.latest()
-        if base.exists:
+        if base.commit.live:
             newest = [name for name in (*self.layout.order, "opened_commit") if name in base.schema.names]
             merged = apply_dump(base.live_rows(), dump, taken_at, newest)
         else:
             merged = as_open_versions(dump, F.lit(taken_at))
         versions, details = self._stamped(base, merged)
-        return base.replace_live(versions, "merge dump", **details)
+        return base.replace_live(versions, "merge dump", expected_rows=base.stored_live_rows or dump.count(), **details)
 
     def _missing(self) -> Snapshot:
         base = self.latest()
@@ -95,15 +84,46 @@ class HistoryTable(Table):
             raise FileExistsError(f"there is already a table at {self.root}")
         return base
 
-    def _replace(self, base: Snapshot, merged: DataFrame, operation: str, **details) -> Snapshot:
-        versions, details = self._stamped(base, merged, **details)
-        return base.overwrite(versions, operation, **details)
+    def _merge(
+        self,
+        base: Snapshot,
+        changes: DataFrame,
+        counts: ChangeCounts,
+        apply: Callable[..., DataFrame],
+        metrics: Mapping[str, int] | None = None,
+        progress: dict | None = None,
+    ) -> Snapshot:
+        def commit(write: Callable[..., Snapshot], open_versions: DataFrame | None, open_count: int) -> Snapshot:
+            merged = apply(changes, open_versions=open_versions, counts=counts, open_count=open_count)
+            versions, details = self._stamped(base, merged, metrics, progress)
+            operation = "merge" if base.exists else "create"
+            return write(versions, operation, expected_rows=counts.changes + open_count, **details)
+
+        stored = base.stored_live_rows
+        if counts.truncates or stored <= REWRITE_RATIO * counts.changes:
+            return commit(base.replace_live, base.live_rows() if stored else None, stored)
+        touched = changes.where(self.layout.is_usable()).select(*self.layout.identity).distinct()
+        upsert, open_versions = partial(base.upsert, removed=touched), base.live_rows(touched, base.key_filter(touched))
+        if stored <= SMALL_ROWS:
+            return commit(upsert, open_versions, stored)
+        # A damaged history may hold very many open versions of one key, which then have to be sliced.
+        with cached(open_versions):
+            return commit(upsert, open_versions, open_versions.count())
+
+    def _replace(self, base: Snapshot, changes: DataFrame, operation: str, **details) -> Snapshot:
+        counts = count_changes(changes, self.layout)
+        versions, details = self._stamped(base, apply_changes(changes, self.layout, counts=counts), **details)
+        return base.overwrite(versions, operation, expected_rows=counts.changes, **details)
+
+    def _next_number(self, base: Snapshot) -> int:
+        """The number by which versions refer to the commit after ``base``."""
+        return base.commit.version + 1 + (self._adopted_commits if base.exists else 0)
 
     def _stamped(
         self, base: Snapshot, merged: DataFrame, metrics: Mapping[str, int] | None = None, progress: dict | None = None
     ) -> tuple[DataFrame, dict]:
         """Mark the versions that the next commit opens or closes. Also returns the options to write them with."""
-        number = base.commit.version + 1 + (self._adopted_commits if base.exists else 0)
+        number = self._next_number(base)
         versions = _with_commit_columns(merged).withColumns(
             {
                 "opened_commit": F.expr(f"coalesce(opened_commit, {number}L)"),

@@ -4,8 +4,9 @@ Each commit is one Spark write into a new folder, followed by a small JSON file
 up the table. Readers go by the newest list, so they never see half a write, and any earlier version can be read by
 its number. Files are never changed or removed.
 
-Rows are either *settled* or *live*. Settled rows are only added to. Live rows have a key, and a later commit can
-replace or remove the rows of a key by writing just that key; readers then drop the outdated rows with an anti join.
+Rows are either *settled* or *live*. Settled rows are added to, and only by exception withdrawn. Live rows have a key,
+and a later commit can replace or remove the rows of a key by writing just that key. Readers drop outdated rows of
+either kind with an anti join.
 """
 
 import json
@@ -17,13 +18,17 @@ from functools import lru_cache, reduce
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, LongType, StructField, StructType
+from pyspark.sql.types import AtomicType, BooleanType, LongType, StructField, StructType
 
+from rowtrail.functions.ranges import covering_ranges
 from rowtrail.functions.widening import conform, wider_type
 from rowtrail.operators.keyed import join_by_key
 from rowtrail.sources.files import StoragePath
 
 MAX_PARTS = 16
+# Up to this many rows, arranging a write or narrowing a read by key costs more than it saves.
+SMALL_ROWS = 100_000
+KINDS = ("settled", "live", "withdrawn")
 COMMIT_LIST_SCHEMA = "version bigint, committed_at timestamp, operation string, metrics map<string,bigint>"
 _BOOKKEEPING = [StructField("_version", LongType()), StructField("_removed", BooleanType())]
 
@@ -32,6 +37,10 @@ class ConcurrentCommit(RuntimeError):
     """Another writer committed first. Nothing of the losing write is visible."""
 
 
+class WrongTable(ValueError):
+    """The table at a location has other keys than the caller expects, so it is a table of another kind."""
+
+
 @dataclass(frozen=True)
 class Part:
     """A folder of Parquet files, with its row count and its schema as DDL."""
@@ -54,20 +63,37 @@ class Commit:
     partition_by: Sequence[str] = ()
     settled: Sequence[Part] = ()
     live: Sequence[Part] = ()
+    withdrawn: Sequence[Part] = ()
+    withdrawn_by: Sequence[str] = ()
     progress: dict = field(default_factory=dict)
 
 
 class Table:
-    """The table at a location. ``keys`` and ``partition_by`` matter only to the commit that creates it."""
+    """The table at a location.
 
-    def __init__(self, spark: SparkSession, location: str, keys: Sequence[str] = (), partition_by: Sequence[str] = ()):
-        self.spark = spark
-        self.root = StoragePath(spark, location)
-        self._newest = Commit(keys=keys, partition_by=partition_by)
+    Args:
+        keys: those of its live rows. If they are given, a stored table with other keys is refused.
+        partition_by: matters only to the commit that creates the table.
+        sort_by: the order in which to write rows, so that filters on these columns skip files and pages.
+        known_version: a version known to exist, from which the search for the latest starts.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        location: str,
+        keys: Sequence[str] = (),
+        partition_by: Sequence[str] = (),
+        sort_by: Sequence[str] = (),
+        known_version: int = -1,
+    ):
+        self.spark, self.root = spark, StoragePath(spark, location)
+        self.keys, self.sort_by = keys, sort_by
+        self._newest, self._known_version = Commit(keys=keys, partition_by=partition_by), known_version
 
     def latest(self) -> "Snapshot":
         """The newest version, or an empty snapshot to commit on if the table does not exist yet."""
-        version, step = self._newest.version, 1
+        version, step = max(self._newest.version, self._known_version), 1
         while step:
             if self.commit_file(version + step).exists():
                 version, step = version + step, step * 2
@@ -75,6 +101,8 @@ class Table:
                 step //= 2
         if version != self._newest.version:
             self._newest = self.at(version).commit
+        if self.keys and list(self.keys) != list(self._newest.keys):
+            raise WrongTable(f"the table at {self.root} has the keys {list(self._newest.keys)}, not {list(self.keys)}")
         return Snapshot(self, self._newest)
 
     def at(self, version: int) -> "Snapshot":
@@ -83,7 +111,7 @@ class Table:
         if not path.exists():
             raise FileNotFoundError(f"{self.root} has no version {version}")
         stored = json.loads(path.read_text())
-        parts = {kind: [Part(**part) for part in stored[kind]] for kind in ("settled", "live")}
+        parts = {kind: [Part(**part) for part in stored.get(kind, ())] for kind in KINDS}
         return Snapshot(self, Commit(**stored | parts))
 
     def read(self, version: int | None = None) -> DataFrame:
@@ -110,7 +138,9 @@ class Snapshot:
     """One version of a table. A write commits the version after it, and fails if that one has been taken since.
 
     Every write takes ``operation``, a name for the commit list, and optionally ``metrics`` (numbers, or aggregates
-    that are observed while the rows are written) and ``progress``. New and widened columns extend the schema.
+    that are observed while the rows are written), ``progress``, ``expected_rows`` (an estimate, which decides whether
+    they are range-partitioned) and ``withdrawn``: a frame with some columns, always the same ones, of settled rows that
+    are to go. New and widened columns extend the schema.
     """
 
     def __init__(self, table: Table, commit: Commit):
@@ -132,11 +162,33 @@ class Snapshot:
     def rows(self) -> DataFrame:
         if not self.exists:
             raise FileNotFoundError(f"there is no table at {self.table.root}")
-        return self._scan(self.commit.settled).drop("_version", "_removed").union(self.live_rows())
-
-    def live_rows(self, matching: DataFrame | None = None) -> DataFrame:
-        """The live rows, or only those that agree with a row of ``matching``, which holds some of the key columns."""
-        return self._newest_rows(self.commit.live, matching).where("NOT _removed").drop("_version", "_removed")
+        return self.settled_rows().union(self.live_rows())
+
+    def settled_rows(self) -> DataFrame:
+        rows, columns = self._scan(self.commit.settled).drop("_version", "_removed"), self.commit.withdrawn_by
+        if not self.commit.withdrawn:
+            return rows
+        return join_by_key(rows, self._scan(self.commit.withdrawn).select(*columns), columns, "left_anti")
+
+    def live_rows(self, matching: DataFrame | None = None, where: Column | None = None) -> DataFrame:
+        """The live rows, or those that agree with a row of ``matching`` and meet ``where``, both on key columns."""
+        return self._newest_rows(self.commit.live, matching, where).where("NOT _removed").drop("_version", "_removed")
+
+    def key_filter(self, rows: DataFrame) -> Column:
+        """A filter that the keys of ``rows`` pass, and that spares a scan of a large, sorted table most others."""
+        stored = self.stored_live_rows + sum(part.rows for part in self.commit.settled)
+        return covering_ranges(rows, self.commit.keys[0]) if stored > SMALL_ROWS else F.lit(True)
+
+    def written_since(self, version: int) -> DataFrame:
+        """The rows that the commits after a version have written, as far as the table still stores them."""
+        earlier = self.table.at(version).commit if version >= 0 else Commit()
+        old = (*earlier.settled, *earlier.live)
+        rows = self._scan([part for part in (*self.commit.settled, *self.commit.live) if part not in old])
+        return rows.where(f"_version > {version} AND NOT _removed").drop("_version", "_removed")
+
+    def note(self, operation: str, metrics: Mapping[str, int], progress: dict | None = None) -> "Snapshot":
+        """Commit figures and progress, and no change of the rows."""
+        return self._publish(self.commit, operation, dict(metrics), progress)
 
     def append(self, rows: DataFrame, operation: str = "append", **details) -> "Snapshot":
         """Add settled rows."""
@@ -164,7 +216,7 @@ class Snapshot:
         self, rows: DataFrame, operation: str = "overwrite", *, settled: Column | None = None, **details
     ) -> "Snapshot":
         """Replace all rows and the schema. Earlier versions stay readable."""
-        emptied = replace(self.commit, settled=(), schema=_ddl(rows.schema))
+        emptied = replace(self.commit, settled=(), withdrawn=(), schema=_ddl(rows.schema))
         return Snapshot(self.table, emptied).replace_live(rows, operation, settled=settled, **details)
 
     def _commit(
@@ -175,22 +227,32 @@ class Snapshot:
         operation: str,
         metrics: Mapping[str, Column | int] | None = None,
         progress: dict | None = None,
+        withdrawn: DataFrame | None = None,
+        expected_rows: int = 0,
     ) -> "Snapshot":
         version, schema, metrics = self.commit.version + 1, wider_type(self.schema, rows.schema), dict(metrics or {})
-        draft = Snapshot(self.table, replace(self.commit, version=version, schema=_ddl(schema)))
+        withdrawn_by = self.commit.withdrawn_by if withdrawn is None else withdrawn.columns
+        draft = Snapshot(self.table, replace(self.commit, schema=_ddl(schema), withdrawn_by=withdrawn_by))
         kind = F.lit("live") if settled is None else F.when(settled, "settled").otherwise("live")
         marked = conform(rows, schema).withColumns({"_kind": kind, "_removed": F.lit(False)})
-        if removed is not None:
-            markers = conform(removed.select(*self.commit.keys), schema)
-            marked = marked.union(markers.withColumns({"_kind": F.lit("live"), "_removed": F.lit(True)}))
+        removed = None if removed is None else removed.select(*self.commit.keys)
+        for kind, gone in (("live", removed), ("withdrawn", withdrawn)):
+            if gone is not None:
+                markers = conform(gone, schema).withColumns({"_kind": F.lit(kind), "_removed": F.lit(True)})
+                marked = marked.union(markers)
         aggregates = [value.alias(name) for name, value in metrics.items() if isinstance(value, Column)]
-        parts, observed = draft._write(marked.withColumn("_version", F.lit(version).cast("long")), aggregates)
+        marked = marked.withColumn("_version", F.lit(version).cast("long"))
+        written, observed = draft._write(marked, expected_rows, aggregates)
+        parts = {kind: draft._folded([*getattr(self.commit, kind), *written[kind]], kind) for kind in KINDS}
+        return self._publish(replace(draft.commit, **parts), operation, metrics | observed, progress)
+
+    def _publish(self, content: Commit, operation: str, metrics: dict[str, int], progress: dict | None) -> "Snapshot":
+        version = self.commit.version + 1
         commit = replace(
-            draft.commit,
-            settled=draft._folded([*self.commit.settled, *parts["settled"]], "settled"),
-            live=draft._folded([*self.commit.live, *parts["live"]], "live"),
+            content,
+            version=version,
             operation=operation,
-            metrics=metrics | observed,
+            metrics=metrics,
             progress=self.commit.progress if progress is None else progress,
             committed_at=datetime.now(UTC).isoformat(),
         )
@@ -200,14 +262,22 @@ class Snapshot:
             raise ConcurrentCommit(f"another writer has committed version {version} of {self.table.root}") from None
         return Snapshot(self.table, commit)
 
-    def _write(self, marked: DataFrame, aggregates: Sequence[Column] = ()) -> tuple[dict[str, list[Part]], dict]:
+    def _write(
+        self, marked: DataFrame, expected_rows: int, aggregates: Sequence[Column] = ()
+    ) -> tuple[dict[str, list[Part]], dict]:
         """Write rows into a new folder. Returns its non-empty parts by kind, and the observed aggregates."""
-        folder, seen, kinds = f"_write={uuid.uuid4().hex}", Observation(), ("settled", "live")
-        counts = [F.expr(f"count_if(_kind = '{kind}')").alias(f"_{kind}") for kind in kinds]
-        writer = marked.observe(seen, *counts, *aggregates).write.partitionBy("_kind", *self.commit.partition_by)
-        writer.parquet(f"{self.table.root}/data/{folder}")
+        folder, seen, folders = f"_write={uuid.uuid4().hex}", Observation(), ["_kind", *self.commit.partition_by]
+        order = [name for name in self.table.sort_by if name in marked.columns]
+        if order and expected_rows > SMALL_ROWS:
+            # The hash lets a range end within the rows of one key, which may be very many.
+            plain = [f"`{column.name}`" for column in marked.schema if isinstance(column.dataType, AtomicType)]
+            marked = marked.repartitionByRange(*folders, *order, F.xxhash64(*plain))
+        counts = [F.expr(f"count_if(_kind = '{kind}')").alias(f"_{kind}") for kind in KINDS]
+        marked = marked.observe(seen, *counts, *aggregates)
+        arranged = marked.sortWithinPartitions(*folders, *order) if order else marked
+        arranged.write.partitionBy(*folders).parquet(f"{self.table.root}/data/{folder}")
         observed = dict(seen.get)
-        parts = {kind: Part(f"{folder}/_kind={kind}", observed.pop(f"_{kind}"), self.commit.schema) for kind in kinds}
+        parts = {kind: Part(f"{folder}/_kind={kind}", observed.pop(f"_{kind}"), self.commit.schema) for kind in KINDS}
         return {kind: [part] if part.rows else [] for kind, part in parts.items()}, observed
 
     def _folded(self, parts: list[Part], kind: str) -> list[Part]:
@@ -218,16 +288,19 @@ class Snapshot:
         while first and parts[first - 1].rows <= 2 * sum(part.rows for part in parts[first:]):
             first -= 1
         rows = self._newest_rows(parts[first:]) if kind == "live" else self._scan(parts[first:])
-        if first == 0:
+        if first == 0 and kind == "live":
             rows = rows.where("NOT _removed")
-        written, _ = self._write(rows.hint("rebalance").withColumn("_kind", F.lit(kind)))
+        expected_rows = sum(part.rows for part in parts[first:])
+        written, _ = self._write(rows.withColumn("_kind", F.lit(kind)).hint("rebalance"), expected_rows)
         return parts[:first] + written[kind]
 
-    def _newest_rows(self, parts: Sequence[Part], matching: DataFrame | None = None) -> DataFrame:
+    def _newest_rows(
+        self, parts: Sequence[Part], matching: DataFrame | None = None, where: Column | None = None
+    ) -> DataFrame:
         """Each key's rows, or its removal marker, from the last commit that wrote it. The oldest part only loses."""
 
         def scan(some: Sequence[Part]) -> DataFrame:
-            rows = self._scan(some)
+            rows = self._scan(some) if where is None else self._scan(some).where(where)
             return rows if matching is None else join_by_key(rows, matching, matching.columns, "left_semi")
 
         if len(parts) < 2:

@@ -17,6 +17,8 @@ def spark():
 
 @pytest.fixture(scope="session")
 def data_folder():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
@@ -34,6 +36,13 @@ def small_slices(spark):
         yield
 
 
+@pytest.fixture(params=["10m", "-1"], ids=["broadcast", "shuffled"])
+def either_join(spark, request):
+    """Runs a test twice: with small tables broadcast, and with the joins that large tables get."""
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": request.param}):
+        yield
+
+
 @pytest.fixture
 def topic(spark, tmp_path):
     return SmallTopic(spark, tmp_path)

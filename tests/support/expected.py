@@ -109,6 +109,14 @@ class Expected:
             yield batch_id, version, len(rows), len(rows) - now_closed, len(rows) - total, now_closed - closed
             total, closed = len(rows), now_closed
 
+    def export_history_version(self):
+        changes = self.table("customer_changes")
+        batches = sorted({change["batch_id"] for change in changes})
+        for version in {0, len(batches) - 1} if batches else ():
+            committed = [change for change in changes if change["batch_id"] <= batches[version]]
+            for row in History().apply_in_order(committed, itemgetter("batch_id", "seq")):
+                yield {**row, "table_version": version}
+
     def stage_versions(self):
         changes = [c for c in self.table("customer_changes") if c["operation"] in ("c", "r", "u", "d")]
         changes.sort(key=lambda c: (c["cdc_timestamp"] is not None, c["cdc_timestamp"] or EPOCH, c["seq"]))
@@ -250,6 +258,15 @@ class Expected:
             verdict = next(name for name, applies in verdicts.items() if applies)
             yield {**change, "key_id": key_id, "value_id": change["id"], "verdict": verdict}
 
+    def decode_topic_to_json(self):
+        for message in self.messages:
+            row = dict(message)
+            for side in ("key", "value"):
+                status, row[f"{side}_schema_id"], record = avro.decode_message(message[f"msg_{side}"], self.schemas)
+                row[f"{side}_status"] = "absent" if status == "tombstone" else status
+                row[f"{side}_json"] = avro.as_json(record) if status == "ok" else None
+            yield row
+
     def decode_batch_stats(self):
         by_partition, outcomes = defaultdict(list), defaultdict(list)
         for message in self.messages:

@@ -1,6 +1,10 @@
 """Finds the ready-made queries and checks one against its SQL statement or its row-by-row version."""
 
+from configparser import ConfigParser
+from pathlib import Path
+
 import duckdb
+from pyspark.sql.types import StructType
 
 from rowtrail.plans.catalog import ready_made_queries
 from rowtrail.plans.dataset import TABLE_SCHEMAS
@@ -16,6 +20,12 @@ EXACT_QUERIES = [
 ]
 
 
+def expected_schema(name):
+    listed = ConfigParser()
+    listed.read(Path(__file__).with_name("result_columns.ini"))
+    return StructType.fromDDL(listed["columns"][name])
+
+
 def run_statement(statement, folder):
     with duckdb.connect() as database:
         database.execute("SET TimeZone = 'UTC'")
@@ -26,6 +36,7 @@ def run_statement(statement, folder):
 
 def assert_query_is_right(spark, query, folder):
     result = query(spark, folder)
+    assert result.schema.simpleString() == expected_schema(query.__name__).simpleString()
     if statement := statement_of(query):
         expected = run_statement(statement, folder)
         assert result.columns == expected.column_names

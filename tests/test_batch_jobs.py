@@ -92,6 +92,14 @@ def test_a_history_is_kept_and_queried_from_the_command_line(spark, topic, tmp_p
         main(["sql", "SELECT name FROM history WHERE is_current", *table, "--version", str(version)])
         assert name in capsys.readouterr().out
 
+    main(["export-table", *table, "--version", "1", "--output", str(tmp_path / "export")])
+    assert_same_rows(spark.read.parquet(str(tmp_path / "export")), rows_of(Table(spark, table[1]).read(1)))
+    main(["recover", "--topic", topic.name, "--registry", topic.registry, *table])
+    assert "recovered 0" in capsys.readouterr().out
+    with pytest.raises(SystemExit):
+        main(["reprocess", "--registry", topic.registry, *table])
+    assert "has the keys" in capsys.readouterr().err and Table(spark, table[1]).latest().commit.version == 3
+
 
 def test_an_adopted_history_is_continued_by_the_stream_and_not_adopted_twice(spark, topic, tmp_path, capsys):
     schema = "id int, name string, valid_from timestamp, valid_to timestamp, is_current boolean"

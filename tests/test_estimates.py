@@ -13,10 +13,12 @@ from rowtrail.operators.estimates import distinct_per_day, heavy_hitters
 from rowtrail.operators.forecast import forecast_hourly_volume
 from rowtrail.plans.changes.batches import approx_changed_customers, approx_delivery_lag_quantiles
 from rowtrail.plans.dataset import Dataset
+from rowtrail.plans.streams import history as history_streams
 from rowtrail.plans.streams.decoding import stream_rate_limited_ingest
-from rowtrail.plans.streams.history import stream_insert_to_table_delay
 from rowtrail.plans.topics.monitoring import TRAINING_PERIOD, topic_volume_forecast
+from rowtrail.streaming.delay import measure_delay
 from tests.support.compare import assert_same_rows, rows_of
+from tests.support.expected import expected_for
 
 
 @pytest.fixture(params=["sf0.001", "sf0.01", "sf0.1", "odd"])
@@ -93,7 +95,13 @@ def test_rate_limited_batches_keep_to_the_cap_and_to_offset_order(spark, data_fo
     assert rows == sorted(rows, key=lambda row: (row["kafka_partition"], row["micro_batch"]))
 
 
-def test_the_delay_is_measured_for_every_message(spark, data_folder):
-    deliveries = rows_of(stream_insert_to_table_delay(spark, data_folder))
-    assert sum(row["messages"] for row in deliveries) == Dataset(spark, data_folder).read("customer_topic").count()
-    assert all(row["delay_seconds"] > 0 and row["readable_at"] > row["published_at"] for row in deliveries)
+def test_small_deliveries_onto_the_loaded_table_are_timed_until_they_are_read(spark, data_folder, monkeypatch):
+    jobs = []
+    monkeypatch.setattr(history_streams, "measure_delay", lambda job, new: jobs.append(job) or measure_delay(job, new))
+    deliveries = rows_of(history_streams.stream_insert_to_table_delay(spark, data_folder))
+    assert [row["messages"] for row in deliveries] == [20, 20, 20]
+    for row in deliveries:
+        assert row["versions_read"] > 0 and row["readable_at"] > row["published_at"]
+        assert row["within_target"] == (0 < row["delay_seconds"] <= 10)
+    columns = ["kafka_partition", "kafka_offset", "valid_from", "valid_to"]
+    assert_same_rows(jobs[0].read(), expected_for(data_folder).stream_topic_to_history(), columns)

@@ -3,12 +3,18 @@
 Each runs on the stored tables, and on much dirtier ones with slices so small that the plans for hot keys are taken.
 """
 
+import logging
+import time
 from concurrent.futures import ThreadPoolExecutor
 from operator import attrgetter
 
 import pytest
 
 from rowtrail.operators.ordered import SLICE_ROWS_SETTING
+from rowtrail.plans.history.reads import history_signups
+from rowtrail.plans.topics.decoding import decode_errors_skip
+from tests.support.compare import rows_of
+from tests.support.expected import expected_for, is_failure
 from tests.support.results import EXACT_QUERIES, assert_query_is_right
 
 
@@ -32,3 +38,19 @@ def comparisons(request, spark, data_folder, odd_folder):
 @pytest.mark.parametrize("query", EXACT_QUERIES, ids=attrgetter("__name__"))
 def test_the_result_is_exact(request, comparisons, query, tables):
     comparisons[request.node.name].result()
+
+
+def test_signups_come_newest_first_and_unknown_dates_last(spark, odd_folder):
+    dates = [row["created_at"] for row in rows_of(history_signups(spark, odd_folder))]
+    assert dates == sorted(filter(None, dates), reverse=True) + [None] * dates.count(None)
+
+
+def test_skip_mode_reports_its_counts_once_the_result_is_read(spark, odd_folder, caplog):
+    messages = expected_for(odd_folder).topic("events-topic")
+    failed = sum(map(is_failure, messages))
+    report, deadline = f"{len(messages) - failed} messages succeeded and {failed} failed", time.monotonic() + 60
+    with caplog.at_level(logging.INFO, "rowtrail"):
+        decode_errors_skip(spark, odd_folder).collect()
+        while report not in caplog.text and time.monotonic() < deadline:
+            time.sleep(0.05)
+    assert failed and report in caplog.text

@@ -1,7 +1,11 @@
 """Properties of the physical plans that decide whether the jobs hold up on large, skewed data."""
 
+import json
 import random
 import re
+import tempfile
+from functools import partial
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,11 +13,15 @@ from pyspark.sql import functions as F
 from rowtrail.operators.history_quality import uniqueness_conflicts
 from rowtrail.operators.keyed import join_by_key
 from rowtrail.operators.lineage import key_lineage, linked_groups
+from rowtrail.operators.lookups import Lookup
 from rowtrail.operators.temporal import join_as_of
 from rowtrail.plans.catalog import ready_made_queries
+from rowtrail.plans.dataset import Dataset
 from rowtrail.session import session_settings
 from rowtrail.sources import scratch
+from rowtrail.tables.journaled import JournaledHistory
 from tests.support.compare import assert_same_rows, frame
+from tests.support.logs import LAYOUT
 
 
 def plan_of(rows):
@@ -119,3 +127,55 @@ def test_scratch_space_is_the_shared_folder_and_never_local_on_a_cluster(spark,
     monkeypatch.setattr(spark.sparkContext, "master", "yarn")
     with pytest.raises(ValueError, match="all executors share"):
         scratch.shared_folder(spark)
+
+
+def rows_read_by(spark, action):
+    """The rows that all scans of an action read from files and caches, from an event log of just that action."""
+    java, context, folder = spark._jvm, spark.sparkContext._jsc.sc(), Path(tempfile.mkdtemp(prefix="events-"))
+    settings = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+    place = java.java.net.URI(folder.as_uri())
+    log = java.org.apache.spark.scheduler.EventLoggingListener("log", java.scala.Option.empty(), place, settings)
+    log.start()
+    context.listenerBus().waitUntilEmpty()
+    context.addSparkListener(log)
+    try:
+        action()
+    finally:
+        context.listenerBus().waitUntilEmpty()
+        context.removeSparkListener(log)
+        log.stop()
+    events = map(json.loads, (folder / "log").read_text().splitlines())
+    return sum(event["Task Metrics"]["Input Metrics"]["Records Read"] for event in events if "Task Metrics" in event)
+
+
+def test_the_rows_read_for_a_batch_of_neighbouring_keys_stay_level_as_the_history_grows(spark, tmp_path):
+    def updates(keys, seq):
+        changes = keys.selectExpr(f"{seq} AS seq", "id", "'u' AS operation")
+        return changes.withColumn("cdc_timestamp", F.timestamp_seconds("seq"))
+
+    read = []
+    for size in (150_000, 1_500_000):
+        history, neighbours = JournaledHistory(spark, str(tmp_path / str(size)), LAYOUT), spark.range(70_000, 71_000)
+        history.absorb(updates(spark.range(size), "id"))
+        on_time, late = (updates(neighbours, f"{step * size} + id") for step in (3, 2))
+        read.append([rows_read_by(spark, partial(history.absorb, batch)) for batch in (on_time, late)])
+        assert history.latest().commit.metrics == {"rows_rewound": 2000, "rows_opened": 1000, "rows_closed": 1000}
+    assert all(0 < large < min(3 * small, 100_000) for small, large in zip(*read)), read
+
+
+def test_a_hot_key_is_spread_by_salt_in_any_session_and_a_large_table_is_not_broadcast(spark):
+    rows = spark.range(30_000).selectExpr("id", "IF(id % 3 = 0, NULL, id) AS key")
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "1k", "spark.sql.adaptive.enabled": "false"}
+    with session_settings(spark, {**settings, "spark.sql.shuffle.partitions": "32"}):
+        table = Lookup.store(rows.groupBy("key").count())
+        joined = table.join(rows, ["key"], spread_by=["id"]).withColumn("task", F.spark_partition_id())
+        assert (table.count, table.is_small) == (20_001, False) and "Broadcast" not in plan_of(joined)
+        result = joined.toPandas()
+    assert len(result) == 30_000 and result["count"].sum() == 20_000 + 10_000**2
+    assert result["task"].value_counts().max() < 3_000
+
+
+@pytest.mark.parametrize("name, passes", [("scd2_history", 5), ("late_change_report", 7)])
+def test_a_sliced_plan_makes_a_bounded_number_of_passes(spark, data_folder, small_slices, name, passes):
+    log_rows = Dataset(spark, data_folder).read("customer_changes").count()
+    assert rows_read_by(spark, lambda: ready_made_queries()[name](spark, data_folder).collect()) <= passes * log_rows

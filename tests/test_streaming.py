@@ -5,32 +5,37 @@ The changes and the damaged messages here are made up for the tests.
 
 import random
 import time
+import uuid
 from datetime import timedelta
+from decimal import Decimal
 from operator import itemgetter
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from rowtrail.jobs.rebuild import rebuild_history
 from rowtrail.operators.envelopes import RowShape
 from rowtrail.operators.offsets import restart_offsets
 from rowtrail.sources import lease
+from rowtrail.sources.capped import CappedTopic
 from rowtrail.sources.files import StoragePath
 from rowtrail.sources.lease import WriterActive, WriterLease, stop_writer
 from rowtrail.sources.registry import SchemaRegistry
-from rowtrail.sources.topics import FolderTopic, stream_parquet
+from rowtrail.sources.topics import MESSAGE_SCHEMA, FolderTopic, stream_parquet
 from rowtrail.streaming import job as job_module
 from rowtrail.streaming.appends import DecodeJob, FolderAppendJob, TableAppendJob
 from rowtrail.streaming.copies import drop_copies
-from rowtrail.streaming.history import HistoryJob, TopicHistoryJob
-from rowtrail.streaming.late_changes import LateChangesJob
-from rowtrail.streaming.positions import LogPosition
+from rowtrail.streaming.history import HistoryJob, TopicHistoryJob, recover_quarantine
+from rowtrail.streaming.live_counts import LiveCountsJob
+from rowtrail.streaming.report import job_health
 from rowtrail.streaming.stateful import EditBurstsJob
-from rowtrail.tables.history import HistoryTable
-from tests.support.compare import assert_same_rows, at, frame
+from tests.support.compare import assert_same_rows, at, frame, rows_of
 from tests.support.history_model import History
 from tests.support.logs import CHANGE_SCHEMA, LAYOUT, VERSION_COLUMNS, change, random_log
 
+LATE_SCHEMA_CHANGES = [(1, "c", 1, "a"), (3, "u", 1, "c"), (4, "c", 2, "ignored")]
+
 
 class SmallLog:
     def __init__(self, spark, folder):
@@ -55,7 +60,7 @@ def places(tmp_path):
 
 
 def history_job(log, table, checkpoint):
-    return HistoryJob(log.stream(), HistoryTable(log.spark, table, LAYOUT), checkpoint, LogPosition(("seq",)))
+    return HistoryJob(log.stream(), LAYOUT, table, checkpoint)
 
 
 def topic_job(topic, table, checkpoint, **options):
@@ -91,7 +96,7 @@ def test_a_job_stopped_in_the_middle_of_its_backlog_is_continued_without_loss_or
     for start in range(0, 120, 30):
         log.send(*changes[start : start + 30])
     file_by_file = stream_parquet(spark, log.location, CHANGE_SCHEMA, max_files=1)
-    first = HistoryJob(file_by_file, HistoryTable(spark, places[0], LAYOUT), places[1], LogPosition(("seq",)))
+    first = HistoryJob(file_by_file, LAYOUT, *places)
     with first.start("0 seconds"):
         first.wait_for_batch()
     assert first.table.latest().commit.version < 3
@@ -116,7 +121,8 @@ def test_a_restart_passes_over_what_is_applied_and_takes_what_is_new(log, places
     first_checkpoint = job.checkpoints.current()
     job.restart(trigger=None).wait()
     assert job.checkpoints.current() != first_checkpoint
-    assert job.query.lastProgress.numInputRows == 30 and job.table.latest().commit.version == 0
+    before, after = job.table.at(0).commit, job.table.latest().commit
+    assert job.query.lastProgress.numInputRows == 30 and (after.live, after.settled) == (before.live, before.settled)
 
     log.send(*changes[30:60])
     job.restart(trigger=None).wait()
@@ -191,7 +197,7 @@ def test_late_changes_correct_and_withdraw_versions_even_across_a_retry(log, pla
         [change(5, "r", 1), change(15, "d", 1), change(10, "c", 1)],
         [change(17, "u", 1), change(32, "t", None), change(33, "c", 2)],
     ]
-    job, seen = LateChangesJob(log.stream(), LAYOUT, *places), []
+    job, seen = history_job(log, *places), []
     for batch in batches:
         log.send(*batch)
         if len(seen) == 5:
@@ -231,11 +237,15 @@ def test_a_stream_starts_at_given_offsets_and_saves_the_new_ones(spark, topic, p
     assert_same_rows(restart_offsets(job.offset_log.read()), [(0, 5)])
 
 
-def test_a_preview_prints_whole_values(spark, topic, places, capsys):
+def test_a_preview_prints_every_row_with_whole_values(spark, topic, places, tmp_path):
+    def print_to_file(line):
+        (tmp_path / f"{uuid.uuid4()}.line").write_text(line)
+
     topic.register(id="long", name="string")
-    topic.send(topic.change(1, "c", id=1, name="long " * 200))
-    DecodeJob(FolderTopic(topic.location).stream(spark), topic.registry, *places, preview_rows=5).catch_up()
-    assert "long " * 200 in capsys.readouterr().out
+    topic.send(*(topic.change(key, "c", id=key, name="long " * 200) for key in range(45)))
+    DecodeJob(FolderTopic(topic.location).stream(spark), topic.registry, *places, preview=print_to_file).catch_up()
+    lines = {path.read_text() for path in tmp_path.glob("*.line")}
+    assert len(lines) == 45 and all(line.startswith("batch 0: ") and "long " * 200 in line for line in lines)
 
 
 def test_strict_decoding_takes_new_schemas_and_tombstones_but_stops_at_a_bad_message(spark, topic, places):
@@ -249,3 +259,82 @@ def test_strict_decoding_takes_new_schemas_and_tombstones_but_stops_at_a_bad_mes
         with pytest.raises(StreamingQueryException, match="too_short"):
             job.query.processAllAvailable()
     assert_same_rows(job.read(), [("ok",), ("tombstone",)], ["status"])
+
+
+@pytest.mark.parametrize("way", ["recover", "restart"])
+def test_changes_whose_schema_came_late_enter_the_history_once_and_in_their_place(spark, topic, places, tmp_path, way):
+    topic.register(id="long", name="string")
+    early_registry, quarantine = str(tmp_path / "early"), str(tmp_path / "quarantine")
+    spark.read.parquet(topic.registry).write.parquet(early_registry)
+    first, *last = (topic.change(lsn, op, id=key, name=name) for lsn, op, key, name in LATE_SCHEMA_CHANGES)
+    topic.register(id="long", name="string", phone="string")
+    topic.send(first, *(topic.change(2, "u", id=key, name="late", phone="") for key in (1, 2)), b"\x00", *last)
+    job = topic_job(topic, *places, quarantine=quarantine)
+    job.registry = early_registry
+    job.catch_up()
+    assert_same_rows(job.read(), [(1, "a", False), (1, "c", True), (2, "ignored", True)], ["id", "name", "is_current"])
+
+    job.registry = topic.registry
+    if way == "restart":
+        job.restart(trigger=None).wait()
+    else:
+        settings = topic.registry, topic.subject, RowShape(("id",)), places[0], quarantine
+        assert [recover_quarantine(spark, *settings) for _ in range(2)] == [2, 0]
+        assert job.table.latest().commit.version == 1
+        assert_same_rows(job.quarantine.read(), [(b"\x00",)], ["msg_value"])
+    expected = [(1, "a", False), (1, "late", False), (1, "c", True), (2, "late", True)]
+    assert_same_rows(job.read(), expected, ["id", "name", "is_current"])
+    job.restart(trigger=None).wait()
+    assert_same_rows(job.read(), expected, ["id", "name", "is_current"])
+
+
+def test_a_batch_of_only_errors_lowers_the_health_once_and_changes_no_version(topic, places):
+    topic.register(id="long")
+    topic.send(topic.change(1, "c", id=1))
+    job = topic_job(topic, *places)
+    job.catch_up()
+    versions = rows_of(job.read())
+    topic.send(b"\x00", b"\x00")
+    run_and_crash_after_the_write(job)
+    job.catch_up()
+    assert_same_rows(job_health(job.table), [(2, 3, 1, 2, Decimal("33.33"))])
+    assert rows_of(job.read()) == versions
+
+
+def test_a_misnamed_subject_stops_the_job_instead_of_losing_changes(topic, places):
+    topic.register(id="long")
+    topic.send(topic.change(1, "c", id=1))
+    job = topic_job(topic, *places)
+    job.subject = "shop-valeu"
+    with pytest.raises(StreamingQueryException, match="not registered under the subject"):
+        job.catch_up()
+
+
+def test_a_capped_folder_is_read_in_place_by_offset_and_once_across_a_retry(spark, topic, places):
+    positions = [(0, offset) for offset in (*range(7), 2**40, 2**40 + 1)] + [(1, 5), (2, 0), (2, 900)]
+    messages = [(None, None, topic.name, *position, at(0), 0) for position in reversed(positions)]
+    frame(spark, MESSAGE_SCHEMA, messages).coalesce(1).write.mode("append").parquet(topic.location)
+    job = TableAppendJob(CappedTopic(spark, FolderTopic(topic.location), 5), *places)
+    run_and_crash_after_the_write(job)
+    job.catch_up()
+    assert_same_rows(job.read(), positions, ["kafka_partition", "kafka_offset"])
+    rows = rows_of(job.read().orderBy("kafka_partition", "kafka_offset"))
+    assert rows == sorted(rows, key=itemgetter("kafka_partition", "micro_batch"))
+    assert job.read().groupBy("micro_batch").count().where("count > 5").isEmpty()
+
+
+def test_live_counts_follow_late_changes_and_truncates_across_a_retry(spark, log, places):
+    job = LiveCountsJob(log.stream(), LAYOUT, F.col("name"), *places)
+    steps = [
+        ([change(10, "u", 1, "b"), change(12, "d", 2), change(30, "c", 4)], [("b", 2), (None, 1)]),
+        ([change(5, "u", 1, "x"), change(11, "u", 2, "x"), change(10, "u", 1, "b")], [("b", 2), (None, 1)]),
+        ([change(20, "t", None), change(21, "c", 1, "a")], [("a", 1), (None, 1)]),
+        ([change(19, "c", 9, "x"), change(15, "t", None), change(31, "d", 4)], [("a", 1)]),
+    ]
+    for number, (changes, expected) in enumerate(steps):
+        job.load_snapshot(frame(spark, "id long, name string", [(1, "a"), (2, "a"), (3, "b")]))
+        log.send(*changes)
+        if number == 0:
+            run_and_crash_after_the_write(job)
+        job.catch_up()
+        assert_same_rows(job.read(), expected)

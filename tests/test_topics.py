@@ -1,33 +1,16 @@
-"""Topic sources, replays and schema compatibility."""
+"""Topic sources and replays."""
 
 import json
 
 import pytest
 
-from rowtrail.functions.avro_types import load_schema
-from rowtrail.operators.compatibility import reading_problems
-from rowtrail.plans.dataset import Dataset
 from rowtrail.plans.streams.history import batch_audit
-from rowtrail.plans.topics.monitoring import schema_lookup, schema_upgrade_impact
+from rowtrail.sources.capped import CappedTopic
 from rowtrail.sources.replay import Replay
 from rowtrail.sources.topics import FolderTopic, KafkaTopic
 from tests.support.compare import assert_same_rows, frame, rows_of
 from tests.support.expected import expected_for, is_failure
 
-ENUM = {"type": "enum", "name": "Kind"}
-TYPES = [
-    *("null", "int", "long", "double", "string", "bytes", ["null", "int"], ["long", "string", "null"]),
-    *({"type": "array", "items": items} for items in ("int", "long")),
-    *({"type": "fixed", "name": "Digest", "size": size} for size in (2, 4)),
-    *(ENUM | symbols for symbols in ({"symbols": ["A"]}, {"symbols": ["A", "B"]}, {"symbols": ["C"], "default": "C"})),
-]
-
-
-def java_can_read(spark, reader, writer):
-    java = spark._jvm.org.apache.avro
-    schemas = [java.Schema.Parser().parse(text) for text in (reader, writer)]
-    return java.SchemaCompatibility.checkReaderWriterCompatibility(*schemas).getType().name() == "COMPATIBLE"
-
 
 def test_kafka_is_read_from_the_earliest_or_the_given_offsets_and_tolerates_losses(spark):
     topic = KafkaTopic("broker.test:9092", "shop", partitions=2, options={"kafka.client.rack": "a"})
@@ -42,36 +25,19 @@ def test_kafka_is_read_from_the_earliest_or_the_given_offsets_and_tolerates_loss
     assert chosen == [[1], {"1": 5}, {"1": 2**40}]
 
 
-def test_a_cap_that_a_folder_cannot_keep_is_refused(spark, tmp_path):
-    for rows_per_file in (None, 11):
-        with pytest.raises(ValueError, match="cap"):
-            FolderTopic(str(tmp_path), rows_per_file=rows_per_file).stream(spark, max_per_batch=10)
+def test_a_cap_that_cannot_be_kept_is_refused(spark, tmp_path):
+    with pytest.raises(ValueError, match="cap"):
+        CappedTopic(spark, FolderTopic(str(tmp_path)), 0)
 
 
 def test_a_replay_delivers_growing_prefixes_and_keeps_ties_together(spark):
-    replay, sizes = Replay(spark.range(1000).selectExpr("id", "id DIV 7 AS slot").repartition(3), ["slot"], 4), []
+    rows = spark.range(1000).selectExpr("id", "id DIV 7 AS slot").repartition(3)
+    replay, sizes = Replay.in_steps(rows, "slot", 4), []
     for _ in replay:
         delivered = spark.read.option("recursiveFileLookup", True).parquet(replay.location)
         sizes.append(delivered.count())
         assert_same_rows(delivered, zip(range(sizes[-1])), ["id"])
-    assert [size % 7 for size in sizes[:-1]] == [0, 0, 0] and sizes[-1] == 1000
-
-
-def test_compatibility_rules_agree_with_the_java_library(spark):
-    texts = [json.dumps(kind) for kind in TYPES]
-    for reader in texts:
-        for writer in texts:
-            problems = reading_problems(load_schema(reader), load_schema(writer))
-            assert java_can_read(spark, reader, writer) == (not problems), (reader, writer, problems)
-
-
-def test_upgrade_impact_covers_every_registered_schema_in_use(spark, data_folder):
-    registry, impact = Dataset(spark, data_folder).registry, rows_of(schema_upgrade_impact(spark, data_folder))
-    assert_same_rows(schema_lookup(spark, data_folder).where("is_known"), impact, ["topic", "schema_id", "messages"])
-    for row in impact:
-        latest, written = registry.by_subject(row["subject"]), registry.by_id(row["schema_id"])
-        assert row["latest_version"] == latest.version
-        assert java_can_read(spark, latest.schema_json, written.schema_json) == (not row["problems"])
+    assert sizes == [7 * 35, 7 * 71, 7 * 107, 1000]
 
 
 def test_the_commits_of_the_main_job_account_for_every_message_and_version(spark, odd_folder):
@@ -84,3 +50,4 @@ def test_the_commits_of_the_main_job_account_for_every_message_and_version(spark
         "rows_closed": sum(not version["is_current"] for version in versions),
     }
     assert {name: sum(commit[name] for commit in commits) for name in totals} == totals
+    assert len(commits) > 2 and any(commit["rows_rewound"] for commit in commits)
