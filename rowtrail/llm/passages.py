@@ -67,17 +67,13 @@ def repeated_passages(docs: DataFrame, search: PassageSearch = PassageSearch())
 def remove_repeated_passages(docs: DataFrame, search: PassageSearch = PassageSearch()) -> DataFrame:
     """One row per input row: ``doc_id``, the ``text`` without its ``repeated_passages``, and what was taken from it.
 
-    ``removed_chars`` counts code points and ``source_doc_ids`` lists the earlier documents. All else in a text stays
-    as it is, null included. Repeated rows each come back, and no rows give no rows.
+    ``removed_chars`` counts code points and ``source_doc_ids`` lists the earlier documents. ``shares_passage`` is true
+    for the ids on both ends of a repeat. All else in a text stays as it is, null included. Repeated rows each come
+    back, and no rows give no rows.
     """
-    earlier = Window.partitionBy(*ROW_KEY).orderBy("begin", "end").rowsBetween(Window.unboundedPreceding, -1)
-    spans = repeated_passages(docs, search).withColumn("resume", F.coalesce(F.max("end").over(earlier), F.lit(0)))
-    cuts = spans.groupBy(*ROW_KEY).agg(
-        F.expr("sort_array(collect_list(struct(resume, begin)) FILTER (WHERE resume < begin))").alias("kept"),
-        F.max("end").alias("tail"),
-        F.sort_array(F.collect_set("source_id")).alias("sources"),
-    )
-    joined = Lookup.store(cuts).join(docs.select("doc_id", text_hash(), "text"), ROW_KEY)
+    joined = _cuts(repeated_passages(docs, search)).join(docs.select("doc_id", text_hash(), "text"), ["doc_id"])
+    own = F.get(F.filter("cuts", lambda cut: cut["of_text"] == F.col("text_hash")), 0)
+    joined = joined.withColumn("cut", own).select("doc_id", "text", "cuts", "cut.*")
     encoded = joined.withColumn("bytes", F.when(F.isnotnull("tail"), F.col("text").cast("binary")))
     between = F.transform("kept", lambda piece: _excerpt(F.col("bytes"), piece["resume"], piece["begin"]))
     rest = F.concat(F.array_join(between, ""), _excerpt(F.col("bytes"), F.col("tail"), F.length("bytes")))
@@ -86,7 +82,24 @@ def remove_repeated_passages(docs: DataFrame, search: PassageSearch = PassageSea
         F.coalesce("rest", "text").alias("text"),
         F.coalesce(-F.length("rest") + F.length("text"), F.lit(0)).cast("long").alias("removed_chars"),
         F.coalesce("sources", F.array()).alias("source_doc_ids"),
+        F.isnotnull("cuts").alias("shares_passage"),
+    )
+
+
+def _cuts(passages: DataFrame) -> Lookup:
+    """For each id in a passage, the ``cuts`` of its texts: the pieces ``kept`` before spans, and the ``tail`` after."""
+    earlier = Window.partitionBy(*ROW_KEY).orderBy("begin", "end").rowsBetween(Window.unboundedPreceding, -1)
+    spans = passages.withColumn("resume", F.coalesce(F.max("end").over(earlier), F.lit(0)))
+    cut = F.struct(
+        F.col("text_hash").alias("of_text"),
+        F.expr("sort_array(collect_list(struct(resume, begin)) FILTER (WHERE resume < begin))").alias("kept"),
+        F.max("end").alias("tail"),
+        F.sort_array(F.collect_set("source_id")).alias("sources"),
     )
+    texts = materialize(spans.groupBy(*ROW_KEY).agg(cut.alias("cut")))
+    sources = texts.select(F.explode("cut.sources").alias("doc_id")).distinct()
+    both_ends = texts.unionByName(sources, allowMissingColumns=True)
+    return Lookup.store(both_ends.groupBy("doc_id").agg(F.collect_list("cut").alias("cuts")))
 
 
 def _excerpt(encoded: Column, begin: Column, end: Column) -> Column:

@@ -73,9 +73,9 @@ def test_later_copies_are_cut_out_and_everything_else_stays(spark):
     unchanged.append(document(None, text_of(passage)))
     near, twice = document(2, f"é😀\n{text_of(edited)}\tend"), document(3, text_of(passage, ["x"] * 30, passage).upper())
     result = remove_repeated_passages(table(spark, "documents", [*unchanged, near, near, twice]))
-    expected = [(row["doc_id"], row["text"], 0, []) for row in unchanged]
-    expected += [(2, "é😀\n\tend", len(text_of(edited)), [1])] * 2
-    expected += [(3, " X" * 30 + " ", 2 * len(text_of(passage)), [1])]
+    expected = [(row["doc_id"], row["text"], 0, [], row["doc_id"] == 1) for row in unchanged]
+    expected += [(2, "é😀\n\tend", len(text_of(edited)), [1], True)] * 2
+    expected += [(3, " X" * 30 + " ", 2 * len(text_of(passage)), [1], True)]
     assert_same_rows(result, expected)
 
 
