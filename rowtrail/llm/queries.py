@@ -43,8 +43,9 @@ def mixture_rates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How often to use each document, so that each language gets its target share of the tokens and junk none."""
     docs = read_table(spark, sf_dir, "documents")
     mixture = fit_mixture(docs, domain_labels(docs, read_table(spark, sf_dir, "labels")), DOMAIN_WEIGHTS)
-    posterior = F.array_max("posteriors").alias("posterior")
-    return mixture.rates.select("doc_id", "n_tokens", "domain", posterior, "rate", "n_copies")
+    known = {domain: F.col("posteriors")[number] for number, domain in enumerate(mixture.target_tokens)}
+    posteriors = (known.get(domain, F.lit(0.0)).alias(f"p_{domain}") for domain in DOMAIN_WEIGHTS)
+    return mixture.rates.select("doc_id", "n_tokens", "domain", *posteriors, "rate", "n_copies")
 
 
 def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
