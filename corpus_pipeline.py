@@ -5,6 +5,8 @@ Each stage takes a session, the documents that the stage before it kept, and the
 an empty table into an empty table.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from rowtrail.llm.mixing import fit_mixture
 from rowtrail.llm.pii import redact_personal_data
 from rowtrail.llm.quality import drop_low_quality
 from rowtrail.llm.simhash import SimHash, drop_near_duplicates
+from rowtrail.session import build_session
 from rowtrail.sources.scratch import materialize
 
 
@@ -62,3 +65,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("folder", help="folder with the Parquet tables documents, labels and benchmark")
+    parser.add_argument("output", help="new Parquet folder for the mixture")
+    args = parser.parse_args()
+    run(build_session(), args.folder).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
