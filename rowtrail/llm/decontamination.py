@@ -18,7 +18,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rowtrail.llm.text import ROW_KEY, bounded_batches, hash_at_offsets, hash_words, packed, text_hash
+from rowtrail.llm.text import ROW_KEY, bounded_batches, decoded_texts, hash_at_offsets, hash_words, packed, text_hash
 from rowtrail.operators.lookups import Lookup
 from rowtrail.session import ship_with_tasks
 from rowtrail.sources.scratch import materialize
@@ -142,7 +142,7 @@ def _seed_batches(
     # The texts of a batch are laid end to end, with zeros between them so that no window reaches the next.
     gap = np.zeros(seeds.window, np.uint64)
     for batch in bounded_batches(batches, BATCH_BYTES):
-        texts = [hash_words(_tokens(text)) for text in batch["text"].to_pylist()]
+        texts = [hash_words(_tokens(text)) for text in decoded_texts(batch["text"])]
         stream = np.concatenate([gap, *(piece for text in texts for piece in (text, gap))])
         n_words = np.array([len(text) for text in texts])
         ends, is_word = np.cumsum(n_words + len(gap)), stream != 0
@@ -159,5 +159,5 @@ def _seed_batches(
             yield pa.record_batch(columns)
 
 
-def _tokens(text: str | None) -> list[str]:
-    return TOKEN.findall(unicodedata.normalize("NFKC", text or "").casefold())
+def _tokens(text: str) -> list[str]:
+    return TOKEN.findall(unicodedata.normalize("NFKC", text).casefold())

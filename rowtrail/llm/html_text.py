@@ -15,6 +15,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from rowtrail.llm.html_blocks import CONTAINERS, HEADINGS, Block, TagPath, read_blocks
+from rowtrail.llm.text import decoded_texts
 from rowtrail.session import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -66,7 +67,7 @@ def main_text(html: Column | str, extraction: Extraction = Extraction()) -> Colu
     """
 
     def of_batch(pages: pa.Array) -> pa.Array:
-        return pa.array((extract(page.as_py() or "", extraction) for page in pages), pa.string())
+        return pa.array((extract(page, extraction) for page in decoded_texts(pages)), pa.string())
 
     return F.arrow_udf(of_batch, "string")(html)
 

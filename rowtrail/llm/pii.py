@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowtrail.llm.pii_parsers import KINDS, Kind
+from rowtrail.llm.text import decoded_texts
 from rowtrail.session import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -66,7 +67,7 @@ def personal_data_spans(text: Column | str, kinds: Sequence[Kind] = KINDS) -> Co
     scanner = Scanner(kinds)
 
     def of_batch(texts: pa.Array) -> pa.Array:
-        return pa.array([scanner.spans(text.as_py() or "") for text in texts], ARROW_SPANS)
+        return pa.array([scanner.spans(text) for text in decoded_texts(texts)], ARROW_SPANS)
 
     return F.arrow_udf(of_batch, SPANS_TYPE)(text)
 
@@ -79,6 +80,7 @@ def redact_personal_data(docs: DataFrame, kinds: Sequence[Kind] = KINDS) -> Data
     scanner = Scanner(kinds)
 
     def of_batch(texts: pa.Array) -> pa.Array:
-        return pa.array((scanner.redact(text.as_py()) if text.is_valid else None for text in texts), pa.string())
+        redacted = [scanner.redact(text) for text in decoded_texts(texts)]
+        return pa.array(redacted, pa.string(), mask=texts.is_null().to_numpy(zero_copy_only=False))
 
     return docs.withColumn("text", F.arrow_udf(of_batch, "string")("text"))

@@ -38,6 +38,11 @@ def utf8_texts(texts: pa.Array) -> Iterable[bytes]:
     return (text.as_py() or b"" for text in texts.cast(pa.large_binary()))
 
 
+def decoded_texts(texts: pa.Array) -> Iterable[str]:
+    """Each text in turn; an empty one for a null. Spark lets crawled text hold invalid UTF-8, which is replaced."""
+    return (text.decode(errors="replace") for text in utf8_texts(texts))
+
+
 def hash_words(tokens: Sequence[bytes | str]) -> np.ndarray:
     return np.fromiter(map(xxh3_64_intdigest, tokens), np.uint64, len(tokens))
 

@@ -77,3 +77,8 @@ def test_null_empty_long_and_repeated_pages_each_get_a_text(spark):
     texts = pages.select("page_id", main_text("html").alias("text"))
     assert_same_rows(texts, [(None, ""), (1, ""), (1, ""), (2, "\n".join([LONG] * 10_000))])
     assert pages.limit(0).select(main_text("html")).count() == 0
+
+
+def test_a_page_that_is_not_valid_utf8_does_not_fail_the_job(spark):
+    pages = spark.sql("SELECT string(X'3C703E636166E9') AS html")
+    assert_same_rows(pages.select(main_text("html").alias("text")), [("caf\ufffd",)])
