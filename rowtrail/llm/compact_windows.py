@@ -7,6 +7,7 @@ only about ``2 / width`` of the nodes have a subtree as wide as a passage.
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -56,6 +57,27 @@ class Shingled(NamedTuple):
         shingles = hash_at_offsets(hash_words(text.lower().split()), range(search.shingle_words))
         return cls(shingles, edges[::2], edges[1::2])
 
+    @classmethod
+    def each(cls, texts: list[bytes], search: PassageSearch) -> Iterator["Shingled"]:
+        """The same for many short texts, which share the array passes."""
+        joined, offsets = cls.of(b"\n".join(texts), search), text_offsets(texts)
+        for offset, (first, stop) in zip(offsets, pairwise(np.searchsorted(joined.begins, offsets).tolist())):
+            shingles = joined.shingles[first : max(stop - search.shingle_words + 1, first)]
+            yield cls(shingles, joined.begins[first:stop] - offset, joined.ends[first:stop] - offset)
+
+
+def text_offsets(texts: list[bytes]) -> np.ndarray:
+    """Where each text starts, and one more would, when they are joined by single bytes."""
+    return np.cumsum([0, *(len(text) + 1 for text in texts)])
+
+
+def is_among(values: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """Like ``np.isin``, and several times faster on arrays as short as a passage."""
+    if not len(others):
+        return np.zeros(len(values), bool)
+    ordered = np.sort(others)
+    return ordered.take(ordered.searchsorted(values), mode="clip") == values
+
 
 def compact_windows(hashes: np.ndarray, lefts: np.ndarray, rights: np.ndarray, width: int) -> np.ndarray:
     """The nodes at least ``width`` wide in the Cartesian trees of the ranges ``[left, right)``, built level by level.
@@ -107,12 +129,12 @@ def similar_stretches(own: np.ndarray, source: np.ndarray, search: PassageSearch
     A stretch runs from one shared shingle to another. It is cut at its widest gap for as long as it fails the check,
     or has a gap of half a passage, which is text of its own.
     """
-    pending = [np.flatnonzero(np.isin(own, source))]
+    pending = [np.flatnonzero(is_among(own, source))]
     while pending:
         shared = pending.pop()
         if len(shared) < 2 or shared[-1] - shared[0] + 1 < search.width:
             continue
-        first, last, gaps = int(shared[0]), int(shared[-1]), np.diff(shared) - 1
+        first, last, gaps = int(shared[0]), int(shared[-1]), shared[1:] - shared[:-1] - 1
         stretch = own[first : last + 1]
         if 2 * gaps.max() < search.width and (score := _best_jaccard(stretch, source)) >= search.similarity:
             yield first, last, score
@@ -120,13 +142,13 @@ def similar_stretches(own: np.ndarray, source: np.ndarray, search: PassageSearch
             widest = np.flatnonzero(gaps == gaps.max())
             pending += np.split(shared, [widest[len(widest) // 2] + 1])
         else:
-            verbatim = np.isin(sliding_sums(stretch, search.width), sliding_sums(source, search.width))
+            verbatim = is_among(sliding_sums(stretch, search.width), sliding_sums(source, search.width))
             yield from ((start, start + search.width - 1, 1.0) for start in first + np.flatnonzero(verbatim))
 
 
 def _best_jaccard(stretch: np.ndarray, source: np.ndarray) -> float:
     """The similarity with that part of the source, no longer than the stretch, which has most of its shingles."""
-    hits, length = np.isin(source, stretch), min(len(stretch), len(source))
+    hits, length = is_among(source, stretch), min(len(stretch), len(source))
     start = int(sliding_sums(hits, length).argmax())
     shared = start + np.flatnonzero(hits[start : start + length])
     own, other = set(stretch.tolist()), set(source[shared[0] : shared[-1] + 1].tolist())

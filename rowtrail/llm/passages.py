@@ -17,7 +17,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from rowtrail.llm.compact_windows import PassageSearch, Shingled, band_signatures, similar_stretches, sliding_sums
+from rowtrail.llm.compact_windows import (
+    PassageSearch,
+    Shingled,
+    band_signatures,
+    is_among,
+    similar_stretches,
+    sliding_sums,
+    text_offsets,
+)
 from rowtrail.llm.text import ROW_KEY, bounded_batches, text_hash, utf8_texts
 from rowtrail.operators.lookups import Lookup
 from rowtrail.session import ship_with_tasks
@@ -28,13 +36,12 @@ ship_with_tasks(__name__)
 Batches = Iterable[pa.RecordBatch]
 
 TEXT_BYTES = 1 << 18
-EXCERPT_BYTES = 1 << 22
 # A signature with more windows than this in one batch is crowded, and only the first of them goes to its task.
 CROWDED_ABOVE = 8
 OWN, SOURCE = ("doc_id", "begin", "end"), ("source_id", "source_begin", "source_end")
 WINDOW_SCHEMA = "signature long, doc_id long, begin int, end int, crowded boolean, salt int"
 PASSAGE = pa.struct({"begin": pa.int32(), "end": pa.int32(), "similarity": pa.float64()})
-SUBSEQUENCE = pa.struct({"signature": pa.int64(), "begin": pa.int32(), "end": pa.int32()})
+SUBSEQUENCE = pa.struct({"signature": pa.int64(), "begin": pa.int32(), "end": pa.int32(), "covered": pa.bool_()})
 COMPARISON = pa.schema(
     {
         "doc_id": pa.int64(),
@@ -58,8 +65,10 @@ def repeated_passages(docs: DataFrame, search: PassageSearch = PassageSearch())
     compared = _with_excerpts(runs, docs).mapInArrow(partial(_compare, search), from_arrow_schema(COMPARISON))
     compared = materialize(compared)
     similar = compared.select(*ROW_KEY, "source_id", F.inline("passages"))
-    unmatched = compared.select(*ROW_KEY, F.inline("unmatched")).select("signature", *OWN, "text_hash")
-    matches = _match_with_first(unmatched, iter, carried="text_hash long")
+    # A subsequence within a similar passage is found already. It needs no source, but may be the source of others.
+    own_text = F.expr("IF(covered, NULL, text_hash) AS text_hash")
+    unmatched = compared.select(*ROW_KEY, F.inline("unmatched")).select("signature", *OWN, own_text)
+    matches = _match_with_first(unmatched, iter, carried="text_hash long", wanted="text_hash IS NOT NULL")
     exact = _runs(matches.where("doc_id != source_id"), "text_hash")
     return similar.unionByName(exact.withColumn("similarity", F.lit(1.0)).select(*similar.columns))
 
@@ -106,16 +115,19 @@ def _excerpt(encoded: Column, begin: Column, end: Column) -> Column:
     return F.substring(encoded, begin + 1, end - begin).cast("string")
 
 
-def _match_with_first(rows: DataFrame, windows_of: Callable[[Batches], Batches], carried: str = "") -> DataFrame:
-    """Give every window but the first of its signature that first one, as its ``SOURCE`` columns.
+def _match_with_first(
+    rows: DataFrame, windows_of: Callable[[Batches], Batches], carried: str = "", wanted: str = "true"
+) -> DataFrame:
+    """Give every ``wanted`` window but the first of its signature that first one, as its ``SOURCE`` columns.
 
     Nearly all signatures are unique, so the windows are shuffled only once. Salted ones pass through that shuffle on
     their own, and then look up what the unsalted delegates of their crowd have found.
     """
     schema = f"{WINDOW_SCHEMA}, {carried}" if carried else WINDOW_SCHEMA
     windows = rows.mapInArrow(lambda batches: map(_salt_crowds, windows_of(batches)), schema)
+    windows = windows.where(f"salt = 0 OR {wanted}")
     holders = Window.partitionBy("signature", "salt").orderBy(*OWN).rowsBetween(Window.unboundedPreceding, 0)
-    is_later = F.expr("doc_id > source_id OR begin > source_begin")
+    is_later = F.expr(f"(doc_id > source_id OR begin > source_begin) AND {wanted}")
     matched = windows.withColumns({source: F.first(own).over(holders) for own, source in zip(OWN, SOURCE)})
     matched = matched.where(is_later | F.col("crowded"))
     matched = materialize(matched.withColumn("signature", F.when(F.col("crowded"), F.col("signature"))))
@@ -162,8 +174,7 @@ def _windows(search: PassageSearch, batches: Batches) -> Iterator[pa.RecordBatch
 def _text_windows(batch: pa.RecordBatch, search: PassageSearch) -> Iterator[pa.RecordBatch]:
     """The windows of several texts, which are laid end to end so that their trees grow in the same array passes."""
     texts = list(utf8_texts(batch["text"]))
-    text = Shingled.of(b"\n".join(texts), search)
-    offsets = np.cumsum([0, *(len(one) + 1 for one in texts)])
+    text, offsets = Shingled.of(b"\n".join(texts), search), text_offsets(texts)
     first_words = np.searchsorted(text.begins, offsets)
     for band in range(search.bands):
         lefts, rights = first_words[:-1], first_words[1:] - search.shingle_words + 1
@@ -194,25 +205,25 @@ def _salt_crowds(windows: pa.RecordBatch) -> pa.RecordBatch:
 
 
 def _compare(search: PassageSearch, batches: Batches) -> Iterator[pa.RecordBatch]:
-    for batch in bounded_batches(batches, EXCERPT_BYTES):
-        runs = zip(utf8_texts(batch["excerpt"]), batch["begin"].to_pylist(), utf8_texts(batch["source_excerpt"]))
+    for batch in bounded_batches(batches, TEXT_BYTES):
+        own, source = (Shingled.each(list(utf8_texts(batch[side])), search) for side in ("excerpt", "source_excerpt"))
+        runs = zip(own, batch["begin"].to_pylist(), source)
         passages, unmatched = zip(*(_compare_run(*run, search) for run in runs))
         offsets = np.cumsum([0, *map(len, unmatched)], dtype=np.int32)
         lists = pa.array(passages, pa.list_(PASSAGE)), pa.ListArray.from_arrays(offsets, pa.concat_arrays(unmatched))
         yield pa.record_batch([batch["doc_id"], batch["text_hash"], batch["source_id"], *lists], schema=COMPARISON)
 
 
-def _compare_run(excerpt: bytes, offset: int, source_excerpt: bytes, search: PassageSearch) -> tuple[list, pa.Array]:
+def _compare_run(own: Shingled, offset: int, source: Shingled, search: PassageSearch) -> tuple[list, pa.Array]:
     """The passages of an excerpt that lies at ``offset``, and its subsequences that the source lacks word for word."""
-    if excerpt == source_excerpt and len(excerpt.split(maxsplit=search.min_words)) >= search.min_words:
-        return [(offset, offset + len(excerpt), 1.0)], pa.array([], SUBSEQUENCE)
-    own, source = Shingled.of(excerpt, search), Shingled.of(source_excerpt, search)
     begins, ends = (own.begins + offset).astype(np.int32), (own.ends + offset).astype(np.int32)
-    passages = [
-        (begins[first], ends[last + search.shingle_words - 1], similarity)
-        for first, last, similarity in similar_stretches(own.shingles, source.shingles, search)
-    ]
+    if len(own.shingles) >= search.width and np.array_equal(own.shingles, source.shingles):
+        return [(begins[0], ends[-1], 1.0)], pa.array([], SUBSEQUENCE)
     contents = sliding_sums(own.shingles, search.width)
-    starts = np.flatnonzero(~np.isin(contents, sliding_sums(source.shingles, search.width)))
-    unmatched = contents[starts].view(np.int64), begins[starts], ends[starts + search.min_words - 1]
+    passages, covered = [], np.zeros(len(contents), bool)
+    for first, last, similarity in similar_stretches(own.shingles, source.shingles, search):
+        passages.append((begins[first], ends[last + search.shingle_words - 1], similarity))
+        covered[first : last - search.width + 2] = True
+    starts = np.flatnonzero(~is_among(contents, sliding_sums(source.shingles, search.width)))
+    unmatched = contents[starts].view(np.int64), begins[starts], ends[starts + search.min_words - 1], covered[starts]
     return passages, pa.StructArray.from_arrays(unmatched, fields=list(SUBSEQUENCE))
