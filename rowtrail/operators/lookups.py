@@ -64,6 +64,10 @@ class Lookup:
             return join_salted(rows, self.rows, keys, spread_by, how)
         return join_by_key(rows, self.rows, keys, how)
 
+    def shuffle_join(self, rows: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+        """Join wide ``rows`` to a narrow table that grows in step with them: alike at any size, and with no sort."""
+        return join_by_key(rows, self.rows.hint("shuffle_hash"), keys, how)
+
 
 def _size_of(value: Column, kind: T.DataType) -> Column:
     if isinstance(kind, (T.ArrayType, T.MapType, T.StructType)):
