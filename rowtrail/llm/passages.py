@@ -80,7 +80,8 @@ def remove_repeated_passages(docs: DataFrame, search: PassageSearch = PassageSea
     for the ids on both ends of a repeat. All else in a text stays as it is, null included. Repeated rows each come
     back, and no rows give no rows.
     """
-    joined = _cuts(repeated_passages(docs, search)).join(docs.select("doc_id", text_hash(), "text"), ["doc_id"])
+    texts = docs.select("doc_id", text_hash(), "text")
+    joined = _cuts(repeated_passages(docs, search)).shuffle_join(texts, ["doc_id"])
     own = F.get(F.filter("cuts", lambda cut: cut["of_text"] == F.col("text_hash")), 0)
     joined = joined.withColumn("cut", own).select("doc_id", "text", "cuts", "cut.*")
     encoded = joined.withColumn("bytes", F.when(F.isnotnull("tail"), F.col("text").cast("binary")))
@@ -157,7 +158,7 @@ def _with_excerpts(runs: DataFrame, docs: DataFrame) -> DataFrame:
     ranges = Lookup.store(runs.select(*OWN).union(runs.where("doc_id != source_id").select(*SOURCE)).distinct())
     texts = docs.select("doc_id", text_hash(), F.col("text").cast("binary"))
     excerpt = F.expr("substring(text, begin + 1, end - begin) AS excerpt")
-    excerpts = Lookup.store(ranges.join(texts, ["doc_id"], "inner").select(*OWN, "text_hash", excerpt))
+    excerpts = Lookup.store(ranges.shuffle_join(texts, ["doc_id"], "inner").select(*OWN, "text_hash", excerpt))
     sources = excerpts.renamed({**dict(zip(OWN, SOURCE)), "text_hash": "source_hash", "excerpt": "source_excerpt"})
     with_source = sources.join(runs, SOURCE, spread_by=["doc_id"])
     # A repeat within one document is no passage, but its subsequences may be the source of another document's.
