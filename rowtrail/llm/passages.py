@@ -38,6 +38,7 @@ Batches = Iterable[pa.RecordBatch]
 TEXT_BYTES = 1 << 18
 # A signature with more windows than this in one batch is crowded, and only the first of them goes to its task.
 CROWDED_ABOVE = 8
+WINDOWS_PER_BATCH = 500_000
 OWN, SOURCE = ("doc_id", "begin", "end"), ("source_id", "source_begin", "source_end")
 WINDOW_SCHEMA = "signature long, doc_id long, begin int, end int, crowded boolean, salt int"
 PASSAGE = pa.struct({"begin": pa.int32(), "end": pa.int32(), "similarity": pa.float64()})
@@ -65,7 +66,7 @@ def repeated_passages(docs: DataFrame, search: PassageSearch = PassageSearch())
     compared = _with_excerpts(runs, docs).mapInArrow(partial(_compare, search), from_arrow_schema(COMPARISON))
     compared = materialize(compared)
     similar = compared.select(*ROW_KEY, "source_id", F.inline("passages"))
-    # A subsequence within a similar passage is found already. It needs no source, but may be the source of others.
+    # A subsequence that is covered already needs no source, but may be the source of others.
     own_text = F.expr("IF(covered, NULL, text_hash) AS text_hash")
     unmatched = compared.select(*ROW_KEY, F.inline("unmatched")).select("signature", *OWN, own_text)
     matches = _match_with_first(unmatched, iter, carried="text_hash long", wanted="text_hash IS NOT NULL")
@@ -125,7 +126,7 @@ def _match_with_first(
     their own, and then look up what the unsalted delegates of their crowd have found.
     """
     schema = f"{WINDOW_SCHEMA}, {carried}" if carried else WINDOW_SCHEMA
-    windows = rows.mapInArrow(lambda batches: map(_salt_crowds, windows_of(batches)), schema)
+    windows = rows.mapInArrow(lambda batches: map(_salt_crowds, _gathered(windows_of(batches))), schema)
     windows = windows.where(f"salt = 0 OR {wanted}")
     holders = Window.partitionBy("signature", "salt").orderBy(*OWN).rowsBetween(Window.unboundedPreceding, 0)
     is_later = F.expr(f"(doc_id > source_id OR begin > source_begin) AND {wanted}")
@@ -160,16 +161,24 @@ def _with_excerpts(runs: DataFrame, docs: DataFrame) -> DataFrame:
     excerpt = F.expr("substring(text, begin + 1, end - begin) AS excerpt")
     excerpts = Lookup.store(ranges.shuffle_join(texts, ["doc_id"], "inner").select(*OWN, "text_hash", excerpt))
     sources = excerpts.renamed({**dict(zip(OWN, SOURCE)), "text_hash": "source_hash", "excerpt": "source_excerpt"})
-    with_source = sources.join(runs, SOURCE, spread_by=["doc_id"])
-    # A repeat within one document is no passage, but its subsequences may be the source of another document's.
-    with_source = with_source.withColumn("source_excerpt", F.expr("IF(doc_id != source_id, source_excerpt, NULL)"))
-    return excerpts.join(with_source, OWN, "inner")
+    return excerpts.join(sources.join(runs, SOURCE, spread_by=["doc_id"]), OWN, "inner")
 
 
-def _windows(search: PassageSearch, batches: Batches) -> Iterator[pa.RecordBatch]:
+def _gathered(batches: Batches) -> Iterator[pa.RecordBatch]:
+    """Join small batches, so that a crowd sends one delegate for about every WINDOWS_PER_BATCH windows."""
+    held, rows = [], 0
     for batch in batches:
-        pieces = [piece for texts in bounded_batches([batch], TEXT_BYTES) for piece in _text_windows(texts, search)]
-        yield from pa.Table.from_batches(pieces).combine_chunks().to_batches() if pieces else ()
+        held.append(batch)
+        if (rows := rows + batch.num_rows) >= WINDOWS_PER_BATCH:
+            yield pa.concat_batches(held)
+            held, rows = [], 0
+    if rows:
+        yield pa.concat_batches(held)
+
+
+def _windows(search: PassageSearch, batches: Batches) -> Iterator[pa.RecordBatch]:
+    for batch in bounded_batches(batches, TEXT_BYTES):
+        yield from _text_windows(batch, search)
 
 
 def _text_windows(batch: pa.RecordBatch, search: PassageSearch) -> Iterator[pa.RecordBatch]:
@@ -208,23 +217,29 @@ def _salt_crowds(windows: pa.RecordBatch) -> pa.RecordBatch:
 def _compare(search: PassageSearch, batches: Batches) -> Iterator[pa.RecordBatch]:
     for batch in bounded_batches(batches, TEXT_BYTES):
         own, source = (Shingled.each(list(utf8_texts(batch[side])), search) for side in ("excerpt", "source_excerpt"))
-        runs = zip(own, batch["begin"].to_pylist(), source)
+        runs = zip(own, batch["begin"].to_pylist(), source, pc.equal(batch["doc_id"], batch["source_id"]).to_pylist())
         passages, unmatched = zip(*(_compare_run(*run, search) for run in runs))
         offsets = np.cumsum([0, *map(len, unmatched)], dtype=np.int32)
         lists = pa.array(passages, pa.list_(PASSAGE)), pa.ListArray.from_arrays(offsets, pa.concat_arrays(unmatched))
         yield pa.record_batch([batch["doc_id"], batch["text_hash"], batch["source_id"], *lists], schema=COMPARISON)
 
 
-def _compare_run(own: Shingled, offset: int, source: Shingled, search: PassageSearch) -> tuple[list, pa.Array]:
+def _compare_run(
+    own: Shingled, offset: int, source: Shingled, is_own_source: bool, search: PassageSearch
+) -> tuple[list, pa.Array]:
     """The passages of an excerpt that lies at ``offset``, and its subsequences that the source lacks word for word."""
     begins, ends = (own.begins + offset).astype(np.int32), (own.ends + offset).astype(np.int32)
-    if len(own.shingles) >= search.width and np.array_equal(own.shingles, source.shingles):
-        return [(begins[0], ends[-1], 1.0)], pa.array([], SUBSEQUENCE)
-    contents = sliding_sums(own.shingles, search.width)
-    passages, covered = [], np.zeros(len(contents), bool)
-    for first, last, similarity in similar_stretches(own.shingles, source.shingles, search):
-        passages.append((begins[first], ends[last + search.shingle_words - 1], similarity))
-        covered[first : last - search.width + 2] = True
-    starts = np.flatnonzero(~is_among(contents, sliding_sums(source.shingles, search.width)))
+    passages, contents = [], sliding_sums(own.shingles, search.width)
+    covered = np.full(len(contents), is_own_source)
+    if is_own_source:
+        # No earlier document has these signatures. One of each subsequence is enough as a source for later ones.
+        starts = np.unique(contents, return_index=True)[1]
+    elif len(contents) and np.array_equal(own.shingles, source.shingles):
+        passages, starts = [(begins[0], ends[-1], 1.0)], np.arange(0)
+    else:
+        for first, last, similarity in similar_stretches(own.shingles, source.shingles, search):
+            passages.append((begins[first], ends[last + search.shingle_words - 1], similarity))
+            covered[first : last - search.width + 2] = True
+        starts = np.flatnonzero(~is_among(contents, sliding_sums(source.shingles, search.width)))
     unmatched = contents[starts].view(np.int64), begins[starts], ends[starts + search.min_words - 1], covered[starts]
     return passages, pa.StructArray.from_arrays(unmatched, fields=list(SUBSEQUENCE))
