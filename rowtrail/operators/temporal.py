@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowtrail.functions.intervals import enclosing_cells, end_micros, tiling_cells
+from rowtrail.functions.ranges import covering_ranges
 from rowtrail.operators.changes import all_present
 from rowtrail.operators.keyed import first_per_key, join_by_key
 from rowtrail.operators.lookups import join_salted
@@ -24,11 +25,12 @@ def join_current(
     """Add ``version``, a struct with the ``columns`` of the key's open version, or null if it has none.
 
     ``on`` maps event columns to the history's key columns. Of several open versions, the last by ``newest`` is taken.
-    Only the events' own keys are ranked, and the events of a hot or null key are spread over tasks by ``event_id``.
+    Only the events' own keys are read and ranked, and the events of a hot or null key are spread by ``event_id``.
     """
     keys = list(on.values())
     wanted = events.select(*(F.col(name).alias(key) for name, key in on.items())).distinct()
-    open_versions = history.where("is_current").join(wanted, keys, "left_semi")
+    nearby = history.where(F.col("is_current") & covering_ranges(wanted, keys[0]))
+    open_versions = nearby.join(wanted, keys, "left_semi")
     current = first_per_key(open_versions, keys, [F.desc(name) for name in newest])
     lookup = current.select(*(F.col(key).alias(name) for name, key in on.items()), F.struct(*columns).alias("version"))
     return join_salted(events, lookup, list(on), event_id)

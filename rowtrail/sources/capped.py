@@ -1,6 +1,7 @@
 """Micro-batches of bounded size from a topic folder, cut by offset ranges as Spark's Kafka source cuts them."""
 
 import json
+from collections.abc import Callable
 from itertools import accumulate, count, pairwise
 
 import pyarrow as pa
@@ -34,18 +35,23 @@ class CappedTopic:
     def clock(self) -> DataFrame:
         return self.sparkSession.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
 
-    def batch(self, checkpoint: StoragePath, number: int) -> DataFrame | None:
-        """The messages of a batch, or None if there are no new ones."""
+    def reader(self, checkpoint: StoragePath) -> Callable[[int], DataFrame | None]:
+        """For one run of a job: a function from a batch's number to its messages, or to None if none are new."""
         folder = checkpoint / "ranges"
-        saved = folder / f"{number:012d}"
-        if not saved.exists():
-            names = [name for name in folder.names() if name.isdigit()]
-            before = json.loads((folder / names[-1]).read_text()) if names else {}
-            finished = {partition: [end, end] for partition, (_, end) in before.items()}
-            if not (ranges := self._next_ranges(finished)):
-                return None
-            saved.publish_text(json.dumps(finished | ranges))
-        return self._read(json.loads(saved.read_text()))
+        names = [name for name in folder.names() if name.isdigit()]
+        latest: Ranges = json.loads((folder / names[-1]).read_text()) if names else {}
+
+        def read_batch(number: int) -> DataFrame | None:
+            saved = folder / f"{number:012d}"
+            if not saved.exists():
+                finished = {partition: [end, end] for partition, (_, end) in latest.items()}
+                if not (ranges := self._next_ranges(finished)):
+                    return None
+                saved.publish_text(json.dumps(finished | ranges))
+            latest.update(json.loads(saved.read_text()))
+            return self._read(latest)
+
+        return read_batch
 
     def _next_ranges(self, finished: Ranges) -> Ranges:
         """Share the cap among the partitions by their backlog, and stretch each range for the offsets that it lacks."""

@@ -127,8 +127,12 @@ def stream_parquet(
 
 def from_offsets(messages: DataFrame, starts: DataFrame) -> DataFrame:
     """The messages from the ``start_offset`` of each ``kafka_partition`` in ``starts``, and all of the others."""
+    listed = listed_partitions(starts.select("kafka_partition", "start_offset").dropna())
+    # The lowest start reaches the Parquet scan, which the starts per partition cannot.
+    is_listed = F.col("kafka_partition").isin(listed["kafka_partition"].to_pylist())
     return (
-        messages.join(per_partition(starts.select("kafka_partition", "start_offset")), "kafka_partition", "left")
+        messages.where(~is_listed | (F.col("kafka_offset") >= min(listed["start_offset"].to_pylist(), default=0)))
+        .join(F.broadcast(messages.sparkSession.createDataFrame(listed)), "kafka_partition", "left")
         .where("start_offset IS NULL OR kafka_offset >= start_offset")
         .select(*messages.columns)
     )

@@ -189,13 +189,14 @@ class MicroBatchJob(StreamJob):
 
     def writer(self, stream: str, lease: WriterLease) -> DataStreamWriter:
         is_capped = isinstance(self.source, CappedTopic)
+        read_capped = self.source.reader(self.checkpoints.root / stream) if is_capped else None
 
         def on_batch(rows: DataFrame, number: int) -> None:
             lease.check()
             if is_capped:
                 if self._ends_when_drained and self._drained.is_set():
                     return
-                if (rows := self.source.batch(self.checkpoints.root / stream, number)) is None:
+                if (rows := read_capped(number)) is None:
                     self._drained.set()
                     return
             # A stateful query turns adaptive execution off for its session, but from here on plans are batch plans.

@@ -125,10 +125,13 @@ class Table:
         return conform(snapshot.rows(), StructType.fromDDL(schema))
 
     def commits(self) -> DataFrame:
-        """One row per commit, with its version, time, operation and metrics."""
-        if not self.latest().exists:
+        """One row per commit so far, with its version, time, operation and metrics."""
+        latest = self.latest()
+        if not latest.exists:
             return self.spark.createDataFrame([], COMMIT_LIST_SCHEMA)
-        return self.spark.read.schema(COMMIT_LIST_SCHEMA).json(f"{self.root}/commits")
+        # Without the bound, Spark would take an earlier and a later list of this folder for the same scan.
+        listed = self.spark.read.schema(COMMIT_LIST_SCHEMA).json(f"{self.root}/commits")
+        return listed.where(F.col("version") <= latest.commit.version)
 
     def commit_file(self, version: int) -> StoragePath:
         return self.root / f"commits/{version:012d}.json"

@@ -8,6 +8,7 @@ from operator import itemgetter
 import pytest
 from pyspark.sql import functions as F
 
+from rowtrail.functions import ranges
 from rowtrail.tables import versioned
 from rowtrail.tables.history import HistoryTable
 from rowtrail.tables.mirror import upsert_mirror
@@ -147,3 +148,11 @@ def test_a_mirror_takes_the_last_change_of_each_key_and_a_repeat_changes_nothing
     for _ in range(2):
         rows = upsert_mirror(mirror, log, LAYOUT).rows()
         assert_same_rows(rows, [(1, "kept", None), (2, None, 2), (4, "new", 5)], ["id", "name", "seq"])
+
+
+@pytest.mark.parametrize("key", ["id * id", "string(id * id)", "nullif(id, 5)", "timestamp_seconds(id)"])
+@pytest.mark.parametrize("size, listed", [(0, 200), (100, 200), (100, 10)])
+def test_the_ranges_of_a_batch_cover_all_its_keys(spark, monkeypatch, key, size, listed):
+    monkeypatch.setattr(ranges, "MAX_LISTED_KEYS", listed)
+    batch = spark.range(0, size, 1, 1).selectExpr(f"{key} AS key")
+    assert batch.where(ranges.covering_ranges(batch, "key")).count() == size
