@@ -79,8 +79,8 @@ def redact_personal_data(docs: DataFrame, kinds: Sequence[Kind] = KINDS) -> Data
     """
     scanner = Scanner(kinds)
 
-    def of_batch(texts: pa.Array) -> pa.Array:
-        redacted = [scanner.redact(text) for text in decoded_texts(texts)]
-        return pa.array(redacted, pa.string(), mask=texts.is_null().to_numpy(zero_copy_only=False))
+    def changed_only(texts: pa.Array) -> pa.Array:
+        versions = ((text, scanner.redact(text)) for text in decoded_texts(texts))
+        return pa.array([None if new == old else new for old, new in versions], pa.string())
 
-    return docs.withColumn("text", F.arrow_udf(of_batch, "string")("text"))
+    return docs.withColumn("text", F.coalesce(F.arrow_udf(changed_only, "string")("text"), "text"))
