@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowtrail.llm.text import ROW_KEY, text_hash, words
-from rowtrail.operators.lookups import Lookup
 from rowtrail.sources.scratch import materialize
 
 # The model is broadcast. It has a weight of 8 bytes for each bucket and domain, and so 64 MiB at most.
@@ -50,12 +49,13 @@ class DomainModel:
             raise ValueError(f"buckets times domains may be {MAX_WEIGHTS} at most")
         usable = labels.select("doc_id", "domain").where(F.isnotnull("doc_id") & F.col("domain").isin(list(domains)))
         chosen = usable.distinct().orderBy(F.xxhash64("doc_id"), "doc_id", "domain").limit(training.max_examples)
-        examples = Lookup.store(chosen)
-        texts = examples.join(docs.select("doc_id", "text"), ["doc_id"], "inner")
+        examples = materialize(chosen)
+        # The limit above bounds this broadcast.
+        texts = docs.select("doc_id", "text").join(F.broadcast(examples), "doc_id")
         tokens = texts.select("domain", F.explode(words("text")).alias("word"))
         counts = materialize(tokens.groupBy("domain", _bucket(training).alias("bucket")).count())
         n_words = dict(counts.groupBy("domain").sum("count").collect())
-        n_examples = dict(examples.rows.groupBy("domain").count().collect())
+        n_examples = dict(examples.groupBy("domain").count().collect())
         known = tuple(domain for domain in domains if domain in n_words)
         pooled = training.smoothing_words * F.sum("count") / sum(n_words.values())
         likelihoods = [

@@ -52,7 +52,8 @@ class Mixture:
     def sample(self, docs: DataFrame) -> DataFrame:
         """Each row ``n_copies`` times, with ``domain``, ``rate`` and ``copy`` (from 0) in place of any so named."""
         drawn = Lookup.store(self.rates.where("n_copies > 0").select(*ROW_KEY, "domain", "rate", "n_copies"))
-        copies = drawn.join(packed(docs), ROW_KEY, "inner").selectExpr("*", "explode(sequence(0, n_copies - 1)) copy")
+        chosen = drawn.shuffle_join(packed(docs), ROW_KEY, "inner")
+        copies = chosen.selectExpr("*", "explode(sequence(0, n_copies - 1)) AS copy")
         row = F.col("row")
         for name in ("domain", "rate", "copy"):
             row = row.withField(name, F.col(name))

@@ -94,7 +94,7 @@ def drop_near_duplicates(docs: DataFrame, simhash: SimHash = SimHash()) -> DataF
     grouped = near_duplicate_groups(docs, simhash).where("component_size > 1")
     surplus = Lookup.store(grouped.groupBy(*ROW_KEY, "is_first").count().where("NOT is_first OR count > 1"))
     repeated = Lookup.store(surplus.rows.where("is_first"))
-    kept = surplus.join(packed(docs), ROW_KEY, "left_anti")
+    kept = surplus.shuffle_join(packed(docs), ROW_KEY, "left_anti")
     if repeated.count:
         kept = kept.union(first_per_key(repeated.join(packed(docs), ROW_KEY, "left_semi"), ROW_KEY, [F.to_json("row")]))
     return kept.select("row.*")
