@@ -25,6 +25,9 @@ SPELLED_DOMAIN = re.compile(r" ?[a-z0-9-]++(?:(?:\.| ?[\[({]dot[\])}] ?)[a-z0-9-
 DOTTED_NUMBER = re.compile(r"[0-9]+(?:\.[0-9]+){0,3}")
 DIGIT_GROUPS = re.compile(r"[0-9](?:[ -]?[0-9])*+")
 INTERNATIONAL_NUMBER = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
+CARD_OR_NUMBER = re.compile(r"[0-9]{4}(?:[ -][0-9]{4}){3}(?![0-9])|[0-9]+")
+NUMBER_BEFORE, NUMBER_AFTER = re.compile(r"(?<=[0-9][ -])"), re.compile(r"[ -][0-9]")
+FIRST_PHONE = re.compile(r"\+[0-9](?:[ ().-]{0,2}[0-9]){9}(?:[-)]?[0-9]){0,5}(?![0-9])")
 IPV6_TAIL = re.compile(r"[0-9a-f:]*")
 URL_LOGIN = re.compile(r"([^\s:/@]+:[^\s/@]+)@")
 HOUSE_AND_STREET = re.compile(r"\b[0-9]{1,5}[a-z]? (?:[a-z0-9]{2,}\.? ){1,3}$")
@@ -80,11 +83,25 @@ def _ipv4(text: str, start: int, end: int, floor: int) -> Reading:
     return Reading(*number.span(), all(len(part) <= 3 and int(part) <= 255 for part in parts))
 
 
+def _is_card(value: str) -> bool:
+    """Whether a number has the length of a card's and passes the Luhn check."""
+    if not 13 <= len(digits := _digits(value)) <= 19:
+        return False
+    return (sum(digits[::-2]) + sum(sum(divmod(2 * digit, 10)) for digit in digits[-2::-2])) % 10 == 0
+
+
 def _card(text: str, start: int, end: int, floor: int) -> Reading:
     number = DIGIT_GROUPS.match(text, start)
-    digits = _digits(number[0])[::-1]
-    luhn_sum = sum(digits[::2]) + sum(sum(divmod(2 * digit, 10)) for digit in digits[1::2])
-    return Reading(*number.span(), 13 <= len(digits) <= 19 and luhn_sum % 10 == 0)
+    return Reading(*number.span(), _is_card(number[0]))
+
+
+def _run_on_card(text: str, start: int, end: int, floor: int) -> Reading:
+    """A card that ``_card`` reads as part of a longer number, because an expiry date or another card is beside it."""
+    number = CARD_OR_NUMBER.match(text, start)
+    runs_on = NUMBER_BEFORE.match(text, start) or NUMBER_AFTER.match(text, number.end())
+    if runs_on and _is_card(number[0]):
+        return Reading(*number.span(), True)
+    return Reading(start, number.end() if number[0].isdigit() else start + 4, False)
 
 
 def _phone(text: str, start: int, end: int, floor: int) -> Reading:
@@ -92,6 +109,12 @@ def _phone(text: str, start: int, end: int, floor: int) -> Reading:
     return Reading(*number.span(), 9 <= len(_digits(number[0])) <= 15) if number else Reading(start, end, False)
 
 
+def _run_on_phone(text: str, start: int, end: int, floor: int) -> Reading:
+    """A phone number that ``_phone`` finds too long, because another number follows it."""
+    whole, number = INTERNATIONAL_NUMBER.match(text, start), FIRST_PHONE.match(text, start)
+    return Reading(*number.span(), len(_digits(whole[0])) > 15) if number else Reading(start, end, False)
+
+
 def _ipv6(text: str, start: int, end: int, floor: int) -> Reading:
     first, last = _expand_left(text, start, floor, IPV6_CHARACTERS), IPV6_TAIL.match(text, end).end()
     stands_alone = not ALPHANUMERIC & {text[first - 1 : first], text[last : last + 1]}
@@ -160,6 +183,8 @@ BASE_KINDS = (
 )
 KINDS = (
     *BASE_KINDS,
+    Kind("run_on_card", tuple(string.digits), _run_on_card),
+    Kind("run_on_phone", ("+",), _run_on_phone),
     Kind("spelled_email", ("[at]", "(at)", "{at}"), _email),
     Kind("ipv6", (":",), _ipv6),
     Kind("url_login", ("://",), _url_login),

@@ -60,6 +60,8 @@ def test_the_base_kinds_equal_their_definitions_whatever_else_is_looked_for(text
         ('{"access_token": "made0up0value"}', '{"access_token": "[SECRET]"}'),
         ("at 12 Invented Oak Street, upstairs", "at [ADDRESS], upstairs"),
         ("+1 555 010 0199@example.org", "[PHONE]"),
+        ("2024 4111 1111 1111 1111 12/29", "2024 [RUN_ON_CARD] 12/29"),
+        ("+1 (555) 010-0199 192.0.2.17 4111111111111111", "[RUN_ON_PHONE] [IP] [RUN_ON_CARD]"),
     ],
 )
 def test_anchors_expand_to_their_boundaries(text, redacted):
