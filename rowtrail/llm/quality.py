@@ -73,6 +73,8 @@ def judge_documents(
     """One row per input row: a struct ``row`` of the ``carry`` columns, then ``host``, ``SIGNALS`` and ``VERDICT``.
 
     A document is ``kept`` if it breaks no rule and the shrunk failure rate of its host is not above the limit.
+    ``carry`` has to include ``doc_id``, by which the documents of a large host are spread over tasks.
+
     Null and empty texts have no words and are too short. Long texts are read whole. A document with a null host has
     no host rate and is judged by its own text. Repeated rows each count and each come back, and a value exactly at a
     limit passes. Other columns are ignored, whatever their names. No rows give no rows.

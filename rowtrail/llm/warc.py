@@ -99,7 +99,7 @@ def write_archives(
 
 
 def read_archives(
-    spark: SparkSession, folder: str, with_payloads: bool = True, max_record_bytes: int = 1 << 30
+    spark: SparkSession, folder: str, with_payloads: bool = True, max_record_bytes: int = 1 << 28
 ) -> Salvage:
     """Read every file in a folder, checking gzip sums, headers, lengths and block digests.
 
