@@ -12,7 +12,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from rowtrail.llm.text import hash_at_offsets, hash_words, mix
+from rowtrail.llm.text import hash_at_offsets, hash_spans, mix
 from rowtrail.session import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -54,8 +54,8 @@ class Shingled(NamedTuple):
     @classmethod
     def of(cls, text: bytes, search: PassageSearch) -> "Shingled":
         edges = np.flatnonzero(np.diff(IS_WORD_BYTE[np.frombuffer(text, np.uint8)], prepend=False, append=False))
-        shingles = hash_at_offsets(hash_words(text.lower().split()), range(search.shingle_words))
-        return cls(shingles, edges[::2], edges[1::2])
+        begins, ends = edges.reshape(-1, 2).T.copy()
+        return cls(hash_at_offsets(hash_spans(text.lower(), begins, ends), range(search.shingle_words)), begins, ends)
 
     @classmethod
     def each(cls, texts: list[bytes], search: PassageSearch) -> Iterator["Shingled"]:
@@ -91,7 +91,7 @@ def compact_windows(hashes: np.ndarray, lefts: np.ndarray, rights: np.ndarray, w
         lefts, rights = lefts[wide], rights[wide]
         minima = np.minimum.reduceat(keys, _interleave(lefts, rights))[::2]
         nodes = ((minima * np.uint64(UNSCRAMBLE)) & LOW_HALF).view(np.int64)
-        levels.append(np.stack([lefts, nodes, rights]))
+        levels.append(np.array([lefts, nodes, rights]))
         lefts, rights = _interleave(lefts, nodes + 1), _interleave(nodes, rights)
     windows = np.concatenate(levels, axis=1)
     return windows[:, np.argsort(windows[1])]
@@ -156,7 +156,9 @@ def _best_jaccard(stretch: np.ndarray, source: np.ndarray) -> float:
 
 
 def _interleave(even: np.ndarray, odd: np.ndarray) -> np.ndarray:
-    return np.stack([even, odd], axis=1).ravel()
+    both = np.empty(2 * len(even), even.dtype)
+    both[::2], both[1::2] = even, odd
+    return both
 
 
 def _merged(bounds: list[np.ndarray]) -> np.ndarray:

@@ -16,6 +16,8 @@ ship_with_tasks(__name__)
 ROW_KEY = ("doc_id", "text_hash")
 # The odd integer nearest to 2**64 divided by the golden ratio, as in Fibonacci hashing.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
+FIRST_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
+SHORT_WORD_BYTES = 24
 
 
 def words(text: Column | str) -> Column:
@@ -47,6 +49,19 @@ def hash_words(tokens: Sequence[bytes | str]) -> np.ndarray:
     return np.fromiter(map(xxh3_64_intdigest, tokens), np.uint64, len(tokens))
 
 
+def hash_spans(text: bytes, begins: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A hash of each word of a text. Short words are hashed all at once, eight bytes at a time, and not cut out."""
+    eight_from = np.ndarray(len(text) + 1, "<u8", text + bytes(8), strides=1)
+    lengths = ends - begins
+    hashes, unread = mix(lengths.view(np.uint64)), slice(None)
+    for offset in range(0, SHORT_WORD_BYTES, 8):
+        piece = eight_from[begins[unread] + offset] & FIRST_BYTES.take(lengths[unread] - offset, mode="clip")
+        hashes[unread] = mix(mix(hashes[unread] ^ piece))
+        unread = np.flatnonzero(lengths > offset + 8)
+    hashes[unread] = hash_words([text[begin:end] for begin, end in zip(begins[unread], ends[unread])])
+    return hashes
+
+
 def mix(hashes: np.ndarray) -> np.ndarray:
     """A one-to-one scrambling of 64-bit values in which every bit affects every other."""
     hashes = (hashes ^ (hashes >> np.uint64(32))) * GOLDEN

@@ -34,6 +34,12 @@ def assert_complete_and_sound(spark, rows):
                 assert found[doc_id].issuperset(begins[at : at + 50]), (doc_id, at)
 
 
+def test_words_of_any_length_hash_alike_exactly_if_they_are_equal():
+    words = [b"x" * length + last for length in range(40) for last in (b"a", b"b", b"\0")] * 2
+    hashes = Shingled.of(b" ".join(words), PassageSearch(shingle_words=1)).shingles.tolist()
+    assert len(set(zip(words, hashes))) == len(set(words)) == len(set(hashes))
+
+
 def test_every_wide_subsequence_lies_in_exactly_one_compact_window_which_holds_its_minimum():
     hashes = np.random.default_rng(1).integers(0, 30, 200).astype(np.uint64) << np.uint64(40)
     starts, nodes, stops = compact_windows(hashes, np.array([0, 120, 125]), np.array([120, 123, 200]), 8)
