@@ -45,6 +45,10 @@ class ChangeLayout:
         """The columns that identify a source row across all tables of the log."""
         return (*self.scope, *self.keys)
 
+    @property
+    def position_columns(self) -> tuple[str, ...]:
+        return (self.phase_batch, *self.order) if self.phase_batch else self.order
+
     def kept_columns(self, changes: DataFrame) -> list[str]:
         """The columns that a version takes from the change that opened it."""
         if self.attributes is None:
@@ -65,7 +69,7 @@ class ChangeLayout:
             value = F.unix_micros(f"`{name}`") if isinstance(kind, TimestampType) else F.col(f"`{name}`")
             return F.coalesce(value, F.lit(LOWEST_POSITION))
 
-        return F.array(*map(as_integer, (self.phase_batch, *self.order) if self.phase_batch else self.order))
+        return F.array(*map(as_integer, self.position_columns))
 
     def has(self, *codes: str) -> Column:
         """Whether a change has one of the operation codes."""

@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from rowtrail.functions.times import SECOND, slot_number
 from rowtrail.functions.widening import conform
-from rowtrail.operators.changes import ChangeLayout
+from rowtrail.operators.changes import ChangeLayout, Extent
 from rowtrail.operators.envelopes import RowShape, decode_changes
 from rowtrail.session import cached
 from rowtrail.sources.capped import CappedTopic
@@ -19,7 +19,7 @@ from rowtrail.sources.topics import ARRIVAL_ORDER, MESSAGE_KEY, MESSAGE_SCHEMA
 from rowtrail.streaming.job import DEFAULT_TRIGGER, MicroBatch, MicroBatchJob
 from rowtrail.streaming.report import BatchReport
 from rowtrail.tables.journaled import JournaledHistory
-from rowtrail.tables.versioned import Table
+from rowtrail.tables.versioned import Table, WrongTable
 
 log = logging.getLogger(__name__)
 
@@ -117,7 +117,8 @@ def recover_quarantine(
     """Decode the quarantine of a ``TopicHistoryJob`` again, and return how many of its messages now succeed.
 
     Their changes take their own place in the history, and only then do they leave the quarantine, so a recovery that
-    is repeated or interrupted applies nothing twice. Raises WriterActive while the job is running.
+    is repeated or interrupted applies nothing twice. Raises WriterActive while the job is running, and WrongTable
+    if the history has been rebuilt or merged with a dump since those changes; a new rebuild then recovers them.
     """
     history = JournaledHistory(spark, table, topic_layout(shape, phased))
     if not history.latest().exists:
@@ -130,7 +131,10 @@ def recover_quarantine(
         with cached(_topic_changes(messages, registry, subject, shape, phased)) as changes:
             recovered = changes.where("failure IS NULL").count()
             if recovered:
-                history.absorb(changes.drop("failure"), metrics={"recovered": recovered})
+                extent = Extent.of(changes, history.layout)
+                if not history.can_place(extent):
+                    raise WrongTable(f"a rebuild or dump of {table} is newer than the recovered changes; rebuild it")
+                history.absorb(changes.drop("failure"), extent=extent, metrics={"recovered": recovered})
                 waiting.replace_live(_failures(changes), "recover", metrics={"recovered": recovered})
     log.info("recovered %d messages from %s", recovered, quarantine)
     return recovered

@@ -1,5 +1,6 @@
 """A history that takes its changes in any order, in any batches and any number of times."""
 
+import logging
 from collections.abc import Mapping
 from dataclasses import asdict, dataclass, replace
 from uuid import uuid4
@@ -13,7 +14,9 @@ from rowtrail.operators.lookups import join_salted
 from rowtrail.operators.scd2 import apply_changes
 from rowtrail.session import cached
 from rowtrail.tables.history import HistoryTable
-from rowtrail.tables.versioned import Snapshot, Table
+from rowtrail.tables.versioned import Snapshot, Table, WrongTable
+
+log = logging.getLogger(__name__)
 
 # A tick is the leading number of a log position. Being flat and sorted, ticks let scans skip all older files.
 OPENED_TICK, CLOSED_TICK = "opened_tick", "closed_tick"
@@ -29,15 +32,22 @@ class Bookmark:
         applied: the journal version that the history is up to date with.
         reached: the highest log position in that version.
         written_by: the table version that left this note.
+        ordered_by: the columns of its log positions.
         sealed_journal, sealed_commit: changes and versions up to these are never wound back.
+        sealed_position: the highest log position among those changes.
     """
 
     folder: str = "journal"
     applied: int = -1
     reached: list[int] | None = None
     written_by: int = -1
+    ordered_by: list[str] | None = None
     sealed_journal: int = -1
     sealed_commit: int = -1
+    sealed_position: list[int] | None = None
+
+    def seals_off(self, extent: Extent) -> bool:
+        return bool(extent.changes and self.sealed_position and extent.first < self.sealed_position)
 
 
 class JournaledHistory(HistoryTable):
@@ -86,10 +96,16 @@ class JournaledHistory(HistoryTable):
         progress = {**base.commit.progress, **(progress or {}), "journal": asdict(noted)}
         if not extent.changes:
             return base.note("no change", {**(metrics or {}), "rows_opened": 0, "rows_closed": 0}, progress)
+        if mark.seals_off(extent):
+            log.warning("changes older than the last rebuild or dump of %s are applied on top of it", self.root)
         if self._is_late(extent, mark) and CLOSED_TICK in base.schema.names:
             return self._wind_back(base, journal, mark, changes, extent, metrics, progress)
         return self._merge(base, changes, extent.counts, self._ticked_versions, metrics, progress)
 
+    def can_place(self, extent: Extent) -> bool:
+        """Whether changes can take their own place in the log, as no rebuild or dump has gone past them."""
+        return not self._bookmark(self.latest()).seals_off(extent)
+
     def new_journal(self, applied: DataFrame, extent: Extent) -> dict:
         """Journal the positions of changes that a rebuild applies, and return the progress for it to commit."""
         mark = Bookmark(f"journal-{uuid4().hex}", reached=extent.last)
@@ -102,14 +118,21 @@ class JournaledHistory(HistoryTable):
 
     def _bookmark(self, base: Snapshot) -> Bookmark:
         mark = Bookmark(**base.commit.progress.get("journal", {}))
+        ordered_by = list(self.layout.position_columns)
+        if mark.ordered_by not in (None, ordered_by):
+            raise WrongTable(f"the history at {self.root} is ordered by {mark.ordered_by}, not {ordered_by}")
+        mark = replace(mark, ordered_by=ordered_by)
         if mark.written_by == base.commit.version:
             return mark
-        return replace(mark, sealed_journal=mark.applied, sealed_commit=self._next_number(base) - 1)
+        last_commit = self._next_number(base) - 1
+        return replace(mark, sealed_journal=mark.applied, sealed_commit=last_commit, sealed_position=mark.reached)
 
     def _journal(self, mark: Bookmark) -> Table:
         return Table(self.spark, str(self.root / mark.folder), sort_by=(OPENED_TICK,), known_version=mark.applied)
 
     def _entries(self, changes: DataFrame) -> DataFrame:
+        if taken := sorted({OPENED_TICK, CLOSED_TICK}.intersection(changes.columns)):
+            raise ValueError(f"rename the columns {taken}: a history has its own by those names")
         return changes.where(self.layout.is_usable()).withColumn(OPENED_TICK, self.layout.position(changes)[0])
 
     def _is_late(self, extent: Extent, mark: Bookmark) -> bool:

@@ -38,7 +38,7 @@ class ConcurrentCommit(RuntimeError):
 
 
 class WrongTable(ValueError):
-    """The table at a location has other keys than the caller expects, so it is a table of another kind."""
+    """The table at a location is of another kind than the caller expects, such as one with other keys."""
 
 
 @dataclass(frozen=True)

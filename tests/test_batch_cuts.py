@@ -14,7 +14,7 @@ from rowtrail.sources.topics import FolderTopic
 from rowtrail.streaming.job import StreamJob
 from rowtrail.tables import journaled, versioned
 from rowtrail.tables.journaled import JournaledHistory
-from rowtrail.tables.versioned import Table
+from rowtrail.tables.versioned import Table, WrongTable
 from tests.support.compare import assert_same_rows, at, frame
 from tests.support.history_model import History
 from tests.support.logs import CHANGE_SCHEMA, LAYOUT, VERSION_COLUMNS, change, random_log
@@ -88,6 +88,8 @@ def test_one_late_change_winds_back_only_its_own_key(spark, tmp_path, log_of):
     table.absorb(log_of(*(change(seq, "u", seq % 2) for seq in range(10, 30))))
     metrics = table.absorb(log_of(change(1, "c", 7), change(26, "d", 1), change(40, "u", 0))).commit.metrics
     assert metrics == {"rows_rewound": 4, "rows_opened": 2, "rows_closed": 1}
+    with pytest.raises(WrongTable, match="ordered by"):
+        JournaledHistory(spark, str(tmp_path), replace(LAYOUT, phase_batch="slot")).absorb(log_of())
 
 
 def test_changes_that_were_only_journaled_are_applied_by_the_next_batch(spark, tmp_path, log_of, monkeypatch):

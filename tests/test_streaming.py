@@ -30,6 +30,7 @@ from rowtrail.streaming.history import HistoryJob, TopicHistoryJob, recover_quar
 from rowtrail.streaming.live_counts import LiveCountsJob
 from rowtrail.streaming.report import job_health
 from rowtrail.streaming.stateful import EditBurstsJob
+from rowtrail.tables.versioned import WrongTable
 from tests.support.compare import assert_same_rows, at, frame, rows_of
 from tests.support.history_model import History
 from tests.support.logs import CHANGE_SCHEMA, LAYOUT, VERSION_COLUMNS, change, random_log
@@ -288,6 +289,18 @@ def test_changes_whose_schema_came_late_enter_the_history_once_and_in_their_plac
     assert_same_rows(job.read(), expected, ["id", "name", "is_current"])
 
 
+def test_a_recovery_is_refused_where_its_changes_could_not_take_their_place(spark, topic, places, tmp_path):
+    topic.register(id="long")
+    newer, early_registry = topic.change(2, "d", id=1), SchemaRegistry.read(spark, topic.registry)
+    topic.register(id="long", name="string")
+    topic.send(topic.change(1, "u", id=1, name="old"), newer)
+    capture = topic.subject, RowShape(("id",)), places[0], str(tmp_path / "quarantine")
+    history = rebuild_history(FolderTopic(topic.location).read(spark), early_registry, *capture)
+    with pytest.raises(WrongTable, match="rebuild it"):
+        recover_quarantine(spark, topic.registry, *capture)
+    assert history.read().isEmpty()
+
+
 def test_a_batch_of_only_errors_lowers_the_health_once_and_changes_no_version(topic, places):
     topic.register(id="long")
     topic.send(topic.change(1, "c", id=1))
