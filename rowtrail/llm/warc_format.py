@@ -17,6 +17,8 @@ GZIP_WINDOW = zlib.MAX_WBITS | 16
 BLANK_LINE = b"\r\n\r\n"
 VERSION_LINE = re.compile(rb"WARC/1\.[01]\r\n")
 RECORD_START = re.compile(re.escape(GZIP_MAGIC) + b"|" + VERSION_LINE.pattern)
+# A header holds no control characters, so a false version line cannot swallow the gzip member after it.
+HEADER_LINE = re.compile(rb"(?:[\w!#$%&'*+.^`|~-]+:|[ \t])[^\x00-\x08\x0a-\x1f]*\r\n")
 LONGEST_START = len(b"WARC/1.1\r\n")
 DIGEST_ALGORITHMS = ("md5", "sha1", "sha256", "sha512")
 CHUNK_BYTES = 1 << 14
@@ -133,14 +135,16 @@ def _read_headers(stream: BinaryIO) -> dict[str, str]:
     while (line := stream.readline(room)) != b"\r\n":
         room -= len(line)
         text = line.decode(errors="replace")
-        if name and text.startswith((" ", "\t")):
+        is_folded = text.startswith((" ", "\t"))
+        if not HEADER_LINE.fullmatch(line) or (is_folded and not name):
+            raise DamageError("headers are malformed")
+        if is_folded:
             headers[name] += f" {text.strip()}"
             continue
-        name, colon, value = text.partition(":")
+        name, _, value = text.partition(":")
         name = name.lower()
-        # A second type means that these headers were cut short and have run into those of the next record.
-        if not colon or not text.endswith("\r\n") or (name == "warc-type" and name in headers):
-            raise DamageError("headers are malformed")
+        if name == "warc-type" and name in headers:
+            raise DamageError("headers run into those of the next record")
         headers[name] = value.strip()
     return headers
 

@@ -36,6 +36,11 @@ def test_damage_to_one_record_costs_no_other_and_every_byte_is_accounted_for(pla
     assert bounds == [*(entry.offset for entry in entries), sum(map(len, records))]
 
 
+def test_a_version_line_inside_a_cut_record_does_not_swallow_the_member_after_it():
+    gap, *records = entries_of(gzip.decompress(MEMBERS[1])[:-4] + MEMBERS[2] + gzip.decompress(MEMBERS[3]))
+    assert isinstance(gap, Gap) and [record.block for record in records] == BLOCKS[2:4]
+
+
 def test_records_of_other_writers_are_read_and_their_digests_checked():
     digest = base64.b32encode(hashlib.sha1(b"body").digest())
     record = b"WARC/1.0\r\nwarc-type: resource\r\nNote: a\r\n b\r\nWARC-Block-Digest: sha1:%b\r\n" % digest
