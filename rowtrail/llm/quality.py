@@ -18,8 +18,8 @@ SIGNALS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
 VERDICT = ("failed_rules", "host_failure_rate", "host_blocked", "kept")
 SYMBOL = "[#*$%&|<>]"
 WORD_CHARACTER = r"[^\x20\x09-\x0D]"
-# The prior weighs as much as at least and at most so many documents of a host.
-PRIOR_STRENGTH_RANGE = (2.0, 1000.0)
+# The prior is worth this many documents of a host, and never more than it was fitted to.
+MIN_PRIOR_STRENGTH, MAX_PRIOR_STRENGTH = 2.0, 1000.0
 
 
 @dataclass(frozen=True)
@@ -31,6 +31,7 @@ class QualityRules:
     min_mean_word_length: int = 2
     max_mean_word_length: int = 15
     max_host_failure_rate: float = 0.5
+    host_margin_deviations: float = 2.0
 
     def failures(self) -> dict[str, Column]:
         """For each rule on single documents, whether a row of signals breaks it."""
@@ -56,15 +57,17 @@ class BetaPrior:
     def fit(cls, hosts: DataFrame) -> "BetaPrior":
         """Fit by moments to ``n_failed`` of ``n_docs`` per host. Each host counts once, however large it is."""
         rate = F.col("n_failed") / F.col("n_docs")
-        mean, variance, noise = hosts.agg(F.avg(rate), F.var_samp(rate), F.avg(1 / F.col("n_docs"))).first()
-        weakest, strongest = PRIOR_STRENGTH_RANGE
+        moments = hosts.agg(F.avg(rate), F.var_samp(rate), F.avg(1 / F.col("n_docs")), F.sum("n_docs"))
+        mean, variance, noise, n_docs = moments.first()
         # Rates vary by mean * (1 - mean) / n_docs through chance alone. Only the excess is a difference between hosts.
         excess = variance / (mean * (1 - mean)) - noise if variance else 0.0
-        strength = (1 - noise) / excess - 1 if excess > 0 else strongest
-        return cls(mean or 0.0, min(max(strength, weakest), strongest))
+        strength = (1 - noise) / excess - 1 if excess > 0 else MAX_PRIOR_STRENGTH
+        return cls(mean or 0.0, max(min(strength, MAX_PRIOR_STRENGTH, n_docs or 0), MIN_PRIOR_STRENGTH))
 
-    def shrink(self, n_failed: Column, n_docs: Column) -> Column:
-        return (n_failed + self.mean * self.strength) / (n_docs + self.strength)
+    def posterior(self, n_failed: Column, n_docs: Column) -> tuple[Column, Column]:
+        """A host's shrunk failure rate, and the standard deviation of that estimate."""
+        rate = (n_failed + self.mean * self.strength) / (n_docs + self.strength)
+        return rate, F.sqrt(rate * (1 - rate) / (n_docs + self.strength + 1))
 
 
 def judge_documents(
@@ -72,7 +75,7 @@ def judge_documents(
 ) -> DataFrame:
     """One row per input row: a struct ``row`` of the ``carry`` columns, then ``host``, ``SIGNALS`` and ``VERDICT``.
 
-    A document is ``kept`` if it breaks no rule and the shrunk failure rate of its host is not above the limit.
+    A document is ``kept`` if it breaks no rule and the shrunk failure rate of its host is not clearly above the limit.
     ``carry`` has to include ``doc_id``, by which the documents of a large host are spread over tasks.
 
     Null and empty texts have no words and are too short. Long texts are read whole. A document with a null host has
@@ -92,9 +95,10 @@ def host_verdicts(measured: DataFrame, rules: QualityRules = QualityRules()) ->
     """From rows with a ``host`` and their ``failed_rules``: each host's counts, shrunk failure rate and verdict."""
     counts = F.count("*").alias("n_docs"), F.count_if(F.size("failed_rules") > 0).alias("n_failed")
     hosts = materialize(measured.where("host IS NOT NULL").groupBy("host").agg(*counts))
-    rate = BetaPrior.fit(hosts).shrink(F.col("n_failed"), F.col("n_docs"))
+    rate, deviation = BetaPrior.fit(hosts).posterior(F.col("n_failed"), F.col("n_docs"))
+    at_least = rate - rules.host_margin_deviations * deviation
     # The prior may excuse a host, but never condemns one whose own documents are good enough.
-    blocked = F.least(rate, F.col("n_failed") / F.col("n_docs")) > rules.max_host_failure_rate
+    blocked = F.least(at_least, F.col("n_failed") / F.col("n_docs")) > rules.max_host_failure_rate
     return hosts.withColumns({"host_failure_rate": rate, "host_blocked": blocked})
 
 

@@ -33,14 +33,17 @@ hosts AS (
     FROM signals WHERE source IS NOT NULL GROUP BY source
 ),
 moments AS (
-    SELECT *, avg(rate) OVER () AS mean, var_samp(rate) OVER () AS variance, avg(1 / n_docs) OVER () AS noise FROM hosts
+    SELECT *, avg(rate) OVER () AS mean, var_samp(rate) OVER () AS variance, avg(1 / n_docs) OVER () AS noise,
+           sum(n_docs) OVER () AS all_docs
+    FROM hosts
 ),
 shrunk AS (
     SELECT source, rate,
            if(variance > 0, variance / (mean * (1 - mean)) - noise, 0) AS excess,
-           least(greatest(if(excess > 0, (1 - noise) / excess - 1, 1000), 2), 1000) AS strength,
+           greatest(least(if(excess > 0, (1 - noise) / excess - 1, 1000), 1000, all_docs), 2) AS strength,
            (rate * n_docs + mean * strength) / (n_docs + strength) AS host_failure_rate,
-           least(rate, host_failure_rate) > 0.5 AS blocked
+           sqrt(host_failure_rate * (1 - host_failure_rate) / (n_docs + strength + 1)) AS deviation,
+           least(rate, host_failure_rate - 2 * deviation) > 0.5 AS blocked
     FROM moments
 )
 SELECT doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words,

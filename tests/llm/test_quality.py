@@ -59,6 +59,11 @@ def test_a_large_bad_host_loses_its_good_documents_but_a_small_unlucky_one_does_
     assert_same_rows(kept, [row for row in rows if row["text"] != "short" and row["source"] != "spam"], ["doc_id"])
 
 
+def test_a_handful_of_documents_is_too_little_to_block_their_only_host(spark):
+    rows = [document(0, text_of(prose(1, 60))), document(1, None), document(2, ""), document(3, "short")]
+    assert_same_rows(drop_low_quality(table(spark, "documents", rows), "source"), [(0,)], ["doc_id"])
+
+
 def test_the_prior_recovers_the_distribution_that_the_hosts_were_drawn_from(spark):
     chance, sizes = random.Random(1), [1, 2, 5, 20, 400] * 2000
     rates = [chance.betavariate(2, 8) for _ in sizes]
