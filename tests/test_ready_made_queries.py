@@ -28,7 +28,7 @@ def comparisons(request, spark, data_folder, odd_folder):
             session.conf.set(SLICE_ROWS_SETTING, "12")
         assert_query_is_right(session, query, odd_folder if tables == "odd" else data_folder)
 
-    selected = [item for item in request.session.items if item.module is request.module]
+    selected = [item for item in request.session.items if "comparisons" in item.fixturenames]
     pool = ThreadPoolExecutor(max_workers=4)
     yield {item.name: pool.submit(compare, **item.callspec.params) for item in selected}
     pool.shutdown(cancel_futures=True)
