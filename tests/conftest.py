@@ -36,13 +36,6 @@ def small_slices(spark):
         yield
 
 
-@pytest.fixture(params=["10m", "-1"], ids=["broadcast", "shuffled"])
-def either_join(spark, request):
-    """Runs a test twice: with small tables broadcast, and with the joins that large tables get."""
-    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": request.param}):
-        yield
-
-
 @pytest.fixture
 def topic(spark, tmp_path):
     return SmallTopic(spark, tmp_path)
