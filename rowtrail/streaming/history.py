@@ -121,12 +121,13 @@ def recover_quarantine(
     if the history has been rebuilt or merged with a dump since those changes; a new rebuild then recovers them.
     """
     history = JournaledHistory(spark, table, topic_layout(shape, phased))
+    failed = Table(spark, quarantine, MESSAGE_KEY)
+    if not failed.latest().exists:
+        return 0
     if not history.latest().exists:
         raise FileNotFoundError(f"there is no table at {table}")
     with holding_lease(history.root):
-        waiting = Table(spark, quarantine, MESSAGE_KEY).latest()
-        if not waiting.exists:
-            return 0
+        waiting = failed.latest()
         messages = waiting.rows().select(*StructType.fromDDL(MESSAGE_SCHEMA).names)
         with cached(_topic_changes(messages, registry, subject, shape, phased)) as changes:
             recovered = changes.where("failure IS NULL").count()

@@ -295,6 +295,7 @@ def test_a_recovery_is_refused_where_its_changes_could_not_take_their_place(spar
     topic.register(id="long", name="string")
     topic.send(topic.change(1, "u", id=1, name="old"), newer)
     capture = topic.subject, RowShape(("id",)), places[0], str(tmp_path / "quarantine")
+    assert recover_quarantine(spark, topic.registry, *capture) == 0
     history = rebuild_history(FolderTopic(topic.location).read(spark), early_registry, *capture)
     with pytest.raises(WrongTable, match="rebuild it"):
         recover_quarantine(spark, topic.registry, *capture)
