@@ -75,8 +75,8 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds = Sp
     hits = table.join(candidates, ["seed"], "inner", spread_by=ROW_KEY)
     best = (
         hits.withColumn("agreement", _agreement(seeds))
-        .groupBy(*ROW_KEY, "item_id")
-        .agg(F.max(_best_window(seeds)).alias("matched_words"), F.min("item_words").alias("item_words"))
+        .groupBy(*ROW_KEY, "item_id", "item_words")
+        .agg(F.max(_best_window(seeds)).alias("matched_words"))
     )
     needed = F.least("item_words", F.lit(seeds.window - seeds.substitutions))
     return best.where(F.col("matched_words") >= needed).drop("item_words")

@@ -58,6 +58,12 @@ def test_the_stored_documents_that_quote_an_item_are_flagged_and_no_others(spark
     assert_same_rows(benchmark_contamination(spark, data_folder), expected.items(), ["doc_id", "contaminated"])
 
 
+def test_a_short_item_does_not_lower_the_bar_for_a_long_one_with_the_same_id(spark):
+    short, long = prose(1, 7), prose(2, 30)
+    docs = table(spark, "documents", [document(1, text_of(short[:6], prose(3, 20), long[:8]))])
+    assert find_overlaps(docs, table(spark, "benchmark", [(None, text_of(short)), (None, text_of(long))])).isEmpty()
+
+
 def test_an_empty_benchmark_contaminates_nothing(spark):
     flagged = flag_contaminated(table(spark, "documents", [document(1, "a b")]), table(spark, "benchmark", []))
     assert [row["contaminated"] for row in rows_of(flagged)] == [False]
