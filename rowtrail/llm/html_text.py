@@ -63,7 +63,8 @@ def main_text(html: Column | str, extraction: Extraction = Extraction()) -> Colu
     """The content blocks of a whole page in order, one per line, with references decoded and white space collapsed.
 
     A line break element ends a block. A page that is null, empty or all furniture gives the empty string. Paths with
-    equal scores share their fate, and repeated blocks all stay.
+    equal scores share their fate, and repeated blocks all stay. Only this one column is read, so repeated rows get
+    equal texts, other columns do not matter, and an empty table stays empty.
     """
 
     def of_batch(pages: pa.Array) -> pa.Array:

@@ -62,7 +62,8 @@ class Scanner:
 def personal_data_spans(text: Column | str, kinds: Sequence[Kind] = KINDS) -> Column:
     """The spans of a whole text, ordered by kind and then start, in code points with the end excluded.
 
-    Spans of different kinds may overlap. A null or empty text has none.
+    Spans of different kinds may overlap. A null or empty text has none. Only this one column is read, so repeated rows
+    get equal spans, other columns do not matter, and an empty table stays empty.
     """
     scanner = Scanner(kinds)
 

@@ -15,7 +15,6 @@ from rowtrail.operators.lookups import Lookup
 from rowtrail.sources.scratch import materialize
 
 SIGNALS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-VERDICT = ("failed_rules", "host_failure_rate", "host_blocked", "kept")
 SYMBOL = "[#*$%&|<>]"
 WORD_CHARACTER = r"[^\x20\x09-\x0D]"
 # The prior is worth this many documents of a host, and never more than it was fitted to.
@@ -73,8 +72,9 @@ class BetaPrior:
 def judge_documents(
     docs: DataFrame, host: Column | str, carry: Sequence[str] = ("doc_id",), rules: QualityRules = QualityRules()
 ) -> DataFrame:
-    """One row per input row: a struct ``row`` of the ``carry`` columns, then ``host``, ``SIGNALS`` and ``VERDICT``.
+    """One row per input row: a struct ``row`` of the ``carry`` columns, then ``host``, ``SIGNALS`` and a verdict.
 
+    The verdict is ``failed_rules``, ``host_failure_rate``, ``host_blocked`` and ``kept``.
     A document is ``kept`` if it breaks no rule and the shrunk failure rate of its host is not clearly above the limit.
     ``carry`` has to include ``doc_id``, by which the documents of a large host are spread over tasks.
 
