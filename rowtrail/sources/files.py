@@ -50,9 +50,6 @@ class StoragePath:
         """The modification time in epoch seconds."""
         return self._system.getFileStatus(self._path).getModificationTime() / 1000
 
-    def set_modified_at(self, seconds: float) -> None:
-        self._system.setTimes(self._path, int(seconds * 1000), -1)
-
     def read_text(self) -> str:
         stream = self._system.open(self._path)
         try:
