@@ -1,4 +1,4 @@
-"""Cuts one HTML page into blocks of text, each under its root-to-leaf path of tags. Broken markup is tolerated."""
+"""Cuts one HTML page into a tree of block elements and the blocks of text in them. Broken markup is tolerated."""
 
 import re
 from collections import defaultdict
@@ -11,6 +11,7 @@ from rowtrail.session import ship_with_tasks
 ship_with_tasks(__name__)
 
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+PAGE_ROOTS = ("html", "body")
 CONTAINERS = frozenset("html body main article section div center td form".split())
 BLOCK_TAGS = (
     HEADINGS
@@ -38,10 +39,13 @@ FURNITURE_TAGS = frozenset(
 )
 FURNITURE_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog menu navigation search".split())
 FURNITURE_WORDS = frozenset(
-    "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies foot "
-    "footer masthead menu modal nav navbar navigation newsletter notice pagination popup promo related replies reply "
-    "share sharing side sidebar social sponsor sponsored subscribe toolbar topbar widget".split()
+    "ad ads adsbygoogle adslot advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments "
+    "consent cookie cookies foot footer masthead menu modal nav navbar navigation newsletter notice pagination popup "
+    "promo related replies reply share sharing side sidebar social sponsor sponsored subscribe toolbar topbar "
+    "widget".split()
 )
+# Words in a class or id which show that a header belongs to the article and not to the site.
+STORY_WORDS = frozenset("article entry post story".split())
 # Class names such as "has-sidebar" or "tag-cookies" describe the page, not the element.
 DESCRIPTIVE_NAME = re.compile(r"(?:^|[-_])(?:has|with|no|tag|category)[-_]")
 NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
@@ -51,47 +55,56 @@ OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 
 
 @dataclass(eq=False)
-class TagPath:
-    """The block elements from the root down to some text. Elements that are alike in tag and name share a path."""
+class Element:
+    """A block element. ``name`` is its class and the words of its id; ``holder`` is the container around it."""
 
-    parent: "TagPath | None"
+    parent: "Element | None"
     tag: str
+    name: tuple[str, ...] = ()
     declared_furniture: bool = False
-    in_main: bool = False
-    article: "TagPath | None" = None
-    wraps_content: bool = False
+    is_header: bool = False
+    in_story: bool = False
+    holder: "Element | None" = None
+    article: "Element | None" = None
 
 
 class Block(NamedTuple):
-    path: TagPath
+    element: Element
     text: str
     link_chars: int
 
 
-class _Element(NamedTuple):
+class Page(NamedTuple):
+    """The elements, parents first, and the non-empty blocks in page order, with white space collapsed."""
+
+    title: str
+    elements: list[Element]
+    blocks: list[Block]
+
+
+class _OpenTag(NamedTuple):
     tag: str
-    path: TagPath
+    element: Element
     block_depth: int
     in_link: bool = False
     muted: bool = False
 
 
-def read_blocks(html: str) -> tuple[list[TagPath], list[Block]]:
-    """All paths of a page, parents first, and its non-empty blocks in page order, with white space collapsed."""
+def read_page(html: str) -> Page:
     reader = _BlockReader()
     reader.feed(OVERLONG_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html))
     reader.close()
     reader.end_block()
-    return list(reader.paths.values()), reader.blocks
+    return Page(reader.title, reader.elements, reader.blocks)
 
 
 class _BlockReader(HTMLParser):
     def __init__(self):
         super().__init__()
-        root = TagPath(None, "html")
-        self.paths: dict[tuple, TagPath] = {(): root}
+        self.title = ""
+        self.elements = [Element(None, "html")]
         self.blocks: list[Block] = []
-        self._open = [_Element("", root, 0)]
+        self._open = [_OpenTag("", self.elements[0], 0)]
         self._depths_of: dict[str, list[int]] = defaultdict(list)
         self._pieces: list[str] = []
         self._link_chars = 0
@@ -106,13 +119,14 @@ class _BlockReader(HTMLParser):
             self.end_block()
             self._close_implied(tag)
             above = self._open[-1]
-            element = above._replace(tag=tag, path=self._step(above.path, tag, attributes), block_depth=len(self._open))
+            self.elements.append(_element(above.element, tag, attributes))
+            opened = above._replace(tag=tag, element=self.elements[-1], block_depth=len(self._open))
         else:
             above = self._open[-1]
-            muted = above.muted or _is_furniture(tag, attributes, above.path)
-            element = above._replace(tag=tag, in_link=above.in_link or "href" in attributes, muted=muted)
+            muted = above.muted or _is_furniture(tag, attributes, _name_words(tag, attributes, above.element))
+            opened = above._replace(tag=tag, in_link=above.in_link or "href" in attributes, muted=muted)
         self._depths_of[tag].append(len(self._open))
-        self._open.append(element)
+        self._open.append(opened)
 
     def handle_endtag(self, tag: str) -> None:
         if not (depths := self._depths_of[tag]):
@@ -127,13 +141,15 @@ class _BlockReader(HTMLParser):
         if not self._open[-1].muted:
             self._pieces.append(data)
             self._link_chars += len(data.strip()) if self._open[-1].in_link else 0
+        elif self._open[-1].tag == "title":
+            self.title = self.title or " ".join(data.split())
 
     def parse_marked_section(self, i: int, report: int = 1) -> int:
         return self.parse_bogus_comment(i, report)
 
     def end_block(self) -> None:
         if text := " ".join("".join(self._pieces).split()):
-            self.blocks.append(Block(self._open[-1].path, text, min(self._link_chars, len(text))))
+            self.blocks.append(Block(self._open[-1].element, text, min(self._link_chars, len(text))))
         self._pieces, self._link_chars = [], 0
 
     def _close_implied(self, tag: str) -> None:
@@ -144,40 +160,41 @@ class _BlockReader(HTMLParser):
         while len(self._open) > depth:
             self._depths_of[self._open.pop().tag].pop()
 
-    def _step(self, parent: TagPath, tag: str, attributes: dict[str, str]) -> TagPath:
-        if attributes.get("role") in ("main", "article"):
-            tag = attributes["role"]
-        furniture = _is_furniture(tag, attributes, parent)
-        key = parent, tag, furniture, tuple(_name_words(attributes)) if tag in CONTAINERS else ()
-        if key not in self.paths:
-            path = self.paths[key] = TagPath(parent, tag, furniture, parent.in_main or tag == "main", parent.article)
-            if tag == "article" and not parent.article:
-                path.article = path
-            if not furniture and (tag == "main" or (tag == "h1" and parent.article)):
-                _mark_wrappers(parent.article or path)
-        return self.paths[key]
-
 
-def _mark_wrappers(path: TagPath | None) -> None:
-    """Whatever holds the page's main element or its titled article is layout, even if it is a form or a "sidebar"."""
-    while path and not path.wraps_content and path.tag != "aside":
-        path.wraps_content, path = True, path.parent
-
-
-def _name_words(attributes: dict[str, str]) -> list[str]:
+def _element(parent: Element, tag: str, attributes: dict[str, str]) -> Element:
+    if attributes.get("role") in ("main", "article"):
+        tag = attributes["role"]
+    words = _name_words(tag, attributes, parent)
+    in_story = parent.in_story or tag in ("main", "article") or not STORY_WORDS.isdisjoint(words)
+    is_header = tag == "header" or "header" in words
+    # A story's own header holds its title, and an article inside an article is a reader's comment.
+    is_misplaced = (is_header and not in_story) or (tag == "article" and parent.article is not None)
+    name = (*attributes.get("class", "").split(), *NAME_WORD.findall(attributes.get("id", "")))
+    holder = parent if parent.tag in CONTAINERS and parent.tag != "section" else parent.holder
+    furniture = is_misplaced or _is_furniture(tag, attributes, words)
+    element = Element(parent, tag, name, furniture, is_header, in_story, holder, parent.article)
+    if tag == "article" and not parent.article:
+        element.article = element
+    return element
+
+
+def _name_words(tag: str, attributes: dict[str, str], parent: Element) -> list[str]:
+    # A heading's id repeats its words, the body's classes describe the page, and those in source code name its syntax.
+    if not attributes or tag in HEADINGS or tag in PAGE_ROOTS or parent.tag == "pre":
+        return []
     names = f"{attributes.get('class', '')} {attributes.get('id', '')}".split()
     return [word.lower() for name in names if not DESCRIPTIVE_NAME.search(name) for word in NAME_WORD.findall(name)]
 
 
-def _is_furniture(tag: str, attributes: dict[str, str], parent: TagPath) -> bool:
-    # An article's own header holds its title, and an article inside it is a reader's comment.
-    if tag in FURNITURE_TAGS or tag == ("article" if parent.article else "header"):
+def _is_furniture(tag: str, attributes: dict[str, str], words: list[str]) -> bool:
+    if tag in FURNITURE_TAGS:
         return True
-    if not attributes or tag in ("html", "body"):
+    if not attributes or tag in PAGE_ROOTS:
         return False
-    if "hidden" in attributes or HIDDEN_STYLE.search(attributes.get("style", "")):
-        return True
-    # A heading's id repeats its words, and the classes within source code name its syntax.
-    words = [] if tag in HEADINGS or parent.tag == "pre" else _name_words(attributes)
-    is_page_header = "header" in words and not (parent.article or parent.in_main)
-    return is_page_header or attributes.get("role") in FURNITURE_ROLES or not FURNITURE_WORDS.isdisjoint(words)
+    return (
+        "hidden" in attributes
+        or attributes.get("aria-hidden") == "true"
+        or HIDDEN_STYLE.search(attributes.get("style", "")) is not None
+        or attributes.get("role") in FURNITURE_ROLES
+        or not FURNITURE_WORDS.isdisjoint(words)
+    )

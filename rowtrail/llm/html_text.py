@@ -7,21 +7,21 @@ one-word paragraph stays with its article.
 
 import re
 from collections import defaultdict
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from math import sqrt
 
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from rowtrail.llm.html_blocks import CONTAINERS, HEADINGS, Block, TagPath, read_blocks
+from rowtrail.llm.html_blocks import CONTAINERS, HEADINGS, PAGE_ROOTS, Block, Element, read_page
+from rowtrail.llm.html_paths import TagPath, tag_paths
 from rowtrail.llm.text import decoded_texts
 from rowtrail.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
 PUNCTUATION = re.compile("[.,;:!?。，、；：！？]")
-PAGE_ROOTS = ("html", "body")
 
 
 @dataclass(frozen=True)
@@ -29,34 +29,46 @@ class Extraction:
     """A path is content if its smoothed score is at least ``threshold`` times the page's best.
 
     A score weighs ``article_weight`` times more inside an article, or else ``main_weight`` times inside a main element.
-    Smoothing hands a container's score down to what it holds, times ``nested_decay`` for each container on the way.
+    Under a headline it weighs another ``headline_weight`` times more. Smoothing hands a container's score down to what
+    it holds, times ``nested_decay`` for each container on the way.
     """
 
     threshold: float = 0.5
     article_weight: float = 32.0
     main_weight: float = 4.0
+    headline_weight: float = 4.0
     nested_decay: float = 0.8
     max_link_share: float = 0.7
 
 
 @dataclass
 class PathTotals:
+    """The sums over a path's blocks, the numbers of its ``first`` and ``last`` block, and the containers of all."""
+
+    first: int
+    last: int = 0
     nodes: int = 0
     chars: int = 0
     link_chars: int = 0
     punctuation: int = 0
+    holders: set[Element | None] = field(default_factory=set)
 
-    def add(self, block: Block) -> None:
+    def add(self, number: int, block: Block) -> None:
+        self.last = number
         self.nodes += 1
         self.chars += len(block.text)
         self.link_chars += block.link_chars
         self.punctuation += len(PUNCTUATION.findall(block.text))
+        self.holders.add(block.element.holder)
 
     def fused_ratio(self) -> float:
-        """The geometric mean of the text and punctuation per node, trusted more the more nodes it rests on."""
+        """The geometric mean of the text and punctuation per node, trusted more the more nodes it rests on.
+
+        Nodes that each have a box of their own, as comments and teasers do, add little trust.
+        """
         text_ratio = (self.chars - self.link_chars + 1) / self.nodes
         punctuation_ratio = (self.punctuation + 1) / self.nodes
-        return sqrt(text_ratio * punctuation_ratio) * self.nodes**0.75
+        return sqrt(text_ratio * punctuation_ratio) * self.nodes**0.75 / sqrt(len(self.holders))
 
 
 def main_text(html: Column | str, extraction: Extraction = Extraction()) -> Column:
@@ -75,31 +87,36 @@ def main_text(html: Column | str, extraction: Extraction = Extraction()) -> Colu
 
 def extract(html: str, extraction: Extraction = Extraction()) -> str:
     """``main_text`` for one page."""
-    paths, blocks = read_blocks(html)
-    scores = _scores(paths, blocks, extraction)
-    smoothed = _smooth(paths, scores, extraction)
-    bar = extraction.threshold * max(scores.values(), default=0)
-    return "\n".join(block.text for block in blocks if block.path in scores and smoothed[block.path] >= bar)
-
-
-def _scores(paths: list[TagPath], blocks: list[Block], extraction: Extraction) -> dict[TagPath, float]:
-    """The fused ratio of each path with text, except declared furniture and lists of links."""
-    furniture = set()
-    for path in paths:
-        if not path.wraps_content and (path.declared_furniture or path.parent in furniture):
-            furniture.add(path)
-    totals = defaultdict(PathTotals)
-    for block in blocks:
-        if block.path not in furniture:
-            totals[block.path].add(block)
+    page = read_page(html)
+    path_of = tag_paths(page, extraction.max_link_share)
+    placed = [(path_of[block.element], block) for block in page.blocks if block.element in path_of]
+    totals = {}
+    for number, (path, block) in enumerate(placed):
+        if path not in totals:
+            totals[path] = PathTotals(first=number)
+        totals[path].add(number, block)
+    if not (scores := _scores(totals, extraction)):
+        return ""
+    best = max(scores, key=scores.get)
+    smoothed = _smooth(list(dict.fromkeys(path_of.values())), scores, extraction)
+    # Smoothing in page order: a path that lies wholly between blocks of the best one is as good as that.
+    amid = (path for path in scores if totals[best].first < totals[path].first <= totals[path].last < totals[best].last)
+    smoothed.update(dict.fromkeys(amid, scores[best]))
+    bar = extraction.threshold * scores[best]
+    return "\n".join(block.text for path, block in placed if path in scores and smoothed[path] >= bar)
+
+
+def _scores(totals: dict[TagPath, PathTotals], extraction: Extraction) -> dict[TagPath, float]:
+    """The weighted, fused ratio of each path, except those that are mostly links and no paragraph or heading."""
     scores = {}
     for path, total in totals.items():
         if path.tag == "p" or path.tag in HEADINGS or total.link_chars <= extraction.max_link_share * total.chars:
             weight = extraction.article_weight if path.article else extraction.main_weight if path.in_main else 1
-            scores[path] = weight * total.fused_ratio()
+            scores[path] = weight * (extraction.headline_weight if path.story else 1) * total.fused_ratio()
     if scores and max(scores, key=scores.get).article:
-        # However short the winning article is, the text around it is no part of it.
-        return {path: score if path.article else 0.0 for path, score in scores.items()}
+        # However short the winning article is, the text around it is no part of it, apart from its headline.
+        headlines = {path: 0.0 for path in scores if path.heads_story}
+        return headlines | {path: score for path, score in scores.items() if path.article}
     return scores
 
 
@@ -108,18 +125,20 @@ def _smooth(paths: list[TagPath], scores: dict[TagPath, float], extraction: Extr
     container = {}
     for path in paths:
         container[path] = path.article or (path if path.tag in CONTAINERS else container[path.parent])
-    smoothed, beside = defaultdict(float), defaultdict(float)
+    smoothed, best_below = defaultdict(float), defaultdict(float, scores)
     for path, score in scores.items():
-        home = container[path]
-        smoothed[home], beside[home.parent] = max(smoothed[home], score), max(beside[home.parent], score)
+        smoothed[container[path]] = max(smoothed[container[path]], score)
+    for path in reversed(paths):
+        best_below[path.parent] = max(best_below[path.parent], best_below[path])
     for path in paths[1:]:
+        # The top-level regions of a page have nothing in common but the page.
+        is_nested = path.parent.tag not in PAGE_ROOTS
         if path.tag not in CONTAINERS or path.parent.article:
             share = 1.0
         else:
-            # The top-level regions of a page have nothing in common but the page.
-            share = 0.0 if path.parent.tag in PAGE_ROOTS else extraction.nested_decay
+            share = extraction.nested_decay if is_nested else 0.0
         smoothed[path] = max(smoothed[path], share * smoothed[path.parent])
-        if path.tag == "h1":
-            # A title often stands just outside the element that holds the body.
-            smoothed[path] = max(smoothed[path], beside[path.parent])
+        # A story's headline, lead and further sections often stand beside the element that holds its body.
+        if path.heads_story or (is_nested and path.parent is path.story and path.tag in ("p", "section")):
+            smoothed[path] = max(smoothed[path], best_below[path.story])
     return smoothed

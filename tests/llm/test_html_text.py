@@ -16,6 +16,7 @@ LONG = "The tide came in slowly, covered the flats, and turned. Nobody, it seems
 BODY = f"<p>{LONG}</p><p>Yes.</p><h2>Later</h2><ul><li>one<li>two</ul><p>{LONG}<p>{LONG}"
 TEXT = f"Title\n{LONG}\nYes.\nLater\none\ntwo\n{LONG}\n{LONG}"
 MENU = "<ul>" + "<li><a href='/'>Section name</a></li>" * 30 + "</ul>"
+SOUP = "<p> </p> <b> </b> <ul> <li> <td> <div> </div> <nav> <form> <main> <article> <h1> </html> <! < &# a".split()
 REMARKS = "<div><p>Nice one, thanks.</p></div>" * 3
 
 
@@ -39,6 +40,39 @@ def test_the_article_is_found_in_any_layout(page):
     assert extract(page) == TEXT
 
 
+STORY = f"<h1>Title</h1>{BODY}"
+IMPRINT = "<p>Copyright, all rights kept.</p>"
+SURROUNDINGS = {
+    "numbered classes": f"<div class=x1>{MENU}</div><div class=x2>{STORY}</div><div class=x3>{IMPRINT}</div>",
+    "no names": f"<div><div><p>Accept?</div><div>{MENU}</div><div>{STORY}</div><div>{IMPRINT}</div></div>",
+    "unnamed cells": f"<table><tr><td>{MENU}<p>About us.<td>{STORY}<tr><td>Copyright, 2020.</table>",
+    "unnamed comments": f"<div class=a>{STORY}</div><div class=b>{f'<div><b>ann</b><p>{LONG}</div>' * 40}</div>",
+    "comments as articles": f"<article>{STORY}</article><section>{f'<article>{BODY * 3}</article>' * 9}</section>",
+    "teaser": f"<main><article>{STORY}</article><article><h2>Other</h2><p>{LONG}</article></main>",
+    "header of main": f"<header><h1>Site</h1></header><main><header><h1>Title</h1></header>{BODY}</main>",
+    "header of a post": f"<div class=post><header><h1>Title</h1></header><div>{BODY}</div></div>",
+    "named header": f"<div><div class=entry-header><h1>Title</h1></div><div>{BODY}</div></div>",
+    "headline outside": f"<div><h1>Title</h1><article>{BODY}</article>{IMPRINT}</div>",
+    "second-rank headline": f"<h1><a href=/>Site</a></h1><div><h2>Title</h2><div>{BODY}</div></div>",
+    "site name": f"<div><div id=top><h1>Site</h1></div><div>{STORY}</div><div>{IMPRINT}</div></div>",
+    "page in a form": f"<form><div>{MENU}</div><div>{STORY}</div></form>",
+    "layout class": f"<div class=content-sidebar-wrap><div>{STORY}</div><div class=sidebar><p>{LONG}</div></div>",
+    "titled notice": f"<div class=consent><h1>Privacy</h1>{BODY * 3}</div><div>{STORY}</div>",
+    "inner adverts": f"<article>{STORY}<div class=adslot>Buy now.</div><div aria-hidden=true>Close.</div></article>",
+    "inner links": f"<article>{STORY}{MENU}<div><h3>Read also</h3>{MENU}</div></article>",
+}
+
+
+@pytest.mark.parametrize("layout", SURROUNDINGS)
+def test_the_article_is_told_from_surroundings_that_resemble_it(layout):
+    assert extract(f"<title>Title - Site</title><body>{SURROUNDINGS[layout]}") == TEXT
+
+
+def test_a_lead_and_short_parts_in_wrappers_of_their_own_stay():
+    parts = f"<div><p>{LONG}</div><div><ul><li>one</ul></div><div><p>{LONG}</div><section id=end><p>Bye</section>"
+    assert extract(f"<div><h1>Title</h1><p>Lead{parts}</div>") == f"Title\nLead\n{LONG}\none\n{LONG}\nBye"
+
+
 @pytest.mark.parametrize(
     "page, text",
     [
@@ -57,7 +91,7 @@ def test_blocks_are_decoded_and_trimmed(page, text):
 
 
 @settings(max_examples=500, deadline=None, database=None)
-@given(st.lists(st.sampled_from("<p> </p> <b> </b> <li> <td> </div> <nav> <article> <h1> </html> <! < &# a".split())))
+@given(st.lists(st.sampled_from(SOUP), max_size=60))
 def test_any_tag_soup_gives_trimmed_blocks(pieces):
     assert all(line and line == " ".join(line.split()) for line in extract(" ".join(pieces)).splitlines())
 
