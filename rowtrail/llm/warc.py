@@ -1,6 +1,7 @@
 """Writes pages as WARC archives with revisit records, and reads back whatever is intact in damaged ones.
 
-Tasks stream the files themselves, a record at a time, on any shared file system that PyArrow can reach.
+Tasks stream the files themselves, a record at a time, on any shared file system that PyArrow can reach. The search
+that resumes after damage also finds the first record of a byte range, so one large archive is read by many tasks.
 """
 
 import hashlib
@@ -18,7 +19,7 @@ from urllib.parse import quote
 import pyarrow as pa
 from pyarrow.fs import FileSystem
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -26,7 +27,7 @@ from rowtrail.llm.warc_format import BLANK_LINE, Gap, Record, gzip_record, scan
 from rowtrail.operators.lookups import Lookup
 from rowtrail.session import ship_with_tasks
 from rowtrail.sources.files import StoragePath
-from rowtrail.sources.scratch import materialize, materialize_counting
+from rowtrail.sources.scratch import materialize
 
 ship_with_tasks(__name__)
 log = logging.getLogger(__name__)
@@ -39,6 +40,7 @@ BUFFER_BYTES = 1 << 22
 ENTRY_SCHEMA = pa.schema(
     {
         "file": pa.string(),
+        "range_start": pa.int64(),
         "offset": pa.int64(),
         "length": pa.int64(),
         "damage": pa.string(),
@@ -99,21 +101,47 @@ def write_archives(
 
 
 def read_archives(
-    spark: SparkSession, folder: str, with_payloads: bool = True, max_record_bytes: int = 1 << 28
+    spark: SparkSession,
+    folder: str,
+    with_payloads: bool = True,
+    max_record_bytes: int = 1 << 28,
+    range_bytes: int = 1 << 27,
 ) -> Salvage:
     """Read every file in a folder, checking gzip sums, headers, lengths and block digests.
 
     No damage fails the job. Bytes that fail a check are quarantined as a gap that names the ``damage``, and reading
     goes on at the next valid gzip member or version line. A record or member above ``max_record_bytes`` is a gap too.
     ``payload_digest`` is the SHA-256 of the payload as read. An empty folder gives no records and no gaps.
+    Files are dealt out in ranges of ``range_bytes``, which affects only the parallelism.
     """
-    files = spark.read.format("binaryFile").load(folder).select("path")
-    entries = files.mapInArrow(partial(_read_files, with_payloads, max_record_bytes), from_arrow_schema(ENTRY_SCHEMA))
-    entries, n_gaps = materialize_counting(entries if with_payloads else entries.drop("payload"), "damage IS NOT NULL")
-    if n_gaps:
+    read = partial(_read_ranges, with_payloads, max_record_bytes)
+    entries = _byte_ranges(spark, folder, range_bytes).mapInArrow(read, from_arrow_schema(ENTRY_SCHEMA))
+    entries = _without_quoted(materialize(entries if with_payloads else entries.drop("payload")))
+    gaps = entries.where("damage IS NOT NULL").select("file", "offset", "length", "damage")
+    if n_gaps := gaps.count():
         log.warning("quarantined %d damaged byte ranges under %s", n_gaps, folder)
     records = entries.where("damage IS NULL").drop("damage").withColumn("page_id", F.col("page_id").try_cast("long"))
-    return Salvage(records, entries.where("damage IS NOT NULL").select("file", "offset", "length", "damage"))
+    return Salvage(records, gaps)
+
+
+def _byte_ranges(spark: SparkSession, folder: str, range_bytes: int) -> DataFrame:
+    """Each file's ``path`` with the ``start`` and ``stop`` of its ranges. Small files share tasks."""
+    starts = F.expr(f"explode(sequence(0L, greatest(length - 1, 0L), {range_bytes}L)) AS start")
+    files = spark.read.format("binaryFile").load(folder).select("path", "length", starts)
+    ranges = files.selectExpr("path", "start", f"least(start + {range_bytes}L, length) AS stop")
+    n_ranges, n_bytes = ranges.selectExpr("count(*)", "coalesce(sum(stop - start), 0)").first()
+    n_tasks = min(n_ranges, n_bytes // range_bytes + spark.sparkContext.defaultParallelism)
+    return ranges.repartitionByRange(max(n_tasks, 1), "path", "start")
+
+
+def _without_quoted(entries: DataFrame) -> DataFrame:
+    """Drop what a range found inside a record of an earlier range, such as the records of an archived archive."""
+    keys = ["file", "range_start"]
+    ranges = entries.groupBy(*keys).agg(F.min("offset").alias("first"), F.expr("max(offset + length) AS reach"))
+    earlier = Window.partitionBy("file").orderBy("range_start").rowsBetween(Window.unboundedPreceding, -1)
+    overrun = ranges.withColumn("read_until", F.max("reach").over(earlier)).where("first < read_until")
+    joined = Lookup.store(overrun.select(*keys, "read_until")).join(entries, keys)
+    return joined.where("offset >= coalesce(read_until, 0)").drop("range_start", "read_until")
 
 
 def _identified(pages: DataFrame) -> DataFrame:
@@ -171,14 +199,14 @@ def _encode(row: dict, date: str) -> bytes:
     return gzip_record(headers, http.encode() + BLANK_LINE + (b"" if is_revisit else row["payload"]), GZIP_LEVEL)
 
 
-def _read_files(with_payloads: bool, max_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _read_ranges(with_payloads: bool, max_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     rows, held = [], 0
-    for location in chain.from_iterable(batch["path"].to_pylist() for batch in batches):
-        system, path = _locate(location)
+    for part in chain.from_iterable(batch.to_pylist() for batch in batches):
+        system, path = _locate(part["path"])
         with io.BufferedReader(system.open_input_file(path), BUFFER_BYTES) as file:
-            for entry in scan(file, max_bytes):
+            for entry in scan(file, max_bytes, part["start"], part["stop"]):
                 row = entry._asdict() if isinstance(entry, Gap) else _decode(entry, with_payloads)
-                rows.append({"file": location, **row})
+                rows.append({"file": part["path"], "range_start": part["start"], **row})
                 held += max(entry.length, row.get("payload_bytes", 0))
                 if held > BUFFER_BYTES:
                     yield pa.RecordBatch.from_pylist(rows, ENTRY_SCHEMA)

@@ -4,6 +4,7 @@ import base64
 import hashlib
 import io
 import re
+import sys
 import zlib
 from collections.abc import Iterator, Mapping
 from typing import BinaryIO, NamedTuple
@@ -54,36 +55,41 @@ def gzip_record(headers: Mapping[str, object], block: bytes, level: int) -> byte
     return zlib.compress("\r\n".join(lines).encode() + BLANK_LINE + block + BLANK_LINE, level, GZIP_WINDOW)
 
 
-def scan(file: BinaryIO, max_record_bytes: int) -> Iterator[Record | Gap]:
+def scan(file: BinaryIO, max_record_bytes: int, start: int = 0, stop: int = sys.maxsize) -> Iterator[Record | Gap]:
     """The records and gaps of a seekable file, plain or gzipped, which together cover every byte of it.
 
     After a failed check the scan goes on from the next byte at which a gzip member or a version line could start. It
     never trusts a length that it could not verify, so a record cut short does not take its successor with it.
+
+    The scan of a byte range gives the records that begin in it, each whole and with the gap that follows it.
     """
     size = file.seek(0, io.SEEK_END)
-    offset, open_gap = 0, None
-    while offset < size:
+    offset, open_gap, owns_gaps = start, None, start == 0
+    while offset < (limit := size if owns_gaps else min(size, stop)):
         try:
             records = _read_at(file, offset, max_record_bytes)
         except DamageError as damage:
-            open_gap = open_gap or Gap(offset, 0, str(damage))
-            offset = _next_start(file, offset + 1, size)
+            if owns_gaps:
+                open_gap = open_gap or Gap(offset, 0, str(damage))
+            offset = _next_start(file, offset + 1, limit)
             continue
         end = file.tell()
         if open_gap:
             yield open_gap._replace(length=offset - open_gap.offset)
+        if offset >= stop:
+            return
         yield from (Record(offset, end - offset, *record) for record in records)
-        offset, open_gap = end, None
+        offset, open_gap, owns_gaps = end, None, True
     if open_gap:
         yield open_gap._replace(length=size - open_gap.offset)
 
 
-def _next_start(file: BinaryIO, offset: int, size: int) -> int:
-    for chunk_start in range(offset, size, CHUNK_BYTES):
+def _next_start(file: BinaryIO, offset: int, limit: int) -> int:
+    for chunk_start in range(offset, limit, CHUNK_BYTES):
         file.seek(chunk_start)
         if found := RECORD_START.search(file.read(CHUNK_BYTES + LONGEST_START)):
             return chunk_start + found.start()
-    return size
+    return limit
 
 
 def _read_at(file: BinaryIO, offset: int, max_bytes: int) -> list[tuple[dict[str, str], bytes]]:

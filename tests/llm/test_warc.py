@@ -34,6 +34,8 @@ def test_damage_to_one_record_costs_no_other_and_every_byte_is_accounted_for(pla
     assert recovered in (BLOCKS, BLOCKS[:victim] + BLOCKS[victim + 1 :])
     bounds = list(accumulate((entry.length for entry in entries), initial=0))
     assert bounds == [*(entry.offset for entry in entries), sum(map(len, records))]
+    step, file = data.draw(st.integers(20, 900)), io.BytesIO(b"".join(records))
+    assert [entry for at in range(0, bounds[-1], step) for entry in scan(file, 1 << 20, at, at + step)] == entries
 
 
 def test_a_version_line_inside_a_cut_record_does_not_swallow_the_member_after_it():
@@ -79,6 +81,20 @@ def test_a_damaged_archive_gives_its_later_records_and_the_gap(spark, tmp_path,
     assert "quarantined 1 damaged" in caplog.text
 
 
+@pytest.mark.parametrize("range_bytes", [97, 1000])
+def test_an_archive_read_in_ranges_equals_one_scan_also_if_it_quotes_another(spark, tmp_path, either_join, range_bytes):
+    quoting = gzip.decompress(gzip_record({"WARC-Type": "resource"}, b"".join(MEMBERS), 6))
+    archive = b"".join([b"junk", MEMBERS[0], quoting, bytes(2500), MEMBERS[1][:-9], quoting, *MEMBERS, b"junk"])
+    (tmp_path / "large.warc").write_bytes(archive)
+    (tmp_path / "empty.warc").write_bytes(b"")
+    salvage, expected = read_archives(spark, str(tmp_path), range_bytes=range_bytes), entries_of(archive)
+    records = [(entry.offset, entry.block) for entry in expected if isinstance(entry, Record)]
+    gaps = [tuple(entry) for entry in expected if isinstance(entry, Gap)]
+    assert (len(records), len(gaps)) == (8, 3)
+    assert_same_rows(salvage.records, records, ["offset", "payload"])
+    assert_same_rows(salvage.gaps, gaps, ["offset", "length", "damage"])
+
+
 def test_no_pages_give_no_files_and_no_rows(spark, tmp_path):
     assert write_archives(table(spark, "pages", []), str(tmp_path)).isEmpty()
     assert read_archives(spark, str(tmp_path)).pages().isEmpty()
