@@ -4,6 +4,7 @@ One Aho-Corasick automaton finds every anchor: at-signs, digits, URL schemes and
 those do the parsers of ``pii_parsers`` look for boundaries and check sums, so prose costs one step per character.
 """
 
+import re
 from collections import defaultdict
 from collections.abc import Sequence
 
@@ -12,12 +13,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rowtrail.llm.pii_parsers import KINDS, Kind
+from rowtrail.llm.pii_parsers import ACCENTED, KINDS, Kind
 from rowtrail.llm.text import decoded_texts
 from rowtrail.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
+ACCENTED_LETTER = re.compile(r"[\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f]")
 SPANS_TYPE = "array<struct<kind: string, start: int, end: int>>"
 ARROW_SPANS = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
 
@@ -37,14 +39,16 @@ class Scanner:
         self.automaton.make_automaton()
 
     def spans(self, text: str) -> list[tuple[str, int, int]]:
-        # Every other character becomes one question mark, so offsets in the view are code points of the text.
-        view = text.encode("ascii", "replace").lower().decode()
+        # Only addresses care for accents. Each character stays one, so offsets in a view are code points of the text.
+        cased = (ACCENTED_LETTER.sub(ACCENTED, text) if "@" in text else text).encode("ascii", "replace").decode()
+        view = cased.lower()
         floors, found = [0] * len(self.kinds), []
         for last, (length, numbers) in self.automaton.iter(view):
             start = last + 1 - length
             for number in numbers:
                 if start >= floors[number]:
-                    reading = self.kinds[number].parse(view, start, last + 1, floors[number])
+                    kind = self.kinds[number]
+                    reading = kind.parse(cased if kind.reads_case else view, start, last + 1, floors[number])
                     floors[number] = reading.end
                     if reading.valid:
                         found.append((number, reading.start, reading.end))

@@ -2,6 +2,7 @@
 
 A parser gets an ASCII, lower-case view of the text, the ``start`` and ``end`` of an anchor, and a ``floor`` below which
 earlier matches of its kind have used the text up. It returns the stretch that it read and whether that is valid.
+In the view, ``ACCENTED`` stands for any accented Latin letter.
 """
 
 import ipaddress
@@ -17,10 +18,13 @@ ship_with_tasks(__name__)
 
 ALPHANUMERIC = frozenset(string.ascii_lowercase + string.digits)
 MAILBOX = ALPHANUMERIC | frozenset("._%+-")
+ACCENTED = "\x1a"
+ACCENTED_MAILBOX = MAILBOX | {ACCENTED}
 IPV6_CHARACTERS = frozenset(string.digits + "abcdef:")
 STREET_LOOK_BACK = 60
 
 DOMAIN = re.compile(r"[a-z0-9-]++(?:\.[a-z0-9-]++)++")
+ACCENTED_DOMAIN = re.compile(rf"[a-z0-9{ACCENTED}-]++(?:\.[a-z0-9{ACCENTED}-]++)++")
 SPELLED_DOMAIN = re.compile(r" ?[a-z0-9-]++(?:(?:\.| ?[\[({]dot[\])}] ?)[a-z0-9-]++)++")
 DOTTED_NUMBER = re.compile(r"[0-9]+(?:\.[0-9]+){0,3}")
 DIGIT_GROUPS = re.compile(r"[0-9](?:[ -]?[0-9])*+")
@@ -30,15 +34,21 @@ NUMBER_BEFORE, NUMBER_AFTER = re.compile(r"(?<=[0-9][ -])"), re.compile(r"[ -][0
 FIRST_PHONE = re.compile(r"\+[0-9](?:[ ().-]{0,2}[0-9]){9}(?:[-)]?[0-9]){0,5}(?![0-9])")
 IPV6_TAIL = re.compile(r"[0-9a-f:]*")
 URL_LOGIN = re.compile(r"([^\s:/@]+:[^\s/@]+)@")
-HOUSE_AND_STREET = re.compile(r"\b[0-9]{1,5}[a-z]? (?:[a-z0-9]{2,}\.? ){1,3}$")
+HOUSE_AND_STREET = re.compile(r"\b[0-9]{1,5}[A-Za-z]? (?:(?:[A-Z]|[0-9]{1,3})[A-Za-z]+\.? ){1,3}$")
+BARE_IBAN = re.compile(r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}")
+# Both forms end in a hyphen and four digits, and are told from other numbers by their grouping alone.
+GROUPED_PHONE = re.compile(r"(?<![\w+.-])(?:\([2-9][0-9]{2}\) ?|[2-9][0-9]{2}-)[2-9][0-9]{2}$")
+GROUPED_SOCIAL_SECURITY = re.compile(r"(?<![\w+.-])(?!000|666|9)[0-9]{3}-(?!00)[0-9]{2}$")
+LAST_GROUP = re.compile(r"(?!0000)[0-9]{4}(?!\w|[.-][0-9])")
+GROUPS_LOOK_BACK = len("(555) 555")
 
 # What may stand between a cue and its value, as in `account no.: 123` or `"token": "abc"`.
-LABEL_END = r"(?![a-z0-9])(?:[ _](?:number|no\.?|id))?[\"' ]{0,3}[:=#]?[\"' ]{0,3}"
+LABEL_END = r"(?![a-z0-9])(?:[ _](?:number|no\.?|id))?(?: is| was)?[\"' ]{0,3}[:=#]?[\"' ]{0,3}"
 LOCAL_NUMBER = re.compile(LABEL_END + r"(\(?[0-9][ ().0-9-]{5,22}[0-9])(?![a-z0-9])")
 IBAN = re.compile(LABEL_END + r"([a-z]{2}[0-9]{2}(?: ?[a-z0-9]){11,30})")
 ACCOUNT_NUMBER = re.compile(LABEL_END + r"([0-9](?:[ -]?[0-9]){7,16})(?![ -]?[0-9]|[a-z])")
 SOCIAL_SECURITY = re.compile(LABEL_END + r"((?!000|666|9)[0-9]{3}[ -]?(?!00)[0-9]{2}[ -]?(?!0000)[0-9]{4})(?![0-9])")
-ASSIGNED_VALUE = re.compile(r"[\"']? {0,3}[:=] {0,3}[\"']?([^\s\"',;]{8,})")
+ASSIGNED_VALUE = re.compile(r"(?:[\"']? {0,3}[:=]| is[: ]|(?<=bearer) ) {0,3}[\"']?([^\s\"',;]{8,})")
 
 
 class Reading(NamedTuple):
@@ -52,9 +62,12 @@ Parser = Callable[[str, int, int, int], Reading]
 
 @dataclass(frozen=True)
 class Kind:
+    """With ``reads_case`` the parser's view keeps its capitals. Anchors never depend on case."""
+
     name: str
     anchors: tuple[str, ...]
     parse: Parser
+    reads_case: bool = False
 
 
 def _expand_left(text: str, at: int, floor: int, allowed: frozenset[str]) -> int:
@@ -75,6 +88,14 @@ def _email(text: str, start: int, end: int, floor: int) -> Reading:
     return Reading(first, domain.end(), True) if domain and first < mailbox_end else Reading(start, end, False)
 
 
+def _accented_email(text: str, start: int, end: int, floor: int) -> Reading:
+    """An address with accented letters, of which ``_email`` finds a part at best."""
+    first, domain = _expand_left(text, start, floor, ACCENTED_MAILBOX), ACCENTED_DOMAIN.match(text, end)
+    if not domain or first == start:
+        return Reading(start, end, False)
+    return Reading(first, domain.end(), ACCENTED in text[first : domain.end()])
+
+
 def _ipv4(text: str, start: int, end: int, floor: int) -> Reading:
     number = DOTTED_NUMBER.match(text, start)
     parts = [part.lstrip("0") or "0" for part in number[0].split(".")]
@@ -133,6 +154,10 @@ def _url_login(text: str, start: int, end: int, floor: int) -> Reading:
     return Reading(*login.span(1), True) if login else Reading(start, end, False)
 
 
+def _passes_mod_97(code: str) -> bool:
+    return int("".join(str(int(character, 36)) for character in code[4:] + code[:4])) % 97 == 1
+
+
 def _iban(text: str, start: int, end: int, floor: int) -> Reading:
     """The longest stretch of whole groups that passes the mod-97 check, as a word may follow the last group."""
     if candidate := IBAN.match(text, end):
@@ -140,18 +165,43 @@ def _iban(text: str, start: int, end: int, floor: int) -> Reading:
         for stop in range(last, first, -1):
             code = text[first:stop].replace(" ", "")
             at_boundary = text[stop - 1] != " " and text[stop : stop + 1] not in ALPHANUMERIC
-            if at_boundary and len(code) >= 15 and int("".join(str(int(c, 36)) for c in code[4:] + code[:4])) % 97 == 1:
+            if at_boundary and len(code) >= 15 and _passes_mod_97(code):
                 return Reading(first, stop, True)
     return Reading(start, end, False)
 
 
+def _bare_iban(text: str, start: int, end: int, floor: int) -> Reading:
+    """Without a cue an IBAN also needs capitals and the length of its country. The anchor is its first digit."""
+    country = text[max(start - 2, 0) : start]
+    if country in IBAN_LENGTHS and (candidate := BARE_IBAN.match(text, start - 2)):
+        places = [at for at in range(*candidate.span()) if text[at] != " "][: IBAN_LENGTHS[country]]
+        code, stop = "".join(text[at] for at in places), places[-1] + 1
+        if len(code) == IBAN_LENGTHS[country] and not text[stop : stop + 1].isalnum() and _passes_mod_97(code):
+            return Reading(start - 2, stop, True)
+    return Reading(start, end, False)
+
+
 def _street_address(text: str, start: int, end: int, floor: int) -> Reading:
+    """A house number and a capitalized name before the cue, which needs a capital too if it is abbreviated."""
+    if text[end : end + 1].isalnum() or text[start:end] in SHORT_STREET_CUES:
+        return Reading(start, floor, False)
     house = HOUSE_AND_STREET.search(text, max(floor, start - STREET_LOOK_BACK), start + 1)
-    if house and text[end : end + 1] not in ALPHANUMERIC and STOP_WORDS.isdisjoint(house[0].split()):
+    if house and STOP_WORDS.isdisjoint(house[0].lower().split()):
         return Reading(house.start(), end, True)
     return Reading(start, floor, False)
 
 
+def _around_hyphen(groups_before: re.Pattern) -> Parser:
+    """A parser for a number of these groups, a hyphen and four digits."""
+
+    def parse(text: str, start: int, end: int, floor: int) -> Reading:
+        last = LAST_GROUP.match(text, end)
+        first = last and groups_before.search(text, max(start - GROUPS_LOOK_BACK, 0), start)
+        return Reading(first.start(), last.end(), True) if first else Reading(start, end, False)
+
+    return parse
+
+
 def _after_cue(value: re.Pattern, is_valid: Callable[[str], bool] = bool) -> Parser:
     """A parser for the first group of ``value``, which has to follow a cue that begins a word."""
 
@@ -172,8 +222,14 @@ def _mixes_letters_and_digits(value: str) -> bool:
 
 # Words that show a number before "road" or "street" to be no house number, as in "2 miles down the road".
 STOP_WORDS = frozenset("the an of on in to by at down up per and or".split())
-SECRET_CUES = ("password", "passwd", "secret", "token", "api_key", "api-key", "api key", "apikey", "access_key")
-STREET_CUES = (" street", " avenue", " road", " boulevard", " lane", " drive")
+KEY_CUES = ("api_key", "api-key", "api key", "apikey", "access_key")
+SECRET_CUES = ("password", "passwd", "secret", "token", "bearer", *KEY_CUES)
+SHORT_STREET_CUES = (" st.", " ave", " rd", " blvd")
+STREET_CUES = (" street", " avenue", " road", " boulevard", " lane", " drive", *SHORT_STREET_CUES)
+# The length of an IBAN in the countries of western Europe, by ISO 13616. Others are found only after a cue.
+IBAN_LENGTHS = dict(
+    AT=20, BE=16, CH=21, DE=22, DK=18, ES=24, FI=18, FR=27, GB=22, IE=22, IT=27, LU=20, NL=18, NO=15, PT=25, SE=24
+)
 
 BASE_KINDS = (
     Kind("email", ("@",), _email),
@@ -186,6 +242,7 @@ KINDS = (
     Kind("run_on_card", tuple(string.digits), _run_on_card),
     Kind("run_on_phone", ("+",), _run_on_phone),
     Kind("spelled_email", ("[at]", "(at)", "{at}"), _email),
+    Kind("accented_email", ("@",), _accented_email),
     Kind("ipv6", (":",), _ipv6),
     Kind("url_login", ("://",), _url_login),
     Kind("local_phone", ("tel", "telephone", "phone", "mobile", "fax"), _after_cue(LOCAL_NUMBER, _is_phone_length)),
@@ -193,5 +250,8 @@ KINDS = (
     Kind("account", ("account", "acct"), _after_cue(ACCOUNT_NUMBER)),
     Kind("ssn", ("ssn", "social security"), _after_cue(SOCIAL_SECURITY)),
     Kind("secret", SECRET_CUES, _after_cue(ASSIGNED_VALUE, _mixes_letters_and_digits)),
-    Kind("address", STREET_CUES, _street_address),
+    Kind("address", STREET_CUES, _street_address, reads_case=True),
+    Kind("bare_iban", tuple(string.digits), _bare_iban, reads_case=True),
+    Kind("bare_phone", ("-",), _around_hyphen(GROUPED_PHONE)),
+    Kind("bare_ssn", ("-",), _around_hyphen(GROUPED_SOCIAL_SECURITY)),
 )

@@ -59,6 +59,12 @@ def test_the_base_kinds_equal_their_definitions_whatever_else_is_looked_for(text
         ("account no. 0012345678, SSN 123-45-6789", "account no. [ACCOUNT], SSN [SSN]"),
         ('{"access_token": "made0up0value"}', '{"access_token": "[SECRET]"}'),
         ("at 12 Invented Oak Street, upstairs", "at [ADDRESS], upstairs"),
+        ("at 221B Invented St. or 7 5th Ave", "at [ADDRESS] or [ADDRESS]"),
+        ("«josé.müller@example.org», a@münchen.example", "«[ACCENTED_EMAIL]», [ACCENTED_EMAIL]"),
+        ("to DE89 3704 0044 0532 0130 00 NOW or GB82WEST12345698765432.", "to [BARE_IBAN] NOW or [BARE_IBAN]."),
+        ("my IBAN is DE89370400440532013000, my phone is 555 0134", "my IBAN is [IBAN], my phone is [LOCAL_PHONE]"),
+        ("(415) 555-0134, 415-555-0134 or 123-45-6789.", "[BARE_PHONE], [BARE_PHONE] or [BARE_SSN]."),
+        ("the password is made0up0, Bearer made0up0value", "the password is [SECRET], Bearer [SECRET]"),
         ("+1 555 010 0199@example.org", "[PHONE]"),
         ("2024 4111 1111 1111 1111 12/29", "2024 [RUN_ON_CARD] 12/29"),
         ("+1 (555) 010-0199 192.0.2.17 4111111111111111", "[RUN_ON_PHONE] [IP] [RUN_ON_CARD]"),
@@ -73,6 +79,8 @@ def test_anchors_expand_to_their_boundaries(text, redacted):
     [
         "at 12:30:45, see std::vector and a::b",
         "IBAN GB00 WEST 1234 5698 7654 32",
+        "DE00370400440532013000, DE893704004405320130001 and XDE89370400440532013000",
+        "in 2020 they built road 5, on 15-01-2020, part 1-415-555-0134-7, ISBN 978-316-148-4100",
         "the hotel 1234567 took into account 12 points",
         "the secret: patience, and 2 miles down the road",
         "version 4.0. of https://example.org:8080/page @home",
