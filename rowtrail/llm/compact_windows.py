@@ -30,6 +30,7 @@ class PassageSearch:
 
     Subsequences are candidates if they agree in all ``hashes_per_band`` min-hashes of any one of the ``bands``. With
     the defaults that holds for 95% of the shortest passages at the lowest similarity, and for more of all others.
+    Text that its first comparison leaves unsettled is searched again with ``retry_bands``, the first ones among them.
     """
 
     min_words: int = 50
@@ -37,6 +38,7 @@ class PassageSearch:
     similarity: float = 0.8
     bands: int = 3
     hashes_per_band: int = 2
+    retry_bands: int = 6
 
     @property
     def width(self) -> int:

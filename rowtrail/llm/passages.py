@@ -5,9 +5,12 @@
 3. Overlapping matches between two documents are joined into runs, whose two excerpts are compared.
 4. The first holder of a signature may share only part of a passage. So the subsequences that it does not have word for
    word are matched once more, by their content. That leaves no exact repeat unfound.
+5. Such a first holder also hides near repeats between later ones. So steps 1 to 3 are repeated on the leftovers of the
+   comparisons, where the first holders no longer stand in the way.
 """
 
 from collections.abc import Callable, Iterable, Iterator
+from dataclasses import replace
 from functools import partial
 
 import numpy as np
@@ -43,6 +46,7 @@ OWN, SOURCE = ("doc_id", "begin", "end"), ("source_id", "source_begin", "source_
 WINDOW_SCHEMA = "signature long, doc_id long, begin int, end int, crowded boolean, salt int"
 PASSAGE = pa.struct({"begin": pa.int32(), "end": pa.int32(), "similarity": pa.float64()})
 SUBSEQUENCE = pa.struct({"signature": pa.int64(), "begin": pa.int32(), "end": pa.int32(), "covered": pa.bool_()})
+LEFTOVER = pa.struct({"offset": pa.int32(), "text": pa.binary(), "unsettled": pa.bool_()})
 COMPARISON = pa.schema(
     {
         "doc_id": pa.int64(),
@@ -50,6 +54,7 @@ COMPARISON = pa.schema(
         "source_id": pa.int64(),
         "passages": pa.list_(PASSAGE),
         "unmatched": pa.list_(SUBSEQUENCE),
+        "leftovers": pa.list_(LEFTOVER),
     }
 )
 
@@ -62,16 +67,11 @@ def repeated_passages(docs: DataFrame, search: PassageSearch = PassageSearch())
     with a null id take no part. Rows that share an id are never each other's source. Other columns are ignored.
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id IS NOT NULL")
-    runs = materialize(_runs(_match_with_first(docs, partial(_windows, search))))
-    compared = _with_excerpts(runs, docs).mapInArrow(partial(_compare, search), from_arrow_schema(COMPARISON))
-    compared = materialize(compared)
-    similar = compared.select(*ROW_KEY, "source_id", F.inline("passages"))
-    # A subsequence that is covered already needs no source, but may be the source of others.
-    own_text = F.expr("IF(covered, NULL, text_hash) AS text_hash")
-    unmatched = compared.select(*ROW_KEY, F.inline("unmatched")).select("signature", *OWN, own_text)
-    matches = _match_with_first(unmatched, iter, carried="text_hash long", wanted="text_hash IS NOT NULL")
-    exact = _runs(matches.where("doc_id != source_id"), "text_hash")
-    return similar.unionByName(exact.withColumn("similarity", F.lit(1.0)).select(*similar.columns))
+    matches = _match_with_first(docs.withColumn("offset", F.lit(0)), partial(_windows, search))
+    compared = materialize(_compared(matches, docs, search))
+    retried = _retried(compared.select("doc_id", F.inline("leftovers")), docs, search)
+    similar = compared.select(*retried.columns).union(retried).select(*ROW_KEY, "source_id", F.inline("passages"))
+    return similar.unionByName(_verbatim(compared).withColumn("similarity", F.lit(1.0)).select(*similar.columns))
 
 
 def remove_repeated_passages(docs: DataFrame, search: PassageSearch = PassageSearch()) -> DataFrame:
@@ -97,6 +97,29 @@ def remove_repeated_passages(docs: DataFrame, search: PassageSearch = PassageSea
     )
 
 
+def _compared(matches: DataFrame, docs: DataFrame, search: PassageSearch) -> DataFrame:
+    """A row of ``COMPARISON`` for each run of matches."""
+    runs = _with_excerpts(materialize(_runs(matches)), docs)
+    return runs.mapInArrow(partial(_compare, search), from_arrow_schema(COMPARISON))
+
+
+def _retried(leftovers: DataFrame, docs: DataFrame, search: PassageSearch) -> DataFrame:
+    """The ``passages`` that unsettled leftovers share with the leftovers of earlier documents."""
+    windows_of = partial(_windows, replace(search, bands=search.retry_bands))
+    matches = _match_with_first(leftovers, windows_of, carried="unsettled boolean", wanted="unsettled")
+    compared = _compared(matches.where("doc_id != source_id"), docs, search)
+    return materialize(compared.select(*ROW_KEY, "source_id", "passages").where("size(passages) > 0"))
+
+
+def _verbatim(compared: DataFrame) -> DataFrame:
+    """The runs of unmatched subsequences that an earlier document has word for word."""
+    # A subsequence that is covered already needs no source, but may be the source of others.
+    own_text = F.expr("IF(covered, NULL, text_hash) AS text_hash")
+    unmatched = compared.select(*ROW_KEY, F.inline("unmatched")).select("signature", *OWN, own_text)
+    matches = _match_with_first(unmatched, iter, carried="text_hash long", wanted="text_hash IS NOT NULL")
+    return _runs(matches.where("doc_id != source_id"), "text_hash")
+
+
 def _cuts(passages: DataFrame) -> Lookup:
     """For each id in a passage, the ``cuts`` of its texts: the pieces ``kept`` before spans, and the ``tail`` after."""
     earlier = Window.partitionBy(*ROW_KEY).orderBy("begin", "end").rowsBetween(Window.unboundedPreceding, -1)
@@ -182,10 +205,14 @@ def _windows(search: PassageSearch, batches: Batches) -> Iterator[pa.RecordBatch
 
 
 def _text_windows(batch: pa.RecordBatch, search: PassageSearch) -> Iterator[pa.RecordBatch]:
-    """The windows of several texts, which are laid end to end so that their trees grow in the same array passes."""
+    """The windows of several texts, which are laid end to end so that their trees grow in the same array passes.
+
+    Each ``text`` lies at ``offset`` in its document. Further columns are carried along.
+    """
     texts = list(utf8_texts(batch["text"]))
     text, offsets = Shingled.of(b"\n".join(texts), search), text_offsets(texts)
     first_words = np.searchsorted(text.begins, offsets)
+    shifts, carried = batch["offset"].to_numpy() - offsets[:-1], batch.drop_columns(["doc_id", "text", "offset"])
     for band in range(search.bands):
         lefts, rights = first_words[:-1], first_words[1:] - search.shingle_words + 1
         first, last, signatures = band_signatures(text.shingles, lefts, rights, band, search)
@@ -194,8 +221,9 @@ def _text_windows(batch: pa.RecordBatch, search: PassageSearch) -> Iterator[pa.R
             {
                 "signature": signatures.view(np.int64),
                 "doc_id": batch["doc_id"].take(rows),
-                "begin": (text.begins[first] - offsets[rows]).astype(np.int32),
-                "end": (text.ends[last + search.min_words - 1] - offsets[rows]).astype(np.int32),
+                "begin": (text.begins[first] + shifts[rows]).astype(np.int32),
+                "end": (text.ends[last + search.min_words - 1] + shifts[rows]).astype(np.int32),
+                **{name: carried[name].take(rows) for name in carried.schema.names},
             }
         )
 
@@ -216,20 +244,28 @@ def _salt_crowds(windows: pa.RecordBatch) -> pa.RecordBatch:
 
 def _compare(search: PassageSearch, batches: Batches) -> Iterator[pa.RecordBatch]:
     for batch in bounded_batches(batches, TEXT_BYTES):
-        own, source = (Shingled.each(list(utf8_texts(batch[side])), search) for side in ("excerpt", "source_excerpt"))
-        runs = zip(own, batch["begin"].to_pylist(), source, pc.equal(batch["doc_id"], batch["source_id"]).to_pylist())
-        passages, unmatched = zip(*(_compare_run(*run, search) for run in runs))
-        offsets = np.cumsum([0, *map(len, unmatched)], dtype=np.int32)
-        lists = pa.array(passages, pa.list_(PASSAGE)), pa.ListArray.from_arrays(offsets, pa.concat_arrays(unmatched))
+        excerpts, begins = list(utf8_texts(batch["excerpt"])), batch["begin"].to_pylist()
+        own, source = Shingled.each(excerpts, search), Shingled.each(list(utf8_texts(batch["source_excerpt"])), search)
+        runs = zip(own, begins, source, pc.equal(batch["doc_id"], batch["source_id"]).to_pylist())
+        passages, unmatched, spans = zip(*(_compare_run(*run, search) for run in runs))
+        leftovers = [
+            [(begin, excerpt[begin - offset : end - offset], unsettled) for begin, end, unsettled in of_run]
+            for excerpt, offset, of_run in zip(excerpts, begins, spans)
+        ]
+        lists = (
+            pa.array(passages, pa.list_(PASSAGE)),
+            pa.ListArray.from_arrays(np.cumsum([0, *map(len, unmatched)], dtype=np.int32), pa.concat_arrays(unmatched)),
+            pa.array(leftovers, pa.list_(LEFTOVER)),
+        )
         yield pa.record_batch([batch["doc_id"], batch["text_hash"], batch["source_id"], *lists], schema=COMPARISON)
 
 
 def _compare_run(
     own: Shingled, offset: int, source: Shingled, is_own_source: bool, search: PassageSearch
-) -> tuple[list, pa.Array]:
-    """The passages of an excerpt that lies at ``offset``, and its subsequences that the source lacks word for word."""
+) -> tuple[list, pa.Array, list]:
+    """An excerpt's passages, its subsequences that the source lacks word for word, and the spans of its leftovers."""
     begins, ends = (own.begins + offset).astype(np.int32), (own.ends + offset).astype(np.int32)
-    passages, contents = [], sliding_sums(own.shingles, search.width)
+    passages, leftovers, contents = [], [], sliding_sums(own.shingles, search.width)
     covered = np.full(len(contents), is_own_source)
     if is_own_source:
         # No earlier document has these signatures. One of each subsequence is enough as a source for later ones.
@@ -237,9 +273,29 @@ def _compare_run(
     elif len(contents) and np.array_equal(own.shingles, source.shingles):
         passages, starts = [(begins[0], ends[-1], 1.0)], np.arange(0)
     else:
-        for first, last, similarity in similar_stretches(own.shingles, source.shingles, search):
+        stretches = sorted(similar_stretches(own.shingles, source.shingles, search))
+        for first, last, unsettled in _leftover_words(stretches, len(begins), search):
+            leftovers.append((begins[first], ends[last], unsettled))
+        for first, last, similarity in stretches:
             passages.append((begins[first], ends[last + search.shingle_words - 1], similarity))
             covered[first : last - search.width + 2] = True
         starts = np.flatnonzero(~is_among(contents, sliding_sums(source.shingles, search.width)))
     unmatched = contents[starts].view(np.int64), begins[starts], ends[starts + search.min_words - 1], covered[starts]
-    return passages, pa.StructArray.from_arrays(unmatched, fields=list(SUBSEQUENCE))
+    return passages, pa.StructArray.from_arrays(unmatched, fields=list(SUBSEQUENCE)), leftovers
+
+
+def _leftover_words(stretches: list, n_words: int, search: PassageSearch) -> Iterator[tuple[int, int, bool]]:
+    """The first and last word of each leftover, and whether it is unsettled.
+
+    Text outside the stretches is unsettled, as it may yet repeat another. A near repeat needs no further source, but
+    may be the source of a text that is too far from the original.
+    """
+    resume = 0
+    for first, last, similarity in stretches:
+        if first - resume >= search.min_words:
+            yield resume, first - 1, True
+        if similarity < 1:
+            yield first, last + search.shingle_words - 1, False
+        resume = max(resume, last + search.shingle_words)
+    if n_words - resume >= search.min_words:
+        yield resume, n_words - 1, True

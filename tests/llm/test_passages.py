@@ -85,5 +85,23 @@ def test_later_copies_are_cut_out_and_everything_else_stays(spark):
     assert_same_rows(result, expected)
 
 
+def with_other_words(words, *places):
+    return [f"other{place}" if place in places else word for place, word in enumerate(words)]
+
+
+def test_an_earlier_text_that_is_not_similar_enough_does_not_hide_a_near_repeat(spark):
+    families = []
+    for seed in range(100):
+        short, long = prose(seed, 52), prose(100 + seed, 60)
+        families.append((short[:45], short, with_other_words(short, 26)))
+        families.append((with_other_words(long, 20), long, with_other_words(long, 40)))
+    parts = [part for family in families for part in family]
+    rows = [document(n, text_of(prose(1000 + n, 40), part, prose(2000 + n, 40))) for n, part in enumerate(parts)]
+    found = rows_of(repeated_passages(table(spark, "documents", rows)))
+    links = {(span["doc_id"], span["source_id"]) for span in found}
+    for last_of_family in (range(2, len(rows), 6), range(5, len(rows), 6)):
+        assert np.mean([(doc_id, doc_id - 1) in links for doc_id in last_of_family]) > 0.9
+
+
 def test_no_documents_give_no_rows(spark):
     assert rows_of(remove_repeated_passages(table(spark, "documents", []))) == []
