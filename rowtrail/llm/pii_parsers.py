@@ -36,8 +36,9 @@ IPV6_TAIL = re.compile(r"[0-9a-f:]*")
 URL_LOGIN = re.compile(r"([^\s:/@]+:[^\s/@]+)@")
 HOUSE_AND_STREET = re.compile(r"\b[0-9]{1,5}[A-Za-z]? (?:(?:[A-Z]|[0-9]{1,3})[A-Za-z]+\.? ){1,3}$")
 BARE_IBAN = re.compile(r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}")
+NO_COUNTRY_CODE = r"(?<!\+[0-9] )(?<!\+[0-9]{2} )(?<!\+[0-9]{3} )"
 # Both forms end in a hyphen and four digits, and are told from other numbers by their grouping alone.
-GROUPED_PHONE = re.compile(r"(?<![\w+.-])(?:\([2-9][0-9]{2}\) ?|[2-9][0-9]{2}-)[2-9][0-9]{2}$")
+GROUPED_PHONE = re.compile(NO_COUNTRY_CODE + r"(?<![\w+.-])(?:\([2-9][0-9]{2}\) ?|[2-9][0-9]{2}-)[2-9][0-9]{2}$")
 GROUPED_SOCIAL_SECURITY = re.compile(r"(?<![\w+.-])(?!000|666|9)[0-9]{3}-(?!00)[0-9]{2}$")
 LAST_GROUP = re.compile(r"(?!0000)[0-9]{4}(?!\w|[.-][0-9])")
 GROUPS_LOOK_BACK = len("(555) 555")

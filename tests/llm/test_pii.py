@@ -92,6 +92,10 @@ def test_look_alikes_are_left_alone(text):
     assert Scanner().spans(text) == []
 
 
+def test_the_tail_of_an_international_number_is_no_second_phone():
+    assert Scanner().spans("+1 (415) 555-0134") == [("phone", 0, 17)]
+
+
 def test_the_stored_documents_get_the_counts_and_digest_of_the_definitions(spark, data_folder):
     def expected(row):
         spans = plain_spans(row["text"] or "")
