@@ -148,6 +148,26 @@ def similar_stretches(own: np.ndarray, source: np.ndarray, search: PassageSearch
             yield from ((start, start + search.width - 1, 1.0) for start in first + np.flatnonzero(verbatim))
 
 
+def possible_stretches(own: np.ndarray, known: np.ndarray, search: PassageSearch) -> Iterator[tuple[int, int]]:
+    """The first and last shingle of ranges that hold every similar stretch, if sources have only the ``known`` ones.
+
+    A stretch has known ends, no gap of half a passage, and at least ``similarity`` of its distinct shingles known.
+    Unknown shingles that come twice are not counted, so that share is never underrated.
+    """
+    places = np.flatnonzero(known)
+    if len(places) < 2 or places[-1] - places[0] + 1 < search.width:
+        return
+    _, kinds, counts = np.unique(own, return_inverse=True, return_counts=True)
+    hits, misses = np.cumsum(known), np.cumsum(~known & (counts[kinds] == 1))
+    surplus = hits * (1 - search.similarity) - misses * search.similarity
+    for shared in np.split(places, np.flatnonzero(2 * (np.diff(places) - 1) >= search.width) + 1):
+        lasts = shared[shared - shared[0] + 1 >= search.width]
+        lowest = np.minimum.accumulate(surplus[shared])[shared.searchsorted(lasts - search.width + 1, "right") - 1]
+        # The first shingle adds less than one to the surplus, and the rest of that margin absorbs rounding.
+        if (surplus[lasts] - lowest + 1 >= 0).any():
+            yield int(shared[0]), int(shared[-1])
+
+
 def _best_jaccard(stretch: np.ndarray, source: np.ndarray) -> float:
     """The similarity with that part of the source, no longer than the stretch, which has most of its shingles."""
     hits, length = is_among(source, stretch), min(len(stretch), len(source))

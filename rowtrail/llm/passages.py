@@ -5,8 +5,9 @@
 3. Overlapping matches between two documents are joined into runs, whose two excerpts are compared.
 4. The first holder of a signature may share only part of a passage. So the subsequences that it does not have word for
    word are matched once more, by their content. That leaves no exact repeat unfound.
-5. Such a first holder also hides near repeats between later ones. So steps 1 to 3 are repeated on the leftovers of the
-   comparisons, where the first holders no longer stand in the way.
+5. Such a first holder, which may lie in the source document itself, also hides near repeats between later ones. So the
+   text that the comparisons leave unsettled is compared with the further holders of its signatures among their
+   leftovers, until it is settled or has no untried holder.
 """
 
 from collections.abc import Callable, Iterable, Iterator
@@ -25,6 +26,7 @@ from rowtrail.llm.compact_windows import (
     Shingled,
     band_signatures,
     is_among,
+    possible_stretches,
     similar_stretches,
     sliding_sums,
     text_offsets,
@@ -42,11 +44,16 @@ TEXT_BYTES = 1 << 18
 # A signature with more windows than this in one batch is crowded, and only the first of them goes to its task.
 CROWDED_ABOVE = 8
 WINDOWS_PER_BATCH = 500_000
+# Each retry reaches this many times as many holders of a signature as the one before, so a crowd takes few retries.
+RETRY_GROWTH = 16
 OWN, SOURCE = ("doc_id", "begin", "end"), ("source_id", "source_begin", "source_end")
+PIECE, SOURCE_PIECE = (*ROW_KEY, "offset"), ("source_id", "source_hash", "source_offset")
 WINDOW_SCHEMA = "signature long, doc_id long, begin int, end int, crowded boolean, salt int"
 PASSAGE = pa.struct({"begin": pa.int32(), "end": pa.int32(), "similarity": pa.float64()})
 SUBSEQUENCE = pa.struct({"signature": pa.int64(), "begin": pa.int32(), "end": pa.int32(), "covered": pa.bool_()})
-LEFTOVER = pa.struct({"offset": pa.int32(), "text": pa.binary(), "unsettled": pa.bool_()})
+PIECE_TEXT = pa.schema({"doc_id": pa.int64(), "text_hash": pa.int64(), "offset": pa.int32(), "text": pa.binary()})
+PIECE_PASSAGE = pa.schema([*map(PIECE_TEXT.field, PIECE), ("source_id", pa.int64()), *PASSAGE])
+LEFTOVER = pa.struct([*PIECE_TEXT, ("unsettled", pa.bool_())])
 COMPARISON = pa.schema(
     {
         "doc_id": pa.int64(),
@@ -69,8 +76,9 @@ def repeated_passages(docs: DataFrame, search: PassageSearch = PassageSearch())
     docs = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id IS NOT NULL")
     matches = _match_with_first(docs.withColumn("offset", F.lit(0)), partial(_windows, search))
     compared = materialize(_compared(matches, docs, search))
-    retried = _retried(compared.select("doc_id", F.inline("leftovers")), docs, search)
-    similar = compared.select(*retried.columns).union(retried).select(*ROW_KEY, "source_id", F.inline("passages"))
+    similar = compared.select(*ROW_KEY, "source_id", F.inline("passages"))
+    for retried in _retried(compared.select(F.inline("leftovers")), replace(search, bands=search.retry_bands)):
+        similar = similar.union(retried.select(*similar.columns))
     return similar.unionByName(_verbatim(compared).withColumn("similarity", F.lit(1.0)).select(*similar.columns))
 
 
@@ -103,12 +111,86 @@ def _compared(matches: DataFrame, docs: DataFrame, search: PassageSearch) -> Dat
     return runs.mapInArrow(partial(_compare, search), from_arrow_schema(COMPARISON))
 
 
-def _retried(leftovers: DataFrame, docs: DataFrame, search: PassageSearch) -> DataFrame:
-    """The ``passages`` that unsettled leftovers share with the leftovers of earlier documents."""
-    windows_of = partial(_windows, replace(search, bands=search.retry_bands))
-    matches = _match_with_first(leftovers, windows_of, carried="unsettled boolean", wanted="unsettled")
-    compared = _compared(matches.where("doc_id != source_id"), docs, search)
-    return materialize(compared.select(*ROW_KEY, "source_id", "passages").where("size(passages) > 0"))
+def _retried(leftovers: DataFrame, search: PassageSearch) -> Iterator[DataFrame]:
+    """For each retry, the passages that unsettled leftovers share with the leftovers of earlier documents."""
+    pieces = Lookup.store(_joined(leftovers))
+    waiting = Lookup.store(_possible_repeats(pieces.rows, search))
+    if not waiting.count:
+        return
+    windows = materialize(_piece_windows(waiting.rows, search))
+    holders, crowds = _holders(windows, _piece_windows(pieces.rows, search))
+    sources = replace(pieces, rows=pieces.rows.select(*PIECE, "text").toDF(*SOURCE_PIECE, "source_text"))
+    reach = RETRY_GROWTH
+    while True:
+        reached = replace(holders, rows=holders.rows.where(F.col("turn") < reach))
+        matches = reached.join(windows, ["signature"], "inner", spread_by=PIECE).where("source_id < doc_id")
+        found = _piece_passages(matches, waiting, sources, search)
+        yield found
+        untried = crowds.join(windows, ["signature"], "inner", spread_by=PIECE).where(F.col("n_holders") > reach)
+        taken = found.groupBy(*PIECE).agg(F.collect_list(F.struct("begin", "end")).alias("taken"))
+        rest = waiting.rows.join(untried.select(*PIECE).distinct(), list(PIECE)).join(taken, list(PIECE), "left")
+        waiting = Lookup.store(rest.mapInArrow(partial(_narrow, _untaken_words, search), from_arrow_schema(PIECE_TEXT)))
+        if not waiting.count:
+            return
+        windows, reach = materialize(_piece_windows(waiting.rows, search)), reach * RETRY_GROWTH
+
+
+def _joined(leftovers: DataFrame) -> DataFrame:
+    """Join the overlapping leftovers of a text into pieces, each with its ``text`` and its ``unsettled`` spans."""
+    in_order = Window.partitionBy(*ROW_KEY).orderBy("begin", "end", "unsettled")
+    earlier, so_far = (in_order.rowsBetween(Window.unboundedPreceding, last) for last in (-1, 0))
+    spans = leftovers.distinct().withColumnRenamed("offset", "begin").withColumn("end", F.expr("begin + length(text)"))
+    spans = spans.withColumn("resume", F.coalesce(F.max("end").over(earlier), F.lit(-1)))
+    spans = spans.withColumn("offset", F.max(F.expr("IF(begin > resume, begin, NULL)")).over(so_far))
+    spans = spans.withColumn("added", F.expr("string(substring(text, greatest(resume - begin, 0) + 1))"))
+    return spans.groupBy(*PIECE).agg(
+        F.expr("binary(array_join(sort_array(collect_list(struct(end, added))).added, ''))").alias("text"),
+        F.expr("collect_list(struct(begin, end)) FILTER (WHERE unsettled)").alias("unsettled"),
+    )
+
+
+def _possible_repeats(pieces: DataFrame, search: PassageSearch) -> DataFrame:
+    """The unsettled parts of pieces of which all earlier pieces together have enough shingles for a passage.
+
+    No single source could pass the check for any other part. So texts that share just a line are never paired.
+    """
+    rows = pieces.select("doc_id", "offset", "text", F.expr("IF(size(unsettled) > 0, offset, NULL) AS piece"))
+    matches = _match_with_first(rows, partial(_shingle_windows, search), "piece int", wanted="piece IS NOT NULL")
+    known = matches.where("doc_id != source_id").groupBy("doc_id", F.col("piece").alias("offset"))
+    rows = pieces.join(known.agg(F.collect_list("begin").alias("known")), ["doc_id", "offset"])
+    return rows.mapInArrow(partial(_narrow, _possible_words, search), from_arrow_schema(PIECE_TEXT))
+
+
+def _piece_windows(pieces: DataFrame, search: PassageSearch) -> DataFrame:
+    schema = "signature long, doc_id long, begin int, end int, text_hash long, piece int"
+    rows = pieces.select(*PIECE, "text", F.col("offset").alias("piece"))
+    return rows.mapInArrow(partial(_windows, search), schema).withColumnRenamed("piece", "offset")
+
+
+def _holders(wanted: DataFrame, windows: DataFrame) -> tuple[Lookup, Lookup]:
+    """The windows with a ``wanted`` signature as sources, each with its ``turn``, and each signature's ``n_holders``.
+
+    Turns are below that number. The earliest document has the first, and the rest go by a hash, so no crowd is sorted.
+    """
+    held = materialize(Lookup.store(wanted.select("signature").distinct()).join(windows, ["signature"], "inner", OWN))
+    sizes = held.groupBy("signature").agg(F.count("*").alias("n_holders"), F.min("doc_id").alias("earliest"))
+    crowds = Lookup.store(sizes)
+    turn = F.expr("IF(doc_id = earliest, 0, pmod(xxhash64(doc_id), 1048576) * n_holders DIV 1048576)")
+    turns = crowds.join(held, ["signature"], "inner", spread_by=OWN).select("signature", turn, *PIECE, "begin", "end")
+    return Lookup.store(turns.toDF("signature", "turn", *SOURCE_PIECE, "source_begin", "source_end")), crowds
+
+
+def _piece_passages(matches: DataFrame, waiting: Lookup, sources: Lookup, search: PassageSearch) -> DataFrame:
+    """Compare each waiting piece, whole, with the text around its matches. A span keeps its earliest source."""
+    bounds = F.min("source_begin").alias("low"), F.max("source_end").alias("high")
+    pairs = materialize(matches.groupBy(*PIECE, *SOURCE_PIECE).agg(*bounds))
+    pairs = sources.join(waiting.join(pairs, PIECE, "inner", SOURCE_PIECE), SOURCE_PIECE, "inner", PIECE)
+    begin = F.expr("greatest(low - source_offset - 2 * length(text), 0)")
+    excerpt = F.substring("source_text", begin + 1, F.expr("high - source_offset + 2 * length(text)") - begin)
+    pairs = pairs.select(*PIECE, "text", "source_id", excerpt.alias("source_excerpt"))
+    found = pairs.mapInArrow(partial(_compare_pieces, search), from_arrow_schema(PIECE_PASSAGE))
+    earliest = found.groupBy(*PIECE, "begin", "end").agg(F.min(F.struct("source_id", "similarity")).alias("source"))
+    return materialize(earliest.select(*PIECE, "begin", "end", "source.*"))
 
 
 def _verbatim(compared: DataFrame) -> DataFrame:
@@ -228,6 +310,18 @@ def _text_windows(batch: pa.RecordBatch, search: PassageSearch) -> Iterator[pa.R
         )
 
 
+def _shingle_windows(search: PassageSearch, batches: Batches) -> Iterator[pa.RecordBatch]:
+    """Every shingle of the texts as a window of its own, with its hash as the signature."""
+    for batch in bounded_batches(batches, TEXT_BYTES):
+        texts = list(Shingled.each(list(utf8_texts(batch["text"])), search))
+        rows = np.repeat(np.arange(len(texts)), [len(text.shingles) for text in texts])
+        begins = np.concatenate([text.begins[: len(text.shingles)] for text in texts])
+        begins = (begins + batch["offset"].to_numpy()[rows]).astype(np.int32)
+        signatures = np.concatenate([text.shingles for text in texts]).view(np.int64)
+        columns = signatures, batch["doc_id"].take(rows), begins, begins, batch["piece"].take(rows)
+        yield pa.record_batch(dict(zip(("signature", *OWN, "piece"), columns)))
+
+
 def _salt_crowds(windows: pa.RecordBatch) -> pa.RecordBatch:
     """Add ``crowded``, and a ``salt`` that is zero except for the windows of a crowd after its first."""
     signatures, doc_ids, begins, ends = (windows[name].to_numpy() for name in ("signature", *OWN))
@@ -248,10 +342,16 @@ def _compare(search: PassageSearch, batches: Batches) -> Iterator[pa.RecordBatch
         own, source = Shingled.each(excerpts, search), Shingled.each(list(utf8_texts(batch["source_excerpt"])), search)
         runs = zip(own, begins, source, pc.equal(batch["doc_id"], batch["source_id"]).to_pylist())
         passages, unmatched, spans = zip(*(_compare_run(*run, search) for run in runs))
+        keys = zip(*(batch[name].to_pylist() for name in ROW_KEY))
         leftovers = [
-            [(begin, excerpt[begin - offset : end - offset], unsettled) for begin, end, unsettled in of_run]
-            for excerpt, offset, of_run in zip(excerpts, begins, spans)
+            [(*key, begin, excerpt[begin - offset : end - offset], unsettled) for begin, end, unsettled in of_run]
+            for key, excerpt, offset, of_run in zip(keys, excerpts, begins, spans)
         ]
+        # An excerpt that fell short may be part of the true source, whose other windows have earlier holders.
+        sources = zip(*(batch[name].to_pylist() for name in (*SOURCE_PIECE[:2], "source_begin", "source_excerpt")))
+        for of_run, source_leftover in zip(leftovers, sources):
+            if any(unsettled for *_, unsettled in of_run):
+                of_run.append((*source_leftover, False))
         lists = (
             pa.array(passages, pa.list_(PASSAGE)),
             pa.ListArray.from_arrays(np.cumsum([0, *map(len, unmatched)], dtype=np.int32), pa.concat_arrays(unmatched)),
@@ -270,6 +370,7 @@ def _compare_run(
     if is_own_source:
         # No earlier document has these signatures. One of each subsequence is enough as a source for later ones.
         starts = np.unique(contents, return_index=True)[1]
+        leftovers = [(begins[0], ends[-1], False)] if len(contents) else []
     elif len(contents) and np.array_equal(own.shingles, source.shingles):
         passages, starts = [(begins[0], ends[-1], 1.0)], np.arange(0)
     else:
@@ -299,3 +400,49 @@ def _leftover_words(stretches: list, n_words: int, search: PassageSearch) -> Ite
         resume = max(resume, last + search.shingle_words)
     if n_words - resume >= search.min_words:
         yield resume, n_words - 1, True
+
+
+def _compare_pieces(search: PassageSearch, batches: Batches) -> Iterator[pa.RecordBatch]:
+    for batch in bounded_batches(batches, TEXT_BYTES):
+        texts = (Shingled.each(list(utf8_texts(batch[name])), search) for name in ("text", "source_excerpt"))
+        passages = []
+        for pair, own, source in zip(batch.select([*PIECE, "source_id"]).to_pylist(), *texts):
+            for first, last, similarity in similar_stretches(own.shingles, source.shingles, search):
+                begin, end = own.begins[first], own.ends[last + search.shingle_words - 1]
+                span = {"begin": pair["offset"] + begin, "end": pair["offset"] + end, "similarity": similarity}
+                passages.append(pair | span)
+        yield pa.RecordBatch.from_pylist(passages, PIECE_PASSAGE)
+
+
+def _narrow(words_of: Callable, search: PassageSearch, batches: Batches) -> Iterator[pa.RecordBatch]:
+    """Cut pieces down to the parts whose first and last words ``words_of`` gives."""
+    for batch in bounded_batches(batches, TEXT_BYTES):
+        pieces, parts = batch.to_pylist(), []
+        for piece, text in zip(pieces, Shingled.each([piece["text"] for piece in pieces], search)):
+            for first, last in words_of(piece, text, search):
+                begin, end = text.begins[first], text.ends[last]
+                parts.append(piece | {"offset": piece["offset"] + begin, "text": piece["text"][begin:end]})
+        yield pa.RecordBatch.from_pylist(parts, PIECE_TEXT)
+
+
+def _possible_words(piece: dict, text: Shingled, search: PassageSearch) -> Iterator[tuple[int, int]]:
+    begins, count = text.begins + piece["offset"], len(text.shingles)
+    unsettled = _is_within(begins, piece["unsettled"])
+    known = is_among(begins[:count], np.array(piece["known"]))
+    known &= unsettled[:count] & unsettled[search.shingle_words - 1 :]
+    for first, last in possible_stretches(text.shingles, known, search):
+        yield first, last + search.shingle_words - 1
+
+
+def _untaken_words(piece: dict, text: Shingled, search: PassageSearch) -> Iterator[tuple[int, int]]:
+    free = ~_is_within(text.begins + piece["offset"], piece["taken"] or [])
+    for first, stop in np.flatnonzero(np.diff(free, prepend=False, append=False)).reshape(-1, 2):
+        if stop - first >= search.min_words:
+            yield first, stop - 1
+
+
+def _is_within(begins: np.ndarray, spans: list[dict]) -> np.ndarray:
+    within = np.zeros(len(begins), bool)
+    for span in spans:
+        within[slice(*begins.searchsorted((span["begin"], span["end"])))] = True
+    return within

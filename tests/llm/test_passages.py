@@ -2,10 +2,19 @@
 
 import random
 import re
+from itertools import count
 
 import numpy as np
-
-from rowtrail.llm.compact_windows import PassageSearch, Shingled, band_signatures, compact_windows
+import pytest
+
+from rowtrail.llm.compact_windows import (
+    PassageSearch,
+    Shingled,
+    band_signatures,
+    compact_windows,
+    possible_stretches,
+    similar_stretches,
+)
 from rowtrail.llm.passages import remove_repeated_passages, repeated_passages
 from tests.llm.corpora import document, odd_documents, prose, stored, table, text_of
 from tests.support.compare import assert_same_rows, rows_of
@@ -103,5 +112,46 @@ def test_an_earlier_text_that_is_not_similar_enough_does_not_hide_a_near_repeat(
         assert np.mean([(doc_id, doc_id - 1) in links for doc_id in last_of_family]) > 0.9
 
 
+def signatures_of(words):
+    shingles = Shingled.of(text_of(words).encode(), SEARCH).shingles
+    bounds = np.array([0]), np.array([len(shingles)])
+    return {value for band in range(SEARCH.bands) for value in band_signatures(shingles, *bounds, band, SEARCH)[2]}
+
+
+@pytest.mark.parametrize(("leads", "other_texts"), [(1, 0), (3, 0), (0, 40)])
+def test_partial_copies_in_the_source_or_in_many_earlier_texts_do_not_hide_a_near_repeat(spark, leads, other_texts):
+    texts, repeats, candidates, fillers = [], set(), set(), (prose(seed, 60) for seed in count(1000))
+    for seed in range(50):
+        passage = prose(seed, 52)
+        texts += [text_of(next(fillers), passage[:45], next(fillers)) for _ in range(other_texts)]
+        quotes = [part for _ in range(leads) for part in (next(fillers), passage[:45])]
+        texts.append(text_of(*quotes, next(fillers), passage, next(fillers)))
+        edited, link = with_other_words(passage, 26), (len(texts), len(texts) - 1)
+        texts.append(text_of(next(fillers), edited, next(fillers)))
+        repeats.add(link)
+        if signatures_of(passage) & signatures_of(edited):
+            candidates.add(link)
+    rows = [document(number, text) for number, text in enumerate(texts)]
+    found = rows_of(repeated_passages(table(spark, "documents", rows)))
+    links = {(span["doc_id"], span["source_id"]) for span in found}
+    assert candidates <= links <= repeats, (len(candidates), len(links), len(repeats))
+    assert len(candidates) > 0.9 * len(repeats)
+
+
+def test_ruling_out_text_by_its_known_shingles_never_loses_a_similar_stretch():
+    chance, n_stretches = np.random.default_rng(1), 0
+    for _ in range(1000):
+        source = chance.integers(0, chance.choice([20, 10_000]), 120).astype(np.uint64)
+        own = source.copy()
+        for at in chance.integers(0, 120, chance.integers(8)):
+            edited = own[at : at + chance.integers(1, 30)]
+            edited[:] = 10_000 + chance.integers(0, chance.choice([2, 10_000]), len(edited))
+        ranges = list(possible_stretches(own, np.isin(own, source), SEARCH))
+        for first, last, _ in similar_stretches(own, source, SEARCH):
+            n_stretches += 1
+            assert any(low <= first and last <= high for low, high in ranges)
+    assert n_stretches > 500
+
+
 def test_no_documents_give_no_rows(spark):
     assert rows_of(remove_repeated_passages(table(spark, "documents", []))) == []
