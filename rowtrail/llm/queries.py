@@ -1,5 +1,7 @@
 """Ready-made corpus jobs. Each applies one operator to a whole table of a corpus folder."""
 
+import sys
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,8 +37,10 @@ def warc_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Archive all pages, storing equal payloads once, and list what reading the archives back recovers."""
     folder = scratch_folder(spark, "warc")
     write_archives(read_table(spark, sf_dir, "pages"), folder)
-    pages = read_archives(spark, folder, with_payloads=False).pages()
-    return pages.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+    salvage = read_archives(spark, folder, with_payloads=False, max_record_bytes=sys.maxsize)
+    if gap := salvage.gaps.first():
+        raise OSError(f"the new archive {gap['file']} is damaged at byte {gap['offset']}: {gap['damage']}")
+    return salvage.pages().select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 
 def mixture_rates(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -37,6 +37,7 @@ REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-dig
 UNSAFE_IN_HEADER = re.compile(r"[\x00-\x1f\x7f\s]")
 GZIP_LEVEL = 3
 BUFFER_BYTES = 1 << 22
+ROW_BYTES = 512
 ENTRY_SCHEMA = pa.schema(
     {
         "file": pa.string(),
@@ -110,7 +111,7 @@ def read_archives(
     """Read every file in a folder, checking gzip sums, headers, lengths and block digests.
 
     No damage fails the job. Bytes that fail a check are quarantined as a gap that names the ``damage``, and reading
-    goes on at the next valid gzip member or version line. A record or member above ``max_record_bytes`` is a gap too.
+    goes on at the next valid gzip member or version line. A single record above ``max_record_bytes`` is a gap too.
     ``payload_digest`` is the SHA-256 of the payload as read. An empty folder gives no records and no gaps.
     Files are dealt out in ranges of ``range_bytes``, which affects only the parallelism.
     """
@@ -207,7 +208,7 @@ def _read_ranges(with_payloads: bool, max_bytes: int, batches: Iterator[pa.Recor
             for entry in scan(file, max_bytes, part["start"], part["stop"]):
                 row = entry._asdict() if isinstance(entry, Gap) else _decode(entry, with_payloads)
                 rows.append({"file": part["path"], "range_start": part["start"], **row})
-                held += max(entry.length, row.get("payload_bytes", 0))
+                held += ROW_BYTES + row.get("payload_bytes", 0)
                 if held > BUFFER_BYTES:
                     yield pa.RecordBatch.from_pylist(rows, ENTRY_SCHEMA)
                     rows, held = [], 0

@@ -7,6 +7,9 @@ import re
 import sys
 import zlib
 from collections.abc import Iterator, Mapping
+from contextlib import suppress
+from itertools import chain
+from tempfile import SpooledTemporaryFile
 from typing import BinaryIO, NamedTuple
 
 from rowtrail.session import ship_with_tasks
@@ -22,8 +25,11 @@ RECORD_START = re.compile(re.escape(GZIP_MAGIC) + b"|" + VERSION_LINE.pattern)
 HEADER_LINE = re.compile(rb"(?:[\w!#$%&'*+.^`|~-]+:|[ \t])[^\x00-\x08\x0a-\x1f]*\r\n")
 LONGEST_START = len(b"WARC/1.1\r\n")
 DIGEST_ALGORITHMS = ("md5", "sha1", "sha256", "sha512")
+CUT_SHORT = "gzip member is cut short"
 CHUNK_BYTES = 1 << 14
 MAX_HEADER_BYTES = 1 << 22
+# A member that inflates to more than this goes through a temporary file.
+IN_MEMORY_BYTES = 1 << 25
 
 
 class Record(NamedTuple):
@@ -36,7 +42,7 @@ class Record(NamedTuple):
 
 
 class Gap(NamedTuple):
-    """Bytes that hold no valid record, with the check that failed at their start."""
+    """Bytes that hold no valid record, or the gzip member around them, with the check that failed at their start."""
 
     offset: int
     length: int
@@ -61,63 +67,123 @@ def scan(file: BinaryIO, max_record_bytes: int, start: int = 0, stop: int = sys.
     After a failed check the scan goes on from the next byte at which a gzip member or a version line could start. It
     never trusts a length that it could not verify, so a record cut short does not take its successor with it.
 
+    The same search runs inside a gzip member of any size, whose records and gaps all have the member's place. What is
+    saved from a member whose compression is broken has the length zero, and the member is a gap as well.
+
     The scan of a byte range gives the records that begin in it, each whole and with the gap that follows it.
     """
     size = file.seek(0, io.SEEK_END)
-    offset, open_gap, owns_gaps = start, None, start == 0
+    offset, open_gap, owns_gaps, saved, saved_until = start, None, start == 0, set(), 0
     while offset < (limit := size if owns_gaps else min(size, stop)):
-        try:
-            records = _read_at(file, offset, max_record_bytes)
-        except DamageError as damage:
-            if owns_gaps:
-                open_gap = open_gap or Gap(offset, 0, str(damage))
-            offset = _next_start(file, offset + 1, limit)
-            continue
-        end = file.tell()
-        if open_gap:
-            yield open_gap._replace(length=offset - open_gap.offset)
-        if offset >= stop:
-            return
-        yield from (Record(offset, end - offset, *record) for record in records)
-        offset, open_gap, owns_gaps = end, None, True
+        with SpooledTemporaryFile(IN_MEMORY_BYTES) as inflated:
+            try:
+                entries, end, broken = _read_at(file, offset, max_record_bytes, inflated)
+                # Where a broken member is stored uncompressed, the search meets its saved records again.
+                if offset < saved_until and not inflated.tell():
+                    entries = _with_a_record(entry for entry in entries if _identity(entry) not in saved)
+            except DamageError as damage:
+                if owns_gaps:
+                    open_gap = open_gap or Gap(offset, 0, str(damage))
+                offset = _next_start(file, offset + 1, limit)
+                continue
+            if open_gap:
+                yield open_gap._replace(length=offset - open_gap.offset)
+            if offset >= stop:
+                return
+            for entry in entries:
+                if broken:
+                    saved.add(_identity(entry))
+                yield entry
+        if broken:
+            open_gap, saved_until = Gap(offset, 0, broken), end
+            offset, owns_gaps = _next_start(file, offset + 1, size), True
+        else:
+            offset, open_gap, owns_gaps = end, None, True
     if open_gap:
         yield open_gap._replace(length=size - open_gap.offset)
 
 
-def _next_start(file: BinaryIO, offset: int, limit: int) -> int:
+def _identity(entry: Record | Gap) -> int | None:
+    return hash((*entry.headers.items(), entry.block)) if isinstance(entry, Record) else None
+
+
+def _next_start(file: BinaryIO, offset: int, limit: int, pattern: re.Pattern = RECORD_START) -> int:
     for chunk_start in range(offset, limit, CHUNK_BYTES):
         file.seek(chunk_start)
-        if found := RECORD_START.search(file.read(CHUNK_BYTES + LONGEST_START)):
+        if found := pattern.search(file.read(CHUNK_BYTES + LONGEST_START)):
             return chunk_start + found.start()
     return limit
 
 
-def _read_at(file: BinaryIO, offset: int, max_bytes: int) -> list[tuple[dict[str, str], bytes]]:
+def _read_at(
+    file: BinaryIO, offset: int, max_bytes: int, inflated: BinaryIO
+) -> tuple[Iterator[Record | Gap], int, str | None]:
+    """The entries of the record or member at an offset, how far it was read, and any damage to its compression."""
     file.seek(offset)
     is_gzip = file.read(len(GZIP_MAGIC)) == GZIP_MAGIC
     file.seek(offset)
     if not is_gzip:
-        return [_read_record(file, max_bytes)]
-    inflated = _inflate_member(file, max_bytes)
-    member, records = io.BytesIO(inflated), []
-    while not records or member.tell() < len(inflated):
-        records.append(_read_record(member, max_bytes))
-    return records
+        record = _read_record(file, max_bytes)
+        return iter([Record(offset, file.tell() - offset, *record)]), file.tell(), None
+    broken, end = _inflate_member(file, inflated), file.tell()
+    entries = _member_entries(inflated, max_bytes, offset, 0 if broken else end - offset)
+    return _with_a_record(_trusted(entries, inflated, broken) if broken else entries, broken), end, broken
 
 
-def _inflate_member(file: BinaryIO, max_bytes: int) -> bytes:
-    inflater, inflated = zlib.decompressobj(GZIP_WINDOW), bytearray()
+def _inflate_member(file: BinaryIO, inflated: BinaryIO) -> str | None:
+    """Write out as much of a member as can be inflated. Returns the damage that ended it early, if any."""
+    inflater = zlib.decompressobj(GZIP_WINDOW)
     while not inflater.eof:
         if not (chunk := file.read(CHUNK_BYTES)):
-            raise DamageError("gzip member is cut short")
+            return CUT_SHORT
+        before = inflater.copy()
         try:
-            inflated += inflater.decompress(chunk)
-        except zlib.error as error:
-            raise DamageError("gzip member is corrupt") from error
-        if len(inflated) > max_bytes:
-            raise DamageError("gzip member is too large")
+            inflated.write(inflater.decompress(chunk))
+        except zlib.error:
+            with suppress(zlib.error):
+                for at in range(len(chunk)):
+                    inflated.write(before.decompress(chunk[at : at + 1]))
+            return "gzip member is corrupt"
     file.seek(-len(inflater.unused_data), io.SEEK_CUR)
-    return bytes(inflated)
+    return None
+
+
+def _member_entries(inflated: BinaryIO, max_bytes: int, offset: int, length: int) -> Iterator[Record | Gap]:
+    size, at, in_gap = inflated.seek(0, io.SEEK_END), 0, False
+    while at < size:
+        inflated.seek(at)
+        try:
+            record = _read_record(inflated, max_bytes)
+        except DamageError as damage:
+            if not in_gap:
+                yield Gap(offset, length, str(damage))
+            at, in_gap = _next_start(inflated, at + 1, size, VERSION_LINE), True
+        else:
+            at, in_gap = inflated.tell(), False
+            yield Record(offset, length, *record)
+
+
+def _trusted(entries: Iterator[Record | Gap], inflated: BinaryIO, broken: str) -> Iterator[Record]:
+    """Without the gzip sum, a record needs a neighbour in its member, and a digest unless that is only cut short.
+
+    A member's only record is thus never trusted after a failed sum, as the fault may well lie in its headers.
+    """
+    for number, entry in enumerate(entries):
+        if isinstance(entry, Record):
+            has_digest = entry.headers.get("warc-block-digest", "").lower().partition(":")[0] in DIGEST_ALGORITHMS
+            has_neighbour = number or VERSION_LINE.fullmatch(inflated.read(LONGEST_START))
+            if has_neighbour and (has_digest or broken == CUT_SHORT):
+                yield entry
+
+
+def _with_a_record(entries: Iterator[Record | Gap], damage: str | None = None) -> Iterator[Record | Gap]:
+    """The same entries, provided that one of them is a record."""
+    gaps = []
+    for entry in entries:
+        if isinstance(entry, Record):
+            return chain(gaps, [entry], entries)
+        gaps.append(entry)
+    raise DamageError(damage or (gaps[0].damage if gaps else "no version line"))
 
 
 def _read_record(stream: BinaryIO, max_bytes: int) -> tuple[dict[str, str], bytes]:

@@ -49,7 +49,38 @@ def test_records_of_other_writers_are_read_and_their_digests_checked():
     record += b"Content-Length: 4\r\n\r\nbody\r\n\r\n"
     first, second, gap = entries_of(gzip.compress(record * 2) + record.replace(b"body", b"bodY") + bytes(40_000))
     assert (first.headers["note"], second.block, gap.damage) == ("a b", b"body", "block digest differs")
-    assert entries_of(MEMBERS[0], max_bytes=10) == [Gap(0, len(MEMBERS[0]), "gzip member is too large")]
+    assert entries_of(MEMBERS[0], max_bytes=10) == [Gap(0, len(MEMBERS[0]), "record is too large")]
+
+
+def blocks_of(entries):
+    return [entry.block for entry in entries if isinstance(entry, Record)]
+
+
+@pytest.mark.parametrize("victim", [0, 2, 4])
+@pytest.mark.parametrize("damage", [(b"sha256:", b"sha256:0"), (b"WARC-Type:", b"WARC Type")])
+def test_a_bad_record_in_a_file_gzipped_at_once_costs_no_other(victim, damage):
+    records = [gzip.decompress(member) for member in MEMBERS]
+    # The corruption is made up for the test.
+    records[victim] = records[victim].replace(*damage)
+    entries = entries_of(gzip.compress(b"".join(records)))
+    assert blocks_of(entries) == BLOCKS[:victim] + BLOCKS[victim + 1 :]
+    assert len(entries) == 5 and isinstance(entries[victim], Gap)
+
+
+def test_a_member_may_be_far_larger_than_the_largest_record():
+    record = gzip.decompress(gzip_record({"WARC-Type": "resource"}, bytes(1 << 20), 1))
+    entries = entries_of(gzip.compress(record * 40, 1))
+    assert len(entries) == 40 and blocks_of(entries) == [bytes(1 << 20)] * 40
+
+
+@pytest.mark.parametrize("level", [0, 6])
+@pytest.mark.parametrize("following", [0, 2])
+def test_a_member_cut_short_gives_each_record_before_the_cut_once(level, following):
+    data = gzip.compress(b"".join(map(gzip.decompress, MEMBERS)), level)[:-60] + b"".join(MEMBERS[:following])
+    entries = entries_of(data)
+    assert blocks_of(entries) == BLOCKS[:4] + BLOCKS[:following] and isinstance(entries[4], Gap)
+    ranges = (scan(io.BytesIO(data), 1 << 20, at, at + 97) for at in range(0, len(data), 97))
+    assert not level or [entry for entries_in_range in ranges for entry in entries_in_range] == entries
 
 
 def test_odd_pages_come_back_whole_and_equal_payloads_are_stored_once(spark, tmp_path, either_join):
