@@ -5,6 +5,8 @@ domain ``k``. Projected gradient descent finds non-negative rates that bring the
 least squares. Each step is one Spark SQL aggregation over the posteriors; only a number per domain leaves the cluster.
 """
 
+import logging
+import math
 from collections.abc import Mapping
 from dataclasses import dataclass
 
@@ -17,6 +19,8 @@ from rowtrail.llm.text import ROW_KEY, packed
 from rowtrail.operators.lookups import Lookup
 from rowtrail.sources.scratch import materialize
 
+log = logging.getLogger(__name__)
+
 STEPS_BETWEEN_WRITES = 8
 # Keeps a domain with almost no tokens from outweighing the others, as a share of the mean domain's tokens.
 RIDGE = 0.01
@@ -25,13 +29,13 @@ ALL_TOKENS = "double(n_rows * n_tokens)"
 
 @dataclass(frozen=True)
 class Fitting:
-    """``size`` is the mixture's tokens as a multiple of the corpus's, and ``max_rate`` the most uses of one document.
+    """``size`` is the mixture's tokens as a multiple of the corpus's, and ``max_rate`` an optional bound on rates.
 
     Descent ends once a step moves no domain's total by more than ``tolerance`` of the mixture, or after ``max_steps``.
     """
 
     size: float = 1.0
-    max_rate: float = 8.0
+    max_rate: float = math.inf
     tolerance: float = 1e-4
     max_steps: int = 64
     seed: int = 0
@@ -49,6 +53,11 @@ class Mixture:
     target_tokens: dict[str, float]
     expected_tokens: dict[str, float]
 
+    @property
+    def shortfall(self) -> dict[str, float]:
+        """The tokens by which each domain is expected to stay below its target."""
+        return {name: max(wanted - self.expected_tokens[name], 0.0) for name, wanted in self.target_tokens.items()}
+
     def sample(self, docs: DataFrame) -> DataFrame:
         """Each row ``n_copies`` times, with ``domain``, ``rate`` and ``copy`` (from 0) in place of any so named."""
         drawn = Lookup.store(self.rates.where("n_copies > 0").select(*ROW_KEY, "domain", "rate", "n_copies"))
@@ -94,7 +103,11 @@ def fit_rates(memberships: DataFrame, targets: Mapping[str, float], fitting: Fit
         "domain": F.get(F.lit(domains).cast("array<string>"), likeliest),
         "n_copies": F.floor(F.col("rate") + uniform).cast("int"),
     }
-    return Mixture(rates.withColumns(drawn), dict(zip(domains, wanted.tolist())), dict(zip(domains, totals.tolist())))
+    mixture = Mixture(rates.withColumns(drawn), *(dict(zip(domains, tokens.tolist())) for tokens in (wanted, totals)))
+    for domain, missing in mixture.shortfall.items():
+        if missing > fitting.tolerance * wanted.sum():
+            log.warning("domain %s is %.0f short of its %.0f tokens", domain, missing, mixture.target_tokens[domain])
+    return mixture
 
 
 def _descend(

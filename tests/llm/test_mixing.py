@@ -39,6 +39,19 @@ def test_a_target_beyond_the_highest_rate_is_approached_as_closely_as_that_allow
     assert totals == pytest.approx([50, 20], abs=0.1) and result["rate"].max() == 2
 
 
+def test_a_rare_domain_gets_its_weight_however_high_the_rate(spark):
+    posteriors = np.eye(3)[[0] * 197 + [1] * 2 + [2]]
+    result, totals = fitted(spark, np.full(200, 10), posteriors, [3, 1, 1])
+    assert totals == pytest.approx([1200, 400, 400], abs=1) and result["rate"].max() == pytest.approx(40, abs=0.1)
+
+
+def test_a_target_that_is_not_met_is_reported(spark, caplog):
+    rows = frame(spark, MEMBERSHIP_SCHEMA, [(1, 0, 1, 90, [1.0, 0.0]), (2, 0, 1, 10, [0.0, 1.0])])
+    mixture = fit_rates(rows, {"a": 1, "b": 1}, Fitting(max_rate=2))
+    assert mixture.shortfall == pytest.approx({"a": 0, "b": 30}, abs=0.1)
+    assert "domain b is 30 short of its 50 tokens" in caplog.text and "domain a" not in caplog.text
+
+
 def test_held_out_documents_get_their_domain_and_the_mixture_its_weights(spark, data_folder):
     docs = read_table(spark, data_folder, "documents")
     labels = domain_labels(docs, read_table(spark, data_folder, "labels"))
