@@ -7,21 +7,24 @@ only about ``2 / width`` of the nodes have a subtree as wide as a passage.
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 
-from rowtrail.llm.text import hash_at_offsets, hash_spans, mix
+from rowtrail.llm.blocks import hash_order, opens_group
+from rowtrail.llm.text import GOLDEN, hash_at_offsets, hash_spans, mix
 from rowtrail.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-IS_WORD_BYTE = np.array([not bytes([value]).isspace() for value in range(256)])
 LOW_HALF = np.uint64(0xFFFFFFFF)
 # Equal hashes are ordered by their scrambled places, which keeps the tree of a repetitive text shallow.
 SCRAMBLE = 0x9E3779B1
 UNSCRAMBLE = pow(SCRAMBLE, -1, 1 << 32)
+ROUNDING = 1e-6
+SCORED_SHINGLES = 1 << 16
+# Witnesses are chosen in steps, each of which takes at most one of this many shingles.
+SHINGLES_PER_WITNESS = 8
 
 
 @dataclass(frozen=True)
@@ -55,17 +58,89 @@ class Shingled(NamedTuple):
 
     @classmethod
     def of(cls, text: bytes, search: PassageSearch) -> "Shingled":
-        edges = np.flatnonzero(np.diff(IS_WORD_BYTE[np.frombuffer(text, np.uint8)], prepend=False, append=False))
+        codes = np.frombuffer(text, np.uint8)
+        in_word = (codes != ord(" ")) & ((codes < ord("\t")) | (codes > ord("\r")))
+        edges = np.flatnonzero(np.diff(in_word, prepend=False, append=False))
         begins, ends = edges.reshape(-1, 2).T.copy()
         return cls(hash_at_offsets(hash_spans(text.lower(), begins, ends), range(search.shingle_words)), begins, ends)
 
+
+class ShingledTexts(NamedTuple):
+    """The same for many texts, which share the array passes. The shingles of each run from its start to its stop."""
+
+    shingles: np.ndarray
+    begins: np.ndarray
+    ends: np.ndarray
+    starts: np.ndarray
+    stops: np.ndarray
+
+    @classmethod
+    def of(cls, texts: list[bytes], search: PassageSearch) -> "ShingledTexts":
+        joined, offsets = Shingled.of(b"\n".join(texts), search), text_offsets(texts)
+        bounds = np.searchsorted(joined.begins, offsets)
+        shifts, stops = np.repeat(offsets[:-1], np.diff(bounds)), bounds[1:] - search.shingle_words + 1
+        starts = bounds[:-1]
+        return cls(joined.shingles, joined.begins - shifts, joined.ends - shifts, starts, np.maximum(starts, stops))
+
+    def each(self) -> Iterator[Shingled]:
+        starts = self.starts.tolist()
+        for start, stop, following in zip(starts, self.stops.tolist(), [*starts[1:], None]):
+            yield Shingled(self.shingles[start:stop], self.begins[start:following], self.ends[start:following])
+
+    def without(self, skipped: np.ndarray) -> "ShingledTexts":
+        return self._replace(stops=np.where(skipped, self.starts, self.stops))
+
+    def subsequence_stops(self, search: PassageSearch) -> np.ndarray:
+        """In each text, the first place at which no subsequence as wide as a passage can start."""
+        return np.maximum(self.starts, self.stops - search.width + 1)
+
+    def places(self) -> tuple[np.ndarray, np.ndarray]:
+        """The text and the place of every shingle that lies within one text."""
+        return _expanded(self.starts, self.stops)
+
+
+class SharedRuns(NamedTuple):
+    """The unbroken runs of shingles that own texts share with their sources, and the ``_surplus`` at their ends.
+
+    ``source_extents`` has for each pair the bytes from its source's first shared shingle to the end of the last.
+    """
+
+    pairs: np.ndarray
+    firsts: np.ndarray
+    lasts: np.ndarray
+    first_surplus: np.ndarray
+    last_surplus: np.ndarray
+    source_extents: np.ndarray
+
     @classmethod
-    def each(cls, texts: list[bytes], search: PassageSearch) -> Iterator["Shingled"]:
-        """The same for many short texts, which share the array passes."""
-        joined, offsets = cls.of(b"\n".join(texts), search), text_offsets(texts)
-        for offset, (first, stop) in zip(offsets, pairwise(np.searchsorted(joined.begins, offsets).tolist())):
-            shingles = joined.shingles[first : max(stop - search.shingle_words + 1, first)]
-            yield cls(shingles, joined.begins[first:stop] - offset, joined.ends[first:stop] - offset)
+    def of(cls, own: ShingledTexts, source: ShingledTexts, search: PassageSearch) -> "SharedRuns":
+        (pairs, places), (source_pairs, source_places) = own.places(), source.places()
+        keys, source_keys = _keys(own.shingles[places], pairs), _keys(source.shingles[source_places], source_pairs)
+        likely = _likely_among(source_keys, keys)
+        source_pairs, source_places = source_pairs[likely], source_places[likely]
+        kinds, source_kinds, n_kinds = _kinds(keys, source_keys[likely])
+        hits, extents = np.flatnonzero(_marked(kinds, n_kinds)[source_kinds]), np.zeros(len(own.starts), np.int64)
+        lows, highs = hits[_group_ends(opens_group(source_pairs[hits]))]
+        ends = source.ends[source_places[highs] + search.shingle_words - 1]
+        extents[source_pairs[lows]] = ends - source.begins[source_places[lows]]
+        is_shared, opens_run = _marked(source_kinds, n_kinds)[kinds], opens_group(kinds)
+        is_single = opens_run & (np.bincount(kinds[opens_run])[kinds] == 1)
+        surplus, shared = _surplus(is_shared & opens_run, ~is_shared & is_single, search), np.flatnonzero(is_shared)
+        firsts, lasts = shared[_group_ends(opens_group(pairs[shared], shared - np.arange(len(shared))))]
+        return cls(pairs[firsts], places[firsts], places[lasts], surplus[firsts], surplus[lasts], extents)
+
+    def gaps(self) -> np.ndarray:
+        return self.firsts[1:] - self.lasts[:-1] - 1
+
+    def are_wide(self, lefts: np.ndarray, rights: np.ndarray, search: PassageSearch) -> np.ndarray:
+        return self.lasts[rights] - self.firsts[lefts] + 1 >= max(search.width, 2)
+
+    def stretches(self, search: PassageSearch) -> np.ndarray:
+        """The first and last run of each longest stretch without a gap of half a passage, if it is as wide as one."""
+        opens = opens_group(self.pairs)
+        opens[1:] |= 2 * self.gaps() >= search.width
+        bounds = _group_ends(opens)
+        return bounds[:, self.are_wide(*bounds, search)]
 
 
 def text_offsets(texts: list[bytes]) -> np.ndarray:
@@ -75,7 +150,7 @@ def text_offsets(texts: list[bytes]) -> np.ndarray:
 
 def is_among(values: np.ndarray, others: np.ndarray) -> np.ndarray:
     """Like ``np.isin``, and several times faster on arrays as short as a passage."""
-    if not len(others):
+    if not (len(values) and len(others)):
         return np.zeros(len(values), bool)
     ordered = np.sort(others)
     return ordered.take(ordered.searchsorted(values), mode="clip") == values
@@ -86,8 +161,8 @@ def compact_windows(hashes: np.ndarray, lefts: np.ndarray, rights: np.ndarray, w
 
     Returns three rows, ordered by place: where each node's subtree starts, the node itself, and where the subtree ends.
     """
-    places = (np.arange(len(hashes) + 1, dtype=np.uint64) * np.uint64(SCRAMBLE)) & LOW_HALF
-    keys = (np.append(hashes, LOW_HALF) & ~LOW_HALF) | places
+    keys = (np.arange(len(hashes) + 1, dtype=np.uint32) * np.uint32(SCRAMBLE)).astype(np.uint64)
+    keys[:-1] |= hashes & ~LOW_HALF
     levels = [np.empty((3, 0), np.int64)]
     while (wide := rights - lefts >= width).any():
         lefts, rights = lefts[wide], rights[wide]
@@ -148,26 +223,104 @@ def similar_stretches(own: np.ndarray, source: np.ndarray, search: PassageSearch
             yield from ((start, start + search.width - 1, 1.0) for start in first + np.flatnonzero(verbatim))
 
 
-def possible_stretches(own: np.ndarray, known: np.ndarray, search: PassageSearch) -> Iterator[tuple[int, int]]:
+def paired_stretches(
+    own: ShingledTexts, source: ShingledTexts, search: PassageSearch, runs: SharedRuns | None = None
+) -> Iterator[tuple[int, int, int, float]]:
+    """The ``similar_stretches`` of many pairs, each after its pair's number. They are checked and cut side by side."""
+    runs = runs or SharedRuns.of(own, source, search)
+    (lefts, rights), gaps = runs.stretches(search), runs.gaps()
+    while len(lefts):
+        lefts, rights = _cut_until_possible(runs, gaps, lefts, rights, search)
+        pairs, firsts, lasts = runs.pairs[lefts], runs.firsts[lefts], runs.lasts[rights]
+        starts, lows, highs, scores = own.starts[pairs], source.starts[pairs], source.stops[pairs], np.empty(len(pairs))
+        groups = np.cumsum(highs - lows) // SCORED_SHINGLES
+        for some in np.split(np.arange(len(pairs)), np.flatnonzero(opens_group(groups)))[1:]:
+            stretches = own.shingles, firsts[some], lasts[some] + 1
+            scores[some] = _best_jaccards(*stretches, source.shingles, lows[some], highs[some])
+        passed, unbroken = scores >= search.similarity, lefts == rights
+        yield from zip(*(column[passed].tolist() for column in (pairs, firsts - starts, lasts - starts, scores)))
+        for row in np.flatnonzero(~passed & unbroken):
+            stretch, shift = own.shingles[firsts[row] : lasts[row] + 1], firsts[row] - starts[row]
+            for first, last, score in similar_stretches(stretch, source.shingles[lows[row] : highs[row]], search):
+                yield pairs[row], shift + first, shift + last, score
+        lefts, rights = _cut_at_widest(gaps, lefts[~passed & ~unbroken], rights[~passed & ~unbroken])
+
+
+def possible_stretches(
+    own: np.ndarray, known: np.ndarray, search: PassageSearch, tight: bool = False
+) -> Iterator[tuple[int, int]]:
     """The first and last shingle of ranges that hold every similar stretch, if sources have only the ``known`` ones.
 
     A stretch has known ends, no gap of half a passage, and at least ``similarity`` of its distinct shingles known.
-    Unknown shingles that come twice are not counted, so that share is never underrated.
+    Unknown shingles that come twice are not counted, so that share is never underrated. The ``tight`` form counts a
+    run of one shingle once and leaves no margin. It needs equal shingles to be equally known.
     """
     places = np.flatnonzero(known)
     if len(places) < 2 or places[-1] - places[0] + 1 < search.width:
         return
-    _, kinds, counts = np.unique(own, return_inverse=True, return_counts=True)
-    hits, misses = np.cumsum(known), np.cumsum(~known & (counts[kinds] == 1))
-    surplus = hits * (1 - search.similarity) - misses * search.similarity
+    counted = opens_group(own) if tight else np.ones(len(own), bool)
+    ordered = np.sort(own[counted])
+    is_single = counted & ~is_among(own, ordered[1:][ordered[1:] == ordered[:-1]])
+    surplus = _surplus(known & counted, ~known & is_single, search)
     for shared in np.split(places, np.flatnonzero(2 * (np.diff(places) - 1) >= search.width) + 1):
+        if shared[-1] - shared[0] + 1 < search.width:
+            continue
         lasts = shared[shared - shared[0] + 1 >= search.width]
         lowest = np.minimum.accumulate(surplus[shared])[shared.searchsorted(lasts - search.width + 1, "right") - 1]
         # The first shingle adds less than one to the surplus, and the rest of that margin absorbs rounding.
-        if (surplus[lasts] - lowest + 1 >= 0).any():
+        if (_is_possible(lowest, surplus[lasts], search) if tight else surplus[lasts] - lowest + 1 >= 0).any():
             yield int(shared[0]), int(shared[-1])
 
 
+def witness_places(own: np.ndarray, n_holders: np.ndarray, search: PassageSearch) -> np.ndarray:
+    """The places of distinct shingles, as rare as may be, of which the source of any similar stretch has at least one.
+
+    The rarest are set aside until the others allow no stretch. No source has a shingle with no holders.
+    """
+    _, places, kinds = np.unique(own, return_index=True, return_inverse=True)
+    sizes = n_holders[places]
+    others = sizes > 0
+    while ranges := list(possible_stretches(own, others[kinds], search, tight=True)):
+        for first, last in ranges:
+            within = np.unique(kinds[first : last + 1])
+            within = within[others[within]]
+            rarest = within[np.argsort(sizes[within], kind="stable")[: 1 + len(within) // SHINGLES_PER_WITNESS]]
+            others[rarest[sizes[rarest] <= 2 * sizes[rarest[:1]]]] = False
+    return places[(sizes > 0) & ~others]
+
+
+def _surplus(hits: np.ndarray, misses: np.ndarray, search: PassageSearch) -> np.ndarray:
+    """A running sum that rises over text whose share of hits is above ``similarity``, and falls over other text."""
+    return np.cumsum(hits) * (1 - search.similarity) - np.cumsum(misses) * search.similarity
+
+
+def _is_possible(first_surplus: np.ndarray, last_surplus: np.ndarray, search: PassageSearch) -> np.ndarray:
+    # The difference leaves out what the first shingle adds to the surplus.
+    return last_surplus - first_surplus + 1 - search.similarity >= -ROUNDING
+
+
+def _cut_until_possible(
+    runs: SharedRuns, gaps: np.ndarray, lefts: np.ndarray, rights: np.ndarray, search: PassageSearch
+) -> np.ndarray:
+    """Cut stretches, given by their first and last runs, for as long as they share too little to be worth a check."""
+    levels = []
+    while len(lefts):
+        wide = runs.are_wide(lefts, rights, search)
+        possible = _is_possible(runs.first_surplus[lefts], runs.last_surplus[rights], search) | (lefts == rights)
+        levels.append(np.array([lefts[wide & possible], rights[wide & possible]]))
+        lefts, rights = _cut_at_widest(gaps, lefts[wide & ~possible], rights[wide & ~possible])
+    return np.concatenate(levels, axis=1)
+
+
+def _cut_at_widest(gaps: np.ndarray, lefts: np.ndarray, rights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Cut each stretch in two at the middle one of its widest gaps."""
+    rows, places = _expanded(lefts, rights)
+    widest = gaps[places] == np.maximum.reduceat(gaps[places], np.flatnonzero(opens_group(rows)))[rows]
+    counts = np.bincount(rows[widest])
+    cuts = places[widest][np.cumsum(counts) - counts + counts // 2]
+    return _interleave(lefts, cuts + 1), _interleave(cuts, rights)
+
+
 def _best_jaccard(stretch: np.ndarray, source: np.ndarray) -> float:
     """The similarity with that part of the source, no longer than the stretch, which has most of its shingles."""
     hits, length = is_among(source, stretch), min(len(stretch), len(source))
@@ -177,6 +330,63 @@ def _best_jaccard(stretch: np.ndarray, source: np.ndarray) -> float:
     return len(own & other) / len(own | other)
 
 
+def _best_jaccards(
+    own: np.ndarray, starts: np.ndarray, stops: np.ndarray, source: np.ndarray, lows: np.ndarray, highs: np.ndarray
+) -> np.ndarray:
+    """``_best_jaccard`` of each ``own[start:stop]`` with its ``source[low:high]``."""
+    (rows, places), (source_rows, source_places) = _expanded(starts, stops), _expanded(lows, highs)
+    kinds, source_kinds, n_kinds = _kinds(_keys(own[places], rows), _keys(source[source_places], source_rows))
+    in_stretch = _marked(kinds, n_kinds)
+    hits, sizes = in_stretch[source_kinds], highs - lows
+    hits_before, lengths, ends = np.append(0, np.cumsum(hits)), np.minimum(stops - starts, sizes), np.cumsum(sizes)
+    part_rows, parts = _expanded(ends - sizes, ends - lengths + 1)
+    # Ranked by hits, and among equals by place.
+    ranks = (hits_before[parts] - hits_before[parts + lengths[part_rows]]) * len(hits) + parts
+    best = np.minimum.reduceat(ranks, part_rows.searchsorted(np.arange(len(starts)))) % len(hits)
+    hit_places = np.flatnonzero(hits)
+    _, part = _expanded(hit_places[hits_before[best]], hit_places[hits_before[best + lengths] - 1] + 1)
+    in_part, owners = _marked(source_kinds[part], n_kinds), np.empty(n_kinds, np.int64)
+    owners[kinds], owners[source_kinds] = rows, source_rows
+    return np.bincount(owners[in_stretch & in_part]) / np.bincount(owners[in_stretch | in_part])
+
+
+def _keys(shingles: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """Hashes that are equal for equal shingles of the same row."""
+    return shingles + rows.view(np.uint64) * GOLDEN
+
+
+def _likely_among(keys: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """The places of all keys that are among the others, and of a few more, found by a bitmap and so without a sort."""
+    mask = (16 << len(others).bit_length()) - 1
+    return np.flatnonzero(_marked(others.view(np.int64) & mask, mask + 1)[keys.view(np.int64) & mask])
+
+
+def _kinds(own: np.ndarray, source: np.ndarray) -> tuple[np.ndarray, np.ndarray, int]:
+    """Number the keys of both sides, alike where they are equal, and count the numbers."""
+    keys = np.concatenate([own, source])
+    order, kinds = hash_order(keys), np.empty(len(keys), np.int64)
+    opens = opens_group(keys[order])
+    kinds[order] = np.cumsum(opens) - 1
+    return kinds[: len(own)], kinds[len(own) :], np.count_nonzero(opens)
+
+
+def _group_ends(opens: np.ndarray) -> np.ndarray:
+    """Two rows: the first and the last place of each group."""
+    return np.array([np.flatnonzero(opens), np.flatnonzero(np.roll(opens, -1))])
+
+
+def _marked(places: np.ndarray, length: int) -> np.ndarray:
+    marks = np.zeros(length, bool)
+    marks[places] = True
+    return marks
+
+
+def _expanded(starts: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For every place in the ranges ``[start, stop)``, the number of its range, and the place itself."""
+    rows = np.repeat(np.arange(len(starts)), stops - starts)
+    return rows, np.arange(len(rows)) + (stops - np.cumsum(stops - starts))[rows]
+
+
 def _interleave(even: np.ndarray, odd: np.ndarray) -> np.ndarray:
     both = np.empty(2 * len(even), even.dtype)
     both[::2], both[1::2] = even, odd

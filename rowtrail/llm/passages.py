@@ -8,50 +8,61 @@
 5. Such a first holder, which may lie in the source document itself, also hides near repeats between later ones. So the
    text that the comparisons leave unsettled is compared with the further holders of its signatures among their
    leftovers, until it is settled or has no untried holder.
+6. Text that the first few holders do not settle mostly has no source at all. Any source of it must have one of its
+   rarest shingles, its witnesses, so it meets only the holders that do, and not everyone who shares a common line.
 """
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import replace
-from functools import partial
+from functools import partial, reduce
+from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 
+from rowtrail.llm.blocks import Batches, opens_group, reduce_groups
 from rowtrail.llm.compact_windows import (
     PassageSearch,
+    SharedRuns,
     Shingled,
+    ShingledTexts,
     band_signatures,
     is_among,
+    paired_stretches,
     possible_stretches,
-    similar_stretches,
     sliding_sums,
     text_offsets,
+    witness_places,
 )
+from rowtrail.llm.signatures import OWN, SOURCE, WindowsOf, match_with_first, windows_with
 from rowtrail.llm.text import ROW_KEY, bounded_batches, text_hash, utf8_texts
 from rowtrail.operators.lookups import Lookup
 from rowtrail.session import ship_with_tasks
-from rowtrail.sources.scratch import materialize
+from rowtrail.sources.scratch import materialize, materialize_counting
 
 ship_with_tasks(__name__)
 
-Batches = Iterable[pa.RecordBatch]
-
-TEXT_BYTES = 1 << 18
-# A signature with more windows than this in one batch is crowded, and only the first of them goes to its task.
-CROWDED_ABOVE = 8
-WINDOWS_PER_BATCH = 500_000
+TEXT_BYTES, PAIRED_BYTES = 1 << 18, 1 << 20
 # Each retry reaches this many times as many holders of a signature as the one before, so a crowd takes few retries.
 RETRY_GROWTH = 16
-OWN, SOURCE = ("doc_id", "begin", "end"), ("source_id", "source_begin", "source_end")
+# Meeting a holder through its signatures is about this many times the work of meeting it through witnesses.
+WITNESS_ADVANTAGE = 4
+# A source's excerpt reaches this many times a piece's length beyond their matches.
+EXCERPT_MARGIN = 2
 PIECE, SOURCE_PIECE = (*ROW_KEY, "offset"), ("source_id", "source_hash", "source_offset")
-WINDOW_SCHEMA = "signature long, doc_id long, begin int, end int, crowded boolean, salt int"
 PASSAGE = pa.struct({"begin": pa.int32(), "end": pa.int32(), "similarity": pa.float64()})
 SUBSEQUENCE = pa.struct({"signature": pa.int64(), "begin": pa.int32(), "end": pa.int32(), "covered": pa.bool_()})
 PIECE_TEXT = pa.schema({"doc_id": pa.int64(), "text_hash": pa.int64(), "offset": pa.int32(), "text": pa.binary()})
+# A waiting piece has met the holders before the turn ``tried``. ``counts`` says how often each of its shingles occurs.
+WAITING = pa.schema([*PIECE_TEXT, ("counts", pa.binary()), ("tried", pa.int64()), ("origin", pa.int32())])
+COUNT, ORIGIN = np.float32, (*ROW_KEY, "origin")
+WITNESSES = pa.schema([*map(WAITING.field, ORIGIN), ("witnesses", pa.list_(pa.int64())), ("from_reach", pa.float64())])
+KNOWN = pa.schema({"doc_id": pa.int64(), "offset": pa.int32(), "known": pa.binary(), "known_counts": pa.binary()})
 PIECE_PASSAGE = pa.schema([*map(PIECE_TEXT.field, PIECE), ("source_id", pa.int64()), *PASSAGE])
 LEFTOVER = pa.struct([*PIECE_TEXT, ("unsettled", pa.bool_())])
 COMPARISON = pa.schema(
@@ -66,6 +77,16 @@ COMPARISON = pa.schema(
 )
 
 
+class Witnesses(NamedTuple):
+    """The witnesses ``chosen`` for each ``ORIGIN``, and their ``holders``, both with the shingle as ``signature``.
+
+    They stay valid for all parts that are cut from that piece later. Below ``from_reach`` they are too common to help.
+    """
+
+    chosen: DataFrame
+    holders: Lookup
+
+
 def repeated_passages(docs: DataFrame, search: PassageSearch = PassageSearch()) -> DataFrame:
     """The passages that documents share with one of smaller id: ``ROW_KEY``, ``source_id``, ``similarity`` and span.
 
@@ -74,7 +95,7 @@ def repeated_passages(docs: DataFrame, search: PassageSearch = PassageSearch())
     with a null id take no part. Rows that share an id are never each other's source. Other columns are ignored.
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id IS NOT NULL")
-    matches = _match_with_first(docs.withColumn("offset", F.lit(0)), partial(_windows, search))
+    matches = match_with_first(docs.withColumn("offset", F.lit(0)), partial(_windows, search))
     compared = materialize(_compared(matches, docs, search))
     similar = compared.select(*ROW_KEY, "source_id", F.inline("passages"))
     for retried in _retried(compared.select(F.inline("leftovers")), replace(search, bands=search.retry_bands)):
@@ -114,25 +135,35 @@ def _compared(matches: DataFrame, docs: DataFrame, search: PassageSearch) -> Dat
 def _retried(leftovers: DataFrame, search: PassageSearch) -> Iterator[DataFrame]:
     """For each retry, the passages that unsettled leftovers share with the leftovers of earlier documents."""
     pieces = Lookup.store(_joined(leftovers))
-    waiting = Lookup.store(_possible_repeats(pieces.rows, search))
-    if not waiting.count:
+    waiting, n_waiting = materialize_counting(_possible_repeats(pieces.rows, search))
+    if not n_waiting:
         return
-    windows = materialize(_piece_windows(waiting.rows, search))
-    holders, crowds = _holders(windows, _piece_windows(pieces.rows, search))
+    signatures = _signatures(waiting, search)
+    holders = _holders(signatures, pieces.rows, search)
     sources = replace(pieces, rows=pieces.rows.select(*PIECE, "text").toDF(*SOURCE_PIECE, "source_text"))
-    reach = RETRY_GROWTH
+    reach, witnesses, promising = RETRY_GROWTH, None, []
     while True:
         reached = replace(holders, rows=holders.rows.where(F.col("turn") < reach))
-        matches = reached.join(windows, ["signature"], "inner", spread_by=PIECE).where("source_id < doc_id")
-        found = _piece_passages(matches, waiting, sources, search)
+        if witnesses:
+            promising.append(_promising_pairs(waiting, witnesses, sources, reach, search))
+            matches = _witnessed_matches(signatures, reached, witnesses, reduce(DataFrame.union, promising), reach)
+        else:
+            matches = reached.join(signatures, ["signature"], "inner", spread_by=PIECE)
+        pairs = _pairs(matches)
+        found = _piece_passages(pairs, waiting, sources, search)
         yield found
-        untried = crowds.join(windows, ["signature"], "inner", spread_by=PIECE).where(F.col("n_holders") > reach)
+        # The first retry pairs every signature with its earliest holder, so its pairs show all crowds.
+        untried = _in_crowds(signatures, holders, reach) if witnesses else pairs.where(F.col("n_holders") > reach)
         taken = found.groupBy(*PIECE).agg(F.collect_list(F.struct("begin", "end")).alias("taken"))
-        rest = waiting.rows.join(untried.select(*PIECE).distinct(), list(PIECE)).join(taken, list(PIECE), "left")
-        waiting = Lookup.store(rest.mapInArrow(partial(_narrow, _untaken_words, search), from_arrow_schema(PIECE_TEXT)))
-        if not waiting.count:
+        rest = waiting.join(untried.select(*PIECE).distinct(), list(PIECE)).join(taken, list(PIECE), "left")
+        rest = rest.withColumn("tried", F.when(F.isnull("taken"), reach))
+        waiting, n_waiting = materialize_counting(_narrowed(rest, _untaken_words, search))
+        if not n_waiting:
             return
-        windows, reach = materialize(_piece_windows(waiting.rows, search)), reach * RETRY_GROWTH
+        if not witnesses:
+            waiting = waiting.withColumn("origin", F.col("offset"))
+            witnesses = _witnesses(waiting, pieces.rows, search)
+        signatures, reach = _signatures(waiting, search), reach * RETRY_GROWTH
 
 
 def _joined(leftovers: DataFrame) -> DataFrame:
@@ -155,38 +186,93 @@ def _possible_repeats(pieces: DataFrame, search: PassageSearch) -> DataFrame:
     No single source could pass the check for any other part. So texts that share just a line are never paired.
     """
     rows = pieces.select("doc_id", "offset", "text", F.expr("IF(size(unsettled) > 0, offset, NULL) AS piece"))
-    matches = _match_with_first(rows, partial(_shingle_windows, search), "piece int", wanted="piece IS NOT NULL")
-    known = matches.where("doc_id != source_id").groupBy("doc_id", F.col("piece").alias("offset"))
-    rows = pieces.join(known.agg(F.collect_list("begin").alias("known")), ["doc_id", "offset"])
-    return rows.mapInArrow(partial(_narrow, _possible_words, search), from_arrow_schema(PIECE_TEXT))
+    matches = match_with_first(rows, partial(_shingle_windows, search), piece=pa.int32())
+    known = matches.where("doc_id != source_id").select("doc_id", "piece", "begin", "n_holders")
+    known = reduce_groups(known, ["doc_id", "piece"], _list_known, KNOWN)
+    return _narrowed(pieces.where("size(unsettled) > 0").join(known, ["doc_id", "offset"]), _possible_words, search)
+
+
+def _narrowed(pieces: DataFrame, words_of: Callable, search: PassageSearch) -> DataFrame:
+    return pieces.mapInArrow(partial(_narrow, words_of, search), from_arrow_schema(WAITING))
+
 
+def _signatures(waiting: DataFrame, search: PassageSearch) -> DataFrame:
+    """The ``signature`` of each window of the waiting pieces, with its ``PIECE`` and ``origin``."""
+    schema = "signature long, doc_id long, begin int, end int, text_hash long, origin int, piece int"
+    rows = waiting.select(*PIECE, "text", "origin", F.col("offset").alias("piece"))
+    windows = rows.mapInArrow(partial(_windows, search), schema)
+    return materialize(windows.select("signature", *ORIGIN, F.col("piece").alias("offset")))
 
-def _piece_windows(pieces: DataFrame, search: PassageSearch) -> DataFrame:
-    schema = "signature long, doc_id long, begin int, end int, text_hash long, piece int"
+
+def _held(wanted: DataFrame, pieces: DataFrame, windows_of: WindowsOf) -> DataFrame:
+    """The windows of the pieces that have a ``wanted`` signature, each with its ``PIECE``."""
     rows = pieces.select(*PIECE, "text", F.col("offset").alias("piece"))
-    return rows.mapInArrow(partial(_windows, search), schema).withColumnRenamed("piece", "offset")
+    held = windows_with(wanted, rows, windows_of, text_hash=pa.int64(), piece=pa.int32())
+    return held.withColumnRenamed("piece", "offset")
 
 
-def _holders(wanted: DataFrame, windows: DataFrame) -> tuple[Lookup, Lookup]:
-    """The windows with a ``wanted`` signature as sources, each with its ``turn``, and each signature's ``n_holders``.
+def _holders(wanted: DataFrame, pieces: DataFrame, search: PassageSearch) -> Lookup:
+    """The windows with a ``wanted`` signature as sources, each with its ``turn`` and the signature's ``n_holders``.
 
     Turns are below that number. The earliest document has the first, and the rest go by a hash, so no crowd is sorted.
     """
-    held = materialize(Lookup.store(wanted.select("signature").distinct()).join(windows, ["signature"], "inner", OWN))
-    sizes = held.groupBy("signature").agg(F.count("*").alias("n_holders"), F.min("doc_id").alias("earliest"))
-    crowds = Lookup.store(sizes)
-    turn = F.expr("IF(doc_id = earliest, 0, pmod(xxhash64(doc_id), 1048576) * n_holders DIV 1048576)")
-    turns = crowds.join(held, ["signature"], "inner", spread_by=OWN).select("signature", turn, *PIECE, "begin", "end")
-    return Lookup.store(turns.toDF("signature", "turn", *SOURCE_PIECE, "source_begin", "source_end")), crowds
+    held = _held(wanted, pieces, partial(_windows, search))
+    turn = F.expr("IF(doc_id = source_id, 0, pmod(xxhash64(doc_id), 1048576) * n_holders DIV 1048576)")
+    turns = held.select("signature", "n_holders", turn, *PIECE, "begin", "end")
+    return Lookup.store(turns.toDF("signature", "n_holders", "turn", *SOURCE_PIECE, "source_begin", "source_end"))
 
 
-def _piece_passages(matches: DataFrame, waiting: Lookup, sources: Lookup, search: PassageSearch) -> DataFrame:
-    """Compare each waiting piece, whole, with the text around its matches. A span keeps its earliest source."""
+def _in_crowds(signatures: DataFrame, holders: Lookup, reach: int) -> DataFrame:
+    """The signatures that have holders beyond the reach."""
+    crowds = holders.rows.where((F.col("n_holders") > reach) & (F.col("turn") == 0)).select("signature").distinct()
+    return Lookup.store(crowds).join(signatures, ["signature"], "inner", spread_by=PIECE)
+
+
+def _witnesses(waiting: DataFrame, pieces: DataFrame, search: PassageSearch) -> Witnesses:
+    chosen = waiting.mapInArrow(partial(_choose_witnesses, search), from_arrow_schema(WITNESSES))
+    chosen = materialize(chosen.select(*ORIGIN, "from_reach", F.explode("witnesses").alias("signature")))
+    held = _held(chosen, pieces, partial(_shingle_windows, search))
+    return Witnesses(chosen, Lookup.store(held.select("signature", *PIECE).distinct().toDF("signature", *SOURCE_PIECE)))
+
+
+def _promising_pairs(
+    waiting: DataFrame, witnesses: Witnesses, sources: Lookup, reach: int, search: PassageSearch
+) -> DataFrame:
+    """The holders of a piece's witnesses that may be its source, unless a former retry has sifted them for its text."""
+    due = witnesses.chosen.where(F.col("from_reach") <= reach).join(waiting.drop("text", "counts"), list(ORIGIN))
+    is_sifted = (F.col("tried") > RETRY_GROWTH) & (F.col("from_reach") <= F.col("tried"))
+    due = materialize(due.where(~is_sifted.eqNullSafe(True)).select("signature", *PIECE))
+    pairs = witnesses.holders.join(due, ["signature"], "inner", spread_by=PIECE).where("source_id < doc_id")
+    pairs = materialize(pairs.select(*PIECE, *SOURCE_PIECE).distinct())
+    pairs = sources.join(pairs.join(waiting.select(*PIECE, "text"), list(PIECE)), SOURCE_PIECE, "inner", PIECE)
+    return materialize(pairs.mapInArrow(partial(_sift, search), pairs.select(*PIECE, *SOURCE_PIECE).schema))
+
+
+def _witnessed_matches(
+    signatures: DataFrame, reached: Lookup, witnesses: Witnesses, promising: DataFrame, reach: int
+) -> DataFrame:
+    """Match signatures with the promising ones of the reached holders, or with all where witnesses do not yet help."""
+    asked = promising.join(signatures.hint("shuffle_hash"), list(PIECE))
+    matches = asked.join(reached.rows.hint("shuffle_hash"), ["signature", *SOURCE_PIECE])
+    common = signatures.join(witnesses.chosen.where(F.col("from_reach") > reach), list(ORIGIN), "left_semi")
+    common, n_common = materialize_counting(common)
+    return matches.unionByName(reached.join(common, ["signature"], "inner", spread_by=PIECE)) if n_common else matches
+
+
+def _pairs(matches: DataFrame) -> DataFrame:
+    """The matches of two pieces in one row: their bounds in the source, their last turn and their largest crowd."""
     bounds = F.min("source_begin").alias("low"), F.max("source_end").alias("high")
-    pairs = materialize(matches.groupBy(*PIECE, *SOURCE_PIECE).agg(*bounds))
-    pairs = sources.join(waiting.join(pairs, PIECE, "inner", SOURCE_PIECE), SOURCE_PIECE, "inner", PIECE)
-    begin = F.expr("greatest(low - source_offset - 2 * length(text), 0)")
-    excerpt = F.substring("source_text", begin + 1, F.expr("high - source_offset + 2 * length(text)") - begin)
+    highest = (F.max(name).alias(name) for name in ("turn", "n_holders"))
+    return materialize(matches.where("source_id <= doc_id").groupBy(*PIECE, *SOURCE_PIECE).agg(*bounds, *highest))
+
+
+def _piece_passages(pairs: DataFrame, waiting: DataFrame, sources: Lookup, search: PassageSearch) -> DataFrame:
+    """Compare each waiting piece, whole, with the text around its matches. A span keeps its earliest source."""
+    pairs = pairs.where("source_id < doc_id").join(waiting.select(*PIECE, "text", "tried"), list(PIECE))
+    pairs = sources.join(pairs.where("tried IS NULL OR turn >= tried"), SOURCE_PIECE, "inner", spread_by=PIECE)
+    margin = EXCERPT_MARGIN * F.length("text")
+    begin = F.greatest(F.expr("low - source_offset") - margin, F.lit(0))
+    excerpt = F.substring("source_text", begin + 1, F.expr("high - source_offset") + margin - begin)
     pairs = pairs.select(*PIECE, "text", "source_id", excerpt.alias("source_excerpt"))
     found = pairs.mapInArrow(partial(_compare_pieces, search), from_arrow_schema(PIECE_PASSAGE))
     earliest = found.groupBy(*PIECE, "begin", "end").agg(F.min(F.struct("source_id", "similarity")).alias("source"))
@@ -198,7 +284,7 @@ def _verbatim(compared: DataFrame) -> DataFrame:
     # A subsequence that is covered already needs no source, but may be the source of others.
     own_text = F.expr("IF(covered, NULL, text_hash) AS text_hash")
     unmatched = compared.select(*ROW_KEY, F.inline("unmatched")).select("signature", *OWN, own_text)
-    matches = _match_with_first(unmatched, iter, carried="text_hash long", wanted="text_hash IS NOT NULL")
+    matches = match_with_first(unmatched, iter, text_hash=pa.int64())
     return _runs(matches.where("doc_id != source_id"), "text_hash")
 
 
@@ -222,41 +308,32 @@ def _excerpt(encoded: Column, begin: Column, end: Column) -> Column:
     return F.substring(encoded, begin + 1, end - begin).cast("string")
 
 
-def _match_with_first(
-    rows: DataFrame, windows_of: Callable[[Batches], Batches], carried: str = "", wanted: str = "true"
-) -> DataFrame:
-    """Give every ``wanted`` window but the first of its signature that first one, as its ``SOURCE`` columns.
-
-    Nearly all signatures are unique, so the windows are shuffled only once. Salted ones pass through that shuffle on
-    their own, and then look up what the unsalted delegates of their crowd have found.
-    """
-    schema = f"{WINDOW_SCHEMA}, {carried}" if carried else WINDOW_SCHEMA
-    windows = rows.mapInArrow(lambda batches: map(_salt_crowds, _gathered(windows_of(batches))), schema)
-    windows = windows.where(f"salt = 0 OR {wanted}")
-    holders = Window.partitionBy("signature", "salt").orderBy(*OWN).rowsBetween(Window.unboundedPreceding, 0)
-    is_later = F.expr(f"(doc_id > source_id OR begin > source_begin) AND {wanted}")
-    matched = windows.withColumns({source: F.first(own).over(holders) for own, source in zip(OWN, SOURCE)})
-    matched = matched.where(is_later | F.col("crowded"))
-    matched = materialize(matched.withColumn("signature", F.when(F.col("crowded"), F.col("signature"))))
-    direct, salted = matched.where("salt = 0"), matched.where("salt != 0").drop(*SOURCE)
-    delegates = Lookup.store(direct.where("crowded").select("signature", *SOURCE).distinct())
-    return direct.unionByName(delegates.join(salted, ["signature"], "inner", spread_by=OWN)).where(is_later)
-
-
 def _runs(matches: DataFrame, *carried: str) -> DataFrame:
     """Join the matches of two documents for as long as their intervals overlap in both."""
     pair = ("doc_id", "source_id", *carried)
-    in_order = Window.partitionBy(*pair).orderBy("begin", "end", "source_begin", "source_end")
-    continues = (
-        (F.col("begin") <= F.lag("end").over(in_order))
-        & (F.col("source_begin") <= F.lag("source_end").over(in_order))
-        & (F.col("source_end") >= F.lag("source_begin").over(in_order))
-    )
-    marked = matches.withColumn("opens", ~continues.eqNullSafe(True))
-    numbered = marked.withColumn("run", F.count_if("opens").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
-    lowest, highest = ("begin", "source_begin"), ("end", "source_end")
-    bounds = [*(F.min(name).alias(name) for name in lowest), *(F.max(name).alias(name) for name in highest)]
-    return numbered.groupBy(*pair, "run").agg(*bounds).drop("run")
+    matches = matches.select(*pair, "begin", "end", "source_begin", "source_end")
+    return reduce_groups(matches, pair, partial(_join_matches, pair), to_arrow_schema(matches.schema))
+
+
+def _join_matches(pair: tuple[str, ...], matches: np.ndarray) -> pa.RecordBatch:
+    names = matches.dtype.names
+    matches = matches.take(np.lexsort([matches[name].copy() for name in reversed(names)]))
+    opens, later, earlier = opens_group(*(matches[name] for name in pair)), matches[1:], matches[:-1]
+    opens[1:] |= later["begin"] > earlier["end"]
+    opens[1:] |= (later["source_begin"] > earlier["source_end"]) | (later["source_end"] < earlier["source_begin"])
+    starts, bounds = np.flatnonzero(opens), {"end": np.maximum, "source_end": np.maximum}
+    runs = {name: bounds.get(name, np.minimum).reduceat(matches[name].copy(), starts) for name in names}
+    return pa.record_batch(runs)
+
+
+def _list_known(shingles: np.ndarray) -> pa.RecordBatch:
+    """A row of ``KNOWN`` for each piece: the arrays of where its known shingles begin, and of how often they occur."""
+    shingles = shingles.take(np.lexsort((shingles["piece"].copy(), shingles["doc_id"].copy())))
+    starts = np.flatnonzero(opens_group(shingles["doc_id"], shingles["piece"]))
+    bounds = list(pairwise([*starts.tolist(), None]))
+    columns = shingles["begin"].copy(), shingles["n_holders"].astype(COUNT)
+    arrays = ([column[start:stop].tobytes() for start, stop in bounds] for column in columns)
+    return pa.record_batch([shingles["doc_id"][starts], shingles["piece"][starts], *arrays], schema=KNOWN)
 
 
 def _with_excerpts(runs: DataFrame, docs: DataFrame) -> DataFrame:
@@ -269,18 +346,6 @@ def _with_excerpts(runs: DataFrame, docs: DataFrame) -> DataFrame:
     return excerpts.join(sources.join(runs, SOURCE, spread_by=["doc_id"]), OWN, "inner")
 
 
-def _gathered(batches: Batches) -> Iterator[pa.RecordBatch]:
-    """Join small batches, so that a crowd sends one delegate for about every WINDOWS_PER_BATCH windows."""
-    held, rows = [], 0
-    for batch in batches:
-        held.append(batch)
-        if (rows := rows + batch.num_rows) >= WINDOWS_PER_BATCH:
-            yield pa.concat_batches(held)
-            held, rows = [], 0
-    if rows:
-        yield pa.concat_batches(held)
-
-
 def _windows(search: PassageSearch, batches: Batches) -> Iterator[pa.RecordBatch]:
     for batch in bounded_batches(batches, TEXT_BYTES):
         yield from _text_windows(batch, search)
@@ -313,76 +378,79 @@ def _text_windows(batch: pa.RecordBatch, search: PassageSearch) -> Iterator[pa.R
 def _shingle_windows(search: PassageSearch, batches: Batches) -> Iterator[pa.RecordBatch]:
     """Every shingle of the texts as a window of its own, with its hash as the signature."""
     for batch in bounded_batches(batches, TEXT_BYTES):
-        texts = list(Shingled.each(list(utf8_texts(batch["text"])), search))
-        rows = np.repeat(np.arange(len(texts)), [len(text.shingles) for text in texts])
-        begins = np.concatenate([text.begins[: len(text.shingles)] for text in texts])
-        begins = (begins + batch["offset"].to_numpy()[rows]).astype(np.int32)
-        signatures = np.concatenate([text.shingles for text in texts]).view(np.int64)
-        columns = signatures, batch["doc_id"].take(rows), begins, begins, batch["piece"].take(rows)
-        yield pa.record_batch(dict(zip(("signature", *OWN, "piece"), columns)))
-
-
-def _salt_crowds(windows: pa.RecordBatch) -> pa.RecordBatch:
-    """Add ``crowded``, and a ``salt`` that is zero except for the windows of a crowd after its first."""
-    signatures, doc_ids, begins, ends = (windows[name].to_numpy() for name in ("signature", *OWN))
-    ordered = np.sort(signatures)
-    crowds = ordered[CROWDED_ABOVE:][ordered[CROWDED_ABOVE:] == ordered[:-CROWDED_ABOVE]]
-    crowded = pc.is_in(windows["signature"], pa.array(crowds)).to_numpy(zero_copy_only=False)
-    members = np.flatnonzero(crowded)
-    members = members[np.lexsort((ends[members], begins[members], doc_ids[members], signatures[members]))]
-    followers = members[1:][signatures[members[1:]] == signatures[members[:-1]]]
-    salts = np.zeros(len(signatures), np.int32)
-    salts[followers] = (doc_ids[followers] ^ begins[followers]) % np.iinfo(np.int32).max + 1
-    return windows.add_column(4, "crowded", pa.array(crowded)).add_column(5, "salt", pa.array(salts))
+        texts = ShingledTexts.of(list(utf8_texts(batch["text"])), search)
+        rows, places = texts.places()
+        begins = (texts.begins[places] + batch["offset"].to_numpy()[rows]).astype(np.int32)
+        carried = batch.drop_columns(["doc_id", "text", "offset"]).take(rows)
+        columns = texts.shingles[places].view(np.int64), batch["doc_id"].take(rows), begins, begins, *carried.columns
+        yield pa.record_batch(dict(zip(("signature", *OWN, *carried.schema.names), columns)))
 
 
 def _compare(search: PassageSearch, batches: Batches) -> Iterator[pa.RecordBatch]:
-    for batch in bounded_batches(batches, TEXT_BYTES):
-        excerpts, begins = list(utf8_texts(batch["excerpt"])), batch["begin"].to_pylist()
-        own, source = Shingled.each(excerpts, search), Shingled.each(list(utf8_texts(batch["source_excerpt"])), search)
-        runs = zip(own, begins, source, pc.equal(batch["doc_id"], batch["source_id"]).to_pylist())
-        passages, unmatched, spans = zip(*(_compare_run(*run, search) for run in runs))
+    for batch in bounded_batches(batches, PAIRED_BYTES):
+        excerpts, source_excerpts = (list(utf8_texts(batch[name])) for name in ("excerpt", "source_excerpt"))
+        own, source = ShingledTexts.of(excerpts, search), ShingledTexts.of(source_excerpts, search)
+        offsets = batch["begin"].to_numpy()
+        is_own_source = pc.equal(batch["doc_id"], batch["source_id"]).to_numpy(zero_copy_only=False)
+        texts = list(zip(own.each(), source.each()))
+        is_copy = np.array([text.shingles.tobytes() == other.shingles.tobytes() for text, other in texts])
+        is_copy &= ~is_own_source & (own.stops - own.starts >= search.width)
+        stretches = [[(0, len(text.shingles) - 1, 1.0)] if copy else [] for (text, _), copy in zip(texts, is_copy)]
+        decided = is_copy | is_own_source
+        for row, *stretch in paired_stretches(own.without(decided), source.without(decided), search):
+            stretches[row].append(stretch)
         keys = zip(*(batch[name].to_pylist() for name in ROW_KEY))
-        leftovers = [
-            [(*key, begin, excerpt[begin - offset : end - offset], unsettled) for begin, end, unsettled in of_run]
-            for key, excerpt, offset, of_run in zip(keys, excerpts, begins, spans)
-        ]
-        # An excerpt that fell short may be part of the true source, whose other windows have earlier holders.
-        sources = zip(*(batch[name].to_pylist() for name in (*SOURCE_PIECE[:2], "source_begin", "source_excerpt")))
-        for of_run, source_leftover in zip(leftovers, sources):
-            if any(unsettled for *_, unsettled in of_run):
-                of_run.append((*source_leftover, False))
-        lists = (
-            pa.array(passages, pa.list_(PASSAGE)),
-            pa.ListArray.from_arrays(np.cumsum([0, *map(len, unmatched)], dtype=np.int32), pa.concat_arrays(unmatched)),
-            pa.array(leftovers, pa.list_(LEFTOVER)),
-        )
+        sources = zip(*(batch[name].to_pylist() for name in (*SOURCE_PIECE[:2], "source_begin")), source_excerpts)
+        passages, leftovers = [], []
+        for row, (key, offset, source_leftover) in enumerate(zip(keys, offsets.tolist(), sources)):
+            similar, spans = _spans(texts[row][0], sorted(stretches[row]), is_own_source[row], search)
+            passages.append([(offset + begin, offset + end, similarity) for begin, end, similarity in similar])
+            excerpt = excerpts[row]
+            leftovers.append([(*key, offset + begin, excerpt[begin:end], unsettled) for begin, end, unsettled in spans])
+            # An excerpt that fell short may be part of the true source, whose other windows have earlier holders.
+            if any(unsettled for *_, unsettled in spans):
+                leftovers[-1].append((*source_leftover, False))
+        unmatched = _unmatched(own.without(is_copy), offsets, source, is_own_source, stretches, search)
+        lists = pa.array(passages, pa.list_(PASSAGE)), unmatched, pa.array(leftovers, pa.list_(LEFTOVER))
         yield pa.record_batch([batch["doc_id"], batch["text_hash"], batch["source_id"], *lists], schema=COMPARISON)
 
 
-def _compare_run(
-    own: Shingled, offset: int, source: Shingled, is_own_source: bool, search: PassageSearch
-) -> tuple[list, pa.Array, list]:
-    """An excerpt's passages, its subsequences that the source lacks word for word, and the spans of its leftovers."""
-    begins, ends = (own.begins + offset).astype(np.int32), (own.ends + offset).astype(np.int32)
-    passages, leftovers, contents = [], [], sliding_sums(own.shingles, search.width)
-    covered = np.full(len(contents), is_own_source)
+def _spans(own: Shingled, stretches: list, is_own_source: bool, search: PassageSearch) -> tuple[list, list]:
+    """The byte ranges of an excerpt's passages, each with its similarity, and of its leftovers, if ``unsettled``."""
+    begin, end, n_words = own.begins.item, own.ends.item, len(own.begins)
     if is_own_source:
-        # No earlier document has these signatures. One of each subsequence is enough as a source for later ones.
-        starts = np.unique(contents, return_index=True)[1]
-        leftovers = [(begins[0], ends[-1], False)] if len(contents) else []
-    elif len(contents) and np.array_equal(own.shingles, source.shingles):
-        passages, starts = [(begins[0], ends[-1], 1.0)], np.arange(0)
-    else:
-        stretches = sorted(similar_stretches(own.shingles, source.shingles, search))
-        for first, last, unsettled in _leftover_words(stretches, len(begins), search):
-            leftovers.append((begins[first], ends[last], unsettled))
-        for first, last, similarity in stretches:
-            passages.append((begins[first], ends[last + search.shingle_words - 1], similarity))
-            covered[first : last - search.width + 2] = True
-        starts = np.flatnonzero(~is_among(contents, sliding_sums(source.shingles, search.width)))
-    unmatched = contents[starts].view(np.int64), begins[starts], ends[starts + search.min_words - 1], covered[starts]
-    return passages, pa.StructArray.from_arrays(unmatched, fields=list(SUBSEQUENCE)), leftovers
+        return [], [(begin(0), end(-1), False)] if n_words >= search.min_words else []
+    passages = [(begin(first), end(last + search.shingle_words - 1), score) for first, last, score in stretches]
+    leftovers = _leftover_words(stretches, n_words, search)
+    return passages, [(begin(first), end(last), unsettled) for first, last, unsettled in leftovers]
+
+
+def _unmatched(
+    own: ShingledTexts,
+    offsets: np.ndarray,
+    source: ShingledTexts,
+    is_own_source: np.ndarray,
+    stretches: list[list],
+    search: PassageSearch,
+) -> pa.ListArray:
+    """For each excerpt, the subsequences that its source lacks word for word."""
+    contents, source_contents = sliding_sums(own.shingles, search.width), sliding_sums(source.shingles, search.width)
+    covered, places = np.zeros(len(contents), bool), []
+    bounds = own.starts, own.subsequence_stops(search), source.starts, source.subsequence_stops(search)
+    for row, (start, stop, low, high) in enumerate(zip(*(bound.tolist() for bound in bounds))):
+        if is_own_source[row]:
+            # No earlier document has these signatures. One of each subsequence is enough as a source for later ones.
+            places.append(start + np.unique(contents[start:stop], return_index=True)[1])
+            covered[start:stop] = True
+        else:
+            places.append(start + np.flatnonzero(~is_among(contents[start:stop], source_contents[low:high])))
+            for first, last, _ in stretches[row]:
+                covered[start + first : start + last - search.width + 2] = True
+    sizes, places = list(map(len, places)), np.concatenate(places)
+    shifts, spans = np.repeat(offsets, sizes), (own.begins[places], own.ends[places + search.min_words - 1])
+    columns = contents[places].view(np.int64), *((span + shifts).astype(np.int32) for span in spans), covered[places]
+    subsequences = pa.StructArray.from_arrays(columns, fields=list(SUBSEQUENCE))
+    return pa.ListArray.from_arrays(np.cumsum([0, *sizes], dtype=np.int32), subsequences)
 
 
 def _leftover_words(stretches: list, n_words: int, search: PassageSearch) -> Iterator[tuple[int, int, bool]]:
@@ -403,33 +471,68 @@ def _leftover_words(stretches: list, n_words: int, search: PassageSearch) -> Ite
 
 
 def _compare_pieces(search: PassageSearch, batches: Batches) -> Iterator[pa.RecordBatch]:
+    for batch in bounded_batches(batches, PAIRED_BYTES):
+        own, source = (ShingledTexts.of(list(utf8_texts(batch[name])), search) for name in ("text", "source_excerpt"))
+        if stretches := list(paired_stretches(own, source, search)):
+            rows, firsts, lasts, similarities = map(np.array, zip(*stretches))
+            pairs = batch.select([*PIECE, "source_id"]).take(rows)
+            starts, offsets = own.starts[rows], pairs["offset"].to_numpy()
+            spans = own.begins[starts + firsts], own.ends[starts + lasts + search.shingle_words - 1]
+            spans = [(bound + offsets).astype(np.int32) for bound in spans]
+            yield pa.record_batch([*pairs.columns, *spans, similarities], schema=PIECE_PASSAGE)
+
+
+def _sift(search: PassageSearch, batches: Batches) -> Iterator[pa.RecordBatch]:
+    """Keep the pairs that have a passage, and those whose shared text is so scattered that an excerpt may differ."""
+    for batch in bounded_batches(batches, PAIRED_BYTES):
+        own, source = (ShingledTexts.of(list(utf8_texts(batch[name])), search) for name in ("text", "source_text"))
+        runs = SharedRuns.of(own, source, search)
+        kept = runs.source_extents > EXCERPT_MARGIN * pc.binary_length(batch["text"]).to_numpy()
+        kept &= np.isin(np.arange(batch.num_rows), runs.pairs[runs.stretches(search)[0]])
+        kept[[row for row, *_ in paired_stretches(own, source, search, runs)]] = True
+        yield batch.select([*PIECE, *SOURCE_PIECE]).filter(kept)
+
+
+def _choose_witnesses(search: PassageSearch, batches: Batches) -> Iterator[pa.RecordBatch]:
     for batch in bounded_batches(batches, TEXT_BYTES):
-        texts = (Shingled.each(list(utf8_texts(batch[name])), search) for name in ("text", "source_excerpt"))
-        passages = []
-        for pair, own, source in zip(batch.select([*PIECE, "source_id"]).to_pylist(), *texts):
-            for first, last, similarity in similar_stretches(own.shingles, source.shingles, search):
-                begin, end = own.begins[first], own.ends[last + search.shingle_words - 1]
-                span = {"begin": pair["offset"] + begin, "end": pair["offset"] + end, "similarity": similarity}
-                passages.append(pair | span)
-        yield pa.RecordBatch.from_pylist(passages, PIECE_PASSAGE)
+        chosen = []
+        for piece, text in _each_piece(batch, search):
+            if len(places := witness_places(text.shingles, piece["counts"], search)):
+                witnesses, mean_count = text.shingles[places].view(np.int64), float(piece["counts"][places].mean())
+                chosen.append(piece | {"witnesses": witnesses, "from_reach": mean_count / WITNESS_ADVANTAGE})
+        yield pa.RecordBatch.from_pylist(chosen, WITNESSES)
 
 
 def _narrow(words_of: Callable, search: PassageSearch, batches: Batches) -> Iterator[pa.RecordBatch]:
     """Cut pieces down to the parts whose first and last words ``words_of`` gives."""
     for batch in bounded_batches(batches, TEXT_BYTES):
-        pieces, parts = batch.to_pylist(), []
-        for piece, text in zip(pieces, Shingled.each([piece["text"] for piece in pieces], search)):
+        parts = []
+        for piece, text in _each_piece(batch, search):
             for first, last in words_of(piece, text, search):
                 begin, end = text.begins[first], text.ends[last]
-                parts.append(piece | {"offset": piece["offset"] + begin, "text": piece["text"][begin:end]})
-        yield pa.RecordBatch.from_pylist(parts, PIECE_TEXT)
+                counts = piece["counts"][first : last - search.shingle_words + 2].tobytes()
+                part = {"offset": piece["offset"] + begin, "text": piece["text"][begin:end], "counts": counts}
+                parts.append(piece | part)
+        yield pa.RecordBatch.from_pylist(parts, WAITING)
+
+
+def _each_piece(batch: pa.RecordBatch, search: PassageSearch) -> Iterator[tuple[dict, Shingled]]:
+    """Each piece and its shingles, whose ``counts`` become an array with zero where no earlier document has them."""
+    pieces = batch.to_pylist()
+    for piece, text in zip(pieces, ShingledTexts.of([piece["text"] for piece in pieces], search).each()):
+        if "counts" in piece:
+            counts = np.frombuffer(piece["counts"], COUNT)
+        else:
+            counts, known = np.zeros(len(text.shingles), COUNT), np.frombuffer(piece["known"], np.int32)
+            order, begins = known.argsort(), text.begins[: len(counts)] + piece["offset"]
+            nearest = order.take(known[order].searchsorted(begins), mode="clip")
+            np.copyto(counts, np.frombuffer(piece["known_counts"], COUNT)[nearest], where=known[nearest] == begins)
+        yield piece | {"counts": counts}, text
 
 
 def _possible_words(piece: dict, text: Shingled, search: PassageSearch) -> Iterator[tuple[int, int]]:
-    begins, count = text.begins + piece["offset"], len(text.shingles)
-    unsettled = _is_within(begins, piece["unsettled"])
-    known = is_among(begins[:count], np.array(piece["known"]))
-    known &= unsettled[:count] & unsettled[search.shingle_words - 1 :]
+    unsettled = _is_within(text.begins + piece["offset"], piece["unsettled"])
+    known = (piece["counts"] > 0) & unsettled[: len(text.shingles)] & unsettled[search.shingle_words - 1 :]
     for first, last in possible_stretches(text.shingles, known, search):
         yield first, last + search.shingle_words - 1
 

@@ -7,13 +7,17 @@ from itertools import count
 import numpy as np
 import pytest
 
+from rowtrail.llm import passages as passage_search
 from rowtrail.llm.compact_windows import (
     PassageSearch,
     Shingled,
+    ShingledTexts,
     band_signatures,
     compact_windows,
+    paired_stretches,
     possible_stretches,
     similar_stretches,
+    witness_places,
 )
 from rowtrail.llm.passages import remove_repeated_passages, repeated_passages
 from tests.llm.corpora import document, odd_documents, prose, stored, table, text_of
@@ -153,5 +157,63 @@ def test_ruling_out_text_by_its_known_shingles_never_loses_a_similar_stretch():
     assert n_stretches > 500
 
 
+def edited_pairs(seed, n_pairs):
+    """Texts, plain or repetitive, each with a copy in which words are replaced, dropped, added or repeated."""
+    chance = random.Random(seed)
+    for _ in range(n_pairs):
+        kinds, longest_run = chance.choice([2, 10_000, 10_000]), chance.choice([1, 1, 20])
+        runs = ([f"w{chance.randrange(kinds)}"] * chance.randint(1, longest_run) for _ in range(200))
+        source = [word for run in runs for word in run][: chance.randrange(200)]
+        own = source.copy()
+        for _ in range(chance.randrange(6)):
+            at = chance.randrange(len(own) + 1)
+            own[at : at + chance.choice([0, 1, 1, 9])] = chance.choice([[], ["other"], ["other"], source[:30]])
+        yield chance.sample([text_of(own).encode(), text_of(source).encode()], 2)
+
+
+@pytest.mark.parametrize("search", [SEARCH, PassageSearch(min_words=8, shingle_words=2, similarity=0.95)])
+def test_pairs_that_are_checked_together_give_the_stretches_of_each_alone(search):
+    pairs = list(edited_pairs(1, 1500))
+    alone = [
+        (number, *stretch)
+        for number, pair in enumerate(pairs)
+        for stretch in similar_stretches(*(Shingled.of(text, search).shingles for text in pair), search)
+    ]
+    own, source = (ShingledTexts.of(list(texts), search) for texts in zip(*pairs))
+    assert sorted(paired_stretches(own, source, search)) == sorted(alone)
+    assert len(alone) > 500
+
+
+def test_the_source_of_any_similar_stretch_has_a_witness():
+    chance, n_similar = np.random.default_rng(1), 0
+    for pair in edited_pairs(2, 1000):
+        own, source = (Shingled.of(text, SEARCH).shingles for text in pair)
+        if any(similar_stretches(own, source, SEARCH)):
+            n_similar += 1
+            counts = np.where(np.isin(own, source), 100 + own % np.uint64(50), chance.integers(2))
+            assert np.isin(own[witness_places(own, counts, SEARCH)], source).any()
+    assert n_similar > 300
+
+
+def test_texts_without_a_source_are_not_compared_with_every_holder_of_a_common_line(spark, monkeypatch, either_join):
+    n_compared, compare = spark.sparkContext.accumulator(0), passage_search._compare_pieces
+
+    def counting(search, batches):
+        for batch in batches:
+            n_compared.add(batch.num_rows)
+            yield from compare(search, [batch])
+
+    monkeypatch.setattr(passage_search, "_compare_pieces", counting)
+    # Each text has the line, and on either side of it words that a few others have there, but none has both sides.
+    line, n_texts = prose(1, 36), 400
+    sides = [(prose(1000 + n % 20, 10), prose(2000 + n // 20, 10)) for n in range(n_texts)]
+    cores = [[*before, *line, *after] for before, after in sides]
+    cores.append(with_other_words(cores[300], 30))
+    rows = [document(n, text_of(prose(3000 + n, 40), core, prose(4000 + n, 40))) for n, core in enumerate(cores)]
+    found = rows_of(repeated_passages(table(spark, "documents", rows)))
+    assert {(span["doc_id"], span["source_id"]) for span in found} == {(n_texts, 300)}
+    assert n_compared.value < 50 * n_texts
+
+
 def test_no_documents_give_no_rows(spark):
     assert rows_of(remove_repeated_passages(table(spark, "documents", []))) == []
