@@ -25,6 +25,12 @@ ROUNDING = 1e-6
 SCORED_SHINGLES = 1 << 16
 # Witnesses are chosen in steps, each of which takes at most one of this many shingles.
 SHINGLES_PER_WITNESS = 8
+# What at most one in this many of a crowd has is rare.
+RARE_AMONG = 8
+# In a lead-in, these stand for a shingle that nobody asks about, and for one that its text has had before.
+BLANK, REPEATED = 0, 1
+# Stands for the anchor wherever a shingle is not at its usual distance from it.
+MISPLACED = 2
 
 
 @dataclass(frozen=True)
@@ -48,6 +54,11 @@ class PassageSearch:
         """The shingles in the shortest passage."""
         return self.min_words - self.shingle_words + 1
 
+    @property
+    def lead_in(self) -> int:
+        """How many shingles before a shared one are looked at. Fewer would rule out fewer sources, but lose none."""
+        return self.width // 4 + 1
+
 
 class Shingled(NamedTuple):
     """The hash of the shingle that starts at each word, and the byte offsets at which each word begins and ends."""
@@ -143,6 +154,18 @@ class SharedRuns(NamedTuple):
         return bounds[:, self.are_wide(*bounds, search)]
 
 
+class Links(NamedTuple):
+    """How often texts have a ``shingle`` after an ``earlier`` one, with so many others ``between`` the two.
+
+    A link to an anchor has that as ``earlier``, on whichever side it lies, and its distance as ``between``.
+    """
+
+    shingle: np.ndarray
+    earlier: np.ndarray
+    between: np.ndarray
+    n_holders: np.ndarray
+
+
 def text_offsets(texts: list[bytes]) -> np.ndarray:
     """Where each text starts, and one more would, when they are joined by single bytes."""
     return np.cumsum([0, *(len(text) + 1 for text in texts)])
@@ -246,33 +269,61 @@ def paired_stretches(
         lefts, rights = _cut_at_widest(gaps, lefts[~passed & ~unbroken], rights[~passed & ~unbroken])
 
 
-def possible_stretches(
-    own: np.ndarray, known: np.ndarray, search: PassageSearch, tight: bool = False
-) -> Iterator[tuple[int, int]]:
+def possible_stretches(own: np.ndarray, known: np.ndarray, search: PassageSearch) -> Iterator[tuple[int, int]]:
     """The first and last shingle of ranges that hold every similar stretch, if sources have only the ``known`` ones.
 
     A stretch has known ends, no gap of half a passage, and at least ``similarity`` of its distinct shingles known.
-    Unknown shingles that come twice are not counted, so that share is never underrated. The ``tight`` form counts a
-    run of one shingle once and leaves no margin. It needs equal shingles to be equally known.
+    Unknown shingles that come twice are not counted, so that share is never underrated.
     """
-    places = np.flatnonzero(known)
-    if len(places) < 2 or places[-1] - places[0] + 1 < search.width:
+    if groups := _without_wide_gaps(known, search):
+        surplus = _surplus(known, ~known & _is_single(own), search)
+        for shared in groups:
+            # The first shingle adds less than one to the surplus, and the rest of that margin absorbs rounding.
+            if len(_rising(shared, surplus[shared] - 1, surplus[shared], search)[0]):
+                yield int(shared[0]), int(shared[-1])
+
+
+def open_ranges(
+    own: np.ndarray, known: np.ndarray, search: PassageSearch, detours: np.ndarray | int, returns: np.ndarray | int
+) -> Iterator[tuple[int, int]]:
+    """Like ``possible_stretches``, but as narrow as may be. Equal shingles must be equally known.
+
+    Shingles that only the source has lower the similarity too. It has some before each shared run but the one where it
+    starts: at least ``detours`` if it joins a run at that place, and ``returns`` if that is the stretch's first run.
+    """
+    if not (groups := _without_wide_gaps(known, search)):
         return
-    counted = opens_group(own) if tight else np.ones(len(own), bool)
-    ordered = np.sort(own[counted])
-    is_single = counted & ~is_among(own, ordered[1:][ordered[1:] == ordered[:-1]])
-    surplus = _surplus(known & counted, ~known & is_single, search)
-    for shared in np.split(places, np.flatnonzero(2 * (np.diff(places) - 1) >= search.width) + 1):
-        if shared[-1] - shared[0] + 1 < search.width:
-            continue
-        lasts = shared[shared - shared[0] + 1 >= search.width]
-        lowest = np.minimum.accumulate(surplus[shared])[shared.searchsorted(lasts - search.width + 1, "right") - 1]
-        # The first shingle adds less than one to the surplus, and the rest of that margin absorbs rounding.
-        if (_is_possible(lowest, surplus[lasts], search) if tight else surplus[lasts] - lowest + 1 >= 0).any():
-            yield int(shared[0]), int(shared[-1])
+    counted, places, charged = opens_group(own), np.arange(len(own)), known & _is_single(own)
+    misses, opens_run = ~known & counted, opens_group(known)
+    misses[counted] &= _is_single(own[counted])
+    surplus, starts = _surplus(known & counted, misses, search), np.maximum.accumulate(places * opens_run)
+    costs = _joining_costs(charged * detours, search) * opens_run
+    waived = np.maximum(np.maximum.accumulate(costs[::-1])[::-1] - _joining_costs(charged * returns, search), 0)
+    at_first = surplus - np.cumsum(costs) - waived - (1 - search.similarity) - ROUNDING
+    at_last = surplus - np.cumsum(np.clip(costs[starts] - (places - starts), 0, 1))
+    for shared in groups:
+        firsts, lasts = _rising(shared, at_first[shared], at_last[shared], search)
+        if len(lasts):
+            firsts = np.minimum.accumulate(firsts[::-1])[::-1]
+            lefts, rights = _group_ends(np.append(True, firsts[1:] > lasts[:-1]))
+            yield from zip(firsts[lefts].tolist(), lasts[rights].tolist())
+
+
+def least_detours(text: bytes, search: PassageSearch) -> np.ndarray:
+    """For each shingle, how many foreign ones come before it in any text that has it without its predecessor.
+
+    Those shingles end with its first words. Where these words occur nowhere else in the text, they cannot be its own.
+    """
+    words = Shingled.of(text, PassageSearch(shingle_words=1)).shingles
+    detours = np.zeros(max(len(words) - search.shingle_words + 1, 0), np.int64)
+    for length in range(1, search.shingle_words):
+        detours += _is_single(hash_at_offsets(words, range(length)))[: len(detours)]
+    return detours
 
 
-def witness_places(own: np.ndarray, n_holders: np.ndarray, search: PassageSearch) -> np.ndarray:
+def witness_places(
+    own: np.ndarray, n_holders: np.ndarray, search: PassageSearch, detours: np.ndarray | int = 0
+) -> np.ndarray:
     """The places of distinct shingles, as rare as may be, of which the source of any similar stretch has at least one.
 
     The rarest are set aside until the others allow no stretch. No source has a shingle with no holders.
@@ -280,7 +331,7 @@ def witness_places(own: np.ndarray, n_holders: np.ndarray, search: PassageSearch
     _, places, kinds = np.unique(own, return_index=True, return_inverse=True)
     sizes = n_holders[places]
     others = sizes > 0
-    while ranges := list(possible_stretches(own, others[kinds], search, tight=True)):
+    while ranges := list(open_ranges(own, others[kinds], search, detours, detours)):
         for first, last in ranges:
             within = np.unique(kinds[first : last + 1])
             within = within[others[within]]
@@ -289,6 +340,109 @@ def witness_places(own: np.ndarray, n_holders: np.ndarray, search: PassageSearch
     return places[(sizes > 0) & ~others]
 
 
+def rare_and_common(
+    own: np.ndarray, n_holders: np.ndarray, search: PassageSearch, detours: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Two marks per shingle: the source of a similar stretch has a rare one, or shares only common ones with it."""
+    places, known, inside = witness_places(own, n_holders, search, detours), n_holders > 0, np.zeros(len(own), bool)
+    is_rare = n_holders * RARE_AMONG <= n_holders[places].max(initial=0)
+    aside = is_among(own, own[places]) & is_rare
+    for first, last in open_ranges(own, known & ~aside, search, detours, detours):
+        inside[first : last + 1] = known[first : last + 1]
+    return aside | inside & is_rare, is_among(own, own[inside & ~is_rare])
+
+
+def lead_ins(source: np.ndarray, asked: np.ndarray, search: PassageSearch) -> tuple[np.ndarray, np.ndarray]:
+    """The ``asked`` shingles of a text, and for each a row of the shingles before it, the nearest first."""
+    is_asked, is_new = is_among(source, asked), _marked(np.unique(source, return_index=True)[1], len(source))
+    shown = np.where(is_new, np.where(is_asked, source, BLANK), REPEATED)
+    before = np.flatnonzero(is_asked)[:, None] - 1 - np.arange(search.lead_in)
+    return source[is_asked], np.where(before >= 0, shown.take(before, mode="clip"), BLANK)
+
+
+def needed_shortcuts(own: np.ndarray, n_holders: np.ndarray, links: Links, search: PassageSearch) -> np.ndarray | None:
+    """Marks rare links of which a source that shares only shingles with holders has one. None if usual ones may do.
+
+    Most of a crowd gets from one shared run to the next in the same way. If that way is too long for a similar
+    stretch, only the few that have a shorter one can be a source.
+    """
+    common = n_holders > 0
+    order, single, runs = np.argsort(own), _is_single(own), np.cumsum(opens_group(common))
+    to, since = (order.take(own[order].searchsorted(ends), mode="clip") for ends in (links.shingle, links.earlier))
+    is_own, is_repeated = common[since] & (own[since] == links.earlier), links.earlier == REPEATED
+    is_forward = is_own & single[since] & (since < to)
+    joins = (own[to] == links.shingle) & (is_own | is_repeated) & ~(is_forward & (runs[since] == runs[to]))
+    is_usual = joins & (links.n_holders * RARE_AMONG > n_holders[common].min(initial=np.inf))
+    detours, returns = np.full((2, len(own)), search.lead_in)
+    np.minimum.at(detours, to[is_usual], links.between[is_usual])
+    np.minimum.at(returns, to[is_usual & ~is_forward], links.between[is_usual & ~is_forward])
+    for enough in range(search.lead_in + 1):
+        if not any(open_ranges(own, common, search, np.minimum(detours, enough), np.minimum(returns, enough))):
+            return joins & (links.between < np.minimum(np.where(is_forward, detours[to], returns[to]), enough))
+    return None
+
+
+def anchored_places(source: np.ndarray, asked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each ``asked`` shingle of a text, the smallest of them as its anchor, and how far it lies from that.
+
+    The upper half of a distance counts the shingles on the way that the text has had before.
+    """
+    is_new = _marked(np.unique(source, return_index=True)[1], len(source))
+    places = np.flatnonzero(is_among(source, asked))
+    distances, anchor = places + (np.cumsum(~is_new)[places] << 32), source[places].argmin()
+    return np.full(len(places), source[places[anchor]]), distances - distances[anchor]
+
+
+def needed_misplacements(
+    own: np.ndarray, n_holders: np.ndarray, links: Links, search: PassageSearch
+) -> np.ndarray | None:
+    """Like ``needed_shortcuts``, but for links to anchors, of which a shingle has one per anchor at most.
+
+    A text without a misplaced shingle has them just as far apart as this one, and so one of its own for each it lacks.
+    """
+    common, single, order = n_holders > 0, _is_single(own), np.argsort(own)
+    to = order.take(own[order].searchsorted(links.shingle), mode="clip")
+    is_own = common[to] & (own[to] == links.shingle)
+    is_usual = is_own & (links.earlier != MISPLACED)
+    anchors, _ = np.unique([links.earlier[is_usual], (links.between - to)[is_usual]], axis=1)
+    if not (single[common].all() and _is_single(anchors).all()):
+        return None
+    surplus = _surplus(common, ~common * (1 + single), search)
+    for shared in _without_wide_gaps(common, search):
+        if len(_rising(shared, surplus[shared] - (1 - search.similarity) - ROUNDING, surplus[shared], search)[0]):
+            return None
+    return is_own & ~is_usual
+
+
+def _is_single(values: np.ndarray) -> np.ndarray:
+    ordered = np.sort(values)
+    return ~is_among(values, ordered[1:][ordered[1:] == ordered[:-1]])
+
+
+def _without_wide_gaps(known: np.ndarray, search: PassageSearch) -> list[np.ndarray]:
+    """The known places, split at gaps of half a passage, in the groups that are as wide as one."""
+    places = np.flatnonzero(known)
+    if len(places) < 2 or places[-1] - places[0] + 1 < search.width:
+        return []
+    groups = np.split(places, np.flatnonzero(2 * (np.diff(places) - 1) >= search.width) + 1)
+    return [shared for shared in groups if shared[-1] - shared[0] + 1 >= search.width]
+
+
+def _rising(
+    shared: np.ndarray, at_first: np.ndarray, at_last: np.ndarray, search: PassageSearch
+) -> tuple[np.ndarray, np.ndarray]:
+    """For each shared place that ends one, the bounds of the longest wide stretch whose value does not fall."""
+    firsts = np.append(shared, shared[-1] + 1)[np.searchsorted(-np.minimum.accumulate(at_first), -at_last)]
+    wide = shared - firsts + 1 >= search.width
+    return firsts[wide], shared[wide]
+
+
+def _joining_costs(detours: np.ndarray, search: PassageSearch) -> np.ndarray:
+    """What joining at each place takes from the surplus. A source may join later, at one for each shingle left out."""
+    places = np.arange(len(detours) + 1)
+    return (np.minimum.accumulate((np.append(detours, 0) * search.similarity + places)[::-1])[::-1] - places)[:-1]
+
+
 def _surplus(hits: np.ndarray, misses: np.ndarray, search: PassageSearch) -> np.ndarray:
     """A running sum that rises over text whose share of hits is above ``similarity``, and falls over other text."""
     return np.cumsum(hits) * (1 - search.similarity) - np.cumsum(misses) * search.similarity

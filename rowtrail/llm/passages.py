@@ -10,6 +10,8 @@
    leftovers, until it is settled or has no untried holder.
 6. Text that the first few holders do not settle mostly has no source at all. Any source of it must have one of its
    rarest shingles, its witnesses, so it meets only the holders that do, and not everyone who shares a common line.
+7. In a crowd of near copies even the rarest shingles are common. There it is counted, once for the whole crowd, how far
+   apart its members have them. Text that the usual distances rule out meets only the members with other ones.
 """
 
 from collections.abc import Callable, Iterator
@@ -27,14 +29,23 @@ from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 
 from rowtrail.llm.blocks import Batches, opens_group, reduce_groups
 from rowtrail.llm.compact_windows import (
+    BLANK,
+    MISPLACED,
+    Links,
     PassageSearch,
     SharedRuns,
     Shingled,
     ShingledTexts,
+    anchored_places,
     band_signatures,
     is_among,
+    lead_ins,
+    least_detours,
+    needed_misplacements,
+    needed_shortcuts,
     paired_stretches,
     possible_stretches,
+    rare_and_common,
     sliding_sums,
     text_offsets,
     witness_places,
@@ -52,6 +63,8 @@ TEXT_BYTES, PAIRED_BYTES = 1 << 18, 1 << 20
 RETRY_GROWTH = 16
 # Meeting a holder through its signatures is about this many times the work of meeting it through witnesses.
 WITNESS_ADVANTAGE = 4
+# A shingle has a usual distance from this many anchors at most. With any other it counts as misplaced.
+USUAL_ANCHORS = 16
 # A source's excerpt reaches this many times a piece's length beyond their matches.
 EXCERPT_MARGIN = 2
 PIECE, SOURCE_PIECE = (*ROW_KEY, "offset"), ("source_id", "source_hash", "source_offset")
@@ -62,6 +75,9 @@ PIECE_TEXT = pa.schema({"doc_id": pa.int64(), "text_hash": pa.int64(), "offset":
 WAITING = pa.schema([*PIECE_TEXT, ("counts", pa.binary()), ("tried", pa.int64()), ("origin", pa.int32())])
 COUNT, ORIGIN = np.float32, (*ROW_KEY, "origin")
 WITNESSES = pa.schema([*map(WAITING.field, ORIGIN), ("witnesses", pa.list_(pa.int64())), ("from_reach", pa.float64())])
+COMMON = pa.schema([*map(WAITING.field, ORIGIN), ("shingles", pa.list_(pa.int64()))])
+SETTING = {"shingle": pa.int64(), "before": pa.list_(pa.int64()), "anchor": pa.int64(), "distance": pa.int64()}
+OCCURRENCE = pa.schema([*map(PIECE_TEXT.field, PIECE), *SETTING.items()])
 KNOWN = pa.schema({"doc_id": pa.int64(), "offset": pa.int32(), "known": pa.binary(), "known_counts": pa.binary()})
 PIECE_PASSAGE = pa.schema([*map(PIECE_TEXT.field, PIECE), ("source_id", pa.int64()), *PASSAGE])
 LEFTOVER = pa.struct([*PIECE_TEXT, ("unsettled", pa.bool_())])
@@ -78,7 +94,7 @@ COMPARISON = pa.schema(
 
 
 class Witnesses(NamedTuple):
-    """The witnesses ``chosen`` for each ``ORIGIN``, and their ``holders``, both with the shingle as ``signature``.
+    """The witnesses ``chosen`` for each ``ORIGIN``, and their ``holders``, both with its hash as ``signature``.
 
     They stay valid for all parts that are cut from that piece later. Below ``from_reach`` they are too common to help.
     """
@@ -162,7 +178,9 @@ def _retried(leftovers: DataFrame, search: PassageSearch) -> Iterator[DataFrame]
             return
         if not witnesses:
             waiting = waiting.withColumn("origin", F.col("offset"))
-            witnesses = _witnesses(waiting, pieces.rows, search)
+            witnesses = _witnesses(waiting, pieces.rows, _rarest_shingles, search)
+        elif reach == RETRY_GROWTH**2:
+            waiting, witnesses = _with_rarer_witnesses(waiting, witnesses, pieces.rows, reach, search)
         signatures, reach = _signatures(waiting, search), reach * RETRY_GROWTH
 
 
@@ -228,13 +246,85 @@ def _in_crowds(signatures: DataFrame, holders: Lookup, reach: int) -> DataFrame:
     return Lookup.store(crowds).join(signatures, ["signature"], "inner", spread_by=PIECE)
 
 
-def _witnesses(waiting: DataFrame, pieces: DataFrame, search: PassageSearch) -> Witnesses:
-    chosen = waiting.mapInArrow(partial(_choose_witnesses, search), from_arrow_schema(WITNESSES))
+def _witnesses(waiting: DataFrame, pieces: DataFrame, witnesses_of: Callable, search: PassageSearch) -> Witnesses:
+    chosen = waiting.mapInArrow(partial(_choose_witnesses, witnesses_of, search), from_arrow_schema(WITNESSES))
     chosen = materialize(chosen.select(*ORIGIN, "from_reach", F.explode("witnesses").alias("signature")))
     held = _held(chosen, pieces, partial(_shingle_windows, search))
     return Witnesses(chosen, Lookup.store(held.select("signature", *PIECE).distinct().toDF("signature", *SOURCE_PIECE)))
 
 
+def _with_rarer_witnesses(
+    waiting: DataFrame, witnesses: Witnesses, pieces: DataFrame, reach: int, search: PassageSearch
+) -> tuple[DataFrame, Witnesses]:
+    """Choose anew, now with links as well as shingles, for the pieces whose witnesses were too common at this reach."""
+    is_crowded = F.col("from_reach") > reach
+    crowded = witnesses.chosen.where(is_crowded).join(waiting, list(ORIGIN), "left_semi")
+    crowded, n_crowded = materialize_counting(crowded)
+    if not n_crowded:
+        return waiting, witnesses
+    asking = materialize(waiting.join(crowded, list(ORIGIN), "left_semi").withColumn("origin", F.col("offset")))
+    members = Lookup.store(crowded.select("signature").distinct())
+    members = members.join(witnesses.holders.rows, ["signature"], "inner", spread_by=SOURCE_PIECE)
+    members = members.select(*SOURCE_PIECE).toDF(*PIECE).distinct()
+    members = materialize(pieces.select(*PIECE, "text").join(members, list(PIECE), "left_semi"))
+    common = asking.mapInArrow(partial(_list_common, search), from_arrow_schema(COMMON))
+    common = materialize(common.select(*ORIGIN, F.explode("shingles").alias("signature")))
+    occurrences = _occurrences(common, members, search)
+    links = _lead_in_links(occurrences).unionByName(_anchor_links(occurrences))
+    links = materialize(links.withColumn("signature", F.xxhash64("anchored", "shingle", "earlier", "between")))
+    anew = _witnesses(_with_links(asking, common, links), members, _rarest_links, search)
+    taken = links.join(anew.chosen.select("signature").distinct(), "signature").select("signature", "setting")
+    settings = occurrences.select(*PIECE, F.explode(F.array("lead_in", "spot")).alias("setting"))
+    linked = Lookup.store(taken).join(settings, ["setting"], "inner", spread_by=PIECE).select("signature", *PIECE)
+    holders = witnesses.holders, anew.holders, Lookup.store(linked.distinct().toDF("signature", *SOURCE_PIECE))
+    # No retry so far has met the holders of the new witnesses.
+    chosen = anew.chosen.withColumn("from_reach", F.greatest("from_reach", F.lit(reach + 1)))
+    return (
+        materialize(waiting.join(crowded, list(ORIGIN), "left_anti").unionByName(asking)),
+        Witnesses(witnesses.chosen.where(~is_crowded).unionByName(chosen), reduce(_united, holders)),
+    )
+
+
+def _united(one: Lookup, other: Lookup) -> Lookup:
+    return Lookup(one.rows.unionByName(other.rows), one.count + other.count, one.size + other.size)
+
+
+def _occurrences(wanted: DataFrame, pieces: DataFrame, search: PassageSearch) -> DataFrame:
+    """An ``OCCURRENCE`` wherever a piece has a ``wanted`` shingle, with a hash of its ``lead_in`` and its ``spot``."""
+    held = _held(wanted, pieces, partial(_shingle_windows, search))
+    pieces = pieces.join(held.groupBy(*PIECE).agg(F.collect_set("signature").alias("asked")), list(PIECE))
+    found = pieces.mapInArrow(partial(_list_occurrences, search), from_arrow_schema(OCCURRENCE))
+    settings = {"lead_in": F.xxhash64("shingle", "before"), "spot": F.xxhash64("shingle", "anchor", "distance")}
+    return materialize(found.withColumns(settings))
+
+
+def _lead_in_links(occurrences: DataFrame) -> DataFrame:
+    """The links within each distinct lead-in, which is their ``setting``, and its ``count``."""
+    distinct = occurrences.groupBy(F.col("lead_in").alias("setting"), "shingle", "before").count()
+    links = distinct.select("setting", "count", "shingle", F.posexplode("before").alias("between", "earlier"))
+    return links.where(F.col("earlier") != BLANK).withColumn("anchored", F.lit(0))
+
+
+def _anchor_links(occurrences: DataFrame) -> DataFrame:
+    """The same for each distinct spot. All but the usual spots of a shingle share one link."""
+    spots = occurrences.groupBy(F.col("spot").alias("setting"), "shingle", "anchor", "distance").count()
+    usual = spots.groupBy("shingle", "anchor").agg(F.max(F.struct("count", "setting")).alias("most"))
+    usual = usual.withColumn("rank", F.row_number().over(Window.partitionBy("shingle").orderBy(F.desc("most"))))
+    usual = usual.where(F.col("rank") <= USUAL_ANCHORS).select("most.setting", "rank")
+    earlier = F.nvl2("rank", "anchor", F.lit(MISPLACED)).alias("earlier")
+    link = earlier, F.nvl2("rank", "distance", F.lit(0)).alias("between"), F.lit(1).alias("anchored")
+    return spots.join(usual, "setting", "left").select("setting", "count", "shingle", *link)
+
+
+def _with_links(waiting: DataFrame, common: DataFrame, links: DataFrame) -> DataFrame:
+    """Add the ``links`` of each piece's common shingles, end to end: signature, anchored, and those of ``Links``."""
+    counted = links.groupBy("signature", "anchored", "shingle", "earlier", "between").agg(F.sum("count").alias("count"))
+    end_to_end = F.flatten(F.collect_list("links")).alias("links")
+    listed = Lookup.store(counted.withColumn("links", F.array(*counted.columns)).groupBy("shingle").agg(end_to_end))
+    found = listed.join(common.withColumnRenamed("signature", "shingle"), ["shingle"], "inner", spread_by=ORIGIN)
+    return waiting.join(found.groupBy(*ORIGIN).agg(end_to_end), list(ORIGIN), "left")
+
+
 def _promising_pairs(
     waiting: DataFrame, witnesses: Witnesses, sources: Lookup, reach: int, search: PassageSearch
 ) -> DataFrame:
@@ -493,16 +583,57 @@ def _sift(search: PassageSearch, batches: Batches) -> Iterator[pa.RecordBatch]:
         yield batch.select([*PIECE, *SOURCE_PIECE]).filter(kept)
 
 
-def _choose_witnesses(search: PassageSearch, batches: Batches) -> Iterator[pa.RecordBatch]:
+def _choose_witnesses(witnesses_of: Callable, search: PassageSearch, batches: Batches) -> Iterator[pa.RecordBatch]:
+    """A row of ``WITNESSES`` for each piece that may have a source. ``witnesses_of`` gives them and their counts."""
     for batch in bounded_batches(batches, TEXT_BYTES):
         chosen = []
         for piece, text in _each_piece(batch, search):
-            if len(places := witness_places(text.shingles, piece["counts"], search)):
-                witnesses, mean_count = text.shingles[places].view(np.int64), float(piece["counts"][places].mean())
-                chosen.append(piece | {"witnesses": witnesses, "from_reach": mean_count / WITNESS_ADVANTAGE})
+            witnesses, counts = witnesses_of(piece, text.shingles.view(np.int64), search)
+            if len(witnesses):
+                chosen.append(piece | {"witnesses": witnesses, "from_reach": float(counts.max()) / WITNESS_ADVANTAGE})
         yield pa.RecordBatch.from_pylist(chosen, WITNESSES)
 
 
+def _rarest_shingles(piece: dict, own: np.ndarray, search: PassageSearch) -> tuple[np.ndarray, np.ndarray]:
+    places = witness_places(own, piece["counts"], search, least_detours(piece["text"], search))
+    return own[places], piece["counts"][places]
+
+
+def _rarest_links(piece: dict, own: np.ndarray, search: PassageSearch) -> tuple[np.ndarray, np.ndarray]:
+    """Of the rarest shingles alone, and rare ones with either kind of links, those that have the fewest holders."""
+    rare, common = rare_and_common(own, piece["counts"], search, least_detours(piece["text"], search))
+    table = np.array(piece["links"] or [], np.int64).reshape(-1, 2 + len(Links._fields))
+    choices = [_rarest_shingles(piece, own, search)]
+    for anchored, needed_links in enumerate((needed_shortcuts, needed_misplacements)):
+        signatures, _, *columns = table[table[:, 1] == anchored].T
+        if (needed := needed_links(own, piece["counts"] * common, links := Links(*columns), search)) is not None:
+            counts = np.append(piece["counts"][rare], links.n_holders[needed])
+            choices.append((np.union1d(own[rare], signatures[needed]), counts))
+    return min(choices, key=lambda choice: choice[1].sum())
+
+
+def _list_common(search: PassageSearch, batches: Batches) -> Iterator[pa.RecordBatch]:
+    for batch in bounded_batches(batches, TEXT_BYTES):
+        listed = []
+        for piece, text in _each_piece(batch, search):
+            own = text.shingles.view(np.int64)
+            _, common = rare_and_common(own, piece["counts"], search, least_detours(piece["text"], search))
+            listed.append(piece | {"shingles": np.unique(own[common])})
+        yield pa.RecordBatch.from_pylist(listed, COMMON)
+
+
+def _list_occurrences(search: PassageSearch, batches: Batches) -> Iterator[pa.RecordBatch]:
+    for batch in bounded_batches(batches, TEXT_BYTES):
+        found = []
+        for text, asked in zip(ShingledTexts.of(list(utf8_texts(batch["text"])), search).each(), batch["asked"]):
+            source, asked = text.shingles.view(np.int64), asked.values.to_numpy()
+            found.append((*lead_ins(source, asked, search), *anchored_places(source, asked)))
+        pieces = batch.select(PIECE).take(np.repeat(np.arange(len(found)), [len(shingles) for shingles, *_ in found]))
+        shingles, before, *spots = map(np.concatenate, zip(*found))
+        before = pa.ListArray.from_arrays(np.arange(len(before) + 1, dtype=np.int32) * search.lead_in, before.ravel())
+        yield pa.record_batch([*pieces.columns, shingles, before, *spots], schema=OCCURRENCE)
+
+
 def _narrow(words_of: Callable, search: PassageSearch, batches: Batches) -> Iterator[pa.RecordBatch]:
     """Cut pieces down to the parts whose first and last words ``words_of`` gives."""
     for batch in bounded_batches(batches, TEXT_BYTES):

@@ -215,5 +215,32 @@ def test_texts_without_a_source_are_not_compared_with_every_holder_of_a_common_l
     assert n_compared.value < 50 * n_texts
 
 
+def test_texts_without_a_source_are_not_compared_with_a_whole_crowd_of_near_copies(spark, monkeypatch, either_join):
+    n_sifted, sift = spark.sparkContext.accumulator(0), passage_search._sift
+
+    def counting(search, batches):
+        for batch in batches:
+            n_sifted.add(batch.num_rows)
+            yield from sift(search, [batch])
+
+    monkeypatch.setattr(passage_search, "_sift", counting)
+    passage, n_copies, fillers = prose(1, 56), 1500, (f"filler{n}" for n in count())
+
+    def replacing(*places):
+        return [next(fillers) if place in places else word for place, word in enumerate(passage)]
+
+    # With three words in a row replaced, a text repeats only a source that has fewer or more words in that place.
+    texts = [passage, *(replacing(10 + n % 36) for n in range(n_copies))]
+    shorter, longer = len(texts), len(texts) + 1
+    texts += [passage[:26] + passage[29:], [*passage[:7], next(fillers), next(fillers), *passage[7:]]]
+    strays = {len(texts) + n: at for n, at in enumerate([26, 5, *range(12, 18), *range(34, 49)] * 3)}
+    texts += [replacing(at, at + 1, at + 2) for at in strays.values()]
+    rows = [document(number, text_of(words)) for number, words in enumerate(texts)]
+    found = rows_of(repeated_passages(table(spark, "documents", rows)))
+    links = {(strays[span["doc_id"]], span["source_id"]) for span in found if span["doc_id"] in strays}
+    assert links == {(26, shorter), (5, longer)}
+    assert n_sifted.value < 50 * len(strays)
+
+
 def test_no_documents_give_no_rows(spark):
     assert rows_of(remove_repeated_passages(table(spark, "documents", []))) == []
